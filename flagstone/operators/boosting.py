@@ -1,0 +1,171 @@
+"""Gradient-boosted trees, trained by repeated aggregation over the partitions of the training rows.
+
+MLlib's GBTClassifier does not fit this job: it stores sparse vectors densely (50,000 integers per
+post), has no leaf penalties, cannot stop on ROC-AUC, and reads the data once per level of every tree.
+
+Here each partition caches its rows as one byte per feature value. A pass sums their gradients per
+node, feature and candidate cut, and only those sums are merged. Trees overlap: every pass starts one
+tree, adds a level to each unfinished one and finishes the oldest, so a tree costs one pass, not one per
+level. All leaf values and the deepest splits of a tree see every earlier tree, as in plain boosting;
+its upper splits were chosen up to `depth - 1` trees before.
+
+The passes use an RDD because they run hundreds of times on numpy blocks that Spark SQL cannot look
+into; planning a query for each would more than double the time. The blocks keep their lineage, so a
+lost executor costs a recomputation and nothing else.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Iterator
+from dataclasses import replace
+from functools import partial
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from flagstone.models.classifiers import Forest
+from flagstone.models.features import Features, Matrix, SparseRows, Vocabulary
+from flagstone.operators.tree_growth import BoostSettings, Sapling, Tally
+
+_CODES = 256
+_DEVIATIONS_COVERED = 4.0
+_TREES_PER_REFRESH = 25
+_MERGE_FAN_IN = 8
+
+# Each tree tries a few evenly spaced quantiles of every feature, from a random start, so the forest as
+# a whole uses all codes. On sparse features it also tries "present or absent".
+_DENSE_QUANTILES = 4
+_SPARSE_QUANTILES = 1
+
+
+class _Grid(NamedTuple):
+    """Per feature, equal steps that map its values to byte codes."""
+
+    origin: np.ndarray
+    step: np.ndarray
+
+    def encode(self, matrix: Matrix) -> Matrix:
+        def codes(values: np.ndarray, features: np.ndarray | slice) -> np.ndarray:
+            return ((values - self.origin[features]) / self.step[features]).clip(0, _CODES - 1).astype(np.uint8)
+
+        if isinstance(matrix, np.ndarray):
+            return codes(matrix, slice(None))
+        rows, columns = matrix.rows.astype(np.int32), matrix.columns.astype(np.int32)
+        return SparseRows(matrix.shape, rows, columns, codes(matrix.values, columns))
+
+    def decode(self, tree: Forest) -> Forest:
+        """Turn a tree on codes into one on feature values."""
+        cut, tests = np.zeros(len(tree.cut)), tree.feature >= 0
+        cut[tests] = self.origin[tree.feature[tests]] + tree.cut[tests] * self.step[tree.feature[tests]]
+        return replace(tree, cut=cut)
+
+
+class _Block(NamedTuple):
+    """Some thousand training rows, with their margins as of the last refresh."""
+
+    matrix: Matrix
+    keys: np.ndarray
+    labels: np.ndarray
+    margins: np.ndarray
+
+
+def _blocks(rows: DataFrame, key: str, features: Features) -> RDD:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"batch": [batch.schema.serialize().to_pybytes() + batch.serialize().to_pybytes()]})
+
+    def unpack(packed: tuple[bytes]) -> _Block:
+        source, keys, labels = pa.ipc.open_stream(packed[0]).read_next_batch().columns
+        return _Block(features.matrix(source), keys.to_numpy().view(np.uint64), labels.to_numpy() == 1, np.zeros(len(keys)))
+
+    return rows.select(features.source, F.xxhash64(key), "label").mapInArrow(pack, "batch binary").rdd.map(unpack)
+
+
+def _merged(parts: RDD, merge: Callable):
+    """Reduce in as many stages as keep the number of parts that meet anywhere small."""
+    return parts.treeReduce(merge, max(1, math.ceil(math.log(parts.getNumPartitions(), _MERGE_FAN_IN))))
+
+
+def _dense_grid(blocks: RDD) -> _Grid:
+    moments = blocks.map(lambda block: np.array([(block.matrix**power).sum(axis=0) for power in range(3)]))
+    count, total, squares = _merged(moments, np.add)
+    mean = total / count
+    reach = _DEVIATIONS_COVERED * np.sqrt(np.maximum(squares / count - mean**2, 1e-18))
+    return _Grid(mean - reach, 2 * reach / _CODES)
+
+
+def _unit_grid(width: int) -> _Grid:
+    """A grid for weights in [0, 1] on which only an absent term has code 0."""
+    step = np.full(width, 1 / (_CODES - 1))
+    return _Grid(1e-12 - step, step)
+
+
+def _draw_cuts(random: np.random.Generator, code_counts: np.ndarray, sparse: bool) -> np.ndarray:
+    count = _SPARSE_QUANTILES if sparse else _DENSE_QUANTILES
+    shares = (np.arange(count) + random.random()) / count
+    cuts = np.searchsorted(code_counts.cumsum(), shares * code_counts.sum()).clip(1, _CODES - 1)
+    return np.unique([1, *cuts] if sparse else cuts).astype(np.uint8)
+
+
+def _count_codes(block: _Block) -> np.ndarray:
+    codes = block.matrix.ravel() if isinstance(block.matrix, np.ndarray) else block.matrix.values
+    return np.bincount(codes, minlength=_CODES)
+
+
+def _advance(trees: Forest, block: _Block) -> _Block:
+    return block._replace(margins=block.margins + trees.margins(block.matrix))
+
+
+def _tally(forest: Forest, saplings: list[Sapling], positive_weight: float, row_share: float, block: _Block) -> list[Tally]:
+    """Tally a block for the saplings. `forest` holds the trees since the last refresh, then theirs."""
+    finished = len(forest.roots) - len(saplings)
+    leaves = forest.leaves(block.matrix)
+    p = 0.5 + 0.5 * np.tanh(0.5 * (block.margins + forest.leaf[leaves[:, :finished]].sum(axis=1)))
+    pulls = np.column_stack([p - block.labels, p * (1 - p)]) * np.where(block.labels, positive_weight, 1.0)[:, None]
+    nodes = (leaves - forest.roots).T[finished:]
+    return [sapling.tally(block.matrix, block.keys, at, pulls, row_share) for sapling, at in zip(saplings, nodes)]
+
+
+def _merge_tallies(left: list[Tally], right: list[Tally]) -> list[Tally]:
+    return [one.merge(other) for one, other in zip(left, right)]
+
+
+def boosted_trees(
+    rows: DataFrame, key: str, features: Features, positive_weight: float, settings: BoostSettings
+) -> Iterator[Forest]:
+    """Yield the trees of a logistic boosting model one by one. Close the iterator to stop early.
+
+    `rows` has a unique `key`, a 0/1 `label` and the prepared column of `features`.
+    """
+    sparse = isinstance(features, Vocabulary)
+    raw = _blocks(rows, key, features)
+    grid = _unit_grid(features.width) if sparse else _dense_grid(raw)
+    blocks = raw.map(lambda block: block._replace(matrix=grid.encode(block.matrix)))
+    held = [blocks.persist(StorageLevel.MEMORY_AND_DISK)]
+    try:
+        code_counts = _merged(blocks.map(_count_codes), np.add)
+        random = np.random.default_rng(settings.seed)
+        saplings: list[Sapling] = []
+        recent: list[Forest] = []
+        for step in range(1, settings.trees + settings.depth):
+            if step <= settings.trees:
+                saplings.append(Sapling.plant(random, features.width, _draw_cuts(random, code_counts, sparse), settings))
+            if len(recent) == _TREES_PER_REFRESH:
+                blocks, recent = blocks.map(partial(_advance, Forest.of(recent))), []
+                held.append(blocks.persist(StorageLevel.MEMORY_AND_DISK))
+            forest = Forest.of([*recent, *(sapling.tree for sapling in saplings)])
+            tallies = _merged(blocks.map(partial(_tally, forest, saplings, positive_weight, settings.row_share)), _merge_tallies)
+            if len(held) > 1:
+                held.pop(0).unpersist()
+            saplings = [sapling.grow(tally, settings) for sapling, tally in zip(saplings, tallies)]
+            if step >= settings.depth:
+                recent.append(saplings.pop(0).tree)
+                yield grid.decode(recent[-1])
+    finally:
+        for cache in held:
+            cache.unpersist()

@@ -1,0 +1,156 @@
+"""One boosted tree in the making: what tasks add up for it, and how the sums become splits.
+
+Gains and leaf values follow second-order boosting with L1 and L2 leaf penalties (Chen and Guestrin,
+KDD 2016). A "pull" is a pair of the loss's gradient and its curvature.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+
+from flagstone.models.classifiers import Forest
+from flagstone.models.features import Matrix, SparseRows
+
+_ROWS_PER_PRODUCT = 96
+_MIN_GAIN = 1e-6
+
+
+@dataclass(frozen=True)
+class BoostSettings:
+    """With `patience`, `trees` is a limit: training stops that many trees after the best one."""
+
+    trees: int
+    depth: int
+    learning_rate: float
+    row_share: float = 0.8
+    feature_share: float = 0.8
+    l1: float = 0.0
+    l2: float = 1.0
+    min_child_weight: float = 1.0
+    patience: int | None = None
+    seed: int = 42
+
+    def __post_init__(self) -> None:
+        if min(self.trees, self.depth, self.learning_rate, self.l2) <= 0:
+            raise ValueError("trees, depth, learning_rate and l2 must be positive")
+
+    def best_step(self, pulls: np.ndarray) -> np.ndarray:
+        """The leaf value that lowers the penalized loss most, for each summed pull."""
+        gradient, curvature = pulls[..., 0], pulls[..., 1]
+        return (gradient.clip(-self.l1, self.l1) - gradient) / (curvature + self.l2)
+
+    def merit(self, pulls: np.ndarray) -> np.ndarray:
+        """Twice the loss that the best step saves."""
+        return self.best_step(pulls) ** 2 * (pulls[..., 1] + self.l2)
+
+
+class Tally(NamedTuple):
+    """Summed pulls per node, and per cell (node * width + feature) of the rows at or above each cut.
+
+    Its size depends on the tree and the number of features, not on the number of rows.
+    """
+
+    totals: np.ndarray
+    cells: np.ndarray
+    above: np.ndarray
+
+    def merge(self, other: Tally) -> Tally:
+        if np.array_equal(self.cells, other.cells):
+            return Tally(self.totals + other.totals, self.cells, self.above + other.above)
+        cells, places = _distinct(np.r_[self.cells, other.cells])
+        above = np.zeros((len(cells), *self.above.shape[1:]), np.float32)
+        above[places[: len(self.cells)]] = self.above
+        above[places[len(self.cells) :]] += other.above
+        return Tally(self.totals + other.totals, cells, above)
+
+
+class Sapling(NamedTuple):
+    """A tree on byte codes that gains one level per pass, with its own draw of rows, features and cuts."""
+
+    tree: Forest
+    first_open: int
+    row_hash: np.uint64
+    features: np.ndarray
+    cuts: np.ndarray
+
+    @classmethod
+    def plant(cls, random: np.random.Generator, width: int, cuts: np.ndarray, settings: BoostSettings) -> Sapling:
+        root = np.zeros(1, dtype=np.intp)
+        stump = Forest(root, root - 1, np.zeros(1, np.uint8), root, root, np.zeros(1))
+        features = random.permutation(width) < math.ceil(settings.feature_share * width)
+        return cls(stump, 0, random.integers(2**64, dtype=np.uint64) | np.uint64(1), features, cuts)
+
+    def tally(self, codes: Matrix, keys: np.ndarray, nodes: np.ndarray, pulls: np.ndarray, row_share: float) -> Tally:
+        """Sum the pulls of the drawn rows of a block, given the node that each row is in."""
+        drawn = keys * self.row_hash <= row_share * 2.0**64
+        totals = _sum_pulls(nodes[drawn], pulls[drawn], len(self.tree.leaf))
+        open_nodes = np.where(drawn & (nodes >= self.first_open), nodes, -1)
+        above_cuts = self._dense_sums if isinstance(codes, np.ndarray) else self._sparse_sums
+        cells, above = above_cuts(codes, open_nodes, pulls)
+        return Tally(totals, cells, np.ascontiguousarray(above, np.float32))
+
+    def _dense_sums(self, codes: np.ndarray, nodes: np.ndarray, pulls: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        open_nodes, features = np.arange(self.first_open, len(self.tree.leaf)), np.flatnonzero(self.features)
+        codes, pulls = codes.take(features, axis=1), pulls.astype(np.float32)
+        sums = np.zeros((len(open_nodes), 2, len(self.cuts) * len(features)), np.float32)
+        for node, node_sums in zip(open_nodes, sums):
+            members = np.flatnonzero(nodes == node)
+            for start in range(0, len(members), _ROWS_PER_PRODUCT):
+                rows = members[start : start + _ROWS_PER_PRODUCT]
+                is_above = codes[rows, None, :] >= self.cuts[:, None]
+                node_sums += pulls[rows].T @ is_above.reshape(len(rows), -1).view(np.uint8).astype(np.float32)
+        by_cell = sums.reshape(len(open_nodes), 2, len(self.cuts), len(features)).transpose(0, 3, 2, 1)
+        return (open_nodes[:, None] * len(self.features) + features).ravel(), by_cell.reshape(-1, len(self.cuts), 2)
+
+    def _sparse_sums(self, codes: SparseRows, nodes: np.ndarray, pulls: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        used = np.flatnonzero((nodes >= 0)[codes.rows] & self.features[codes.columns])
+        rows, values = codes.rows[used], codes.values[used]
+        cells, places = _distinct(nodes[rows] * len(self.features) + codes.columns[used])
+        highest_cut = (np.searchsorted(self.cuts, np.arange(256), side="right") - 1)[values]
+        between = _sum_pulls(highest_cut * len(cells) + places, pulls.take(rows, axis=0), len(self.cuts) * len(cells))
+        return cells, between.reshape(len(self.cuts), -1, 2)[::-1].cumsum(axis=0)[::-1].swapaxes(0, 1)
+
+    def grow(self, tally: Tally, settings: BoostSettings) -> Sapling:
+        """Split each open node where that gains most, and value all leaves anew."""
+        parents, features = np.divmod(tally.cells, len(self.features))
+        below = tally.totals[parents, None] - tally.above
+        gains = settings.merit(below) + settings.merit(tally.above) - settings.merit(tally.totals)[parents, None]
+        gains[np.minimum(below[..., 1], tally.above[..., 1]) < settings.min_child_weight] = 0.0
+
+        size = len(tally.totals)
+        bounds = np.searchsorted(parents, np.arange(self.first_open, size + 1)) * len(self.cuts)
+        gains = gains.ravel()
+        best = np.array([low + gains[low:high].argmax() for low, high in zip(bounds, bounds[1:]) if low < high], np.intp)
+        cell, cut = np.divmod(best[gains[best] > _MIN_GAIN], len(self.cuts))
+        split, children = parents[cell], size + np.arange(2 * len(cell))
+
+        pulls = np.r_[tally.totals, np.stack([below[cell, cut], tally.above[cell, cut]], axis=1).reshape(-1, 2)]
+        tree = Forest(
+            self.tree.roots,
+            np.pad(self.tree.feature, (0, len(children)), constant_values=-1),
+            np.pad(self.tree.cut, (0, len(children))),
+            np.r_[self.tree.below, children],
+            np.r_[self.tree.above, children],
+            settings.learning_rate * settings.best_step(pulls),
+        )
+        tree.feature[split], tree.cut[split], tree.leaf[split] = features[cell], self.cuts[cut], 0.0
+        tree.below[split], tree.above[split] = children[::2], children[1::2]
+        return self._replace(tree=tree, first_open=size)
+
+
+def _sum_pulls(places: np.ndarray, pulls: np.ndarray, size: int) -> np.ndarray:
+    return np.column_stack([np.bincount(places, part, size) for part in pulls.T])
+
+
+def _distinct(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct values of small non-negative numbers, and each number's place among them."""
+    seen = np.zeros(numbers.max(initial=0) + 1, dtype=bool)
+    seen[numbers] = True
+    values = np.flatnonzero(seen)
+    places = np.empty(len(seen), dtype=np.int32)
+    places[values] = np.arange(len(values))
+    return values, places[numbers]
