@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -57,18 +57,18 @@ class Forest:
         children = np.column_stack([self.above, self.below]).ravel()
         reached = np.empty((matrix.shape[0], len(self.roots)), dtype=np.intp)
         depth = self.depth()
-        for start in range(0, len(reached), _ROWS_PER_STEP):
-            values = _dense_part(matrix, start, min(start + _ROWS_PER_STEP, len(reached)), tested)
+        for start, values in _dense_parts(matrix, tested):
             row_starts = np.arange(len(values))[:, None] * len(tested)
             nodes = np.tile(self.roots, (len(values), 1))
             for _ in range(depth):
-                nodes = children[2 * nodes + (values.take(row_starts + column[nodes]) < self.cut[nodes])]
+                is_below = values.take(row_starts + column.take(nodes)) < self.cut.take(nodes)
+                nodes = children.take(2 * nodes + is_below)
             reached[start : start + len(values)] = nodes
         return reached
 
     def contributions(self, matrix: Matrix) -> np.ndarray:
         """What each tree adds to the log-odds of each row."""
-        return self.leaf[self.leaves(matrix)]
+        return self.leaf.take(self.leaves(matrix))
 
     def margins(self, matrix: Matrix) -> np.ndarray:
         return self.contributions(matrix).sum(axis=1)
@@ -84,15 +84,22 @@ class Forest:
         raise ValueError("The trees hold a cycle")
 
 
-def _dense_part(matrix: Matrix, start: int, stop: int, columns: np.ndarray) -> np.ndarray:
-    """A range of rows and some sorted columns of a matrix. Column -1 is all zeros."""
-    if isinstance(matrix, np.ndarray):
-        return matrix[start:stop].take(columns, axis=1) * (columns >= 0)
-    cells = np.arange(*np.searchsorted(matrix.rows, [start, stop]))
-    cells = cells[np.isin(matrix.columns[cells], columns)]
-    part = np.zeros((stop - start, len(columns)))
-    part[matrix.rows[cells] - start, np.searchsorted(columns, matrix.columns[cells])] = matrix.values[cells]
-    return part
+def _dense_parts(matrix: Matrix, columns: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Some columns of a matrix, a few rows at a time, with the first row's number. Column -1 is all zeros."""
+    n_rows, width = matrix.shape
+    places = np.full(width + 1, -1)
+    places[columns] = np.arange(len(columns))
+    offsets = None if isinstance(matrix, np.ndarray) else matrix.offsets()
+    for start in range(0, n_rows, _ROWS_PER_STEP):
+        stop = min(start + _ROWS_PER_STEP, n_rows)
+        if offsets is None:
+            part = matrix[start:stop].take(columns, axis=1)
+            part[:, columns < 0] = 0
+        else:
+            cells = offsets[start] + np.flatnonzero(places.take(matrix.columns[offsets[start] : offsets[stop]]) >= 0)
+            part = np.zeros((stop - start, len(columns)), matrix.values.dtype)
+            part[matrix.rows[cells] - start, places[matrix.columns[cells]]] = matrix.values[cells]
+        yield start, part
 
 
 @dataclass(frozen=True, eq=False)

@@ -7,9 +7,8 @@ from __future__ import annotations
 
 import os
 import posixpath
-from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import ClassVar
+from typing import ClassVar, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -44,12 +43,13 @@ class TransformerEncoder:
     def prepare(self, text: Column) -> Column:
         SparkSession.active().sparkContext.addFile(self.model_dir, recursive=True)
 
+        @F.arrow_udf("array<double>")
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             tokenizer, network = self._open()
             for batch in batches:
                 yield as_lists(self.encode(batch.fill_null("").to_pylist(), tokenizer, network))
 
-        return F.arrow_udf(encode, "array<double>", F.ArrowUDFType.SCALAR_ITER)(text)
+        return encode(text)
 
     def matrix(self, batch: pa.Array) -> np.ndarray:
         return batch.flatten().to_numpy().reshape(len(batch), self.width)

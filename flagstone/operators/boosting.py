@@ -4,10 +4,10 @@ MLlib's GBTClassifier does not fit this job: it stores sparse vectors densely (5
 post), has no leaf penalties, cannot stop on ROC-AUC, and reads the data once per level of every tree.
 
 Here each partition caches its rows as one byte per feature value. A pass sums their gradients per
-node, feature and candidate cut, and only those sums are merged. Trees overlap: every pass starts one
-tree, adds a level to each unfinished one and finishes the oldest, so a tree costs one pass, not one per
-level. All leaf values and the deepest splits of a tree see every earlier tree, as in plain boosting;
-its upper splits were chosen up to `depth - 1` trees before.
+node, feature and candidate cut, and only those sums are merged. Trees overlap: every pass starts a few
+trees, adds a level to each unfinished one and sets the leaves of the oldest. 400 trees of depth 6 thus
+take 106 passes, not 2,400. The price is that a split is chosen on gradients that are a few passes old;
+leaf values always account for every earlier tree.
 
 The passes use an RDD because they run hundreds of times on numpy blocks that Spark SQL cannot look
 into; planning a query for each would more than double the time. The blocks keep their lineage, so a
@@ -20,7 +20,7 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import replace
 from functools import partial
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,13 +29,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagstone.models.classifiers import Forest
-from flagstone.models.features import Features, Matrix, SparseRows, Vocabulary
-from flagstone.operators.tree_growth import BoostSettings, Sapling, Tally
+from flagstone.models.features import Features, Matrix, Vocabulary
+from flagstone.operators.tree_growth import (
+    BoostSettings,
+    Sapling,
+    Tally,
+    add_tallies,
+    finish,
+    grow,
+    plant,
+    tally_leaves,
+    tally_splits,
+)
 
 _CODES = 256
 _DEVIATIONS_COVERED = 4.0
-_TREES_PER_REFRESH = 25
-_MERGE_FAN_IN = 8
+_TREES_PER_REFRESH = 40
+_MAX_PARTS_MERGED = 8
+_MAX_BYTES_MERGED = 256 << 20
 
 # Each tree tries a few evenly spaced quantiles of every feature, from a random start, so the forest as
 # a whole uses all codes. On sparse features it also tries "present or absent".
@@ -55,8 +66,7 @@ class _Grid(NamedTuple):
 
         if isinstance(matrix, np.ndarray):
             return codes(matrix, slice(None))
-        rows, columns = matrix.rows.astype(np.int32), matrix.columns.astype(np.int32)
-        return SparseRows(matrix.shape, rows, columns, codes(matrix.values, columns))
+        return matrix._replace(values=codes(matrix.values, matrix.columns))
 
     def decode(self, tree: Forest) -> Forest:
         """Turn a tree on codes into one on feature values."""
@@ -86,14 +96,23 @@ def _blocks(rows: DataFrame, key: str, features: Features) -> RDD:
     return rows.select(features.source, F.xxhash64(key), "label").mapInArrow(pack, "batch binary").rdd.map(unpack)
 
 
-def _merged(parts: RDD, merge: Callable):
-    """Reduce in as many stages as keep the number of parts that meet anywhere small."""
-    return parts.treeReduce(merge, max(1, math.ceil(math.log(parts.getNumPartitions(), _MERGE_FAN_IN))))
+def _merged(parts: RDD, merge: Callable[[list], Any] = sum, part_bytes: int = 1) -> Any:
+    """Merge fixed-size partial sums in stages, so that few of them and few bytes meet in any one place."""
+    fan_in = min(max(_MAX_BYTES_MERGED // part_bytes, 2), _MAX_PARTS_MERGED)
+
+    def merge_partition(index: int, found: Iterator) -> list[tuple[int, Any]]:
+        found = list(found)
+        return [(index // fan_in, merge(found))] if found else []
+
+    merged = parts.mapPartitionsWithIndex(merge_partition)
+    while (count := merged.getNumPartitions()) > fan_in:
+        merged = merged.partitionBy(math.ceil(count / fan_in)).values().mapPartitionsWithIndex(merge_partition)
+    return merge(merged.values().collect())
 
 
 def _dense_grid(blocks: RDD) -> _Grid:
     moments = blocks.map(lambda block: np.array([(block.matrix**power).sum(axis=0) for power in range(3)]))
-    count, total, squares = _merged(moments, np.add)
+    count, total, squares = _merged(moments)
     mean = total / count
     reach = _DEVIATIONS_COVERED * np.sqrt(np.maximum(squares / count - mean**2, 1e-18))
     return _Grid(mean - reach, 2 * reach / _CODES)
@@ -121,18 +140,26 @@ def _advance(trees: Forest, block: _Block) -> _Block:
     return block._replace(margins=block.margins + trees.margins(block.matrix))
 
 
-def _tally(forest: Forest, saplings: list[Sapling], positive_weight: float, row_share: float, block: _Block) -> list[Tally]:
-    """Tally a block for the saplings. `forest` holds the trees since the last refresh, then theirs."""
+def _tally(forest: Forest, saplings: list[Sapling], n_ripe: int, positive_weight: float, block: _Block) -> list[Tally]:
+    """Tally the leaves of the first `n_ripe` saplings and the splits of the others.
+
+    `forest` holds the trees finished since the last refresh, and then the saplings' trees.
+    """
     finished = len(forest.roots) - len(saplings)
-    leaves = forest.leaves(block.matrix)
-    p = 0.5 + 0.5 * np.tanh(0.5 * (block.margins + forest.leaf[leaves[:, :finished]].sum(axis=1)))
-    pulls = np.column_stack([p - block.labels, p * (1 - p)]) * np.where(block.labels, positive_weight, 1.0)[:, None]
-    nodes = (leaves - forest.roots).T[finished:]
-    return [sapling.tally(block.matrix, block.keys, at, pulls, row_share) for sapling, at in zip(saplings, nodes)]
+    leaves = forest.leaves(block.matrix).T.copy()
+    p = 0.5 + 0.5 * np.tanh(0.5 * (block.margins + forest.leaf[leaves[:finished]].sum(axis=0)))
+    pulls = np.array([p - block.labels, p * (1 - p)]) * np.where(block.labels, positive_weight, 1.0)
+    leaves, roots = leaves[finished:], forest.roots[finished:]
+    return [
+        tally_leaves(sapling, block.keys, pulls, leaves[at] - roots[at], leaves[:at] - roots[0])
+        if at < n_ripe
+        else tally_splits(sapling, block.matrix, block.keys, pulls, leaves[at] - roots[at])
+        for at, sapling in enumerate(saplings)
+    ]
 
 
-def _merge_tallies(left: list[Tally], right: list[Tally]) -> list[Tally]:
-    return [one.merge(other) for one, other in zip(left, right)]
+def _merge_tallies(parts: list[list[Tally]]) -> list[Tally]:
+    return [add_tallies(of_tree) for of_tree in zip(*parts)]
 
 
 def boosted_trees(
@@ -148,24 +175,29 @@ def boosted_trees(
     blocks = raw.map(lambda block: block._replace(matrix=grid.encode(block.matrix)))
     held = [blocks.persist(StorageLevel.MEMORY_AND_DISK)]
     try:
-        code_counts = _merged(blocks.map(_count_codes), np.add)
+        code_counts = _merged(blocks.map(_count_codes))
         random = np.random.default_rng(settings.seed)
+        waves = [min(settings.trees_per_pass, left) for left in range(settings.trees, 0, -settings.trees_per_pass)]
+        pause = [0] * settings.depth
         saplings: list[Sapling] = []
         recent: list[Forest] = []
-        for step in range(1, settings.trees + settings.depth):
-            if step <= settings.trees:
-                saplings.append(Sapling.plant(random, features.width, _draw_cuts(random, code_counts, sparse), settings))
-            if len(recent) == _TREES_PER_REFRESH:
+        tally_bytes = 1
+        for n_new, n_ripe in zip(waves + pause, pause + waves):
+            cuts = [_draw_cuts(random, code_counts, sparse) for _ in range(n_new)]
+            saplings += [plant(random, features.width, drawn, settings) for drawn in cuts]
+            if len(recent) >= _TREES_PER_REFRESH:
                 blocks, recent = blocks.map(partial(_advance, Forest.of(recent))), []
                 held.append(blocks.persist(StorageLevel.MEMORY_AND_DISK))
             forest = Forest.of([*recent, *(sapling.tree for sapling in saplings)])
-            tallies = _merged(blocks.map(partial(_tally, forest, saplings, positive_weight, settings.row_share)), _merge_tallies)
+            per_block = blocks.map(partial(_tally, forest, saplings, n_ripe, positive_weight))
+            tallies = _merged(per_block, _merge_tallies, tally_bytes)
+            tally_bytes = sum(array.nbytes for tally in tallies for array in tally)
             if len(held) > 1:
                 held.pop(0).unpersist()
-            saplings = [sapling.grow(tally, settings) for sapling, tally in zip(saplings, tallies)]
-            if step >= settings.depth:
-                recent.append(saplings.pop(0).tree)
-                yield grid.decode(recent[-1])
+            finished = finish(saplings[:n_ripe], tallies[:n_ripe], settings)
+            saplings = [grow(*pair, settings) for pair in zip(saplings[n_ripe:], tallies[n_ripe:])]
+            recent += finished
+            yield from map(grid.decode, finished)
     finally:
         for cache in held:
             cache.unpersist()

@@ -1,13 +1,15 @@
-"""One boosted tree in the making: what tasks add up for it, and how the sums become splits.
+"""Boosted trees in the making: what tasks add up for them, and how the sums become splits and leaves.
 
 Gains and leaf values follow second-order boosting with L1 and L2 leaf penalties (Chen and Guestrin,
-KDD 2016). A "pull" is a pair of the loss's gradient and its curvature.
+KDD 2016). "Pulls" are arrays whose first axis holds the loss's gradient and its curvature.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -15,9 +17,13 @@ import numpy as np
 from flagstone.models.classifiers import Forest
 from flagstone.models.features import Matrix, SparseRows
 
-_ROWS_PER_PRODUCT = 96
+_ROWS_PER_PRODUCT = 160
 _MIN_GAIN = 1e-6
 
+# Sums of pulls for one tree: the total per node, some sorted cells, and the sums in those cells. Its
+# size depends on the tree and the number of features, not on the number of rows.
+Tally = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class BoostSettings:
@@ -32,40 +38,21 @@ class BoostSettings:
     l2: float = 1.0
     min_child_weight: float = 1.0
     patience: int | None = None
+    trees_per_pass: int = 4
     seed: int = 42
 
     def __post_init__(self) -> None:
-        if min(self.trees, self.depth, self.learning_rate, self.l2) <= 0:
-            raise ValueError("trees, depth, learning_rate and l2 must be positive")
+        if min(self.trees, self.depth, self.learning_rate, self.l2, self.trees_per_pass) <= 0:
+            raise ValueError("trees, depth, learning_rate, l2 and trees_per_pass must be positive")
 
-    def best_step(self, pulls: np.ndarray) -> np.ndarray:
+    def best_step(self, pulls: Sequence[np.ndarray]) -> np.ndarray:
         """The leaf value that lowers the penalized loss most, for each summed pull."""
-        gradient, curvature = pulls[..., 0], pulls[..., 1]
+        gradient, curvature = pulls
         return (gradient.clip(-self.l1, self.l1) - gradient) / (curvature + self.l2)
 
     def merit(self, pulls: np.ndarray) -> np.ndarray:
         """Twice the loss that the best step saves."""
-        return self.best_step(pulls) ** 2 * (pulls[..., 1] + self.l2)
-
-
-class Tally(NamedTuple):
-    """Summed pulls per node, and per cell (node * width + feature) of the rows at or above each cut.
-
-    Its size depends on the tree and the number of features, not on the number of rows.
-    """
-
-    totals: np.ndarray
-    cells: np.ndarray
-    above: np.ndarray
-
-    def merge(self, other: Tally) -> Tally:
-        if np.array_equal(self.cells, other.cells):
-            return Tally(self.totals + other.totals, self.cells, self.above + other.above)
-        cells, places = _distinct(np.r_[self.cells, other.cells])
-        above = np.zeros((len(cells), *self.above.shape[1:]), np.float32)
-        above[places[: len(self.cells)]] = self.above
-        above[places[len(self.cells) :]] += other.above
-        return Tally(self.totals + other.totals, cells, above)
+        return self.best_step(pulls) ** 2 * (pulls[1] + self.l2)
 
 
 class Sapling(NamedTuple):
@@ -74,76 +61,119 @@ class Sapling(NamedTuple):
     tree: Forest
     first_open: int
     row_hash: np.uint64
+    row_share: float
     features: np.ndarray
     cuts: np.ndarray
 
-    @classmethod
-    def plant(cls, random: np.random.Generator, width: int, cuts: np.ndarray, settings: BoostSettings) -> Sapling:
-        root = np.zeros(1, dtype=np.intp)
-        stump = Forest(root, root - 1, np.zeros(1, np.uint8), root, root, np.zeros(1))
-        features = random.permutation(width) < math.ceil(settings.feature_share * width)
-        return cls(stump, 0, random.integers(2**64, dtype=np.uint64) | np.uint64(1), features, cuts)
-
-    def tally(self, codes: Matrix, keys: np.ndarray, nodes: np.ndarray, pulls: np.ndarray, row_share: float) -> Tally:
-        """Sum the pulls of the drawn rows of a block, given the node that each row is in."""
-        drawn = keys * self.row_hash <= row_share * 2.0**64
-        totals = _sum_pulls(nodes[drawn], pulls[drawn], len(self.tree.leaf))
-        open_nodes = np.where(drawn & (nodes >= self.first_open), nodes, -1)
-        above_cuts = self._dense_sums if isinstance(codes, np.ndarray) else self._sparse_sums
-        cells, above = above_cuts(codes, open_nodes, pulls)
-        return Tally(totals, cells, np.ascontiguousarray(above, np.float32))
-
-    def _dense_sums(self, codes: np.ndarray, nodes: np.ndarray, pulls: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        open_nodes, features = np.arange(self.first_open, len(self.tree.leaf)), np.flatnonzero(self.features)
-        codes, pulls = codes.take(features, axis=1), pulls.astype(np.float32)
-        sums = np.zeros((len(open_nodes), 2, len(self.cuts) * len(features)), np.float32)
-        for node, node_sums in zip(open_nodes, sums):
-            members = np.flatnonzero(nodes == node)
-            for start in range(0, len(members), _ROWS_PER_PRODUCT):
-                rows = members[start : start + _ROWS_PER_PRODUCT]
-                is_above = codes[rows, None, :] >= self.cuts[:, None]
-                node_sums += pulls[rows].T @ is_above.reshape(len(rows), -1).view(np.uint8).astype(np.float32)
-        by_cell = sums.reshape(len(open_nodes), 2, len(self.cuts), len(features)).transpose(0, 3, 2, 1)
-        return (open_nodes[:, None] * len(self.features) + features).ravel(), by_cell.reshape(-1, len(self.cuts), 2)
-
-    def _sparse_sums(self, codes: SparseRows, nodes: np.ndarray, pulls: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        used = np.flatnonzero((nodes >= 0)[codes.rows] & self.features[codes.columns])
-        rows, values = codes.rows[used], codes.values[used]
-        cells, places = _distinct(nodes[rows] * len(self.features) + codes.columns[used])
-        highest_cut = (np.searchsorted(self.cuts, np.arange(256), side="right") - 1)[values]
-        between = _sum_pulls(highest_cut * len(cells) + places, pulls.take(rows, axis=0), len(self.cuts) * len(cells))
-        return cells, between.reshape(len(self.cuts), -1, 2)[::-1].cumsum(axis=0)[::-1].swapaxes(0, 1)
-
-    def grow(self, tally: Tally, settings: BoostSettings) -> Sapling:
-        """Split each open node where that gains most, and value all leaves anew."""
-        parents, features = np.divmod(tally.cells, len(self.features))
-        below = tally.totals[parents, None] - tally.above
-        gains = settings.merit(below) + settings.merit(tally.above) - settings.merit(tally.totals)[parents, None]
-        gains[np.minimum(below[..., 1], tally.above[..., 1]) < settings.min_child_weight] = 0.0
-
-        size = len(tally.totals)
-        bounds = np.searchsorted(parents, np.arange(self.first_open, size + 1)) * len(self.cuts)
-        gains = gains.ravel()
-        best = np.array([low + gains[low:high].argmax() for low, high in zip(bounds, bounds[1:]) if low < high], np.intp)
-        cell, cut = np.divmod(best[gains[best] > _MIN_GAIN], len(self.cuts))
-        split, children = parents[cell], size + np.arange(2 * len(cell))
-
-        pulls = np.r_[tally.totals, np.stack([below[cell, cut], tally.above[cell, cut]], axis=1).reshape(-1, 2)]
-        tree = Forest(
-            self.tree.roots,
-            np.pad(self.tree.feature, (0, len(children)), constant_values=-1),
-            np.pad(self.tree.cut, (0, len(children))),
-            np.r_[self.tree.below, children],
-            np.r_[self.tree.above, children],
-            settings.learning_rate * settings.best_step(pulls),
-        )
-        tree.feature[split], tree.cut[split], tree.leaf[split] = features[cell], self.cuts[cut], 0.0
-        tree.below[split], tree.above[split] = children[::2], children[1::2]
-        return self._replace(tree=tree, first_open=size)
-
-
-def _sum_pulls(places: np.ndarray, pulls: np.ndarray, size: int) -> np.ndarray:
-    return np.column_stack([np.bincount(places, part, size) for part in pulls.T])
+
+def plant(random: np.random.Generator, width: int, cuts: np.ndarray, settings: BoostSettings) -> Sapling:
+    root = np.zeros(1, dtype=np.intp)
+    stump = Forest(root, root - 1, np.zeros(1, np.uint8), root, root, np.zeros(1))
+    features = random.permutation(width) < math.ceil(settings.feature_share * width)
+    return Sapling(stump, 0, random.integers(2**64, dtype=np.uint64) | np.uint64(1), settings.row_share, features, cuts)
+
+
+def _drawn(sapling: Sapling, keys: np.ndarray) -> np.ndarray:
+    return keys * sapling.row_hash <= sapling.row_share * 2.0**64
+
+
+def tally_splits(sapling: Sapling, codes: Matrix, keys: np.ndarray, pulls: np.ndarray, nodes: np.ndarray) -> Tally:
+    """Per cut and cell (open node * width + feature), sum the pulls of the drawn rows not below the cut."""
+    drawn = _drawn(sapling, keys)
+    open_nodes = np.where(drawn, nodes - sapling.first_open, -1)
+    cells, above = (_dense_sums if isinstance(codes, np.ndarray) else _sparse_sums)(sapling, codes, open_nodes, pulls)
+    return _sum_by(nodes, pulls * drawn, len(sapling.tree.leaf)), cells.astype(np.int32), above
+
+
+def _dense_sums(sapling: Sapling, codes: np.ndarray, nodes: np.ndarray, pulls: np.ndarray) -> tuple[np.ndarray, ...]:
+    n_open, pulls = len(sapling.tree.leaf) - sapling.first_open, pulls.astype(np.float32)[:, None, None]
+    sums = np.zeros((2, len(sapling.cuts), n_open, len(sapling.features)), np.float32)
+    for node in range(n_open):
+        members = np.flatnonzero(nodes == node)
+        for start in range(0, len(members), _ROWS_PER_PRODUCT):
+            rows = members[start : start + _ROWS_PER_PRODUCT]
+            is_above = codes.take(rows, axis=0) >= sapling.cuts[:, None, None]
+            sums[:, :, node : node + 1] += pulls.take(rows, axis=-1) @ is_above.view(np.uint8).astype(np.float32)
+    cells = np.flatnonzero(np.tile(sapling.features, n_open))
+    return cells, sums.reshape(2, len(sapling.cuts), -1).take(cells, axis=-1)
+
+
+def _sparse_sums(sapling: Sapling, codes: SparseRows, nodes: np.ndarray, pulls: np.ndarray) -> tuple[np.ndarray, ...]:
+    used = np.flatnonzero((nodes >= 0)[codes.rows] & sapling.features[codes.columns])
+    rows, values = codes.rows[used], codes.values[used]
+    cells, places = _distinct((nodes * len(sapling.features))[rows] + codes.columns[used])
+    pulls = np.array([part[rows] for part in pulls])
+    above = [_sum_by(places, pulls if cut == 1 else pulls * (values >= cut), len(cells)) for cut in sapling.cuts]
+    return cells, np.stack(above, axis=1, dtype=np.float32)
+
+
+def grow(sapling: Sapling, tally: Tally, settings: BoostSettings) -> Sapling:
+    """Split each open node where that gains most, given the merged `tally_splits`."""
+    (totals, cells, above), old, width = tally, sapling.tree, len(sapling.features)
+    heavy_enough = np.flatnonzero(above[1, 0] >= settings.min_child_weight)
+    parents, features = np.divmod(cells[heavy_enough] + sapling.first_open * width, width)
+    above = above.take(heavy_enough, axis=-1).astype(np.float64)
+    below = totals.take(parents, axis=-1)[:, None] - above
+    gains = settings.merit(below) + settings.merit(above) - settings.merit(totals)[parents]
+    gains *= np.minimum(below[1], above[1]) >= settings.min_child_weight
+
+    size = len(old.leaf)
+    by_cell, bounds = gains.max(axis=0), np.searchsorted(parents, np.arange(sapling.first_open, size + 1))
+    best = np.array([low + by_cell[low:high].argmax() for low, high in pairwise(bounds) if low < high], np.intp)
+    best = best[by_cell[best] > _MIN_GAIN]
+    split, children = parents[best], size + np.arange(2 * len(best))
+    tree = Forest(
+        old.roots,
+        np.concatenate([old.feature, np.full(len(children), -1)]),
+        np.concatenate([old.cut, np.zeros(len(children), np.uint8)]),
+        np.concatenate([old.below, children]),
+        np.concatenate([old.above, children]),
+        np.zeros(size + len(children)),
+    )
+    tree.feature[split], tree.cut[split] = features[best], sapling.cuts[gains[:, best].argmax(axis=0)]
+    tree.below[split], tree.above[split] = children.reshape(2, -1)
+    return sapling._replace(tree=tree, first_open=size)
+
+
+def tally_leaves(sapling: Sapling, keys: np.ndarray, pulls: np.ndarray, nodes: np.ndarray, earlier: np.ndarray) -> Tally:
+    """Per cell (earlier node * size + node), sum the curvature of the drawn rows in both nodes.
+
+    `earlier` holds each row's leaves in the trees that are finished in the same pass, before this one.
+    """
+    size, pulls = len(sapling.tree.leaf), pulls * _drawn(sapling, keys)
+    cells, places = _distinct((earlier * size + nodes).ravel())
+    shared = _sum_by(places, np.tile(pulls[1], len(earlier)), len(cells))
+    return _sum_by(nodes, pulls, size), cells.astype(np.int32), shared.astype(np.float32)
+
+
+def finish(saplings: Sequence[Sapling], tallies: Sequence[Tally], settings: BoostSettings) -> list[Forest]:
+    """Set the leaves of fully grown trees one after the other, given their merged `tally_leaves`.
+
+    What a tree adds to a row moves that row's gradient by its curvature times as much. The next tree's
+    sums are corrected by that, so each tree fits what the ones before it left over.
+    """
+    trees, added = [], np.zeros(0)
+    for sapling, ((gradient, curvature), cells, shared) in zip(saplings, tallies):
+        earlier, nodes = np.divmod(cells, len(gradient))
+        gradient = gradient + _sum_by(nodes, shared * added[earlier], len(gradient))
+        trees.append(replace(sapling.tree, leaf=settings.learning_rate * settings.best_step((gradient, curvature))))
+        added = np.concatenate([added, trees[-1].leaf])
+    return trees
+
+
+def add_tallies(parts: Sequence[Tally]) -> Tally:
+    totals, cells, sums = zip(*parts)
+    if all(np.array_equal(cells[0], others) for others in cells[1:]):
+        return sum(totals), cells[0], sum(sums)
+    joint, places = _distinct(np.concatenate(cells, dtype=np.intp))
+    joint_sums = _sum_by(places, np.concatenate(sums, axis=-1), len(joint))
+    return sum(totals), joint.astype(np.int32), joint_sums.astype(np.float32)
+
+
+def _sum_by(places: np.ndarray, amounts: np.ndarray, size: int) -> np.ndarray:
+    """Add up the last axis of `amounts` into `size` places."""
+    sums = [np.bincount(places, amounts[lane], size) for lane in np.ndindex(amounts.shape[:-1])]
+    return np.array(sums, np.float64).reshape(*amounts.shape[:-1], size)
 
 
 def _distinct(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -152,5 +182,5 @@ def _distinct(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     seen[numbers] = True
     values = np.flatnonzero(seen)
     places = np.empty(len(seen), dtype=np.int32)
-    places[values] = np.arange(len(values))
-    return values, places[numbers]
+    places[values] = np.arange(len(values), dtype=np.int32)
+    return values, places[numbers].astype(np.intp)
