@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from flagstone.functions.numbers import clip
-from flagstone.functions.text import WORD_CHARACTER
+from flagstone.functions.text import OTHER_CHARACTER, WORD_CHARACTER
 
 FLAGS = ("in_quotes", "has_reporting_verb", "has_condemn_verb", "has_disclaimer", "has_dogwhistle", "has_negation")
 
@@ -80,4 +80,4 @@ def _matches(text: Column, patterns: Iterable[str], whole: bool = False) -> Colu
     either = "|".join(patterns)
     if not either:
         return F.lit(False)
-    return text.rlike(f"(?<!{WORD_CHARACTER})(?:{either})(?!{WORD_CHARACTER})" if whole else either)
+    return text.rlike(f"(?:^|{OTHER_CHARACTER})(?:{either})(?!{WORD_CHARACTER})" if whole else either)

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WORD_CHARACTER = r"[\p{L}\p{N}_]"
+OTHER_CHARACTER = r"[^\p{L}\p{N}_]"
 
 
 def has_text(text: Column) -> Column:

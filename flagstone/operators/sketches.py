@@ -104,6 +104,7 @@ def frequent_words(occurrences: DataFrame, share: float = 0.0015, error: float =
         occurrences.select("word", (F.spark_partition_id() % shuffle_partitions(occurrences.sparkSession)).alias("part"))
         .groupBy("part")
         .agg(F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(word, {tracked})").alias("sketch"))
+        .groupBy(F.lit("all"))
         .agg(F.sum("n").alias("n_words"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
     )
     return (

@@ -90,4 +90,5 @@ def with_row_key(frame: DataFrame, name: str = "row_key") -> DataFrame:
     The key hashes a row's content and its number among its exact copies, so copies get different keys.
     """
     numbered = repeat_rows(frame.groupBy(*frame.columns).agg(F.count("*").alias("_copies")), "_copies")
-    return numbered.select(*frame.columns, F.xxhash64(*frame.columns, "copy").alias(name))
+    key = F.xxhash64(*frame.columns, *map(F.isnull, frame.columns), "copy")
+    return numbered.select(*frame.columns, key.alias(name))
