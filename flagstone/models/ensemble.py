@@ -5,8 +5,8 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
+from typing import Any
 
-import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
@@ -29,6 +29,11 @@ _MEMBER_TABLES = {
     "p_boost_tfidf": {"linear_terms", "tree_nodes"},
     "p_boost_semantic": {"token_vectors", "tree_nodes"},
 }
+_TABLE_LOADERS = {
+    "linear_terms": lambda table: store.linear_model_from(store.fetch(table, "vocabulary")),
+    "token_vectors": store.encoder_from,
+    "tree_nodes": lambda table: store.fetch(table, "tree_nodes"),
+}
 
 
 @dataclass(frozen=True)
@@ -42,20 +47,19 @@ class Ensemble:
 def models_from_tables(spark: SparkSession, data_dir: str, members: Sequence[str]) -> dict[str, TextModel]:
     """Build members from `linear_terms`, `token_vectors` and `tree_nodes`, reading only what they need."""
 
-    def fetch(name: str) -> pa.Table:
-        return store.fetch(read_table(spark, data_dir, name), "vocabulary" if name == "linear_terms" else name)
+    def load(name: str) -> Any:
+        return _TABLE_LOADERS[name](read_table(spark, data_dir, name))
 
-    tables = concurrently(spark, {name: partial(fetch, name) for member in members for name in _MEMBER_TABLES[member]})
-    linear = store.linear_model_from(tables["linear_terms"]) if "linear_terms" in tables else None
+    loaded = concurrently(spark, {name: partial(load, name) for member in members for name in _MEMBER_TABLES[member]})
 
     def build(member: str) -> TextModel:
         if member == "p_lr":
-            return linear
+            return loaded["linear_terms"]
         name = member.removeprefix("p_")
-        nodes = tables["tree_nodes"].filter(pc.field("model") == name)
+        nodes = loaded["tree_nodes"].filter(pc.field("model") == name)
         if not nodes.num_rows:
             raise FileNotFoundError(f"tree_nodes in {data_dir} lacks the model {name}")
-        features = linear.features if member == "p_boost_tfidf" else store.encoder_from(tables["token_vectors"])
+        features = loaded["linear_terms"].features if member == "p_boost_tfidf" else loaded["token_vectors"]
         return TextModel(features, store.forest_from(nodes, features))
 
     return {member: build(member) for member in members}

@@ -8,7 +8,8 @@ from typing import ClassVar, NamedTuple, Protocol
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from flagstone.functions.text import tokens
 
@@ -40,13 +41,17 @@ class Features(Protocol):
     source: str
     width: int
 
-    def prepare(self, text: Column) -> Column:
-        """The column, named `source`, that Spark derives from the text for `matrix`."""
+    def prepare(self, texts: DataFrame) -> DataFrame:
+        """Add the column named `source`, which Spark derives from `text` for `matrix`."""
 
     def matrix(self, batch: pa.Array) -> Matrix:
         """One row of `width` features per entry of a batch of that column."""
 
 
+def with_tokens(texts: DataFrame) -> DataFrame:
+    return texts.withColumn("tokens", tokens(F.col("text")))
+
+
 def _flatten(batch: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All tokens of a batch, and the row of each."""
     lengths = pc.list_value_length(batch).fill_null(0).to_numpy()
@@ -71,6 +76,10 @@ def as_lists(vectors: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * vectors.shape[1], vectors.ravel())
 
 
+def as_matrix(lists: pa.Array, width: int) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(len(lists), width)
+
+
 @dataclass(frozen=True, eq=False)
 class Vocabulary:
     """TF-IDF features: (1 + ln(tf)) * idf for every known word or word pair, at unit length."""
@@ -84,8 +93,8 @@ class Vocabulary:
     def width(self) -> int:
         return len(self.terms)
 
-    def prepare(self, text: Column) -> Column:
-        return tokens(text)
+    def prepare(self, texts: DataFrame) -> DataFrame:
+        return with_tokens(texts)
 
     def matrix(self, batch: pa.Array) -> SparseRows:
         items, rows = _flatten(batch)
@@ -109,8 +118,8 @@ class TokenEncoder:
     def width(self) -> int:
         return self.vectors.shape[1]
 
-    def prepare(self, text: Column) -> Column:
-        return tokens(text)
+    def prepare(self, texts: DataFrame) -> DataFrame:
+        return with_tokens(texts)
 
     def count(self, batch: pa.Array) -> SparseRows:
         """How often each known token occurs in each text."""

@@ -7,6 +7,7 @@ names the two. That file is written last, so a reader finds the old model or the
 from __future__ import annotations
 
 from dataclasses import asdict
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flagstone.functions.decisions import Calibrator
 from flagstone.models.classifiers import Forest, Linear, TextModel
-from flagstone.models.features import Features, TokenEncoder, Vocabulary, as_lists
+from flagstone.models.features import Features, TokenEncoder, Vocabulary, as_lists, as_matrix
+from flagstone.models.joined import JoinedEncoder
 from flagstone.models.transformer import TransformerEncoder
 from flagstone.session import concurrently
 from flagstone.sources import storage
@@ -58,13 +60,16 @@ def linear_model_from(terms: pa.Table) -> TextModel:
     return TextModel(vocabulary_from(known), Linear(known["coef"].to_numpy(), intercept))
 
 
-def encoder_from(vectors: pa.Table) -> TokenEncoder:
-    """From rows of `token` and `embedding`."""
-    vectors = vectors.sort_by("token")
+def encoder_from(table: DataFrame) -> TokenEncoder | JoinedEncoder:
+    """From rows of `token` and `embedding`: held by every task if within the limit, else joined."""
+    try:
+        vectors = fetch(table, "token_vectors").sort_by("token")
+    except ModelTooLarge:
+        return JoinedEncoder(table, len(table.first().embedding))
     widths = pc.unique(pc.list_value_length(vectors["embedding"])).to_pylist()
     if len(widths) != 1 or not widths[0]:
         raise ValueError(f"Token vectors must all have one length, not {widths}")
-    return TokenEncoder(_strings(vectors["token"]), pc.list_flatten(vectors["embedding"]).to_numpy().reshape(-1, widths[0]))
+    return TokenEncoder(_strings(vectors["token"]), as_matrix(vectors["embedding"].combine_chunks(), widths[0]))
 
 
 def forest_from(nodes: pa.Table, features: Features) -> Forest:
@@ -116,6 +121,8 @@ def save_model(spark: SparkSession, model: TextModel, folder: str) -> None:
             tables["vocabulary"] = pa.table({"term": terms, "idf": idf})
         case TokenEncoder(tokens, vectors):
             tables["token_vectors"] = pa.table({"token": tokens, "embedding": as_lists(vectors)})
+        case JoinedEncoder(table):
+            tables["token_vectors"] = table
         case TransformerEncoder():
             manifest["transformer"] = asdict(model.features)
         case other:
@@ -128,11 +135,12 @@ def save_model(spark: SparkSession, model: TextModel, folder: str) -> None:
             tables["tree_nodes"] = _node_table(forest, model.features)
 
     def write(kind: str) -> str:
-        name = storage.unique_name(kind)
-        spark.createDataFrame(tables[kind]).coalesce(1).write.parquet(f"{folder}/{name}")
+        name, table = storage.unique_name(kind), tables[kind]
+        frame = table if isinstance(table, DataFrame) else spark.createDataFrame(table).coalesce(1)
+        frame.write.parquet(f"{folder}/{name}")
         return name
 
-    manifest["tables"] = concurrently(spark, {kind: lambda kind=kind: write(kind) for kind in tables})
+    manifest["tables"] = concurrently(spark, {kind: partial(write, kind) for kind in tables})
     storage.write_json(spark, f"{folder}/{MODEL_FILE}", manifest)
 
 
@@ -144,22 +152,22 @@ def load_model(spark: SparkSession, folder: str) -> TextModel:
     """Load what `save_model` wrote. Raises FileNotFoundError, naming the piece, if one is missing."""
     manifest = storage.read_json(spark, f"{folder}/{MODEL_FILE}")
 
-    def read(kind: str) -> pa.Table:
+    def read(kind: str) -> DataFrame:
         path = f"{folder}/{manifest['tables'][kind]}"
         if not any(name.endswith(".parquet") for name in storage.children(spark, path)):
             raise FileNotFoundError(f"The model in {folder} lacks its {kind} table: {path}")
-        return fetch(spark.read.parquet(path), kind)
+        return spark.read.parquet(path)
 
-    tables = concurrently(spark, {kind: lambda kind=kind: read(kind) for kind in manifest["tables"]})
-    if "vocabulary" in tables:
-        features = vocabulary_from(tables["vocabulary"])
-    elif "token_vectors" in tables:
-        features = encoder_from(tables["token_vectors"])
-    else:
+    if "transformer" in manifest:
         features = TransformerEncoder(**manifest["transformer"])
-    if "tree_nodes" in tables:
-        return TextModel(features, forest_from(tables["tree_nodes"], features))
-    return TextModel(features, Linear(tables["coefficients"].sort_by("feature")["coef"].to_numpy(), manifest["intercept"]))
+    elif "token_vectors" in manifest["tables"]:
+        features = encoder_from(read("token_vectors"))
+    else:
+        features = vocabulary_from(fetch(read("vocabulary"), "vocabulary"))
+    if "tree_nodes" in manifest["tables"]:
+        return TextModel(features, forest_from(fetch(read("tree_nodes"), "tree_nodes"), features))
+    coefficients = fetch(read("coefficients"), "coefficients").sort_by("feature")["coef"].to_numpy()
+    return TextModel(features, Linear(coefficients, manifest["intercept"]))
 
 
 def save_calibrator(spark: SparkSession, calibrator: Calibrator, folder: str) -> None:

@@ -13,10 +13,10 @@ from typing import ClassVar, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles, TaskContext
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flagstone.models.features import as_lists, unit_rows
+from flagstone.models.features import as_lists, as_matrix, unit_rows
 
 NETWORK_FILE = "model.onnx"
 TOKENIZER_FILE = "tokenizer.json"
@@ -40,8 +40,8 @@ class TransformerEncoder:
     batch_size: int = 128
     normalize: bool = True
 
-    def prepare(self, text: Column) -> Column:
-        SparkSession.active().sparkContext.addFile(self.model_dir, recursive=True)
+    def prepare(self, texts: DataFrame) -> DataFrame:
+        texts.sparkSession.sparkContext.addFile(self.model_dir, recursive=True)
 
         @F.arrow_udf("array<double>")
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -49,10 +49,10 @@ class TransformerEncoder:
             for batch in batches:
                 yield as_lists(self.encode(batch.fill_null("").to_pylist(), tokenizer, network))
 
-        return encode(text)
+        return texts.withColumn(self.source, encode("text"))
 
     def matrix(self, batch: pa.Array) -> np.ndarray:
-        return batch.flatten().to_numpy().reshape(len(batch), self.width)
+        return as_matrix(batch, self.width)
 
     def _open(self):
         """Load tokenizer and network, the latter on the GPU that Spark gave the task, if any."""

@@ -7,6 +7,7 @@ every model that uses it, so only tokens go to Python and only scores come back.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,15 +18,16 @@ from flagstone.functions.numbers import sigmoid
 from flagstone.models.classifiers import TextModel
 from flagstone.models.ensemble import Ensemble
 from flagstone.models.features import Features, TokenEncoder, as_lists
+from flagstone.models.joined import JoinedEncoder
 
 
-def prepared(frame: DataFrame, feature_sets: Iterable[Features], text: str = "text") -> DataFrame:
+def prepared(frame: DataFrame, feature_sets: Iterable[Features]) -> DataFrame:
     """Add the columns that the feature sets read, unless the frame has them already."""
     missing = {features.source: features for features in feature_sets if features.source not in frame.columns}
-    return frame.withColumns({name: features.prepare(F.col(text)) for name, features in missing.items()})
+    return reduce(lambda texts, features: features.prepare(texts), missing.values(), frame)
 
 
-def with_margins(frame: DataFrame, models: Mapping[str, TextModel], text: str = "text") -> DataFrame:
+def with_margins(frame: DataFrame, models: Mapping[str, TextModel]) -> DataFrame:
     """Add each model's log-odds of hate under the model's name."""
     feature_sets = list(dict.fromkeys(model.features for model in models.values()))
     sources = sorted({features.source for features in feature_sets})
@@ -36,13 +38,13 @@ def with_margins(frame: DataFrame, models: Mapping[str, TextModel], text: str =
         scores = [model.classifier.margins(matrices[model.features]) for model in models.values()]
         return pa.StructArray.from_arrays(scores, list(models))
 
-    scored = prepared(frame, feature_sets, text).withColumn("_margins", margins(*sources))
+    scored = prepared(frame, feature_sets).withColumn("_margins", margins(*sources))
     return scored.select(*frame.columns, "_margins.*")
 
 
-def with_probabilities(frame: DataFrame, models: Mapping[str, TextModel], text: str = "text") -> DataFrame:
+def with_probabilities(frame: DataFrame, models: Mapping[str, TextModel]) -> DataFrame:
     """Add each model's probability of hate under the model's name."""
-    return with_margins(frame, models, text).withColumns({name: sigmoid(F.col(name)) for name in models})
+    return with_margins(frame, models).withColumns({name: sigmoid(F.col(name)) for name in models})
 
 
 def classify(texts: DataFrame, ensemble: Ensemble) -> DataFrame:
@@ -60,8 +62,10 @@ def staged_margins(model: TextModel, skip: int = 0) -> Column:
     return stages(model.features.source)
 
 
-def with_embeddings(frame: DataFrame, encoder: TokenEncoder, text: str = "text") -> DataFrame:
+def with_embeddings(frame: DataFrame, encoder: TokenEncoder | JoinedEncoder) -> DataFrame:
     """Add `n_known`, the number of a text's tokens that the encoder knows, and its `embedding`."""
+    if isinstance(encoder, JoinedEncoder):
+        return encoder.encode(frame)
 
     @F.arrow_udf("n_known int, embedding array<double>")
     def encode(batch: pa.Array) -> pa.Array:
@@ -69,5 +73,5 @@ def with_embeddings(frame: DataFrame, encoder: TokenEncoder, text: str = "text")
         n_known = counts.row_sums(counts.values).astype(np.int32)
         return pa.StructArray.from_arrays([n_known, as_lists(encoder.pool(counts))], ["n_known", "embedding"])
 
-    encoded = prepared(frame, [encoder], text).withColumn("_encoded", encode(encoder.source))
+    encoded = prepared(frame, [encoder]).withColumn("_encoded", encode(encoder.source))
     return encoded.select(*frame.columns, "_encoded.*")

@@ -2,73 +2,83 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import reduce
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagstone.session import shuffle_partitions
 
+_SAMPLE_FRACTION = 0.01
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 _MAX_HOT_KEYS = 1_000
 _COPIES_PER_CHUNK = 4_096
 
 
-def find_hot_keys(frames: Sequence[DataFrame], key: str, hot_rows: int) -> list[list]:
-    """Per frame, the keys with about `hot_rows` rows or more that are more frequent there than elsewhere.
+def sampled(frame: DataFrame) -> DataFrame:
+    """The rows in which to look for hot keys. A sample will do, as it only steers partitioning."""
+    return frame.sample(_SAMPLE_FRACTION, seed=0)
 
-    A sample is enough, because the answer only steers partitioning. A key beyond the hottest thousand
-    holds under a thousandth of the rows and needs no help.
+
+def find_hot_keys(samples: Sequence[DataFrame], key: str) -> dict[Any, int]:
+    """The keys that are frequent in one of the samples, each with the sample that has most of its rows.
+
+    A key beyond the hottest thousand holds under a thousandth of the rows and needs no help.
     """
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
-    samples = (
-        frame.select(key, F.lit(side).alias("side")).sample(fraction, seed=side) for side, frame in enumerate(frames)
-    )
+    sides = (sample.select(key, F.lit(side).alias("side")) for side, sample in enumerate(samples))
     hottest = (
-        reduce(DataFrame.union, samples)
+        reduce(DataFrame.union, sides)
+        .where(F.col(key).isNotNull() | (F.col("side") == 0))
         .groupBy(key, "side")
         .count()
-        .where(F.col(key).isNotNull() & (F.col("count") >= hot_rows * fraction))
+        .where(F.col("count") >= _SAMPLED_ROWS_PER_HOT_KEY)
         .orderBy(F.desc("count"))
         .limit(_MAX_HOT_KEYS)
         .collect()
     )
-    owners = {row[key]: row["side"] for row in reversed(hottest)}
-    return [[value for value, owner in owners.items() if owner == side] for side in range(len(frames))]
+    return {row[key]: row["side"] for row in reversed(hottest)}
+
+
+def _is_among(key: str, values: Collection) -> Column:
+    return F.when(F.col(key).isNull(), None in values).otherwise(F.col(key).isin(set(values) - {None}))
 
 
-def salted_left_join(left: DataFrame, rights: Sequence[DataFrame], key: str, hot_rows: int = 10_000) -> DataFrame:
+def salted_left_join(left: DataFrame, rights: Sequence[DataFrame], key: str, samples: Sequence[DataFrame]) -> DataFrame:
     """Left-join each of `rights` to `left` on `key`, shuffling every frame at most once.
 
     Adaptive execution cannot split a key that is hot on the right of a left join, nor one in a chain of
     joins. Here the rows of a hot key are dealt over many salts in the frame that has most of them, and
     its rows in the other frames are copied to every salt. The result equals that of the plain joins.
-    """
-    frames = [left, *rights]
-    owned = find_hot_keys(frames, key, hot_rows)
-    if not any(owned):
-        return reduce(lambda joined, right: joined.join(right, key, "left"), frames)
 
+    `samples` holds the `sampled` rows of `left` and of the first `rights`, as far as their keys repeat.
+    """
+    owners = find_hot_keys(samples, key)
+    if not owners:
+        return reduce(lambda joined, right: joined.join(right, key, "left"), rights, left)
     salts = shuffle_partitions(left.sparkSession)
-    is_hot = F.col(key).isin([value for values in owned for value in values])
 
-    def salted(side: int) -> DataFrame:
+    def is_owned_by(side: int) -> Column:
+        return _is_among(key, [value for value, owner in owners.items() if owner == side])
+
+    def salted(frame: DataFrame, side: int) -> DataFrame:
         # Exact copies differ only by the partition they lie in. Unlike a random number, that and the
         # row's content are the same again when a lost task is repeated.
-        dealt = F.pmod(F.hash(F.spark_partition_id(), *frames[side].columns), F.lit(salts))
+        hashable = [name for name, kind in frame.dtypes if "map<" not in kind]
+        dealt = F.pmod(F.hash(F.spark_partition_id(), *hashable), F.lit(salts))
         wanted = (
-            F.when(F.col(key).isin(owned[side]), F.array(dealt))
-            .when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1)))
+            F.when(is_owned_by(side), F.array(dealt))
+            .when(_is_among(key, owners), F.sequence(F.lit(0), F.lit(salts - 1)))
             .otherwise(F.array(F.lit(0)))
         )
-        return frames[side].withColumn("_salt", F.explode(wanted))
+        return frame.withColumn("_salt", F.explode(wanted))
 
-    joined = salted(0)
-    for side in range(1, len(frames)):
+    joined = salted(left, 0)
+    for side, right in enumerate(rights, start=1):
         # A key that this side owns does have partners, so a copy that met none is not an unmatched row.
-        spare_copy = F.col("_matched").isNull() & F.col(key).isNotNull() & F.col(key).isin(owned[side])
-        partners = salted(side).withColumn("_matched", F.lit(True))
+        spare_copy = F.col("_matched").isNull() & is_owned_by(side)
+        partners = salted(right, side).withColumn("_matched", F.lit(True))
         joined = joined.join(partners, [key, "_salt"], "left").where(~spare_copy).drop("_matched")
     return joined.drop("_salt")
 
@@ -76,12 +86,18 @@ def salted_left_join(left: DataFrame, rights: Sequence[DataFrame], key: str, hot
 def repeat_rows(frame: DataFrame, times: str) -> DataFrame:
     """Repeat each row as often as its column `times` says, numbering the copies from 0 in `copy`.
 
-    The copies are made in chunks that are shuffled first, so no task makes all of a huge group.
+    A row's first few thousand copies are made in place. Any further ones are shuffled out in chunks
+    first, so no task makes all of a huge group.
     """
-    last = F.col(times) - 1
-    chunks = frame.where(last >= 0).withColumn("_first", F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_PER_CHUNK))))
-    copies = F.sequence("_first", F.least(F.col("_first") + (_COPIES_PER_CHUNK - 1), last))
-    return chunks.repartition(*chunks.columns).withColumn("copy", F.explode(copies)).drop("_first", times)
+    last, chunk = F.col(times) - 1, F.lit(_COPIES_PER_CHUNK)
+    first_chunks = frame.where(last >= 0).withColumn("_first", F.lit(0))
+    further_chunks = (
+        frame.where(last >= chunk)
+        .withColumn("_first", F.explode(F.sequence(chunk, last, chunk)))
+        .repartition(shuffle_partitions(frame.sparkSession), *first_chunks.columns)
+    )
+    copies = F.sequence("_first", F.least(F.col("_first") + chunk - 1, last))
+    return first_chunks.union(further_chunks).withColumn("copy", F.explode(copies)).drop("_first", times)
 
 
 def with_row_key(frame: DataFrame, name: str = "row_key") -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagstone.functions.numbers import ratio, sigmoid
-from flagstone.functions.text import terms, tokens
+from flagstone.functions.text import terms
+from flagstone.models.features import with_tokens
 from flagstone.models.store import INTERCEPT
 
 
@@ -90,8 +91,7 @@ def weigh_terms(texts: DataFrame, key: str, vocabulary: DataFrame) -> DataFrame:
     The texts are partitioned by key before their terms are listed. Where Spark finds the vocabulary
     small enough to broadcast, that is the only shuffle.
     """
-    tokenized = texts.repartition(key).select(key, tokens(F.col("text")).alias("tokens"))
-    known = count_terms(tokenized, key).join(vocabulary, "term")
+    known = count_terms(with_tokens(texts.repartition(key)), key).join(vocabulary, "term")
     raw = (1 + F.log("tf")) * F.col("idf")
     return known.withColumn("weight", raw / F.sqrt(F.sum(raw * raw).over(Window.partitionBy(key))))
 
@@ -105,7 +105,7 @@ def linear_scores(texts: DataFrame, key: str, model: DataFrame) -> DataFrame:
     intercept = model.where(is_intercept).agg(F.coalesce(F.sum("coef"), F.lit(0.0))).scalar()
     raw = (1 + F.log("tf")) * F.col("idf")
     sums = (
-        count_terms(texts.select(key, tokens(F.col("text")).alias("tokens")), key, keep_empty=True)
+        count_terms(with_tokens(texts), key, keep_empty=True)
         .join(model.where(~is_intercept), "term", "left")
         .groupBy(key)
         .agg(F.count("idf").alias("n_terms"), F.sum(raw * F.col("coef")).alias("dot"), F.sum(raw * raw).alias("squares"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +11,10 @@ from flagstone.functions.labels import numeric_label
 from flagstone.functions.text import tokens
 from flagstone.operators import cleaning, profiling, sketches
 from flagstone.plans.inputs import clean_posts
-from flagstone.session import cached, concurrently
+from flagstone.session import cached
 from flagstone.sources.reports import write_report
 from flagstone.sources.storage import job_folder
-from flagstone.sources.tables import read_table, small_table, write_table
+from flagstone.sources.tables import read_table, small_table, write_tables
 
 _CLASS_NAME = "case label when 0 then 'clean' when 1 then 'hate' else 'all' end"
 
@@ -70,7 +70,7 @@ def explore_corpus(spark: SparkSession, data_dir: str, output_dir: str | None =
             "word_cloud_terms": profiling.cloud_words(words),
             "hate_ratio_by_length": profiling.hate_by_length(lengths),
         }
-        stored = concurrently(spark, {name: partial(write_table, table, f"{folder}/{name}") for name, table in charts.items()})
+        stored = write_tables(folder, charts)
     write_report(spark, folder, {"posts_per_class": stored["class_count"]})
     points = [
         stored[name].selectExpr(f"'{name}' as chart", f"{series} as series", f"string({item}) as item", f"double({value}) as value")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagstone.functions import numbers, text
+from flagstone.models.features import with_tokens
 from flagstone.models.transformer import TransformerEncoder
 from flagstone.operators import scoring, terms
 from flagstone.operators.terms import VocabularySettings
@@ -14,10 +15,6 @@ from flagstone.sources.storage import job_folder
 from flagstone.sources.tables import read_table, write_table
 
 
-def _tokenized(posts: DataFrame) -> DataFrame:
-    return posts.select("post_id", text.tokens(F.col("text")).alias("tokens"))
-
-
 def normalize_and_tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post lower-cased and without accents, the tokens that all models use, and its original length."""
     posts = inputs.all_texts(spark, data_dir).withColumn("normalized", text.normalize(F.col("text")))
@@ -28,7 +25,7 @@ def normalize_and_tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sparse count matrix: how often each word and word pair occurs in each post."""
-    return terms.count_terms(_tokenized(inputs.all_texts(spark, data_dir)), "post_id")
+    return terms.count_terms(with_tokens(inputs.all_texts(spark, data_dir)), "post_id")
 
 
 def tfidf_vocabulary(
@@ -36,7 +33,7 @@ def tfidf_vocabulary(
 ) -> DataFrame:
     """Fit and save the pruned vocabulary of the clean posts, with document frequencies and IDF."""
     n_posts = inputs.labelled_texts(spark, data_dir).count()
-    vocabulary = terms.fit_vocabulary(_tokenized(inputs.labelled_texts(spark, data_dir, spread=True)), n_posts, settings)
+    vocabulary = terms.fit_vocabulary(with_tokens(inputs.labelled_texts(spark, data_dir, spread=True)), n_posts, settings)
     return write_table(vocabulary, f"{job_folder(spark, output_dir, 'tfidf')}/vocabulary")
 
 

@@ -9,9 +9,9 @@ from flagstone.functions.decisions import ThreeModelVote, TwoModelVote
 from flagstone.functions.labels import LabelRule, strict_label, yes_no_label
 from flagstone.functions.numbers import are_probabilities
 from flagstone.models import store
-from flagstone.models.features import TokenEncoder
+from flagstone.models.features import Features
 from flagstone.operators.cleaning import clean_labels
-from flagstone.operators.service_lines import parse_errors, parse_results
+from flagstone.operators.merging import LabellingRun
 from flagstone.sources.tables import read_table
 
 LOGGED_MODELS = (*ThreeModelVote.members, "vote")
@@ -43,17 +43,12 @@ def legacy_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_labels(read_table(spark, data_dir, "legacy_posts"), yes_no_label, "text", "moderation_detected")
 
 
-def labelling_run(spark: SparkSession, data_dir: str, with_categories: bool = False) -> tuple[DataFrame, ...]:
-    """The texts sent to the moderation service, its parsed results and its parsed errors."""
-    return (
-        read_table(spark, data_dir, "text_map"),
-        parse_results(read_table(spark, data_dir, "result_lines"), with_categories),
-        parse_errors(read_table(spark, data_dir, "error_lines")),
-    )
+def labelling_run(spark: SparkSession, data_dir: str) -> LabellingRun:
+    return LabellingRun(*(read_table(spark, data_dir, name) for name in LabellingRun._fields))
 
 
-def token_encoder(spark: SparkSession, data_dir: str) -> TokenEncoder:
-    return store.encoder_from(store.fetch(read_table(spark, data_dir, "token_vectors"), "token_vectors"))
+def token_encoder(spark: SparkSession, data_dir: str) -> Features:
+    return store.encoder_from(read_table(spark, data_dir, "token_vectors"))
 
 
 def with_two_model_vote(log: DataFrame, vote: TwoModelVote) -> DataFrame:

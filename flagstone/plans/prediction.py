@@ -12,9 +12,8 @@ from flagstone.models.ensemble import Ensemble, ensemble_from_tables, models_fro
 from flagstone.operators import requests, scoring, terms
 from flagstone.operators.requests import BULK, DEBUG, STANDARD, Service
 from flagstone.plans import inputs
-from flagstone.session import concurrently
 from flagstone.sources.storage import job_folder
-from flagstone.sources.tables import read_table, write_table
+from flagstone.sources.tables import read_table, write_table, write_tables
 
 
 def score_saved_linear(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,11 +50,7 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _write_outcome(answers: DataFrame, refused: DataFrame, folder: str) -> DataFrame:
-    writes = {
-        "predictions": lambda: write_table(answers, f"{folder}/predictions"),
-        "rejected": lambda: write_table(refused, f"{folder}/rejected"),
-    }
-    return concurrently(answers.sparkSession, writes)["predictions"]
+    return write_tables(folder, {"predictions": answers, "rejected": refused})["predictions"]
 
 
 def answer_requests(asked: DataFrame, ensemble: Ensemble, service: Service, output_dir: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -37,6 +37,15 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def checkpointed(frame: DataFrame) -> DataFrame:
+    """Compute a frame into the shared folder and cut its lineage. The result outlives any executor."""
+    context = frame.sparkSession.sparkContext
+    folder = shared_folder(frame.sparkSession)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return frame.checkpoint()
+
+
 def job_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
     """The caller's output folder, or else a fresh one in the shared folder."""
     return output_dir or posixpath.join(shared_folder(spark), unique_name(job))

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import posixpath
 from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from flagstone.session import concurrently
 from flagstone.sources import storage
 
 _SERVICE_LINES = {"line_id": "bigint", "finished_at": "timestamp", "line": "string"}
@@ -115,6 +117,13 @@ def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def write_tables(folder: str, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Store several frames side by side, each under its name in a folder."""
+    spark = next(iter(frames.values())).sparkSession
+    writes = {name: partial(write_table, frame, f"{folder}/{name}") for name, frame in frames.items()}
+    return concurrently(spark, writes)
+
+
 def small_table(spark: SparkSession, rows: Sequence[Mapping], schema: str | StructType) -> DataFrame:
     """A frame of a few rows that are already at hand, such as the figures of a report."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -17,8 +17,9 @@ from flagstone.functions.numbers import are_probabilities
 from flagstone.models.ensemble import Ensemble, ensemble_from_tables
 from flagstone.operators import merging, metrics, requests, service_lines
 from flagstone.plans.inputs import with_two_model_vote
+from flagstone.session import cached
 from flagstone.sources.storage import job_folder
-from flagstone.sources.tables import read_table, small_table
+from flagstone.sources.tables import read_table
 from flagstone.streaming.arrivals import Pace, read_arrivals, run
 from flagstone.streaming.upserts import UpsertTable
 
@@ -58,21 +59,25 @@ def stream_merge_results(spark: SparkSession, data_dir: str, output_dir: str | N
     no more than any other. Reading spells the counts out as rows.
     """
     folder = job_folder(spark, output_dir, "merged")
-    texts = merging.distinct_texts(read_table(spark, data_dir, "text_map"))
-    results = service_lines.parse_results(read_arrivals(spark, data_dir, "result_lines", pace))
-    errors = service_lines.parse_errors(read_arrivals(spark, data_dir, "error_lines", pace))
-    counts = merging.line_counts(results, errors)
-    unanswered = texts.join(small_table(spark, [], counts.schema), "custom_id", "left").fillna(0)
+    text_map = read_table(spark, data_dir, "text_map")
+    arriving = merging.LabellingRun(
+        text_map, *(read_arrivals(spark, data_dir, name, pace) for name in ("result_lines", "error_lines"))
+    )
+    counts = merging.line_counts(arriving)
+    no_lines = dict.fromkeys(counts.drop("custom_id").columns, F.lit(0).cast("bigint"))
+    unanswered = merging.distinct_texts(text_map.withColumns(no_lines))
     table = UpsertTable(spark, f"{folder}/merged", ["custom_id", "text"], unanswered.schema)
     if table.is_new():
         table.upsert(unanswered, -1)
 
     def merge_arrival(changed: DataFrame, batch: int) -> None:
-        table.upsert(changed.join(texts, "custom_id"), batch)
+        with cached(changed):
+            table.upsert(merging.texts_with_counts(text_map, changed), batch)
 
+    unreadable = service_lines.unreadable_lines(arriving.results(), arriving.errors())
     writers = {
         "merged": counts.writeStream.outputMode("update").foreachBatch(merge_arrival),
-        "unreadable_lines": _append_to(service_lines.unreadable_lines(results, errors), f"{folder}/unreadable_lines"),
+        "unreadable_lines": _append_to(unreadable, f"{folder}/unreadable_lines"),
     }
     run(spark, writers, folder, pace)
     return merging.spell_out(table.read())

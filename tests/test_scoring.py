@@ -10,8 +10,9 @@ from flagstone.functions.decisions import CALIBRATED_VOTE, Calibrator, ThreeMode
 from flagstone.functions.rules import RuleSet
 from flagstone.models import store
 from flagstone.models.ensemble import ensemble_from_tables, load_ensemble, load_vote, save_ensemble
+from flagstone.models.joined import JoinedEncoder
 from flagstone.operators import requests, scoring
-from flagstone.plans import draws, evaluation, inputs, prediction, voting
+from flagstone.plans import draws, evaluation, features, inputs, prediction, voting
 from flagstone.session import setting
 from flagstone.sources.reports import read_report
 from flagstone.sources.tables import read_table
@@ -70,6 +71,16 @@ def test_debug_records_without_a_calibrator(spark, odd_dir):
     assert {record.calibrated_prob for record in records} == {None}
 
 
+def test_token_vectors_beyond_the_size_limit_are_joined(spark, odd_dir, tmp_path, monkeypatch):
+    jobs = [features.encode_texts, prediction.score_saved_semantic_trees]
+    held = [job(spark, odd_dir).toArrow() for job in jobs]
+    monkeypatch.setitem(store.MAX_ROWS, "token_vectors", 2)
+    for job, expected in zip(jobs, held):
+        assert_same_rows(job(spark, odd_dir), expected)
+    save_ensemble(spark, ensemble_from_tables(spark, odd_dir, CALIBRATED_VOTE), str(tmp_path))
+    assert isinstance(load_ensemble(spark, str(tmp_path)).models["p_boost_semantic"].features, JoinedEncoder)
+
+
 def test_a_missing_model_is_named(spark, tmp_path):
     tables = {**odd_rows.MODELS, "predict_requests": [], "tree_nodes": odd_rows.MODELS["tree_nodes"][:11]}
     with pytest.raises(FileNotFoundError, match="boost_semantic"):

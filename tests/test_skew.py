@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from flagstone.operators.ordering import Ranges, running_totals
 from flagstone.operators.selection import Span, values_at_ranks
-from flagstone.operators.skew import find_hot_keys, repeat_rows, salted_left_join, with_row_key
+from flagstone.operators.skew import find_hot_keys, repeat_rows, salted_left_join, sampled, with_row_key
 from flagstone.session import setting
 from tests.support import assert_same_rows
 
@@ -28,18 +28,19 @@ def keyed(spark, rows, key, name):
 
 
 def test_salted_join_equals_the_plain_join(spark, as_if_large):
-    left = keyed(spark, 900, "case when id % 3 = 0 then -1 when id < 60 then -3 when id = 61 then -2 else nullif(id, 62) end", "a")
-    right = keyed(spark, 900, "case when id % 3 = 0 then -2 when id < 90 then -3 when id = 91 then -1 else id * 2 end", "b")
+    left = keyed(spark, 900, "if(id % 3 = 0, -1, if(id < 160, -3, if(id < 400, null, id - 402)))", "a")
+    right = keyed(spark, 900, "if(id % 3 = 0, -2, if(id < 190, -3, if(id < 400, null, id * 2 - 801)))", "b")
     third = keyed(spark, 300, "case when id < 100 then -4 else id - 102 end", "c")
-    assert [sorted(keys) for keys in find_hot_keys([left, right, third], "key", 30)] == [["-1"], ["-2", "-3"], ["-4"]]
+    assert find_hot_keys([left, right, third], "key") == {"-1": 0, None: 0, "-2": 1, "-3": 1, "-4": 2}
     plain = left.join(right, "key", "left").join(third, "key", "left")
-    assert_same_rows(salted_left_join(left, [right, third], "key", hot_rows=30), plain)
+    assert_same_rows(salted_left_join(left, [right, third], "key", [left, right, third]), plain)
 
 
 def test_salted_join_spreads_exact_copies_on_the_right(spark, as_if_large):
-    right = keyed(spark, 60_000, "if(id % 3 = 0, 0, id)", "b").drop("b")
-    joined = salted_left_join(keyed(spark, 60_000, "id", "a"), [right], "key").withColumn("task", F.spark_partition_id())
-    assert largest_share(joined, "task") < 0.25
+    right = keyed(spark, 60_000, "if(id % 3 = 0, 0, id)", "b").withColumn("b", F.expr("map(1, 1)"))
+    left = keyed(spark, 60_000, "id", "a")
+    joined = salted_left_join(left, [right], "key", [sampled(left), sampled(right)])
+    assert largest_share(joined.withColumn("task", F.spark_partition_id()), "task") < 0.25
 
 
 def test_repeated_rows_are_numbered_and_spread(spark, as_if_large):
