@@ -29,10 +29,16 @@ def _trimmed(raw: Column, characters: str) -> Column:
     return F.btrim(raw.cast("string"), F.lit(characters))
 
 
+def _unless_plain(raw: Column, reading: Column) -> Column:
+    """Nearly all labels are a bare digit, and need none of a rule's work."""
+    spelled = raw.cast("string")
+    return F.when(spelled == "0", 0).when(spelled == "1", 1).otherwise(reading)
+
+
 def strict_label(raw: Column) -> Column:
     """For training: the label must spell 0 or 1 once its padding and every '.0' are gone."""
     spelled = F.replace(_trimmed(raw, UNICODE_SPACE), F.lit(".0"), F.lit(""))
-    return F.when(spelled == "0", 0).when(spelled == "1", 1)
+    return _unless_plain(raw, F.when(spelled == "0", 0).when(spelled == "1", 1))
 
 
 def numeric_label(raw: Column) -> Column:
@@ -40,7 +46,7 @@ def numeric_label(raw: Column) -> Column:
     spelled = _trimmed(raw, ASCII_SPACE)
     number = spelled.try_cast("double")
     truncated = F.when(F.abs(number) < 1, 0).when((number >= 1) & (number < 2), 1)
-    return F.when(spelled.rlike(rf"\A{DECIMAL_NUMBER}\z"), truncated)
+    return _unless_plain(raw, F.when(spelled.rlike(rf"\A{DECIMAL_NUMBER}\z"), truncated))
 
 
 def yes_no_label(raw: Column) -> Column:

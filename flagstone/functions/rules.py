@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import operator
 import re
-from collections.abc import Iterable
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -52,12 +54,12 @@ class RuleSet:
         lowered = F.lower(F.coalesce(text, F.lit("")))
         marks = re.escape(self.quote_marks)
         return {
-            "in_quotes": _matches(lowered, [f"[{marks}][^{marks}\\n]*+[{marks}]"] if marks else []),
-            "has_reporting_verb": _matches(lowered, map(re.escape, self.reporting_verbs), whole=True),
-            "has_condemn_verb": _matches(lowered, map(re.escape, self.condemn_verbs), whole=True),
-            "has_disclaimer": _matches(lowered, map(re.escape, self.disclaimers)),
-            "has_dogwhistle": _matches(lowered, self.dogwhistles, whole=True),
-            "has_negation": _matches(lowered, map(re.escape, self.negations), whole=True),
+            "in_quotes": lowered.rlike(f"[{marks}][^{marks}\\n]*+[{marks}]") if marks else F.lit(False),
+            "has_reporting_verb": _has_word(lowered, self.reporting_verbs),
+            "has_condemn_verb": _has_word(lowered, self.condemn_verbs),
+            "has_disclaimer": _contains(lowered, self.disclaimers),
+            "has_dogwhistle": _matches_whole(lowered, self.dogwhistles),
+            "has_negation": _has_word(lowered, self.negations),
         }
 
     def multiplier(self) -> Column:
@@ -75,9 +77,17 @@ class RuleSet:
         return clip(product, self.min_multiplier, self.max_multiplier)
 
 
-def _matches(text: Column, patterns: Iterable[str], whole: bool = False) -> Column:
-    """Whether any pattern occurs; with `whole`, not as part of a longer word of any script."""
-    either = "|".join(patterns)
-    if not either:
+def _contains(text: Column, phrases: Sequence[str]) -> Column:
+    return reduce(operator.or_, map(text.contains, phrases), F.lit(False))
+
+
+def _matches_whole(text: Column, patterns: Sequence[str]) -> Column:
+    """Whether a pattern occurs other than as part of a longer word of any script."""
+    if not patterns:
         return F.lit(False)
-    return text.rlike(f"(?:^|{OTHER_CHARACTER})(?:{either})(?!{WORD_CHARACTER})" if whole else either)
+    return F.concat(F.lit(" "), text).rlike(f"{OTHER_CHARACTER}(?:{'|'.join(patterns)})(?!{WORD_CHARACTER})")
+
+
+def _has_word(text: Column, words: Sequence[str]) -> Column:
+    # The substring search is several times cheaper than the pattern, and settles most texts.
+    return _contains(text, words) & _matches_whole(text, [re.escape(word) for word in words])

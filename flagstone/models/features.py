@@ -100,7 +100,8 @@ class Vocabulary:
         items, rows = _flatten(batch)
         same_text = rows[1:] == rows[:-1]
         pairs = pc.binary_join_element_wise(items[:-1], items[1:], " ").filter(same_text)
-        counts = _count_known(pa.concat_arrays([items, pairs]), np.r_[rows, rows[1:][same_text]], len(batch), self.terms)
+        terms, rows = pa.concat_arrays([items, pairs]), np.concatenate([rows, rows[1:][same_text]])
+        counts = _count_known(terms, rows, len(batch), self.terms)
         weights = (1.0 + np.log(counts.values)) * self.idf[counts.columns]
         return counts._replace(values=weights / np.sqrt(counts.row_sums(weights * weights))[counts.rows])
 

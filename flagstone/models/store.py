@@ -90,7 +90,8 @@ def forest_from(nodes: pa.Table, features: Features) -> Forest:
     tested = np.where(is_leaf, -1, tested)
     if min(below.min(), above.min()) < 0 or tested.max() >= features.width:
         raise ValueError("A tree node points at a node or a component that does not exist")
-    return Forest(np.flatnonzero(nodes["is_root"]), tested, nodes["cut"].to_numpy(), below, above, nodes["leaf"].to_numpy())
+    roots = np.flatnonzero(nodes["is_root"])
+    return Forest(roots, tested, nodes["cut"].to_numpy(), below, above, nodes["leaf"].to_numpy())
 
 
 def _node_table(forest: Forest, features: Features) -> pa.Table:

@@ -91,7 +91,8 @@ def _blocks(rows: DataFrame, key: str, features: Features) -> RDD:
 
     def unpack(packed: tuple[bytes]) -> _Block:
         source, keys, labels = pa.ipc.open_stream(packed[0]).read_next_batch().columns
-        return _Block(features.matrix(source), keys.to_numpy().view(np.uint64), labels.to_numpy() == 1, np.zeros(len(keys)))
+        matrix = features.matrix(source)
+        return _Block(matrix, keys.to_numpy().view(np.uint64), labels.to_numpy() == 1, np.zeros(len(keys)))
 
     return rows.select(features.source, F.xxhash64(key), "label").mapInArrow(pack, "batch binary").rdd.map(unpack)
 

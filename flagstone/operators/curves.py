@@ -101,7 +101,8 @@ def distribution(scored: DataFrame, group: str, names: Sequence[str]) -> DataFra
         lambda found: {name: middle(size) for name, size in found.items()},
     )
     medians = [
-        F.when(F.col(group) == name, sum(values[name, rank] for rank in middle(size)) / 2) for name, size in sizes.items()
+        F.when(F.col(group) == name, sum(values[name, rank] for rank in middle(size)) / 2)
+        for name, size in sizes.items()
     ]
     return scored.groupBy(group).agg(
         F.count("*").alias("n_rows"),
@@ -117,7 +118,8 @@ def auc_by_tree(rows: DataFrame, model: TextModel, skip: int = 0) -> list[float]
     """The exact ROC-AUC of a forest after each tree but the first `skip`; empty without both classes."""
 
     def stages(texts: DataFrame) -> DataFrame:
-        return prepared(texts, [model.features]).select("label", F.posexplode(staged_margins(model, skip)).alias("tree", "p"))
+        margins = F.posexplode(staged_margins(model, skip)).alias("tree", "p")
+        return prepared(texts, [model.features]).select("label", margins)
 
     ranges = Ranges.of(stages(rows.sample(SAMPLE_FRACTION, seed=0)), ["p"], fraction=1.0)
     curve = area_under_roc(stages(rows), ["tree"], ranges).select("tree", "roc_auc").dropna().collect()

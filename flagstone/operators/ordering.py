@@ -14,6 +14,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flagstone.operators.skew import in_few_tasks
 from flagstone.session import shuffle_partitions
 
 SAMPLE_FRACTION = 0.05
@@ -79,6 +80,6 @@ def running_totals(frame: DataFrame, groups: Sequence[str], ranges: Ranges, amou
 def top_ranked(frame: DataFrame, groups: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """The first `count` rows of each group with their `rank`. Each task sends on only its own first rows."""
     if not groups:
-        frame = frame.orderBy(*order).limit(count)
+        frame = in_few_tasks(frame).orderBy(*order).limit(count)
     rank = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
     return frame.withColumn("rank", rank).where(F.col("rank") <= count)

@@ -77,7 +77,9 @@ def _share_out(share: Fraction, sizes: ClassSizes) -> ClassSizes:
     return counts
 
 
-def _sample(frame: DataFrame, key: str, stratum: Column, seed: int, quota: Callable[[int, ClassSizes], int]) -> DataFrame:
+def _sample(
+    frame: DataFrame, key: str, stratum: Column, seed: int, quota: Callable[[int, ClassSizes], int]
+) -> DataFrame:
     part, _ = _deal(
         frame, key, stratum, f"sample:{seed}", lambda sizes: [{label: quota(n, sizes) for label, n in sizes.items()}]
     )
@@ -98,7 +100,12 @@ def uniform_sample(frame: DataFrame, key: str, size: int, seed: int = SEED) -> D
 def proportional_sample(frame: DataFrame, key: str, size: int, seed: int = SEED) -> DataFrame:
     """Each `label` class's share of `size` rows, rounded down; all rows if there are no more."""
     _check_size(size)
-    return _sample(frame, key, F.col("label"), seed, lambda rows, sizes: size * rows // max(size, sum(sizes.values()), 1))
+
+    def share(rows: int, sizes: ClassSizes) -> int:
+        total = sum(sizes.values())
+        return rows if total <= size else size * rows // total
+
+    return _sample(frame, key, F.col("label"), seed, share)
 
 
 def capped_sample(frame: DataFrame, key: str, cap: int, seed: int = SEED) -> DataFrame:

@@ -12,6 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flagstone.sources.tables import small_table
+
 BINS_PER_SPAN = 2_048
 
 
@@ -33,23 +35,22 @@ def subdivide(
     The bins come in ascending order, each shrunk to the least and greatest value in it. They count
     their rows, and those among them for which `marked` holds.
     """
-    value = F.col("value")
-    places = (
-        F.when(
-            (F.col("group") == span.group) & value.between(span.low, span.high),
-            index * (bins + 1) + F.floor((value - span.low) / float(span.high - span.low) * bins),
-        )
-        for index, span in enumerate(spans)
+    kinds = dict(frame.dtypes)
+    bounds = small_table(
+        frame.sparkSession,
+        [{"span": index, **span._asdict()} for index, span in enumerate(spans)],
+        f"span int, group {kinds['group']}, low {kinds['value']}, high {kinds['value']}",
     )
     counted = (
-        frame.groupBy(F.coalesce(*places, F.lit(-1)).alias("place"))
-        .agg(F.min(value), F.max(value), F.count("*"), F.lit(0) if marked is None else F.count_if(marked))
+        frame.join(F.broadcast(bounds), "group")
+        .where("value >= low AND value <= high")
+        .groupBy("span", F.expr(f"floor((value - low) / (high - low) * {bins})"))
+        .agg(F.min("value"), F.max("value"), F.count("*"), F.lit(0) if marked is None else F.count_if(marked))
         .collect()
     )
     pieces = {span: [] for span in spans}
-    for place, *figures in sorted(row for row in counted if row[0] >= 0):
-        span = spans[place // (bins + 1)]
-        pieces[span].append(Span(span.group, *figures))
+    for index, _, *figures in sorted(counted):
+        pieces[spans[index]].append(Span(spans[index].group, *figures))
     return pieces
 
 

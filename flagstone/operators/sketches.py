@@ -4,24 +4,26 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagstone.functions.text import pairs
 from flagstone.operators.selection import Span, subdivide
+from flagstone.operators.skew import in_few_tasks
 from flagstone.session import shuffle_partitions
 from flagstone.sources.tables import small_table
 
 PERCENTS = (5, 25, 50, 75, 95)
 
-_SPANS_PER_PASS = 16
+_BINS_PER_PASS = 8_192
 _HLL_BITS = 14
 
 
-def quantiles(scored: DataFrame, group: str, percents: Sequence[int] = PERCENTS, accuracy: int = 10_000) -> DataFrame:
+def quantiles(scored: DataFrame, group: str, percents: Sequence[int] = PERCENTS, accuracy: int = 4_000) -> DataFrame:
     """Per group and `percent`, an `estimate` of that percentile of `p`, off by a share 1/accuracy in rank."""
-    sketched = scored.groupBy(group).agg(
+    sketched = in_few_tasks(scored).groupBy(group).agg(
         F.count("*").alias("n_rows"),
         F.percentile_approx("p", [percent / 100 for percent in percents], accuracy).alias("estimate"),
     )
@@ -50,6 +52,14 @@ def _auc_bounds(bins: Sequence[Span]) -> dict:
     return counts | {name: amount / (2 * positives * negatives) for name, amount in shares.items()}
 
 
+def _too_coarse(bins: Sequence[Span], tolerance: float) -> list[Span]:
+    """None if the bounds are close enough; else the fewest bins without which half the tolerance would do."""
+    allowed = tolerance * sum(span.marked for span in bins) * sum(span.rows - span.marked for span in bins)
+    ordered = sorted(bins, key=_unordered_pairs)
+    doubts = list(accumulate(map(_unordered_pairs, ordered)))
+    return [span for span, doubt in zip(ordered, doubts) if doubts[-1] > allowed and doubt > allowed / 2]
+
+
 def bounded_roc_auc(scored: DataFrame, group: str, names: Sequence[str], tolerance: float = 0.005) -> DataFrame:
     """Per named group, ROC-AUC from a histogram of `p`, with bounds at most `tolerance` apart.
 
@@ -60,15 +70,9 @@ def bounded_roc_auc(scored: DataFrame, group: str, names: Sequence[str], toleran
     bins = {name: [Span(name, 0.0, 1.0)] for name in names}
     crowded = [spans[0] for spans in bins.values()]
     while crowded:
-        finer = subdivide(values, crowded, marked=F.col("label") == 1)
+        finer = subdivide(values, crowded, F.col("label") == 1, bins=max(2, _BINS_PER_PASS // len(crowded)))
         bins = {name: [piece for span in spans for piece in finer.get(span, [span])] for name, spans in bins.items()}
-        bounds = {name: _auc_bounds(spans) for name, spans in bins.items()}
-        crowded = [
-            span
-            for name, found in bounds.items()
-            if found.get("auc_high", 0) - found.get("auc_low", 0) > tolerance
-            for span in sorted(filter(_unordered_pairs, bins[name]), key=_unordered_pairs)[-_SPANS_PER_PASS:]
-        ]
+        crowded = [span for spans in bins.values() for span in _too_coarse(spans, tolerance)]
     return small_table(
         scored.sparkSession,
         [{group: name, **_auc_bounds(spans)} for name, spans in bins.items()],
@@ -82,7 +86,8 @@ def distinct_terms(posts: DataFrame) -> DataFrame:
     HyperLogLog sketches give the second figure, with a standard error below 1%.
     """
     tokens = F.col("tokens")
-    by_length = posts.select("label", F.stack(F.lit(2), F.lit(1), tokens, F.lit(2), pairs(tokens)).alias("ngram", "terms"))
+    ngrams = F.stack(F.lit(2), F.lit(1), tokens, F.lit(2), pairs(tokens)).alias("ngram", "terms")
+    by_length = in_few_tasks(posts).select("label", ngrams)
     per_class = (
         by_length.select("label", "ngram", F.explode("terms").alias("term"))
         .groupBy("label", "ngram")
@@ -101,7 +106,7 @@ def frequent_words(occurrences: DataFrame, share: float = 0.0015, error: float =
     """
     tracked, reported = math.ceil(3.5 / error), math.ceil(1 / (share - error))
     merged = (
-        occurrences.select("word", (F.spark_partition_id() % shuffle_partitions(occurrences.sparkSession)).alias("part"))
+        occurrences.withColumn("part", F.spark_partition_id() % shuffle_partitions(occurrences.sparkSession))
         .groupBy("part")
         .agg(F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(word, {tracked})").alias("sketch"))
         .groupBy(F.lit("all"))

@@ -72,7 +72,7 @@ def salted_left_join(left: DataFrame, rights: Sequence[DataFrame], key: str, sam
             .when(_is_among(key, owners), F.sequence(F.lit(0), F.lit(salts - 1)))
             .otherwise(F.array(F.lit(0)))
         )
-        return frame.withColumn("_salt", F.explode(wanted))
+        return frame.withColumn("_salt", wanted).withColumn("_salt", F.explode_outer("_salt"))
 
     joined = salted(left, 0)
     for side, right in enumerate(rights, start=1):
@@ -83,6 +83,16 @@ def salted_left_join(left: DataFrame, rights: Sequence[DataFrame], key: str, sam
     return joined.drop("_salt")
 
 
+def in_few_tasks(frame: DataFrame) -> DataFrame:
+    """Let each task read several file splits, without a shuffle.
+
+    For top-k lists and sketches, of which every task sends one to the same place: their number then
+    follows the size of the cluster, not of the data.
+    """
+    spark = frame.sparkSession
+    return frame.coalesce(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
+
+
 def repeat_rows(frame: DataFrame, times: str) -> DataFrame:
     """Repeat each row as often as its column `times` says, numbering the copies from 0 in `copy`.
 

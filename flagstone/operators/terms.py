@@ -14,6 +14,9 @@ from flagstone.functions.numbers import ratio, sigmoid
 from flagstone.functions.text import terms
 from flagstone.models.features import with_tokens
 from flagstone.models.store import INTERCEPT
+from flagstone.session import shuffle_partitions
+
+_MAX_FINALISTS = 10_000_000
 
 
 @dataclass(frozen=True)
@@ -29,18 +32,15 @@ class VocabularySettings:
 def frequencies(frame: DataFrame, items: Column, groups: Sequence[str] = ()) -> DataFrame:
     """Per group and `term` of an array: `df`, the rows that hold it, and `total`, its occurrences.
 
-    Each row lists its distinct items before all of them, so that one pre-aggregated shuffle gives both
-    figures and no row of (text, term) ever crosses the network.
+    In a row's sorted items, the last of each run stands for the row. So one pre-aggregated shuffle gives
+    both figures, and no row of (text, term) ever crosses the network.
     """
-    listed = frame.select(*groups, items.alias("items")).withColumn("once", F.array_distinct("items"))
-    occurrences = listed.select(
-        *groups, F.array_size("once").alias("n_once"), F.concat("once", "items").alias("both")
-    ).select(*groups, "n_once", F.posexplode_outer("both").alias("position", "term"))
-    is_first = F.col("position") < F.col("n_once")
+    ordered = frame.select(*groups, F.sort_array(items).alias("term"))
+    neighbours = F.arrays_zip("term", F.slice("term", 2, F.array_size("term")).alias("next"))
     return (
-        occurrences.where(F.col("term").isNotNull())
+        ordered.select(*groups, F.inline(neighbours))
         .groupBy(*groups, "term")
-        .agg(F.count_if(is_first).alias("df"), F.count_if(~is_first).alias("total"))
+        .agg(F.count_if(~F.col("term").eqNullSafe(F.col("next"))).alias("df"), F.count("*").alias("total"))
     )
 
 
@@ -50,34 +50,43 @@ def count_terms(texts: DataFrame, key: str, keep_empty: bool = False) -> DataFra
     A text's sorted terms are counted by the lengths of their runs, which needs no shuffle. With
     `keep_empty`, a text without tokens gets one row of nulls.
     """
-    ordered, ends = F.col("ordered"), F.col("ends")
-    run_ends = F.array_compact(F.transform(ordered, lambda term, at: F.when(~term.eqNullSafe(F.get(ordered, at + 1)), at)))
-    runs = F.transform(
-        ends,
-        lambda end, run: F.struct(
-            F.get(ordered, end).alias("term"),
-            (end - F.coalesce(F.get(ends, run - 1), F.lit(-1))).cast("bigint").alias("tf"),
-        ),
+    ordered = F.col("ordered")
+    run_ends = F.filter(
+        F.sequence(F.lit(0), F.array_size(ordered)), lambda at: ~F.get(ordered, at).eqNullSafe(F.get(ordered, at + 1))
     )
+    before = F.slice(F.array_prepend("last", -1), 1, F.array_size("last"))
+    runs = F.arrays_zip(F.array_distinct(ordered).alias("term"), "last", before.alias("before"))
     return (
         texts.select(key, F.sort_array(terms(F.col("tokens"))).alias("ordered"))
-        .withColumn("ends", run_ends)
+        .withColumn("last", run_ends)
         .select(key, F.inline_outer(runs) if keep_empty else F.inline(runs))
+        .selectExpr(key, "term", "bigint(last - before) as tf")
     )
 
 
+def _most_frequent(counted: DataFrame, count: int) -> DataFrame:
+    """The `count` terms with the highest `total`, ties to the first.
+
+    Every partition sends its own top terms to one task. On a large cluster that would be too many, so
+    a coarse histogram of the totals first rules out the terms that cannot make it.
+    """
+    if count * shuffle_partitions(counted.sparkSession) > _MAX_FINALISTS:
+        band = F.floor(16 * F.log2("total"))
+        bands = counted.groupBy(band.alias("band")).count()
+        enough = F.sum("count").over(Window.orderBy(F.desc("band"))) >= count
+        lowest = bands.select(F.when(enough, F.col("band")).alias("band")).agg(F.coalesce(F.max("band"), F.lit(0)))
+        counted = counted.where(band >= lowest.scalar())
+    return counted.orderBy(F.desc("total"), "term").limit(count)
+
+
 def fit_vocabulary(texts: DataFrame, n_texts: int, settings: VocabularySettings) -> DataFrame:
     """The kept terms of `n_texts` rows of `tokens`: `term`, `term_index`, `df`, `total` and `idf`.
 
     Ties in frequency go to the term first in code-point order, which is also the order of the index.
     """
     most_texts = math.floor(Fraction(str(settings.max_df)) * n_texts)
-    kept = (
-        frequencies(texts, terms(F.col("tokens"), settings.max_ngram))
-        .where(F.col("df").between(settings.min_df, most_texts))
-        .orderBy(F.desc("total"), "term")
-        .limit(settings.max_terms)
-    )
+    counted = frequencies(texts, terms(F.col("tokens"), settings.max_ngram))
+    kept = _most_frequent(counted.where(F.col("df").between(settings.min_df, most_texts)), settings.max_terms)
     indexed = kept.agg(F.collect_list(F.struct("term", "df", "total")).alias("kept")).select(
         F.posexplode(F.sort_array("kept")).alias("term_index", "entry")
     )
@@ -108,7 +117,11 @@ def linear_scores(texts: DataFrame, key: str, model: DataFrame) -> DataFrame:
         count_terms(with_tokens(texts), key, keep_empty=True)
         .join(model.where(~is_intercept), "term", "left")
         .groupBy(key)
-        .agg(F.count("idf").alias("n_terms"), F.sum(raw * F.col("coef")).alias("dot"), F.sum(raw * raw).alias("squares"))
+        .agg(
+            F.count("idf").alias("n_terms"),
+            F.sum(raw * F.col("coef")).alias("dot"),
+            F.sum(raw * raw).alias("squares"),
+        )
     )
     p = sigmoid(intercept + ratio(F.col("dot"), F.sqrt("squares")))
     return sums.select(key, F.col("n_terms").cast("int"), p.alias("p"))

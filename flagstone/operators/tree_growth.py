@@ -135,7 +135,9 @@ def grow(sapling: Sapling, tally: Tally, settings: BoostSettings) -> Sapling:
     return sapling._replace(tree=tree, first_open=size)
 
 
-def tally_leaves(sapling: Sapling, keys: np.ndarray, pulls: np.ndarray, nodes: np.ndarray, earlier: np.ndarray) -> Tally:
+def tally_leaves(
+    sapling: Sapling, keys: np.ndarray, pulls: np.ndarray, nodes: np.ndarray, earlier: np.ndarray
+) -> Tally:
     """Per cell (earlier node * size + node), sum the curvature of the drawn rows in both nodes.
 
     `earlier` holds each row's leaves in the trees that are finished in the same pass, before this one.

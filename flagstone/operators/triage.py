@@ -81,7 +81,10 @@ def rule_effects(traced: DataFrame, threshold: float) -> DataFrame:
     )
     counts = outcomes.columns[len(FLAGS) :]
     rows = [
-        F.struct(F.lit(flag).alias("flag"), *(F.expr(f"coalesce(sum(if({flag}, {name}, 0)), 0) as {name}") for name in counts))
+        F.struct(
+            F.lit(flag).alias("flag"),
+            *(F.expr(f"coalesce(sum(if({flag}, {name}, 0)), 0) as {name}") for name in counts),
+        )
         for flag in FLAGS
     ]
     return outcomes.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))

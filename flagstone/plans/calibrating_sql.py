@@ -10,7 +10,8 @@ WITH RECURSIVE points AS MATERIALIZED (SELECT final_prob AS x, y FROM {REVIEWED_
 newton(step, a, b) AS (
     SELECT 0, 0e0, 0e0 WHERE (SELECT count(DISTINCT y) FROM points) = 2
     UNION ALL
-    SELECT step + 1, a - (hbb * ga - hab * gb) / (haa * hbb - hab * hab), b - (haa * gb - hab * ga) / (haa * hbb - hab * hab)
+    SELECT step + 1, a - (hbb * ga - hab * gb) / (haa * hbb - hab * hab),
+           b - (haa * gb - hab * ga) / (haa * hbb - hab * hab)
     FROM (
         SELECT step, a, b, a + sum((q - y) * x) AS ga, sum(q - y) AS gb,
                1 + sum(q * (1 - q) * x * x) AS haa, sum(q * (1 - q) * x) AS hab, sum(q * (1 - q)) AS hbb
@@ -25,6 +26,7 @@ RELIABILITY_BINS = f"""
 WITH reviewed AS {REVIEWED_TRACES}
 SELECT stage, least(9, floor(10 * q))::INT AS bin, count(*) AS n_rows, avg(q) AS mean_prob, avg(y) AS hate_rate,
        avg(pow(q - y, 2)) AS brier
-FROM (SELECT 'before' AS stage, final_prob AS q, y FROM reviewed UNION ALL SELECT 'after', calibrated_prob, y FROM reviewed)
+FROM (SELECT 'before' AS stage, final_prob AS q, y FROM reviewed
+      UNION ALL SELECT 'after', calibrated_prob, y FROM reviewed)
 GROUP BY ALL
 """

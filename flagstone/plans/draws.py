@@ -18,7 +18,9 @@ def sample_uniform(spark: SparkSession, data_dir: str, size: int = 1_500, seed:
     return sampling.uniform_sample(posts, "post_id", size, seed)
 
 
-def sample_stratified_proportional(spark: SparkSession, data_dir: str, size: int = 30_000, seed: int = SEED) -> DataFrame:
+def sample_stratified_proportional(
+    spark: SparkSession, data_dir: str, size: int = 30_000, seed: int = SEED
+) -> DataFrame:
     """Up to `size` clean posts with the class shares of the whole file."""
     return sampling.proportional_sample(clean_posts(spark, data_dir), "post_id", size, seed)
 

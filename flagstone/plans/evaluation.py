@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Sequence
 from functools import partial
 
@@ -62,7 +63,7 @@ def evaluate_ensemble(
         "report": partial(write_evaluation, members.withColumn("p", vote.probability()), vote.is_hate(), folder),
     }
     report = concurrently(spark, steps)["report"]
-    figures = {name: value for part in ("summary", "roc", "probabilities") for row in report[part] for name, value in row.items()}
+    figures = dict(ChainMap(*report["summary"], *report["roc"], *report["probabilities"]))
     return small_table(spark, [figures], _schema(metrics.CELLS, [*metrics.QUALITY, "roc_auc", *_PROFILE]))
 
 
@@ -93,5 +94,5 @@ def early_stopping_curve(spark: SparkSession, data_dir: str, patience: int = 50)
     model = models_from_tables(spark, data_dir, ["p_boost_semantic"])["p_boost_semantic"]
     curve = curves.auc_by_tree(inputs.holdout_texts(spark, data_dir), model)
     best, end = curves.stopping_point(curve, patience)
-    rows = [{"n_trees": trees, "roc_auc": auc, "is_best": trees == best} for trees, auc in enumerate(curve[:end], start=1)]
+    rows = [{"n_trees": trees, "roc_auc": curve[trees - 1], "is_best": trees == best} for trees in range(1, end + 1)]
     return small_table(spark, rows, "n_trees int, roc_auc double, is_best boolean")

@@ -73,7 +73,9 @@ def explore_corpus(spark: SparkSession, data_dir: str, output_dir: str | None =
         stored = write_tables(folder, charts)
     write_report(spark, folder, {"posts_per_class": stored["class_count"]})
     points = [
-        stored[name].selectExpr(f"'{name}' as chart", f"{series} as series", f"string({item}) as item", f"double({value}) as value")
+        stored[name].selectExpr(
+            f"'{name}' as chart", f"{series} as series", f"string({item}) as item", f"double({value}) as value"
+        )
         for name, (series, item, value) in _CHART_POINTS.items()
     ]
     return reduce(DataFrame.union, points)

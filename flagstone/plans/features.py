@@ -29,11 +29,15 @@ def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tfidf_vocabulary(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: VocabularySettings = VocabularySettings()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: VocabularySettings = VocabularySettings(),
 ) -> DataFrame:
     """Fit and save the pruned vocabulary of the clean posts, with document frequencies and IDF."""
     n_posts = inputs.labelled_texts(spark, data_dir).count()
-    vocabulary = terms.fit_vocabulary(with_tokens(inputs.labelled_texts(spark, data_dir, spread=True)), n_posts, settings)
+    posts = with_tokens(inputs.labelled_texts(spark, data_dir, spread=True))
+    vocabulary = terms.fit_vocabulary(posts, n_posts, settings)
     return write_table(vocabulary, f"{job_folder(spark, output_dir, 'tfidf')}/vocabulary")
 
 
@@ -42,7 +46,10 @@ def _weights(posts: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 
 def tfidf_weights(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: VocabularySettings = VocabularySettings()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: VocabularySettings = VocabularySettings(),
 ) -> DataFrame:
     """Every clean post's unit-length TF-IDF vector, as one row per term."""
     return _weights(inputs.labelled_texts(spark, data_dir), tfidf_vocabulary(spark, data_dir, output_dir, settings))
@@ -59,10 +66,15 @@ def tfidf_transform_holdout(
     return _weights(holdout, tfidf_vocabulary(spark, data_dir, output_dir, settings))
 
 
+def _store_vectors(vectors: DataFrame, output_dir: str | None) -> DataFrame:
+    folder = job_folder(vectors.sparkSession, output_dir, "encode")
+    return write_table(vectors.drop("text"), f"{folder}/vectors", dictionary=False)
+
+
 def encode_texts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write every post's unit-length vector from the pretrained token weights, for trainers to reuse."""
     vectors = scoring.with_embeddings(inputs.all_texts(spark, data_dir), inputs.token_encoder(spark, data_dir))
-    return write_table(vectors.drop("text"), f"{job_folder(spark, output_dir, 'encode')}/vectors")
+    return _store_vectors(vectors, output_dir)
 
 
 def encode_with_transformer(
@@ -70,7 +82,7 @@ def encode_with_transformer(
 ) -> DataFrame:
     """Write every post's vector from a sentence transformer, run in batches and on GPUs where present."""
     vectors = scoring.prepared(inputs.all_texts(spark, data_dir), [encoder])
-    return write_table(vectors.drop("text"), f"{job_folder(spark, output_dir, 'encode')}/vectors")
+    return _store_vectors(vectors, output_dir)
 
 
 def normalize_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,8 @@ def embeddings_of(source: str) -> str:
 WITH texts AS MATERIALIZED (SELECT text, row_number() OVER () AS id FROM (SELECT DISTINCT text FROM {source})),
 sums AS MATERIALIZED (
     SELECT id, count(*) AS n,
-           list_reduce(list(embedding::DOUBLE[] ORDER BY token), lambda a, b: [x[1] + x[2] FOR x IN list_zip(a, b)]) AS total
+           list_reduce(list(embedding::DOUBLE[] ORDER BY token),
+                       lambda a, b: [x[1] + x[2] FOR x IN list_zip(a, b)]) AS total
     FROM (SELECT id, unnest({TOKENS}) AS token FROM texts) JOIN token_vectors USING (token) GROUP BY id),
 measured AS MATERIALIZED (SELECT *, sqrt(list_dot_product(total, total)) AS norm FROM sums)
 SELECT text, coalesce(n, 0)::INT AS n_known,

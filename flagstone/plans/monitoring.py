@@ -23,7 +23,7 @@ def review_queue(
 ) -> DataFrame:
     """Write each client's queue of unreviewed texts that are neither safe nor confidently hateful."""
     borderline = (F.col("p") > vote.low) & (F.col("p") <= vote.min_hate_confidence)
-    waiting = voted_log(spark, data_dir, vote).where(_awaits_review() & borderline).select("score_id", "client_id", "p", "text")
+    waiting = voted_log(spark, data_dir, vote).where(_awaits_review() & borderline)
     queue = triage.queue_by_client(waiting).select("score_id", "client_id", "queue_position", "p", "text")
     return write_table(queue, f"{job_folder(spark, output_dir, 'review')}/queue")
 

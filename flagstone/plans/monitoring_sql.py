@@ -3,13 +3,15 @@
 from flagstone.plans.inputs_sql import ANSWERED_LOG, TOKENS, VOTED_LOG, WORDS
 
 REVIEW_QUEUE = f"""
-SELECT score_id, client_id, row_number() OVER (PARTITION BY client_id ORDER BY p DESC, score_id) AS queue_position, p, text
+SELECT score_id, client_id, row_number() OVER (PARTITION BY client_id ORDER BY p DESC, score_id) AS queue_position,
+       p, text
 FROM {VOTED_LOG} WHERE flagged IS NULL AND text <> '' AND p > 0.4e0 AND p <= 0.6e0
 """
 
 MEMBER_DISAGREEMENT = f"""
 SELECT (row_number() OVER (ORDER BY spread DESC, score_id))::INT AS rank, * FROM (
-    SELECT score_id, greatest(p_lr, p_boost_tfidf, p_boost_semantic) - least(p_lr, p_boost_tfidf, p_boost_semantic) AS spread,
+    SELECT score_id,
+           greatest(p_lr, p_boost_tfidf, p_boost_semantic) - least(p_lr, p_boost_tfidf, p_boost_semantic) AS spread,
            p_lr, p_boost_tfidf, p_boost_semantic, text[:120] AS preview
     FROM {ANSWERED_LOG} WHERE flagged IS NULL AND text <> '')
 QUALIFY rank <= 500
@@ -24,7 +26,8 @@ GROUP BY word HAVING count(*) >= 5
 """
 
 VOCABULARY_COVERAGE_BY_DAY = f"""
-WITH traffic AS (SELECT score_id, (scored_at AT TIME ZONE 'UTC')::DATE AS day, text FROM score_log WHERE text IS NOT NULL),
+WITH traffic AS (
+    SELECT score_id, (scored_at AT TIME ZONE 'UTC')::DATE AS day, text FROM score_log WHERE text IS NOT NULL),
 tokens AS (
     SELECT score_id, token, term
     FROM (SELECT score_id, unnest({TOKENS}) AS token FROM traffic) LEFT JOIN linear_terms ON term = token)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flagstone.functions.decisions import CALIBRATED_VOTE, ThreeModelVote, TwoModelVote
 from flagstone.functions.numbers import sigmoid
 from flagstone.functions.rules import FLAGS
-from flagstone.models.ensemble import Ensemble, ensemble_from_tables, models_from_tables
+from flagstone.models.ensemble import Ensemble, ensemble_from_tables, load_ensemble, models_from_tables
 from flagstone.operators import requests, scoring, terms
 from flagstone.operators.requests import BULK, DEBUG, STANDARD, Service
 from flagstone.plans import inputs
@@ -18,7 +18,8 @@ from flagstone.sources.tables import read_table, write_table, write_tables
 
 def score_saved_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every post's number of known terms and its probability under the saved logistic model."""
-    return terms.linear_scores(inputs.all_texts(spark, data_dir), "post_id", read_table(spark, data_dir, "linear_terms"))
+    model = read_table(spark, data_dir, "linear_terms")
+    return terms.linear_scores(inputs.all_texts(spark, data_dir), "post_id", model)
 
 
 def _score_trees(spark: SparkSession, data_dir: str, member: str) -> DataFrame:
@@ -37,6 +38,19 @@ def score_saved_semantic_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     return _score_trees(spark, data_dir, "p_boost_semantic")
 
 
+def classify_posts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Write a label and a confidence for every post: the offline twin of the prediction service.
+
+    Uses the ensemble in `model_dir`, or else the full ensemble of the saved model tables.
+    """
+    ensemble = load_ensemble(spark, model_dir) if model_dir else ensemble_from_tables(spark, data_dir, CALIBRATED_VOTE)
+    decided = scoring.classify(inputs.all_texts(spark, data_dir), ensemble)
+    verdicts = decided.select("post_id", F.col("served_label").alias("label"), "confidence")
+    return write_table(verdicts, f"{job_folder(spark, output_dir, 'classify')}/verdicts")
+
+
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each request against the limits of the standard, debug and bulk services."""
     checked = read_table(spark, data_dir, "predict_requests").select(
@@ -91,7 +105,8 @@ def predict_debug_records(
 ) -> DataFrame:
     """The full trace of each requested text, for triage: members, rule flags and every probability."""
     asked = read_table(spark, data_dir, "predict_requests")
-    traces = scoring.classify(requests.accepted_texts(asked, DEBUG), ensemble_from_tables(spark, data_dir, vote)).select(
+    ensemble = ensemble_from_tables(spark, data_dir, vote)
+    traces = scoring.classify(requests.accepted_texts(asked, DEBUG), ensemble).select(
         "request_id",
         "text_index",
         "text",

@@ -113,3 +113,8 @@ SELECT request_id, text_index, text, p_lr, p_boost_tfidf, p_boost_semantic, {FLA
        raw_prob AS raw_ensemble_prob, final_prob, calibrated_prob
 FROM {ASKED_TRACES}
 """
+
+CLASSIFY_POSTS = f"""
+WITH asked AS MATERIALIZED {ALL_POSTS}
+SELECT post_id, {label_of("calibrated_prob")} AS label, calibrated_prob AS confidence FROM {ASKED_TRACES}
+"""

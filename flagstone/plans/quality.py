@@ -29,7 +29,10 @@ def classification_report(spark: SparkSession, data_dir: str, vote: TwoModelVote
 
 
 def threshold_sweep(
-    spark: SparkSession, data_dir: str, vote: TwoModelVote = TwoModelVote(), thresholds: Sequence[float] = metrics.THRESHOLDS
+    spark: SparkSession,
+    data_dir: str,
+    vote: TwoModelVote = TwoModelVote(),
+    thresholds: Sequence[float] = metrics.THRESHOLDS,
 ) -> DataFrame:
     """How accuracy, precision, recall and F1 move with the decision threshold."""
     return metrics.by_threshold(reviewed_log(spark, data_dir, vote), thresholds)
@@ -40,7 +43,9 @@ def worst_errors(spark: SparkSession, data_dir: str, vote: TwoModelVote = TwoMod
     return metrics.confident_mistakes(reviewed_log(spark, data_dir, vote), "score_id", vote.is_hate(), count, 100)
 
 
-def preview_predictions(spark: SparkSession, data_dir: str, vote: TwoModelVote = TwoModelVote(), count: int = 15) -> DataFrame:
+def preview_predictions(
+    spark: SparkSession, data_dir: str, vote: TwoModelVote = TwoModelVote(), count: int = 15
+) -> DataFrame:
     """The first reviewed texts with their predicted and true class, for a quick look."""
     return metrics.first_predictions(reviewed_log(spark, data_dir, vote), "score_id", vote.is_hate(), count, 70)
 

@@ -41,7 +41,8 @@ SELECT *, {FIGURES} FROM (
 MODELS = "(SELECT unnest(['p_lr', 'p_boost_tfidf', 'p_boost_semantic', 'vote']) AS model)"
 SCORES = f"""(
 SELECT * FROM (
-    SELECT model, p, flagged::INT AS label FROM score_log UNPIVOT (p FOR model IN (p_lr, p_boost_tfidf, p_boost_semantic))
+    SELECT model, p, flagged::INT AS label
+    FROM score_log UNPIVOT (p FOR model IN (p_lr, p_boost_tfidf, p_boost_semantic))
     UNION ALL SELECT 'vote', p, label FROM {VOTED_LOG})
 WHERE p BETWEEN 0 AND 1)"""
 REVIEWED_SCORES = f"(SELECT * FROM {SCORES} WHERE label IS NOT NULL)"

@@ -33,7 +33,8 @@ CANDIDATE_VOTES = tuple(
 
 def rule_flags(spark: SparkSession, data_dir: str, rules: RuleSet = RuleSet()) -> DataFrame:
     """Flag quotation, reported speech, condemnation, disclaimers, coded phrases and negation in every text."""
-    return read_table(spark, data_dir, "score_log", spread=True).withColumns(rules.flags(F.col("text"))).select("score_id", *FLAGS)
+    log = read_table(spark, data_dir, "score_log", spread=True)
+    return log.withColumns(rules.flags(F.col("text"))).select("score_id", *FLAGS)
 
 
 def rule_multiplier(spark: SparkSession, data_dir: str, rules: RuleSet = RuleSet()) -> DataFrame:
@@ -76,7 +77,12 @@ def ensemble_config_search(
     """Compare settings of the two-model vote by F1 in one pass, and save the best; ties go to the first."""
     decisions = [
         (
-            {"config": config, "semantic_weight": vote.semantic_weight, "lexical_weight": vote.lexical_weight, "threshold": vote.high},
+            {
+                "config": config,
+                "semantic_weight": vote.semantic_weight,
+                "lexical_weight": vote.lexical_weight,
+                "threshold": vote.high,
+            },
             vote.probability() > vote.high,
         )
         for config, vote in enumerate(votes, start=1)

@@ -55,7 +55,7 @@ FROM {source})"""
 
 
 def label_of(probability: str) -> str:
-    return f"CASE WHEN {probability} >= 0.55e0 THEN 'HATE' WHEN {probability} >= 0.4e0 THEN 'MAYBE_HATE' ELSE 'SAFE' END"
+    return f"if({probability} >= 0.55e0, 'HATE', if({probability} >= 0.4e0, 'MAYBE_HATE', 'SAFE'))"
 
 
 TRACED_LOG = with_trace(ANSWERED_LOG)
@@ -84,7 +84,8 @@ WITH judged AS (
     FROM {TRACED_LOG} WHERE flagged IS NOT NULL),
 raised AS (SELECT * FROM judged UNPIVOT (is_raised FOR flag IN ({FLAGS})) WHERE is_raised)
 SELECT flag, count(flagged) AS n_texts, count(*) FILTER (flagged) AS n_flagged,
-       count(*) FILTER (is_right AND NOT was_right) AS n_mended, count(*) FILTER (was_right AND NOT is_right) AS n_spoiled
+       count(*) FILTER (is_right AND NOT was_right) AS n_mended,
+       count(*) FILTER (was_right AND NOT is_right) AS n_spoiled
 FROM (SELECT unnest(split('{FLAGS}', ', ')) AS flag) LEFT JOIN raised USING (flag) GROUP BY flag
 """
 
@@ -93,7 +94,8 @@ WITH counted AS (
     SELECT config, semantic_weight, lexical_weight, threshold,
            {cells("lexical_weight * p_lr + semantic_weight * p_boost_semantic > threshold")}
     FROM (VALUES (1, 0.7e0, 0.3e0, 0.5e0), (2, 0.6, 0.4, 0.6), (3, 0.5, 0.5, 0.65), (4, 0.4, 0.6, 0.75),
-                 (5, 0.3, 0.7, 0.8), (6, 1, 0, 0.85), (7, 0, 1, 0.7)) c(config, semantic_weight, lexical_weight, threshold)
+                 (5, 0.3, 0.7, 0.8), (6, 1, 0, 0.85), (7, 0, 1, 0.7)
+         ) settings(config, semantic_weight, lexical_weight, threshold)
     LEFT JOIN {REVIEWED_LOG} ON true GROUP BY ALL)
 SELECT *, row_number() OVER (ORDER BY f1 DESC, config) = 1 AS is_best
 FROM (SELECT config, semantic_weight, lexical_weight, threshold, {FIGURES} FROM counted)

@@ -20,7 +20,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.unix.domain.socket.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -30,7 +29,12 @@ _SETTINGS_LOCK = threading.RLock()
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the library's defaults. Without `master`, spark-submit decides."""
     builder = SparkSession.builder.appName("flagstone").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    if master:
+        builder = builder.master(master)
+    if master and master.startswith("local"):
+        # Saves each Python task some 40 ms. Not for clusters, whose work folders may be too deep for it.
+        builder = builder.config("spark.python.unix.domain.socket.enabled", "true")
+    return builder.getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -109,11 +109,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool =
     return frame
 
 
-def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Store a frame as Parquet in place of any earlier output, and return the stored table."""
+def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = (), dictionary: bool = True) -> DataFrame:
+    """Store a frame as Parquet in place of any earlier output, and return the stored table.
+
+    Turn `dictionary` encoding off for values that hardly repeat, such as the components of vectors.
+    """
     spark = frame.sparkSession
     with storage.replacing(spark, path) as target:
-        frame.write.parquet(target, partitionBy=list(partition_by))
+        frame.write.option("parquet.enable.dictionary", dictionary).parquet(target, partitionBy=list(partition_by))
     return spark.read.schema(frame.schema).parquet(path)
 
 

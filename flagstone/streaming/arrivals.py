@@ -52,7 +52,7 @@ def run(spark: SparkSession, writers: Mapping[str, DataStreamWriter], folder: st
             for key, value in _STATE_DEFAULTS.items():
                 defaults.enter_context(setting(spark, key, spark.conf.get(key, None) or value))
             for name, writer in writers.items():
-                queries.append(writer.option("checkpointLocation", f"{folder}/checkpoints/{name}").trigger(**trigger).start())
+                queries.append(writer.trigger(**trigger).start(checkpointLocation=f"{folder}/checkpoints/{name}"))
                 running.callback(queries[-1].stop)
         while queries:
             queries = [query for query in queries if not query.awaitTermination(1)]

@@ -28,7 +28,9 @@ def _append_to(stream: DataFrame, path: str) -> DataStreamWriter:
     return stream.writeStream.format("parquet").option("path", path)
 
 
-def _keep_current(aggregate: DataFrame, keys: Sequence[str], name: str, output_dir: str | None, pace: Pace) -> DataFrame:
+def _keep_current(
+    aggregate: DataFrame, keys: Sequence[str], name: str, output_dir: str | None, pace: Pace
+) -> DataFrame:
     spark = aggregate.sparkSession
     folder = job_folder(spark, output_dir, name)
     table = UpsertTable(spark, f"{folder}/{name}", keys, aggregate.schema)
@@ -37,7 +39,11 @@ def _keep_current(aggregate: DataFrame, keys: Sequence[str], name: str, output_d
 
 
 def stream_predict_requests(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace(), ensemble: Ensemble | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = Pace(),
+    ensemble: Ensemble | None = None,
 ) -> DataFrame:
     """Answer each arriving request once, by default with the full ensemble of the saved model tables."""
     folder = job_folder(spark, output_dir, "predictions")
@@ -51,7 +57,9 @@ def stream_predict_requests(
     return spark.read.schema(outputs["predictions"].schema).parquet(f"{folder}/predictions")
 
 
-def stream_merge_results(spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_merge_results(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Keep the merged table current while result and error files arrive in any order.
 
     The stored table has one row per distinct text and id, with counts of its copies and of the id's
@@ -83,7 +91,9 @@ def stream_merge_results(spark: SparkSession, data_dir: str, output_dir: str | N
     return merging.spell_out(table.read())
 
 
-def stream_upsert_verdicts(spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_upsert_verdicts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Keep the latest verdict of every id, and the number of its verdicts, as results and retries arrive."""
     results = service_lines.parse_results(read_arrivals(spark, data_dir, "result_lines", pace))
     verdicts = (
@@ -96,7 +106,11 @@ def stream_upsert_verdicts(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def stream_hourly_decisions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace(), vote: TwoModelVote = TwoModelVote()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = Pace(),
+    vote: TwoModelVote = TwoModelVote(),
 ) -> DataFrame:
     """Keep the number and mean probability of safe, uncertain and hateful decisions per UTC hour."""
     log = read_arrivals(spark, data_dir, "score_log", pace).where(are_probabilities(*vote.members))
@@ -110,7 +124,11 @@ def stream_hourly_decisions(
 
 
 def stream_client_confusion(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace(), vote: TwoModelVote = TwoModelVote()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = Pace(),
+    vote: TwoModelVote = TwoModelVote(),
 ) -> DataFrame:
     """Keep each client's confusion cells, F1 and number of unreviewed texts."""
     per_client = (

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -40,3 +41,19 @@ def odd_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return data_folder(tmp_path_factory.mktemp("empty"), **odd_rows.MODELS, **dict.fromkeys(odd_rows.DATA, []))
+
+
+@pytest.fixture(scope="module")
+def start_cases(request, spark):
+    """Start the work of all selected cases of a parametrized test side by side, as small jobs mostly wait.
+
+    Gives a function from the test and its work to each case's future, by the case's name.
+    """
+    with ThreadPoolExecutor(6) as pool:
+
+        def start(test, work):
+            cases = [item for item in request.session.items if getattr(item, "function", None) is test]
+            return {case.name: pool.submit(work, **case.callspec.params) for case in cases}
+
+        yield start
+        pool.shutdown(cancel_futures=True)

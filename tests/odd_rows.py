@@ -16,8 +16,8 @@ TEXTS = [
     "good good good good",
     "bad apple bad apple",
     "GOOD day, the café is open",
-    "the café is ｇｏｏｄ and ﬁne²",
-    "bad apple\r\nthe end\r",
+    "the cafe\u0301 is ｇｏｏｄ and ﬁne²",
+    "bad\u00a0apple\r\nthe end\r",
     'He said "bad apple" and condemned it',
     "I'm not racist but the apple is bad",
     "honest question: replace them, not us",
@@ -32,9 +32,10 @@ TEXTS = [
 
 RAW_LABELS = [
     "0", "1", "0", "1", "0", " 1", "1.0", "0.0", ".01", "1.00", "01", "+1", "0.7", "-0.4", "1.9", "-1", "1e0", "1e30",
-    "1f", "0d", "0,0", "nan", "inf", "1.", ".5", "0\t", " 1", "1.0\r", "0\n", "1..00", "１", "2", "hate", "", " ", None,
+    "1f", "0d", "0,0", "nan", "inf", "1.", ".5", "0\t", "\u00a01", "1.0\r", "0\n", "1..00", "１",
+    "2", "hate", "", " ", None,
 ]
-YES_NO_LABELS = ["true", "FALSE", " Yes ", "no\t", " no", "1", "0", "1.0", "y", "maybe", "", None]
+YES_NO_LABELS = ["true", "FALSE", " Yes ", "no\t", "\u2003no", "1", "0", "1.0", "y", "maybe", "", None]
 
 
 def result_line(custom_id, *results, **more) -> str:
@@ -145,7 +146,7 @@ def _tree(model: str, number: int, first: int, root: tuple, inner: tuple, leaves
     return [
         (first + 4, model, number, True, False, *root, first + 3, first + 2, 0.0),
         (first + 3, model, number, False, False, *inner, first, first + 1, 0.0),
-        *((first + at, model, number, False, True, "", -1, 0.0, first + at, first + at, leaf) for at, leaf in enumerate(leaves)),
+        *((node, model, number, False, True, "", -1, 0.0, node, node, leaf) for node, leaf in enumerate(leaves, first)),
     ]
 
 

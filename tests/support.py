@@ -55,8 +55,9 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 
 
 def _sort_key(row: dict) -> tuple:
-    exact = [repr(value.timestamp() if isinstance(value, datetime) else value) for value in row.values() if not isinstance(value, (float, list))]
-    return exact, [round(value, 6) for value in row.values() if isinstance(value, float)]
+    values = [value.timestamp() if isinstance(value, datetime) else value for value in row.values()]
+    exact = [repr(value) for value in values if not isinstance(value, (float, list))]
+    return exact, [round(value, 6) for value in values if isinstance(value, float)]
 
 
 def _same(found, expected, tolerance: float) -> bool:

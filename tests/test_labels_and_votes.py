@@ -11,8 +11,18 @@ from flagstone.sources.tables import small_table
 @pytest.mark.parametrize(
     ("rule", "zeros", "ones", "dropped"),
     [
-        (strict_label, ["0", "0.0", "0 ", ".00"], [" 1", "1.0\r", ".01"], ["1.00", "01", "+1", "0.7", "1..00", "", None]),
-        (numeric_label, ["0.7", "-0.4", ".01", "0\t"], ["1.9", "01", "1e0", "1."], ["-1", "1e30", "1f", "0,0", "nan", " 1"]),
+        (
+            strict_label,
+            ["0", "0.0", "0\u00a0", ".00"],
+            [" 1", "1.0\r", ".01"],
+            ["1.00", "01", "+1", "0.7", "1..00", "", None],
+        ),
+        (
+            numeric_label,
+            ["0.7", "-0.4", ".01", "0\t"],
+            ["1.9", "01", "1e0", "1."],
+            ["-1", "1e30", "1f", "0,0", "nan", "\u00a01"],
+        ),
         (yes_no_label, ["FALSE", " No ", "0"], ["true", "Yes\t", "1"], ["1.0", "y", "maybe", "", None]),
     ],
 )
@@ -31,14 +41,21 @@ def test_a_missing_column_is_named_and_the_leftover_column_is_optional(spark, tm
     posts = spark.range(1).selectExpr("id as post_id", "'text' as Content", "'1' as Label")
     posts.write.parquet(f"{tmp_path}/whole/labelled_posts.parquet")
     posts.drop("Label").write.parquet(f"{tmp_path}/broken/labelled_posts.parquet")
-    assert labelling.clean_labels_strict(spark, f"{tmp_path}/whole").first().asDict() == {"post_id": 0, "content": "text", "label": 1}
+    kept = labelling.clean_labels_strict(spark, f"{tmp_path}/whole").first()
+    assert kept.asDict() == {"post_id": 0, "content": "text", "label": 1}
     with pytest.raises(ValueError, match=r"column\(s\): label"):
         labelling.clean_labels_strict(spark, f"{tmp_path}/broken")
 
 
 @pytest.mark.parametrize(
     "settings",
-    [{"lexical_weight": 0.4}, {"lexical_weight": -0.5, "semantic_weight": 1.5}, {"low": 0.5}, {"low": -0.1}, {"high": 1.1}],
+    [
+        {"lexical_weight": 0.4},
+        {"lexical_weight": -0.5, "semantic_weight": 1.5},
+        {"low": 0.5},
+        {"low": -0.1},
+        {"high": 1.1},
+    ],
 )
 def test_bad_vote_settings_are_refused(settings):
     with pytest.raises(ValueError):

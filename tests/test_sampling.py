@@ -52,7 +52,9 @@ def test_splits_have_exact_sizes_and_keep_class_shares(spark, clean, hate):
 
 @pytest.mark.parametrize(("clean", "hate"), CLASS_SIZES)
 def test_folds_differ_by_at_most_one_row(spark, clean, hate):
-    counts = Counter((row.label, row.fold) for row in sampling.folds(posts(spark, clean, hate), "post_id").rows.collect())
+    counts = Counter(
+        (row.label, row.fold) for row in sampling.folds(posts(spark, clean, hate), "post_id").rows.collect()
+    )
     for label, size in enumerate((clean, hate)):
         sizes = [counts[label, fold] for fold in range(3)]
         assert sum(sizes) == size and max(sizes) - min(sizes) <= 1

@@ -26,7 +26,9 @@ def test_members_equal_plain_python(spark, request, folder):
     terms, nodes = read_rows(data_dir, "linear_terms"), read_rows(data_dir, "tree_nodes")
     idf, coef = ({row["term"]: row[name] for row in terms} for name in ("idf", "coef"))
     vectors = {row["token"]: row["embedding"] for row in read_rows(data_dir, "token_vectors")}
-    on_terms, on_vectors = ([node for node in nodes if node["model"] == name] for name in ("boost_tfidf", "boost_semantic"))
+    on_terms, on_vectors = (
+        [node for node in nodes if node["model"] == name] for name in ("boost_tfidf", "boost_semantic")
+    )
     scored = scoring.classify(inputs.all_texts(spark, data_dir), ensemble_from_tables(spark, data_dir, CALIBRATED_VOTE))
     plan = physical_plan(scored)
     assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1
@@ -46,7 +48,8 @@ def test_answers_do_not_depend_on_chunks_or_batches(spark, tiny_dir):
     answers = []
     for size in (1, 64, 1_000):
         with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", str(size)):
-            answers.append(set(requests.predictions(asked.withColumn("batch_size", F.lit(size)), requests.BULK, ensemble).collect()))
+            chunked = asked.withColumn("batch_size", F.lit(size))
+            answers.append(set(requests.predictions(chunked, requests.BULK, ensemble).collect()))
     assert answers[0] and answers[0] == answers[1] == answers[2]
 
 
@@ -96,7 +99,9 @@ def test_a_saved_ensemble_scores_as_before_and_finds_a_new_calibrator(spark, odd
     save_ensemble(spark, ensemble, f"{tmp_path}/saved")
     copy = str(shutil.copytree(tmp_path / "saved", tmp_path / "copy"))
     assert load_ensemble(spark, copy).vote == vote
-    assert_same_rows(scoring.classify(texts, load_ensemble(spark, copy)), scoring.classify(texts, ensemble), tolerance=0)
+    assert_same_rows(
+        scoring.classify(texts, load_ensemble(spark, copy)), scoring.classify(texts, ensemble), tolerance=0
+    )
     store.save_calibrator(spark, Calibrator(3.0, -1.0), copy)
     assert load_ensemble(spark, copy).vote.calibrator == Calibrator(3.0, -1.0)
 

@@ -14,7 +14,10 @@ from tests.support import assert_same_rows
 @pytest.fixture
 def as_if_large(spark):
     """Keep Spark from broadcasting and merging small partitions, as large data would."""
-    with setting(spark, "spark.sql.adaptive.enabled", "false"), setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+    with (
+        setting(spark, "spark.sql.adaptive.enabled", "false"),
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+    ):
         yield
 
 
@@ -59,7 +62,9 @@ def test_row_keys_tell_copies_apart_and_ignore_layout(spark):
 
 def test_running_totals_equal_a_plain_window_and_split_tied_values(spark):
     rows = spark.range(30_000).selectExpr(
-        "id", "if(id % 2 = 0, null, id % 7) as client", "if(id % 3 = 0, double(hash(id) % 50), if(id % 5 = 0, -0D, 0D)) as p"
+        "id",
+        "if(id % 2 = 0, null, id % 7) as client",
+        "if(id % 3 = 0, double(hash(id) % 50), if(id % 5 = 0, -0D, 0D)) as p",
     )
     ranges = Ranges.of(rows, ["p", "id"])
     client = Window.partitionBy("client")

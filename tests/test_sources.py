@@ -13,7 +13,8 @@ from tests.support import arrow_table, physical_plan
 
 # Values made up to trip a CSV reader.
 AWKWARD = [
-    *TEXTS, "\r", "\n", "\r\n", "a\rb", '"', '""', '"a"', ",", "\\", '\\"', " a ", "N/A", "﻿a", "a\x00b", "\x00", "\x1a",
+    *TEXTS, "\r", "\n", "\r\n", "a\rb", '"', '""', '"a"', ",", "\\", '\\"', " a ", "N/A",
+    "\ufeffa", "a\x00b", "\x00", "\x1a",
     "post_id,content,label,content_int", "\npost_id,content,label,content_int\n", "long " * 300_000,
 ]
 POSTS = [(number, text, AWKWARD[number - 1], AWKWARD[number - 2]) for number, text in enumerate(AWKWARD)]
@@ -21,7 +22,9 @@ STORED = [(number, *(value or None for value in values)) for number, *values in
 
 
 def ingested(spark, path, tmp_path):
-    return sorted(tuple(row) for row in assembly.ingest_csv(spark, str(path), "labelled_posts", f"{tmp_path}/out").collect())
+    return sorted(
+        tuple(row) for row in assembly.ingest_csv(spark, str(path), "labelled_posts", f"{tmp_path}/out").collect()
+    )
 
 
 def test_csv_round_trip_keeps_every_character(spark, tmp_path):
@@ -41,7 +44,9 @@ def test_other_readers_understand_the_written_csv(spark, tmp_path):
 def test_csv_from_another_writer_is_read_by_header(spark, tmp_path):
     with (tmp_path / "posts.csv").open("w", newline="", encoding="utf-8-sig") as target:
         rows = [(label, "ignored", text, leftover, number) for number, text, label, leftover in POSTS]
-        csv.writer(target, lineterminator="\r\n").writerows([("Label", "a note", "Content", "Content_int", "post_id"), *rows])
+        csv.writer(target, lineterminator="\r\n").writerows(
+            [("Label", "a note", "Content", "Content_int", "post_id"), *rows]
+        )
     assert ingested(spark, tmp_path / "posts.csv", tmp_path) == STORED
 
 

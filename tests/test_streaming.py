@@ -27,7 +27,9 @@ class Inbox:
     """A data folder whose streamed tables arrive in three shuffled pieces."""
 
     def __init__(self, source: str, folder: Path, streamed: list[str]):
-        self.folder = shutil.copytree(source, folder, ignore=shutil.ignore_patterns(*(f"{name}.*" for name in streamed)))
+        self.folder = shutil.copytree(
+            source, folder, ignore=shutil.ignore_patterns(*(f"{name}.*" for name in streamed))
+        )
         self.tables = {name: pq.read_table(f"{source}/{name}.parquet") for name in streamed}
         for name in streamed:
             (folder / f"{name}.parquet").mkdir()

@@ -37,7 +37,9 @@ def tokenizer():
 
 @pytest.mark.parametrize("batch_size", [1, 3, 100])
 def test_long_texts_are_encoded_whole_and_padding_does_not_count(tokenizer, batch_size):
-    encoder, network = TransformerEncoder("unused", 4, window=5, batch_size=batch_size, normalize=False), OneHotNetwork()
+    encoder, network = TransformerEncoder(
+        "unused", 4, window=5, batch_size=batch_size, normalize=False
+    ), OneHotNetwork()
     vectors = encoder.encode(["good " * 9 + "bad", "", "bad what"], tokenizer, network)
     assert vectors == pytest.approx(np.array([[0, 3 / 13, 9 / 13, 1 / 13], [0, 1, 0, 0], [1 / 3, 1 / 3, 0, 1 / 3]]))
     assert all(rows <= batch_size and length <= 5 for rows, length in network.shapes)
