@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,6 +33,7 @@ from flagstone.plans import (
 )
 from flagstone.session import get_session
 from flagstone.streaming import jobs as streams
+from flagstone.streaming.arrivals import Pace
 
 _JOB_MODULES = (
     assembly,
@@ -66,10 +69,22 @@ def folder_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def _job_setting(given: str) -> tuple[str, Any]:
+    name, _, value = given.partition("=")
+    return name, json.loads(value)
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     job = folder_jobs()[args.job]
-    given = {"output_dir": args.output, "model_dir": args.models and releases.resolve(spark, args.models)}
-    return job(spark, args.data, **{name: value for name, value in given.items() if value})
+    options = {
+        "output_dir": args.output,
+        "model_dir": args.models and releases.resolve(spark, args.models),
+        "pace": args.every and Pace(args.every),
+    }
+    settings = {name: value for name, value in options.items() if value} | dict(args.set)
+    if unknown := settings.keys() - inspect.signature(job).parameters.keys():
+        raise SystemExit(f"{args.job} takes no {', '.join(sorted(unknown))}")
+    return job(spark, args.data, **settings)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -114,6 +129,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=folder_jobs(), metavar="job")
     run.add_argument("data", help="folder of Parquet tables")
     run.add_argument("--models", help="model or release folder to score with, in place of the model tables")
+    run.add_argument("--every", help="keep a streaming job running, with a micro-batch this often ('1 minute')")
+    run.add_argument(
+        "--set", type=_job_setting, action="append", default=[], metavar="NAME=JSON", help="a setting, as in size=500"
+    )
 
     ingest = command("ingest", _ingest, "store CSV files as a table of a data folder")
     ingest.add_argument("csv")

@@ -10,7 +10,7 @@ from typing import Any
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-from flagstone.functions.decisions import Calibrator, ThreeModelVote, TwoModelVote
+from flagstone.functions.decisions import STANDARD_CALIBRATOR, Calibrator, ThreeModelVote, TwoModelVote
 from flagstone.functions.rules import RuleSet
 from flagstone.models import store
 from flagstone.models.classifiers import TextModel
@@ -44,7 +44,7 @@ class Ensemble:
     vote: Vote
 
 
-def models_from_tables(spark: SparkSession, data_dir: str, members: Sequence[str]) -> dict[str, TextModel]:
+def _models_from_tables(spark: SparkSession, data_dir: str, members: Sequence[str]) -> dict[str, TextModel]:
     """Build members from `linear_terms`, `token_vectors` and `tree_nodes`, reading only what they need."""
 
     def load(name: str) -> Any:
@@ -65,8 +65,27 @@ def models_from_tables(spark: SparkSession, data_dir: str, members: Sequence[str
     return {member: build(member) for member in members}
 
 
-def ensemble_from_tables(spark: SparkSession, data_dir: str, vote: Vote) -> Ensemble:
-    return Ensemble(models_from_tables(spark, data_dir, vote.members), vote)
+def _models_from_folder(spark: SparkSession, folder: str, members: Sequence[str]) -> dict[str, TextModel]:
+    loads = {member: partial(store.load_model, spark, f"{folder}/{MEMBER_FOLDERS[member]}") for member in members}
+    return concurrently(spark, loads)
+
+
+def saved_model(spark: SparkSession, data_dir: str, member: str, model_dir: str | None = None) -> TextModel:
+    """One member from a model folder, or else from the model tables of the data folder."""
+    load = _models_from_folder if model_dir else _models_from_tables
+    return load(spark, model_dir or data_dir, [member])[member]
+
+
+def saved_ensemble(spark: SparkSession, data_dir: str, vote: Vote, model_dir: str | None = None) -> Ensemble:
+    """A vote's members from a model folder, or else from the model tables of the data folder.
+
+    The standard calibrator fits the tables only. A folder's own takes its place, or none if it has none.
+    """
+    if not model_dir:
+        return Ensemble(_models_from_tables(spark, data_dir, vote.members), vote)
+    if isinstance(vote, ThreeModelVote) and vote.calibrator is STANDARD_CALIBRATOR:
+        vote = replace(vote, calibrator=store.load_calibrator(spark, model_dir))
+    return Ensemble(_models_from_folder(spark, model_dir, vote.members), vote)
 
 
 def save_vote(spark: SparkSession, vote: Vote, folder: str) -> None:
@@ -101,5 +120,4 @@ def load_ensemble(spark: SparkSession, folder: str) -> Ensemble:
     vote = load_vote(spark, folder)
     if isinstance(vote, ThreeModelVote):
         vote = replace(vote, calibrator=store.load_calibrator(spark, folder) or vote.calibrator)
-    loads = {member: partial(store.load_model, spark, f"{folder}/{MEMBER_FOLDERS[member]}") for member in vote.members}
-    return Ensemble(concurrently(spark, loads), vote)
+    return Ensemble(_models_from_folder(spark, folder, vote.members), vote)

@@ -3,23 +3,26 @@
 MLlib's GBTClassifier does not fit this job: it stores sparse vectors densely (50,000 integers per
 post), has no leaf penalties, cannot stop on ROC-AUC, and reads the data once per level of every tree.
 
-Here each partition caches its rows as one byte per feature value. A pass sums their gradients per
-node, feature and candidate cut, and only those sums are merged. Trees overlap: every pass starts a few
-trees, adds a level to each unfinished one and sets the leaves of the oldest. 400 trees of depth 6 thus
-take 106 passes, not 2,400. The price is that a split is chosen on gradients that are a few passes old;
-leaf values always account for every earlier tree.
-
-The passes use an RDD because they run hundreds of times on numpy blocks that Spark SQL cannot look
-into; planning a query for each would more than double the time. The blocks keep their lineage, so a
-lost executor costs a recomputation and nothing else.
+Here each partition caches its rows as one byte per feature value. A pass sums their gradients per node,
+feature and candidate cut, shuffles those sums by tree, and picks the splits where they meet; only the
+trees come back. Trees overlap: every pass starts a few, adds a level to each unfinished one and sets the
+leaves of the oldest. 400 trees of depth 6 thus take 56 passes, not 2,400. The price is that a split is
+chosen on gradients that are a few passes old; leaf values always account for every earlier tree.
+
+The passes use an RDD because they work on cached numpy blocks that Spark SQL cannot look into, and
+planning a query for each would more than double their overhead. The blocks keep their lineage back to
+a checkpoint in the shared folder, so a lost executor costs a recomputation and nothing else.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import closing
 from dataclasses import replace
 from functools import partial
+from operator import itemgetter
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -41,12 +44,13 @@ from flagstone.operators.tree_growth import (
     tally_leaves,
     tally_splits,
 )
+from flagstone.sources.storage import enable_checkpoints
 
 _CODES = 256
 _DEVIATIONS_COVERED = 4.0
-_TREES_PER_REFRESH = 40
-_MAX_PARTS_MERGED = 8
-_MAX_BYTES_MERGED = 256 << 20
+_TREES_PER_REFRESH = 48
+_REFRESHES_PER_CHECKPOINT = 3
+_FAN_IN = 32
 
 # Each tree tries a few evenly spaced quantiles of every feature, from a random start, so the forest as
 # a whole uses all codes. On sparse features it also tries "present or absent".
@@ -97,23 +101,47 @@ def _blocks(rows: DataFrame, key: str, features: Features) -> RDD:
     return rows.select(features.source, F.xxhash64(key), "label").mapInArrow(pack, "batch binary").rdd.map(unpack)
 
 
-def _merged(parts: RDD, merge: Callable[[list], Any] = sum, part_bytes: int = 1) -> Any:
-    """Merge fixed-size partial sums in stages, so that few of them and few bytes meet in any one place."""
-    fan_in = min(max(_MAX_BYTES_MERGED // part_bytes, 2), _MAX_PARTS_MERGED)
+def _merge_by_key(merge: Callable[[list], Any], pairs: Iterable[tuple]) -> Iterator[tuple]:
+    groups = defaultdict(list)
+    for key, value in pairs:
+        groups[key].append(value)
+        if len(groups[key]) == _FAN_IN:
+            groups[key] = [merge(groups[key])]
+    return ((key, merge(values)) for key, values in groups.items())
 
-    def merge_partition(index: int, found: Iterator) -> list[tuple[int, Any]]:
-        found = list(found)
-        return [(index // fan_in, merge(found))] if found else []
 
-    merged = parts.mapPartitionsWithIndex(merge_partition)
-    while (count := merged.getNumPartitions()) > fan_in:
-        merged = merged.partitionBy(math.ceil(count / fan_in)).values().mapPartitionsWithIndex(merge_partition)
-    return merge(merged.values().collect())
+def _reduced(parts: RDD, n_keys: int, merge: Callable[[list], Any]) -> RDD:
+    """Merge the partial sums of keys 0 to `n_keys` - 1 on the executors.
+
+    Every partition has a sum for every key, so they are merged in stages of a few dozen at a time. They
+    are added in the order of their partitions, which makes the rounding the same in every run.
+    """
+
+    def within_partition(index: int, pairs: Iterable[tuple]) -> Iterator[tuple]:
+        return _merge_by_key(merge, (((index, key), value) for key, value in pairs))
+
+    def across_partitions(placed: Iterable[tuple]) -> Iterator[tuple]:
+        in_order = sorted(placed, key=itemgetter(0))
+        return _merge_by_key(merge, (((index // _FAN_IN, key), value) for (index, key), value in in_order))
+
+    def destination(place: tuple[int, int]) -> int:
+        return place[0] // _FAN_IN * n_keys + place[1]
+
+    merged = parts.mapPartitionsWithIndex(within_partition)
+    n_parts = n_tasks = parts.getNumPartitions()
+    while n_parts > 1:
+        n_parts = math.ceil(n_parts / _FAN_IN)
+        merged = merged.partitionBy(min(n_tasks, n_parts * n_keys), destination).mapPartitions(across_partitions)
+    return merged.map(lambda placed: (placed[0][1], placed[1]))
+
+
+def _total(parts: RDD) -> np.ndarray:
+    return _reduced(parts.keyBy(lambda _: 0), 1, sum).values().collect()[0]
 
 
 def _dense_grid(blocks: RDD) -> _Grid:
     moments = blocks.map(lambda block: np.array([(block.matrix**power).sum(axis=0) for power in range(3)]))
-    count, total, squares = _merged(moments)
+    count, total, squares = _total(moments)
     mean = total / count
     reach = _DEVIATIONS_COVERED * np.sqrt(np.maximum(squares / count - mean**2, 1e-18))
     return _Grid(mean - reach, 2 * reach / _CODES)
@@ -159,8 +187,45 @@ def _tally(forest: Forest, saplings: list[Sapling], n_ripe: int, positive_weight
     ]
 
 
-def _merge_tallies(parts: list[list[Tally]]) -> list[Tally]:
-    return [add_tallies(of_tree) for of_tree in zip(*parts)]
+def _one_pass(
+    blocks: RDD, recent: list[Forest], saplings: list[Sapling], n_ripe: int, weight: float, settings: BoostSettings
+) -> tuple[list[Forest], list[Sapling]]:
+    """Finish the first `n_ripe` saplings and add a level to the others."""
+
+    def grow_if_unripe(at: int, tally: Tally) -> tuple[int, Tally | Sapling]:
+        return at, tally if at < n_ripe else grow(saplings[at], tally, settings)
+
+    forest = Forest.of([*recent, *(sapling.tree for sapling in saplings)])
+    per_block = blocks.flatMap(lambda block: enumerate(_tally(forest, saplings, n_ripe, weight, block)))
+    outcomes = _reduced(per_block, len(saplings), add_tallies).map(lambda pair: grow_if_unripe(*pair)).collectAsMap()
+    in_order = [outcomes[at] for at in range(len(saplings))]
+    return finish(saplings[:n_ripe], in_order[:n_ripe], settings), in_order[n_ripe:]
+
+
+class _CachedBlocks:
+    """The cached blocks, and the trees that their margins do not include yet."""
+
+    def __init__(self, blocks: RDD):
+        self.blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        self.recent: list[Forest] = []
+        self._previous: RDD | None = None
+        self._refreshes = 0
+
+    def after_pass(self, finished: list[Forest]) -> None:
+        """Drop the cache that the pass made obsolete, and fold recent trees into the margins if due."""
+        if self._previous:
+            self._previous.unpersist()
+        self._previous, self.recent = None, self.recent + finished
+        if len(self.recent) >= _TREES_PER_REFRESH:
+            advanced = self.blocks.map(partial(_advance, Forest.of(self.recent))).persist(StorageLevel.MEMORY_AND_DISK)
+            self._previous, self.blocks, self.recent = self.blocks, advanced, []
+            self._refreshes += 1
+            if self._refreshes % _REFRESHES_PER_CHECKPOINT == 0:
+                advanced.checkpoint()
+
+    def close(self) -> None:
+        for cache in filter(None, [self._previous, self.blocks]):
+            cache.unpersist()
 
 
 def boosted_trees(
@@ -170,35 +235,19 @@ def boosted_trees(
 
     `rows` has a unique `key`, a 0/1 `label` and the prepared column of `features`.
     """
+    enable_checkpoints(rows.sparkSession)
     sparse = isinstance(features, Vocabulary)
     raw = _blocks(rows, key, features)
     grid = _unit_grid(features.width) if sparse else _dense_grid(raw)
-    blocks = raw.map(lambda block: block._replace(matrix=grid.encode(block.matrix)))
-    held = [blocks.persist(StorageLevel.MEMORY_AND_DISK)]
-    try:
-        code_counts = _merged(blocks.map(_count_codes))
-        random = np.random.default_rng(settings.seed)
-        waves = [min(settings.trees_per_pass, left) for left in range(settings.trees, 0, -settings.trees_per_pass)]
-        pause = [0] * settings.depth
-        saplings: list[Sapling] = []
-        recent: list[Forest] = []
-        tally_bytes = 1
+    random = np.random.default_rng(settings.seed)
+    waves = [min(settings.trees_per_pass, left) for left in range(settings.trees, 0, -settings.trees_per_pass)]
+    pause = [0] * settings.depth
+    saplings: list[Sapling] = []
+    with closing(_CachedBlocks(raw.map(lambda block: block._replace(matrix=grid.encode(block.matrix))))) as data:
+        code_counts = _total(data.blocks.map(_count_codes))
         for n_new, n_ripe in zip(waves + pause, pause + waves):
-            cuts = [_draw_cuts(random, code_counts, sparse) for _ in range(n_new)]
-            saplings += [plant(random, features.width, drawn, settings) for drawn in cuts]
-            if len(recent) >= _TREES_PER_REFRESH:
-                blocks, recent = blocks.map(partial(_advance, Forest.of(recent))), []
-                held.append(blocks.persist(StorageLevel.MEMORY_AND_DISK))
-            forest = Forest.of([*recent, *(sapling.tree for sapling in saplings)])
-            per_block = blocks.map(partial(_tally, forest, saplings, n_ripe, positive_weight))
-            tallies = _merged(per_block, _merge_tallies, tally_bytes)
-            tally_bytes = sum(array.nbytes for tally in tallies for array in tally)
-            if len(held) > 1:
-                held.pop(0).unpersist()
-            finished = finish(saplings[:n_ripe], tallies[:n_ripe], settings)
-            saplings = [grow(*pair, settings) for pair in zip(saplings[n_ripe:], tallies[n_ripe:])]
-            recent += finished
+            for _ in range(n_new):
+                saplings.append(plant(random, features.width, _draw_cuts(random, code_counts, sparse), settings))
+            finished, saplings = _one_pass(data.blocks, data.recent, saplings, n_ripe, positive_weight, settings)
+            data.after_pass(finished)
             yield from map(grid.decode, finished)
-    finally:
-        for cache in held:
-            cache.unpersist()

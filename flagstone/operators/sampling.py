@@ -1,8 +1,8 @@
 """Samples, splits and folds of exact sizes that any later run can draw again.
 
-A row's lot is a hash of its unique key and the seed. The lots at which a class's parts end are found
-by counting (see `selection`), after which each row knows its part by itself. The rows are never
-shuffled or sorted, and the draw does not depend on their order or layout.
+A row's lot is a hash of its unique key, the seed and the kind of draw. The lots at which a class's
+parts end are found by counting (see `selection`), after which each row knows its part by itself. The
+rows are never shuffled or sorted, and the draw does not depend on their order or layout.
 """
 
 from __future__ import annotations
@@ -78,10 +78,10 @@ def _share_out(share: Fraction, sizes: ClassSizes) -> ClassSizes:
 
 
 def _sample(
-    frame: DataFrame, key: str, stratum: Column, seed: int, quota: Callable[[int, ClassSizes], int]
+    frame: DataFrame, key: str, stratum: Column, seed: str, quota: Callable[[int, ClassSizes], int]
 ) -> DataFrame:
     part, _ = _deal(
-        frame, key, stratum, f"sample:{seed}", lambda sizes: [{label: quota(n, sizes) for label, n in sizes.items()}]
+        frame, key, stratum, seed, lambda sizes: [{label: quota(n, sizes) for label, n in sizes.items()}]
     )
     return frame.where(part == 0)
 
@@ -94,7 +94,7 @@ def _check_size(size: int) -> None:
 def uniform_sample(frame: DataFrame, key: str, size: int, seed: int = SEED) -> DataFrame:
     """Exactly `size` rows, or all if there are fewer, each with the same chance."""
     _check_size(size)
-    return _sample(frame, key, F.lit(0), seed, lambda rows, _: min(size, rows))
+    return _sample(frame, key, F.lit(0), f"uniform:{seed}", lambda rows, _: min(size, rows))
 
 
 def proportional_sample(frame: DataFrame, key: str, size: int, seed: int = SEED) -> DataFrame:
@@ -105,18 +105,18 @@ def proportional_sample(frame: DataFrame, key: str, size: int, seed: int = SEED)
         total = sum(sizes.values())
         return rows if total <= size else size * rows // total
 
-    return _sample(frame, key, F.col("label"), seed, share)
+    return _sample(frame, key, F.col("label"), f"proportional:{seed}", share)
 
 
 def capped_sample(frame: DataFrame, key: str, cap: int, seed: int = SEED) -> DataFrame:
     """At most `cap` rows of each `label` class."""
     _check_size(cap)
-    return _sample(frame, key, F.col("label"), seed, lambda rows, _: min(cap, rows))
+    return _sample(frame, key, F.col("label"), f"capped:{seed}", lambda rows, _: min(cap, rows))
 
 
 def balanced_sample(frame: DataFrame, key: str, seed: int = SEED) -> DataFrame:
     """The whole smaller `label` class, and as many rows of the larger one."""
-    return _sample(frame, key, F.col("label"), seed, lambda _, sizes: min(sizes.values()))
+    return _sample(frame, key, F.col("label"), f"balanced:{seed}", lambda _, sizes: min(sizes.values()))
 
 
 def _split(

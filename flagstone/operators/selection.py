@@ -1,7 +1,7 @@
 """Exact order statistics without sorting: count values in bins, then zoom in on the bins that matter.
 
-Every pass is one aggregation with a fixed number of result rows, and narrows the search about two
-thousand times. Two passes settle a million rows and four a trillion, however many of them tie.
+Every pass is one aggregation with a fixed number of result rows, and narrows the search some five
+hundred times. Three passes settle a million rows and five a trillion, however many of them tie.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from flagstone.sources.tables import small_table
 
-BINS_PER_SPAN = 2_048
+BINS_PER_SPAN = 512
 
 
 class Span(NamedTuple):
@@ -33,7 +33,7 @@ def subdivide(
     """Cut disjoint spans of a frame with the columns `group` and `value` into their non-empty bins.
 
     The bins come in ascending order, each shrunk to the least and greatest value in it. They count
-    their rows, and those among them for which `marked` holds.
+    their rows, and those among them for which `marked` holds. What is broadcast is one row per span.
     """
     kinds = dict(frame.dtypes)
     bounds = small_table(

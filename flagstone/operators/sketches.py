@@ -17,7 +17,7 @@ from flagstone.sources.tables import small_table
 
 PERCENTS = (5, 25, 50, 75, 95)
 
-_BINS_PER_PASS = 8_192
+_BINS_PER_PASS = 2_048
 _HLL_BITS = 14
 
 

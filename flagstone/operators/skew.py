@@ -96,18 +96,14 @@ def in_few_tasks(frame: DataFrame) -> DataFrame:
 def repeat_rows(frame: DataFrame, times: str) -> DataFrame:
     """Repeat each row as often as its column `times` says, numbering the copies from 0 in `copy`.
 
-    A row's first few thousand copies are made in place. Any further ones are shuffled out in chunks
-    first, so no task makes all of a huge group.
+    The copies are made in chunks that are shuffled first, so no task makes all of a huge group.
     """
     last, chunk = F.col(times) - 1, F.lit(_COPIES_PER_CHUNK)
-    first_chunks = frame.where(last >= 0).withColumn("_first", F.lit(0))
-    further_chunks = (
-        frame.where(last >= chunk)
-        .withColumn("_first", F.explode(F.sequence(chunk, last, chunk)))
-        .repartition(shuffle_partitions(frame.sparkSession), *first_chunks.columns)
-    )
+    chunks = frame.where(last >= 0).withColumn("_first", F.explode(F.sequence(F.lit(0), last, chunk)))
+    # The number of partitions is given, or Spark would merge them for being small before the copying.
+    dealt = chunks.repartition(shuffle_partitions(frame.sparkSession), *chunks.columns)
     copies = F.sequence("_first", F.least(F.col("_first") + chunk - 1, last))
-    return first_chunks.union(further_chunks).withColumn("copy", F.explode(copies)).drop("_first", times)
+    return dealt.withColumn("copy", F.explode(copies)).drop("_first", times)
 
 
 def with_row_key(frame: DataFrame, name: str = "row_key") -> DataFrame:

@@ -19,6 +19,7 @@ from flagstone.models.features import Matrix, SparseRows
 
 _ROWS_PER_PRODUCT = 160
 _MIN_GAIN = 1e-6
+_TINY = 1e-30
 
 # Sums of pulls for one tree: the total per node, some sorted cells, and the sums in those cells. Its
 # size depends on the tree and the number of features, not on the number of rows.
@@ -38,7 +39,7 @@ class BoostSettings:
     l2: float = 1.0
     min_child_weight: float = 1.0
     patience: int | None = None
-    trees_per_pass: int = 4
+    trees_per_pass: int = 8
     seed: int = 42
 
     def __post_init__(self) -> None:
@@ -138,27 +139,39 @@ def grow(sapling: Sapling, tally: Tally, settings: BoostSettings) -> Sapling:
 def tally_leaves(
     sapling: Sapling, keys: np.ndarray, pulls: np.ndarray, nodes: np.ndarray, earlier: np.ndarray
 ) -> Tally:
-    """Per cell (earlier node * size + node), sum the curvature of the drawn rows in both nodes.
+    """Sum the pulls of the drawn rows per group: a node and a class.
 
     `earlier` holds each row's leaves in the trees that are finished in the same pass, before this one.
+    The cells (earlier leaf * groups + group) get the curvature of the rows that the two share.
     """
-    size, pulls = len(sapling.tree.leaf), pulls * _drawn(sapling, keys)
-    cells, places = _distinct((earlier * size + nodes).ravel())
+    n_groups, groups = 2 * len(sapling.tree.leaf), 2 * nodes + (pulls[0] < 0)
+    pulls = pulls * _drawn(sapling, keys)
+    cells, places = _distinct((earlier * n_groups + groups).ravel())
     shared = _sum_by(places, np.tile(pulls[1], len(earlier)), len(cells))
-    return _sum_by(nodes, pulls, size), cells.astype(np.int32), shared.astype(np.float32)
+    return _sum_by(groups, pulls, n_groups), cells.astype(np.int32), shared.astype(np.float32)
+
+
+def _moved(pulls: np.ndarray, shift: np.ndarray) -> np.ndarray:
+    """The summed pulls of groups of one class each, after their log-odds have moved by `shift`."""
+    gradient, curvature = pulls
+    p_right = np.minimum(curvature / np.maximum(abs(gradient), _TINY), 1.0)
+    odds = np.exp(np.sign(gradient) * shift)
+    scale = 1 / (p_right + (1 - p_right) * odds)
+    return np.array([gradient * odds * scale, curvature * odds * scale**2])
 
 
 def finish(saplings: Sequence[Sapling], tallies: Sequence[Tally], settings: BoostSettings) -> list[Forest]:
     """Set the leaves of fully grown trees one after the other, given their merged `tally_leaves`.
 
-    What a tree adds to a row moves that row's gradient by its curvature times as much. The next tree's
-    sums are corrected by that, so each tree fits what the ones before it left over.
+    A tree's sums are first moved by what the trees before it add to their rows on average, so that it
+    fits what those left over.
     """
     trees, added = [], np.zeros(0)
-    for sapling, ((gradient, curvature), cells, shared) in zip(saplings, tallies):
-        earlier, nodes = np.divmod(cells, len(gradient))
-        gradient = gradient + _sum_by(nodes, shared * added[earlier], len(gradient))
-        trees.append(replace(sapling.tree, leaf=settings.learning_rate * settings.best_step((gradient, curvature))))
+    for sapling, (pulls, cells, shared) in zip(saplings, tallies):
+        earlier, groups = np.divmod(cells, pulls.shape[1])
+        shift = _sum_by(groups, shared * added[earlier], pulls.shape[1]) / np.maximum(pulls[1], _TINY)
+        per_node = _moved(pulls, shift).reshape(2, -1, 2).sum(axis=-1)
+        trees.append(replace(sapling.tree, leaf=settings.learning_rate * settings.best_step(per_node)))
         added = np.concatenate([added, trees[-1].leaf])
     return trees
 

@@ -1,4 +1,8 @@
-"""Jobs that score a labelled file with saved models and report how well they do."""
+"""Jobs that score a labelled file with saved models and report how well they do.
+
+They use the model tables of the data folder, or the trained models in `model_dir` if that is given. For
+a quick look, `class_cap` evaluates a sample with at most that many posts per class.
+"""
 
 from __future__ import annotations
 
@@ -11,7 +15,7 @@ from pyspark.sql import functions as F
 
 from flagstone.functions.decisions import EVALUATION_VOTE, TwoModelVote
 from flagstone.functions.text import preview
-from flagstone.models.ensemble import ensemble_from_tables, models_from_tables, save_ensemble
+from flagstone.models.ensemble import save_ensemble, saved_ensemble, saved_model
 from flagstone.operators import curves, metrics, sampling, scoring
 from flagstone.operators.training import DECISION_THRESHOLD
 from flagstone.plans import inputs
@@ -47,17 +51,27 @@ def write_evaluation(scored: DataFrame, predicted: Column, folder: str, n_first:
         return write_report(scored.sparkSession, folder, sections)
 
 
+def _capped(posts: DataFrame, class_cap: int | None) -> DataFrame:
+    return sampling.capped_sample(posts, "post_id", class_cap) if class_cap else posts
+
+
 def _schema(counts: Sequence[str], ratios: Sequence[str]) -> str:
     return ", ".join([*(f"{name} bigint" for name in counts), *(f"{name} double" for name in ratios)])
 
 
 def evaluate_ensemble(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, vote: TwoModelVote = EVALUATION_VOTE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    vote: TwoModelVote = EVALUATION_VOTE,
+    model_dir: str | None = None,
+    class_cap: int | None = None,
 ) -> DataFrame:
     """Evaluate the two-model ensemble on the whole evaluation file, and save it beside its report."""
     folder = job_folder(spark, output_dir, "evaluate")
-    ensemble = ensemble_from_tables(spark, data_dir, vote)
-    members = scoring.with_probabilities(inputs.holdout_texts(spark, data_dir), ensemble.models)
+    ensemble = saved_ensemble(spark, data_dir, vote, model_dir)
+    posts = _capped(inputs.holdout_texts(spark, data_dir), class_cap)
+    members = scoring.with_probabilities(posts, ensemble.models)
     steps = {
         "save": partial(save_ensemble, spark, ensemble, f"{folder}/ensemble"),
         "report": partial(write_evaluation, members.withColumn("p", vote.probability()), vote.is_hate(), folder),
@@ -67,20 +81,29 @@ def evaluate_ensemble(
     return small_table(spark, [figures], _schema(metrics.CELLS, [*metrics.QUALITY, "roc_auc", *_PROFILE]))
 
 
-def evaluate_lexical_only(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def evaluate_lexical_only(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    class_cap: int | None = None,
+) -> DataFrame:
     """The fast evaluation: the linear model alone on the whole labelled file, per threshold."""
-    model = models_from_tables(spark, data_dir, ["p_lr"])["p_lr"]
-    scored = scoring.with_probabilities(inputs.labelled_texts(spark, data_dir, spread=True), {"p": model})
+    model = saved_model(spark, data_dir, "p_lr", model_dir)
+    posts = _capped(inputs.labelled_texts(spark, data_dir, spread=True), class_cap)
+    scored = scoring.with_probabilities(posts, {"p": model})
     folder = job_folder(spark, output_dir, "evaluate")
     report = write_evaluation(scored, F.col("p") >= DECISION_THRESHOLD, folder, n_first=15, n_worst=5)
     rows = [row | report["roc"][0] for row in report["thresholds"]]
     return small_table(spark, rows, "threshold double, " + _schema(metrics.CELLS, [*metrics.QUALITY, "roc_auc"]))
 
 
-def evaluate_saved_trees(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def evaluate_saved_trees(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Draw the training split again and evaluate the saved TF-IDF trees on its test rows only."""
     folder = job_folder(spark, output_dir, "evaluate")
-    model = models_from_tables(spark, data_dir, ["p_boost_tfidf"])["p_boost_tfidf"]
+    model = saved_model(spark, data_dir, "p_boost_tfidf", model_dir)
     posts = sampling.two_way_split(inputs.labelled_texts(spark, data_dir), "post_id").rows
     is_test, is_hate = F.col("split") == "test", F.col("p") > DECISION_THRESHOLD
     scored = scoring.with_probabilities(posts.where(is_test), {"p": model}).withColumn("predicted", is_hate.cast("int"))
@@ -89,9 +112,11 @@ def evaluate_saved_trees(spark: SparkSession, data_dir: str, output_dir: str | N
     return test.unionByName(posts.where(~is_test).drop("text"), allowMissingColumns=True)
 
 
-def early_stopping_curve(spark: SparkSession, data_dir: str, patience: int = 50) -> DataFrame:
+def early_stopping_curve(
+    spark: SparkSession, data_dir: str, patience: int = 50, model_dir: str | None = None
+) -> DataFrame:
     """Replay the saved semantic model tree by tree on the evaluation file, to see where it should stop."""
-    model = models_from_tables(spark, data_dir, ["p_boost_semantic"])["p_boost_semantic"]
+    model = saved_model(spark, data_dir, "p_boost_semantic", model_dir)
     curve = curves.auc_by_tree(inputs.holdout_texts(spark, data_dir), model)
     best, end = curves.stopping_point(curve, patience)
     rows = [{"n_trees": trees, "roc_auc": curve[trees - 1], "is_best": trees == best} for trees in range(1, end + 1)]

@@ -14,7 +14,7 @@ from flagstone.plans.inputs import clean_posts
 from flagstone.session import cached
 from flagstone.sources.reports import write_report
 from flagstone.sources.storage import job_folder
-from flagstone.sources.tables import read_table, small_table, write_tables
+from flagstone.sources.tables import read_lookup, small_table, write_tables
 
 _CLASS_NAME = "case label when 0 then 'clean' when 1 then 'hate' else 'all' end"
 
@@ -34,7 +34,7 @@ def _lengths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _words(spark: SparkSession, data_dir: str) -> DataFrame:
     posts = clean_posts(spark, data_dir, numeric_label, spread=True)
-    return profiling.word_counts(posts, read_table(spark, data_dir, "stop_words"))
+    return profiling.word_counts(posts, read_lookup(spark, data_dir, "stop_words"))
 
 
 def length_histogram(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:

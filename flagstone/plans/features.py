@@ -12,7 +12,7 @@ from flagstone.operators import scoring, terms
 from flagstone.operators.terms import VocabularySettings
 from flagstone.plans import inputs
 from flagstone.sources.storage import job_folder
-from flagstone.sources.tables import read_table, write_table
+from flagstone.sources.tables import read_lookup, read_table, write_table
 
 
 def normalize_and_tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,11 +38,15 @@ def tfidf_vocabulary(
     n_posts = inputs.labelled_texts(spark, data_dir).count()
     posts = with_tokens(inputs.labelled_texts(spark, data_dir, spread=True))
     vocabulary = terms.fit_vocabulary(posts, n_posts, settings)
-    return write_table(vocabulary, f"{job_folder(spark, output_dir, 'tfidf')}/vocabulary")
+    return write_table(vocabulary, f"{job_folder(spark, output_dir, 'tfidf')}/vocabulary.parquet")
 
 
-def _weights(posts: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    return terms.weigh_terms(posts, "post_id", vocabulary).select("post_id", "term", "weight")
+def _fit_and_weigh(posts: DataFrame, data_dir: str, output_dir: str | None, settings: VocabularySettings) -> DataFrame:
+    spark = posts.sparkSession
+    folder = job_folder(spark, output_dir, "tfidf")
+    tfidf_vocabulary(spark, data_dir, folder, settings)
+    weights = terms.weigh_terms(posts, "post_id", read_lookup(spark, folder, "vocabulary"))
+    return weights.select("post_id", "term", "weight")
 
 
 def tfidf_weights(
@@ -52,7 +56,7 @@ def tfidf_weights(
     settings: VocabularySettings = VocabularySettings(),
 ) -> DataFrame:
     """Every clean post's unit-length TF-IDF vector, as one row per term."""
-    return _weights(inputs.labelled_texts(spark, data_dir), tfidf_vocabulary(spark, data_dir, output_dir, settings))
+    return _fit_and_weigh(inputs.labelled_texts(spark, data_dir), data_dir, output_dir, settings)
 
 
 def tfidf_transform_holdout(
@@ -63,7 +67,7 @@ def tfidf_transform_holdout(
 ) -> DataFrame:
     """Weigh the evaluation file with the saved vocabulary of the training file, so that nothing leaks."""
     holdout = read_table(spark, data_dir, "holdout_posts").where(F.col("text").isNotNull())
-    return _weights(holdout, tfidf_vocabulary(spark, data_dir, output_dir, settings))
+    return _fit_and_weigh(holdout, data_dir, output_dir, settings)
 
 
 def _store_vectors(vectors: DataFrame, output_dir: str | None) -> DataFrame:

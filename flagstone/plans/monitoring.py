@@ -11,7 +11,7 @@ from flagstone.functions.text import has_text, words
 from flagstone.operators import sketches, triage
 from flagstone.plans.inputs import voted_log
 from flagstone.sources.storage import job_folder
-from flagstone.sources.tables import read_table, write_table
+from flagstone.sources.tables import read_lookup, read_table, write_table
 
 
 def _awaits_review() -> Column:
@@ -37,13 +37,13 @@ def member_disagreement(spark: SparkSession, data_dir: str, count: int = 500) ->
 def false_positive_words(spark: SparkSession, data_dir: str, vote: TwoModelVote = TwoModelVote()) -> DataFrame:
     """Keyword bias: for each word, how often harmless texts that contain it are called hateful."""
     harmless = voted_log(spark, data_dir, vote, spread=True).where(~F.col("flagged"))
-    return triage.word_bias(harmless, vote.is_hate(), read_table(spark, data_dir, "stop_words"))
+    return triage.word_bias(harmless, vote.is_hate(), read_lookup(spark, data_dir, "stop_words"))
 
 
 def vocabulary_coverage_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each day's traffic the saved vocabulary still knows; a fall calls for retraining."""
     traffic = read_table(spark, data_dir, "score_log", spread=True)
-    return triage.coverage_by_day(traffic, read_table(spark, data_dir, "linear_terms"))
+    return triage.coverage_by_day(traffic, read_lookup(spark, data_dir, "linear_terms"))
 
 
 def approx_probability_quantiles(spark: SparkSession, data_dir: str, vote: TwoModelVote = TwoModelVote()) -> DataFrame:
@@ -55,4 +55,4 @@ def approx_frequent_words(spark: SparkSession, data_dir: str, vote: TwoModelVote
     """Estimate the dominant words of the traffic called hateful, without counting every word."""
     hateful = voted_log(spark, data_dir, vote, spread=True).where(vote.is_hate())
     occurrences = hateful.select(F.explode(words(F.col("text"))).alias("word"))
-    return sketches.frequent_words(occurrences.join(read_table(spark, data_dir, "stop_words"), "word", "left_anti"))
+    return sketches.frequent_words(occurrences.join(read_lookup(spark, data_dir, "stop_words"), "word", "left_anti"))

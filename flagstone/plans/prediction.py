@@ -1,4 +1,7 @@
-"""Jobs that score posts and answer prediction requests with saved models."""
+"""Jobs that score posts and answer prediction requests with saved models.
+
+They use the model tables of the data folder, or the trained models in `model_dir` if that is given.
+"""
 
 from __future__ import annotations
 
@@ -8,34 +11,34 @@ from pyspark.sql import functions as F
 from flagstone.functions.decisions import CALIBRATED_VOTE, ThreeModelVote, TwoModelVote
 from flagstone.functions.numbers import sigmoid
 from flagstone.functions.rules import FLAGS
-from flagstone.models.ensemble import Ensemble, ensemble_from_tables, load_ensemble, models_from_tables
+from flagstone.models.ensemble import Ensemble, load_ensemble, saved_ensemble, saved_model
 from flagstone.operators import requests, scoring, terms
 from flagstone.operators.requests import BULK, DEBUG, STANDARD, Service
 from flagstone.plans import inputs
 from flagstone.sources.storage import job_folder
-from flagstone.sources.tables import read_table, write_table, write_tables
+from flagstone.sources.tables import read_lookup, read_table, write_table, write_tables
 
 
 def score_saved_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every post's number of known terms and its probability under the saved logistic model."""
-    model = read_table(spark, data_dir, "linear_terms")
+    model = read_lookup(spark, data_dir, "linear_terms")
     return terms.linear_scores(inputs.all_texts(spark, data_dir), "post_id", model)
 
 
-def _score_trees(spark: SparkSession, data_dir: str, member: str) -> DataFrame:
-    model = models_from_tables(spark, data_dir, [member])[member]
+def _score_trees(spark: SparkSession, data_dir: str, member: str, model_dir: str | None) -> DataFrame:
+    model = saved_model(spark, data_dir, member, model_dir)
     scored = scoring.with_margins(inputs.all_texts(spark, data_dir), {"margin": model})
     return scored.select("post_id", "margin", sigmoid(F.col("margin")).alias("p"))
 
 
-def score_saved_tfidf_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_saved_tfidf_trees(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Every post's log-odds and probability under the saved trees on TF-IDF weights."""
-    return _score_trees(spark, data_dir, "p_boost_tfidf")
+    return _score_trees(spark, data_dir, "p_boost_tfidf", model_dir)
 
 
-def score_saved_semantic_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_saved_semantic_trees(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Every post's log-odds and probability under the saved trees on text vectors."""
-    return _score_trees(spark, data_dir, "p_boost_semantic")
+    return _score_trees(spark, data_dir, "p_boost_semantic", model_dir)
 
 
 def classify_posts(
@@ -43,9 +46,9 @@ def classify_posts(
 ) -> DataFrame:
     """Write a label and a confidence for every post: the offline twin of the prediction service.
 
-    Uses the ensemble in `model_dir`, or else the full ensemble of the saved model tables.
+    A model folder is used with the vote that was saved in it; the model tables with the full ensemble.
     """
-    ensemble = load_ensemble(spark, model_dir) if model_dir else ensemble_from_tables(spark, data_dir, CALIBRATED_VOTE)
+    ensemble = load_ensemble(spark, model_dir) if model_dir else saved_ensemble(spark, data_dir, CALIBRATED_VOTE)
     decided = scoring.classify(inputs.all_texts(spark, data_dir), ensemble)
     verdicts = decided.select("post_id", F.col("served_label").alias("label"), "confidence")
     return write_table(verdicts, f"{job_folder(spark, output_dir, 'classify')}/verdicts")
@@ -74,38 +77,54 @@ def answer_requests(asked: DataFrame, ensemble: Ensemble, service: Service, outp
 
 
 def predict_two_models(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, vote: TwoModelVote = TwoModelVote()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    vote: TwoModelVote = TwoModelVote(),
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Answer requests with the lexical and the semantic model, demoting weak hate verdicts."""
     asked = read_table(spark, data_dir, "predict_requests")
-    return answer_requests(asked, ensemble_from_tables(spark, data_dir, vote), STANDARD, output_dir)
+    return answer_requests(asked, saved_ensemble(spark, data_dir, vote, model_dir), STANDARD, output_dir)
 
 
 def predict_three_models(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, vote: ThreeModelVote = CALIBRATED_VOTE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    vote: ThreeModelVote = CALIBRATED_VOTE,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Answer requests with the full ensemble: three models, the rule layer and the calibrator."""
     asked = read_table(spark, data_dir, "predict_requests")
-    return answer_requests(asked, ensemble_from_tables(spark, data_dir, vote), STANDARD, output_dir)
+    return answer_requests(asked, saved_ensemble(spark, data_dir, vote, model_dir), STANDARD, output_dir)
 
 
 def predict_in_chunks(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, vote: ThreeModelVote = ThreeModelVote()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    vote: ThreeModelVote = ThreeModelVote(),
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Answer bulk requests of any length, chunk by chunk, and write one response per request."""
     folder = job_folder(spark, output_dir, "predict")
     asked = read_table(spark, data_dir, "predict_requests")
-    answers = answer_requests(asked, ensemble_from_tables(spark, data_dir, vote), BULK, folder)
+    answers = answer_requests(asked, saved_ensemble(spark, data_dir, vote, model_dir), BULK, folder)
     write_table(requests.responses(answers), f"{folder}/responses")
     return answers
 
 
 def predict_debug_records(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, vote: ThreeModelVote = CALIBRATED_VOTE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    vote: ThreeModelVote = CALIBRATED_VOTE,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """The full trace of each requested text, for triage: members, rule flags and every probability."""
     asked = read_table(spark, data_dir, "predict_requests")
-    ensemble = ensemble_from_tables(spark, data_dir, vote)
+    ensemble = saved_ensemble(spark, data_dir, vote, model_dir)
     traces = scoring.classify(requests.accepted_texts(asked, DEBUG), ensemble).select(
         "request_id",
         "text_index",

@@ -37,12 +37,15 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def enable_checkpoints(spark: SparkSession) -> None:
+    folder = shared_folder(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+
+
 def checkpointed(frame: DataFrame) -> DataFrame:
     """Compute a frame into the shared folder and cut its lineage. The result outlives any executor."""
-    context = frame.sparkSession.sparkContext
-    folder = shared_folder(frame.sparkSession)
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
+    enable_checkpoints(frame.sparkSession)
     return frame.checkpoint()
 
 

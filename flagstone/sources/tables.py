@@ -42,6 +42,7 @@ COLUMNS = {
     },
     "stop_words": {"word": "string"},
     "token_vectors": {"token": "string", "embedding": "array<float>"},
+    "vocabulary": {"term": "string", "term_index": "int", "df": "bigint", "total": "bigint", "idf": "double"},
     "linear_terms": {"term": "string", "idf": "double", "coef": "double"},
     "tree_nodes": {
         "node_id": "bigint",
@@ -63,6 +64,7 @@ OPTIONAL_COLUMNS = frozenset({"content_int"})
 
 _MIN_BYTES_PER_TASK = 256 << 10
 _MAX_BYTES_PER_TASK = 128 << 20
+_MAX_BROADCAST_FILE_BYTES = 16 << 20
 
 
 def ddl(columns: Mapping[str, str]) -> str:
@@ -109,6 +111,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool =
     return frame
 
 
+def read_lookup(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a list or vocabulary to join with: broadcast if its files are small, else joined by shuffle."""
+    frame = read_table(spark, data_dir, name)
+    is_small = storage.size_in_bytes(spark, table_path(data_dir, name)) <= _MAX_BROADCAST_FILE_BYTES
+    return frame.hint("broadcast") if is_small else frame
+
+
 def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = (), dictionary: bool = True) -> DataFrame:
     """Store a frame as Parquet in place of any earlier output, and return the stored table.
 

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from flagstone.functions.decisions import CALIBRATED_VOTE, TwoModelVote
 from flagstone.functions.numbers import are_probabilities
-from flagstone.models.ensemble import Ensemble, ensemble_from_tables
+from flagstone.models.ensemble import Vote, saved_ensemble
 from flagstone.operators import merging, metrics, requests, service_lines
 from flagstone.plans.inputs import with_two_model_vote
 from flagstone.session import cached
@@ -43,12 +43,13 @@ def stream_predict_requests(
     data_dir: str,
     output_dir: str | None = None,
     pace: Pace = Pace(),
-    ensemble: Ensemble | None = None,
+    vote: Vote = CALIBRATED_VOTE,
+    model_dir: str | None = None,
 ) -> DataFrame:
-    """Answer each arriving request once, by default with the full ensemble of the saved model tables."""
+    """Answer each arriving request once, with the model tables or the trained models in `model_dir`."""
     folder = job_folder(spark, output_dir, "predictions")
     asked = read_arrivals(spark, data_dir, "predict_requests", pace)
-    ensemble = ensemble or ensemble_from_tables(spark, data_dir, CALIBRATED_VOTE)
+    ensemble = saved_ensemble(spark, data_dir, vote, model_dir)
     outputs = {
         "predictions": requests.predictions(asked, requests.STANDARD, ensemble),
         "rejected": requests.rejected(asked, requests.STANDARD),

@@ -1,22 +1,35 @@
 """A team's way through the command line: merge, train, calibrate, score."""
 
+import pytest
+
 from flagstone import cli
 from flagstone.functions.decisions import ThreeModelVote
-from flagstone.models.ensemble import ensemble_from_tables, load_ensemble, save_ensemble
+from flagstone.models.ensemble import load_ensemble, save_ensemble, saved_ensemble
 from flagstone.sources.reports import read_report
 from tests.test_assembly import deliver
 
 
+@pytest.fixture(autouse=True)
+def shared_session(spark, monkeypatch):
+    monkeypatch.setattr(cli, "get_session", lambda: spark)
+
+
 def test_jobs_are_listed_with_their_purpose(capsys):
     cli.main(["list"])
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
     assert listed.keys() == cli.folder_jobs().keys() and "ROC curve" in listed["roc_auc"]
 
 
-def test_from_delivered_files_to_verdicts(spark, tiny_dir, tmp_path, monkeypatch, capsys):
-    monkeypatch.setattr(cli, "get_session", lambda: spark)
+def test_settings_reach_the_job_and_unknown_ones_are_refused(tiny_dir, capsys):
+    cli.main(["run", "threshold_sweep", tiny_dir, "--set", "thresholds=[0.125]"])
+    assert "0.125" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="takes no output_dir"):
+        cli.main(["run", "roc_auc", tiny_dir, "--output", "anywhere"])
+
+
+def test_from_delivered_files_to_verdicts(spark, tiny_dir, tmp_path, capsys):
     merged, models = f"{tmp_path}/merge/merged", f"{tmp_path}/models"
-    save_ensemble(spark, ensemble_from_tables(spark, tiny_dir, ThreeModelVote()), models)
+    save_ensemble(spark, saved_ensemble(spark, tiny_dir, ThreeModelVote()), models)
     (tmp_path / "posts.csv").write_text("post_id,content,label\n7,a post to judge,\n")
 
     cli.main(["merge", *deliver(tiny_dir, tmp_path), "--output", f"{tmp_path}/merge"])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from flagstone.functions.decisions import CALIBRATED_VOTE, Calibrator, ThreeModelVote
 from flagstone.functions.rules import RuleSet
 from flagstone.models import store
-from flagstone.models.ensemble import ensemble_from_tables, load_ensemble, load_vote, save_ensemble
+from flagstone.models.ensemble import load_ensemble, load_vote, save_ensemble, saved_ensemble
 from flagstone.models.joined import JoinedEncoder
 from flagstone.operators import requests, scoring
 from flagstone.plans import draws, evaluation, features, inputs, prediction, voting
@@ -29,7 +29,7 @@ def test_members_equal_plain_python(spark, request, folder):
     on_terms, on_vectors = (
         [node for node in nodes if node["model"] == name] for name in ("boost_tfidf", "boost_semantic")
     )
-    scored = scoring.classify(inputs.all_texts(spark, data_dir), ensemble_from_tables(spark, data_dir, CALIBRATED_VOTE))
+    scored = scoring.classify(inputs.all_texts(spark, data_dir), saved_ensemble(spark, data_dir, CALIBRATED_VOTE))
     plan = physical_plan(scored)
     assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1
     for row in scored.collect():
@@ -43,7 +43,7 @@ def test_members_equal_plain_python(spark, request, folder):
 
 
 def test_answers_do_not_depend_on_chunks_or_batches(spark, tiny_dir):
-    ensemble = ensemble_from_tables(spark, tiny_dir, ThreeModelVote())
+    ensemble = saved_ensemble(spark, tiny_dir, ThreeModelVote())
     asked = read_table(spark, tiny_dir, "predict_requests").where("size(texts) < 50")
     answers = []
     for size in (1, 64, 1_000):
@@ -80,7 +80,7 @@ def test_token_vectors_beyond_the_size_limit_are_joined(spark, odd_dir, tmp_path
     monkeypatch.setitem(store.MAX_ROWS, "token_vectors", 2)
     for job, expected in zip(jobs, held):
         assert_same_rows(job(spark, odd_dir), expected)
-    save_ensemble(spark, ensemble_from_tables(spark, odd_dir, CALIBRATED_VOTE), str(tmp_path))
+    save_ensemble(spark, saved_ensemble(spark, odd_dir, CALIBRATED_VOTE), str(tmp_path))
     assert isinstance(load_ensemble(spark, str(tmp_path)).models["p_boost_semantic"].features, JoinedEncoder)
 
 
@@ -95,7 +95,7 @@ def test_a_missing_model_is_named(spark, tmp_path):
 
 def test_a_saved_ensemble_scores_as_before_and_finds_a_new_calibrator(spark, odd_dir, tmp_path):
     vote = replace(CALIBRATED_VOTE, weights=(0.2, 0.5, 0.3), rules=RuleSet(negations=("nope",)))
-    ensemble, texts = ensemble_from_tables(spark, odd_dir, vote), inputs.all_texts(spark, odd_dir)
+    ensemble, texts = saved_ensemble(spark, odd_dir, vote), inputs.all_texts(spark, odd_dir)
     save_ensemble(spark, ensemble, f"{tmp_path}/saved")
     copy = str(shutil.copytree(tmp_path / "saved", tmp_path / "copy"))
     assert load_ensemble(spark, copy).vote == vote
@@ -106,8 +106,16 @@ def test_a_saved_ensemble_scores_as_before_and_finds_a_new_calibrator(spark, odd
     assert load_ensemble(spark, copy).vote.calibrator == Calibrator(3.0, -1.0)
 
 
+def test_jobs_use_a_model_folder_with_its_own_calibrator_or_none(spark, odd_dir, tmp_path):
+    save_ensemble(spark, saved_ensemble(spark, odd_dir, ThreeModelVote()), str(tmp_path))
+    from_folder = prediction.predict_three_models(spark, odd_dir, model_dir=str(tmp_path))
+    assert_same_rows(from_folder, prediction.predict_three_models(spark, odd_dir, vote=ThreeModelVote()))
+    quick = evaluation.evaluate_lexical_only(spark, odd_dir, model_dir=str(tmp_path), class_cap=7).first()
+    assert (quick.tn + quick.fp, quick.fn + quick.tp) == (7, 7)
+
+
 def test_saving_replaces_a_model_and_loading_names_a_missing_piece(spark, odd_dir, tmp_path):
-    models = ensemble_from_tables(spark, odd_dir, CALIBRATED_VOTE).models
+    models = saved_ensemble(spark, odd_dir, CALIBRATED_VOTE).models
     for member in ("p_boost_semantic", "p_lr"):
         store.save_model(spark, models[member], f"{tmp_path}/model")
     assert store.load_model(spark, f"{tmp_path}/model").classifier.intercept == -0.25

@@ -50,6 +50,13 @@ def test_csv_from_another_writer_is_read_by_header(spark, tmp_path):
     assert ingested(spark, tmp_path / "posts.csv", tmp_path) == STORED
 
 
+def test_posts_without_ids_are_given_unique_ones(spark, tmp_path):
+    (tmp_path / "posts.csv").write_text("Content,Label\nhello,0\nhello,0\nhello,1\n")
+    rows = ingested(spark, tmp_path / "posts.csv", tmp_path)
+    assert len({row[0] for row in rows}) == 3
+    assert sorted(row[1:3] for row in rows) == [("hello", "0"), ("hello", "0"), ("hello", "1")]
+
+
 def test_missing_csv_columns_are_named(spark, tmp_path):
     (tmp_path / "posts.csv").write_text("post_id,text\n1,hello\n")
     with pytest.raises(ValueError, match="content, label"):

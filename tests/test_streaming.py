@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from flagstone.operators import merging
 from flagstone.streaming import jobs, jobs_sql
 from flagstone.streaming.arrivals import Pace
 from flagstone.streaming.upserts import UpsertTable
@@ -53,7 +54,8 @@ def test_shuffled_files_and_a_restart_give_the_batch_result(spark, odd_dir, tmp_
 
 
 @pytest.mark.parametrize("order", [("result_lines", "error_lines"), ("error_lines", "result_lines")])
-def test_errors_count_whether_they_come_before_or_after_results(spark, odd_dir, tmp_path, order):
+def test_errors_count_whether_they_come_before_or_after_results(spark, odd_dir, tmp_path, monkeypatch, order):
+    monkeypatch.setattr(merging, "MAX_BROADCAST_BYTES", 300)
     inbox = Inbox(odd_dir, tmp_path / "inbox", list(order))
     for table in order:
         result = jobs.stream_merge_results(spark, inbox.deliver(0, 1, 2, only=table), f"{tmp_path}/out")
