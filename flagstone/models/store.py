@@ -29,6 +29,8 @@ INTERCEPT = "(intercept)"
 # Every task holds a copy of the models it applies, so their tables must stay within these many rows.
 MAX_ROWS = {"vocabulary": 2_000_000, "coefficients": 2_000_000, "token_vectors": 200_000, "tree_nodes": 2_000_000}
 
+_BYTES_PER_FILE = 32 << 20
+
 
 class ModelTooLarge(ValueError):
     """A model table has more rows than a task should hold."""
@@ -137,8 +139,9 @@ def save_model(spark: SparkSession, model: TextModel, folder: str) -> None:
 
     def write(kind: str) -> str:
         name, table = storage.unique_name(kind), tables[kind]
-        frame = table if isinstance(table, DataFrame) else spark.createDataFrame(table).coalesce(1)
-        frame.write.parquet(f"{folder}/{name}")
+        if isinstance(table, pa.Table):
+            table = spark.createDataFrame(table).coalesce(1 + table.nbytes // _BYTES_PER_FILE)
+        table.write.parquet(f"{folder}/{name}")
         return name
 
     manifest["tables"] = concurrently(spark, {kind: partial(write, kind) for kind in tables})

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,8 +44,16 @@ def n_texts() -> Column:
     return F.coalesce(F.array_size("texts"), F.lit(0))
 
 
+def _first_of_each_id(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.take(np.unique(batch["request_id"].to_numpy(), return_index=True)[1])
+
+
 def once_each(requests: DataFrame) -> DataFrame:
     """Drop redeliveries, which are exact copies. On a stream, every id is remembered for good."""
+    if requests.isStreaming:
+        # Only on tables does Spark drop copies before the shuffle; a retry storm would flood one task.
+        requests = requests.mapInArrow(_first_of_each_id, requests.schema)
     return requests.dropDuplicates(["request_id"])
 
 

@@ -75,6 +75,9 @@ def salted_left_join(left: DataFrame, rights: Sequence[DataFrame], key: str, sam
         return frame.withColumn("_salt", wanted).withColumn("_salt", F.explode_outer("_salt"))
 
     joined = salted(left, 0)
+    if any(owners.values()):
+        # The copies of a left row must part ways even if Spark broadcasts the side that multiplies them.
+        joined = joined.repartition(salts, key, "_salt")
     for side, right in enumerate(rights, start=1):
         # A key that this side owns does have partners, so a copy that met none is not an unmatched row.
         spare_copy = F.col("_matched").isNull() & is_owned_by(side)
