@@ -75,8 +75,8 @@ def top_words(
     counted: DataFrame, class_sizes: DataFrame, count: int = 20, min_df: int = 5, max_df: float = 0.8
 ) -> DataFrame:
     """Each class's most frequent words among those in `min_df` posts up to a share `max_df` of its `n_posts`."""
-    # Decimal arithmetic keeps a word that lies exactly on the limit.
-    typical = counted.join(class_sizes, "label").where(f"df between {min_df} and {max_df}BD * n_posts")
+    # There are two class sizes. Decimal arithmetic keeps a word that lies exactly on the limit.
+    typical = counted.join(F.broadcast(class_sizes), "label").where(f"df between {min_df} and {max_df}BD * n_posts")
     top = top_ranked(typical, ["label"], [F.desc("total"), "word"], count)
     return top.select("label", "rank", "word", "total", "df")
 
