@@ -52,9 +52,8 @@ class RuleSet:
     def flags(self, text: Column) -> dict[str, Column]:
         """One boolean column per name in `FLAGS`. A null text has no cues."""
         lowered = F.lower(F.coalesce(text, F.lit("")))
-        marks = re.escape(self.quote_marks)
         return {
-            "in_quotes": lowered.rlike(f"[{marks}][^{marks}\\n]*+[{marks}]") if marks else F.lit(False),
+            "in_quotes": _two_on_a_line(lowered, self.quote_marks),
             "has_reporting_verb": _has_word(lowered, self.reporting_verbs),
             "has_condemn_verb": _has_word(lowered, self.condemn_verbs),
             "has_disclaimer": _contains(lowered, self.disclaimers),
@@ -91,3 +90,10 @@ def _matches_whole(text: Column, patterns: Sequence[str]) -> Column:
 def _has_word(text: Column, words: Sequence[str]) -> Column:
     # The substring search is several times cheaper than the pattern, and settles most texts.
     return _contains(text, words) & _matches_whole(text, [re.escape(word) for word in words])
+
+
+def _two_on_a_line(text: Column, marks: str) -> Column:
+    if not marks:
+        return F.lit(False)
+    listed = re.escape(marks)
+    return _contains(text, marks) & text.rlike(f"[{listed}][^{listed}\\n]*[{listed}]")

@@ -16,14 +16,11 @@ a checkpoint in the shared folder, so a lost executor costs a recomputation and
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
 from contextlib import closing
 from dataclasses import replace
 from functools import partial
-from operator import itemgetter
-from typing import Any, NamedTuple
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +30,7 @@ from pyspark.sql import functions as F
 
 from flagstone.models.classifiers import Forest
 from flagstone.models.features import Features, Matrix, Vocabulary
+from flagstone.operators.partial_sums import grand_total, merged_by_key
 from flagstone.operators.tree_growth import (
     BoostSettings,
     Sapling,
@@ -50,7 +48,6 @@ _CODES = 256
 _DEVIATIONS_COVERED = 4.0
 _TREES_PER_REFRESH = 48
 _REFRESHES_PER_CHECKPOINT = 3
-_FAN_IN = 32
 
 # Each tree tries a few evenly spaced quantiles of every feature, from a random start, so the forest as
 # a whole uses all codes. On sparse features it also tries "present or absent".
@@ -89,6 +86,8 @@ class _Block(NamedTuple):
 
 
 def _blocks(rows: DataFrame, key: str, features: Features) -> RDD:
+    """One block per Arrow batch of the rows. Batches cross into the RDD whole, never row by row."""
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.record_batch({"batch": [batch.schema.serialize().to_pybytes() + batch.serialize().to_pybytes()]})
@@ -101,47 +100,10 @@ def _blocks(rows: DataFrame, key: str, features: Features) -> RDD:
     return rows.select(features.source, F.xxhash64(key), "label").mapInArrow(pack, "batch binary").rdd.map(unpack)
 
 
-def _merge_by_key(merge: Callable[[list], Any], pairs: Iterable[tuple]) -> Iterator[tuple]:
-    groups = defaultdict(list)
-    for key, value in pairs:
-        groups[key].append(value)
-        if len(groups[key]) == _FAN_IN:
-            groups[key] = [merge(groups[key])]
-    return ((key, merge(values)) for key, values in groups.items())
-
-
-def _reduced(parts: RDD, n_keys: int, merge: Callable[[list], Any]) -> RDD:
-    """Merge the partial sums of keys 0 to `n_keys` - 1 on the executors.
-
-    Every partition has a sum for every key, so they are merged in stages of a few dozen at a time. They
-    are added in the order of their partitions, which makes the rounding the same in every run.
-    """
-
-    def within_partition(index: int, pairs: Iterable[tuple]) -> Iterator[tuple]:
-        return _merge_by_key(merge, (((index, key), value) for key, value in pairs))
-
-    def across_partitions(placed: Iterable[tuple]) -> Iterator[tuple]:
-        in_order = sorted(placed, key=itemgetter(0))
-        return _merge_by_key(merge, (((index // _FAN_IN, key), value) for (index, key), value in in_order))
-
-    def destination(place: tuple[int, int]) -> int:
-        return place[0] // _FAN_IN * n_keys + place[1]
-
-    merged = parts.mapPartitionsWithIndex(within_partition)
-    n_parts = n_tasks = parts.getNumPartitions()
-    while n_parts > 1:
-        n_parts = math.ceil(n_parts / _FAN_IN)
-        merged = merged.partitionBy(min(n_tasks, n_parts * n_keys), destination).mapPartitions(across_partitions)
-    return merged.map(lambda placed: (placed[0][1], placed[1]))
-
-
-def _total(parts: RDD) -> np.ndarray:
-    return _reduced(parts.keyBy(lambda _: 0), 1, sum).values().collect()[0]
-
-
 def _dense_grid(blocks: RDD) -> _Grid:
+    """A grid that covers a few standard deviations around each feature's mean."""
     moments = blocks.map(lambda block: np.array([(block.matrix**power).sum(axis=0) for power in range(3)]))
-    count, total, squares = _total(moments)
+    count, total, squares = grand_total(moments)
     mean = total / count
     reach = _DEVIATIONS_COVERED * np.sqrt(np.maximum(squares / count - mean**2, 1e-18))
     return _Grid(mean - reach, 2 * reach / _CODES)
@@ -197,7 +159,8 @@ def _one_pass(
 
     forest = Forest.of([*recent, *(sapling.tree for sapling in saplings)])
     per_block = blocks.flatMap(lambda block: enumerate(_tally(forest, saplings, n_ripe, weight, block)))
-    outcomes = _reduced(per_block, len(saplings), add_tallies).map(lambda pair: grow_if_unripe(*pair)).collectAsMap()
+    tallies = merged_by_key(per_block, len(saplings), add_tallies)
+    outcomes = tallies.map(lambda pair: grow_if_unripe(*pair)).collectAsMap()
     in_order = [outcomes[at] for at in range(len(saplings))]
     return finish(saplings[:n_ripe], in_order[:n_ripe], settings), in_order[n_ripe:]
 
@@ -244,7 +207,7 @@ def boosted_trees(
     pause = [0] * settings.depth
     saplings: list[Sapling] = []
     with closing(_CachedBlocks(raw.map(lambda block: block._replace(matrix=grid.encode(block.matrix))))) as data:
-        code_counts = _total(data.blocks.map(_count_codes))
+        code_counts = grand_total(data.blocks.map(_count_codes))
         for n_new, n_ripe in zip(waves + pause, pause + waves):
             for _ in range(n_new):
                 saplings.append(plant(random, features.width, _draw_cuts(random, code_counts, sparse), settings))

@@ -1,0 +1,52 @@
+"""Merging the fixed-size sums that every partition of an RDD makes, without a single meeting point."""
+
+from __future__ import annotations
+
+import math
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
+from operator import itemgetter
+from typing import Any
+
+from pyspark import RDD
+
+_FAN_IN = 32
+
+
+def _merge_by_key(merge: Callable[[list], Any], pairs: Iterable[tuple]) -> Iterator[tuple]:
+    groups = defaultdict(list)
+    for key, value in pairs:
+        groups[key].append(value)
+        if len(groups[key]) == _FAN_IN:
+            groups[key] = [merge(groups[key])]
+    return ((key, merge(values)) for key, values in groups.items())
+
+
+def merged_by_key(parts: RDD, n_keys: int, merge: Callable[[list], Any]) -> RDD:
+    """Merge the partial sums of keys 0 to `n_keys` - 1 on the executors.
+
+    Every partition has a sum for every key, so they are merged in stages of a few dozen at a time. They
+    are added in the order of their partitions, which makes the rounding the same in every run.
+    """
+
+    def within_partition(index: int, pairs: Iterable[tuple]) -> Iterator[tuple]:
+        return _merge_by_key(merge, (((index, key), value) for key, value in pairs))
+
+    def across_partitions(placed: Iterable[tuple]) -> Iterator[tuple]:
+        in_order = sorted(placed, key=itemgetter(0))
+        return _merge_by_key(merge, (((index // _FAN_IN, key), value) for (index, key), value in in_order))
+
+    def destination(place: tuple[int, int]) -> int:
+        return place[0] // _FAN_IN * n_keys + place[1]
+
+    merged = parts.mapPartitionsWithIndex(within_partition)
+    n_parts = n_tasks = parts.getNumPartitions()
+    while n_parts > 1:
+        n_parts = math.ceil(n_parts / _FAN_IN)
+        merged = merged.partitionBy(min(n_tasks, n_parts * n_keys), destination).mapPartitions(across_partitions)
+    return merged.map(lambda placed: (placed[0][1], placed[1]))
+
+
+def grand_total(parts: RDD) -> Any:
+    """The sum of arrays of one fixed shape."""
+    return merged_by_key(parts.keyBy(lambda _: 0), 1, sum).values().collect()[0]

@@ -34,7 +34,10 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     if master and master.startswith("local"):
         # Saves each Python task some 40 ms. Not for clusters, whose work folders may be too deep for it.
         builder = builder.config("spark.python.unix.domain.socket.enabled", "true")
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    if spark.sparkContext.master.startswith("local") and not spark.conf.get("spark.sql.shuffle.partitions", None):
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
