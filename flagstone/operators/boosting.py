@@ -5,7 +5,7 @@ post), has no leaf penalties, cannot stop on ROC-AUC, and reads the data once pe
 
 Here each partition caches its rows as one byte per feature value. A pass sums their gradients per node,
 feature and candidate cut, shuffles those sums by tree, and picks the splits where they meet; only the
-trees come back. Trees overlap: every pass starts a few, adds a level to each unfinished one and sets the
+choices come back. Trees overlap: every pass starts a few, adds a level to each unfinished one and sets the
 leaves of the oldest. 400 trees of depth 6 thus take 56 passes, not 2,400. The price is that a split is
 chosen on gradients that are a few passes old; leaf values always account for every earlier tree.
 
@@ -34,8 +34,10 @@ from flagstone.operators.partial_sums import grand_total, merged_by_key
 from flagstone.operators.tree_growth import (
     BoostSettings,
     Sapling,
+    Splits,
     Tally,
     add_tallies,
+    best_splits,
     finish,
     grow,
     plant,
@@ -154,15 +156,15 @@ def _one_pass(
 ) -> tuple[list[Forest], list[Sapling]]:
     """Finish the first `n_ripe` saplings and add a level to the others."""
 
-    def grow_if_unripe(at: int, tally: Tally) -> tuple[int, Tally | Sapling]:
-        return at, tally if at < n_ripe else grow(saplings[at], tally, settings)
+    def outcome(at: int, tally: Tally) -> tuple[int, Tally | Splits]:
+        return at, tally if at < n_ripe else best_splits(saplings[at], tally, settings)
 
     forest = Forest.of([*recent, *(sapling.tree for sapling in saplings)])
     per_block = blocks.flatMap(lambda block: enumerate(_tally(forest, saplings, n_ripe, weight, block)))
     tallies = merged_by_key(per_block, len(saplings), add_tallies)
-    outcomes = tallies.map(lambda pair: grow_if_unripe(*pair)).collectAsMap()
-    in_order = [outcomes[at] for at in range(len(saplings))]
-    return finish(saplings[:n_ripe], in_order[:n_ripe], settings), in_order[n_ripe:]
+    outcomes = tallies.map(lambda pair: outcome(*pair)).collectAsMap()
+    finished = finish(saplings[:n_ripe], [outcomes[at] for at in range(n_ripe)], settings)
+    return finished, [grow(saplings[at], outcomes[at]) for at in range(n_ripe, len(saplings))]
 
 
 class _CachedBlocks:

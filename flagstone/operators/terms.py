@@ -97,8 +97,8 @@ def fit_vocabulary(texts: DataFrame, n_texts: int, settings: VocabularySettings)
 def weigh_terms(texts: DataFrame, key: str, vocabulary: DataFrame) -> DataFrame:
     """Join the terms of each `text` to the vocabulary and add their `weight`, at unit length per text.
 
-    The texts are partitioned by key before their terms are listed. Where the vocabulary is
-    small enough to broadcast, that is the only shuffle.
+    The texts are partitioned by key before their terms are listed. Where the vocabulary is small enough
+    to broadcast, that is the only shuffle.
     """
     partitioned = texts.repartition(shuffle_partitions(texts.sparkSession), key)
     known = count_terms(with_tokens(partitioned), key).join(vocabulary, "term")

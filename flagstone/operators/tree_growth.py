@@ -25,6 +25,9 @@ _TINY = 1e-30
 # size depends on the tree and the number of features, not on the number of rows.
 Tally = tuple[np.ndarray, np.ndarray, np.ndarray]
 
+# The nodes to split, with the feature and the cut of each.
+Splits = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class BoostSettings:
@@ -108,32 +111,38 @@ def _sparse_sums(sapling: Sapling, codes: SparseRows, nodes: np.ndarray, pulls:
     return cells, np.stack(above, axis=1, dtype=np.float32)
 
 
-def grow(sapling: Sapling, tally: Tally, settings: BoostSettings) -> Sapling:
-    """Split each open node where that gains most, given the merged `tally_splits`."""
-    (totals, cells, above), old, width = tally, sapling.tree, len(sapling.features)
+def best_splits(sapling: Sapling, tally: Tally, settings: BoostSettings) -> Splits:
+    """For each open node that gains by a split, the one that gains most, given the merged `tally_splits`."""
+    (totals, cells, above), width = tally, len(sapling.features)
     heavy_enough = np.flatnonzero(above[1, 0] >= settings.min_child_weight)
-    parents, features = np.divmod(cells[heavy_enough] + sapling.first_open * width, width)
+    nodes, features = np.divmod(cells[heavy_enough] + sapling.first_open * width, width)
     above = above.take(heavy_enough, axis=-1).astype(np.float64)
-    below = totals.take(parents, axis=-1)[:, None] - above
-    gains = settings.merit(below) + settings.merit(above) - settings.merit(totals)[parents]
+    below = totals.take(nodes, axis=-1)[:, None] - above
+    gains = settings.merit(below) + settings.merit(above) - settings.merit(totals)[nodes]
     gains *= np.minimum(below[1], above[1]) >= settings.min_child_weight
 
-    size = len(old.leaf)
-    by_cell, bounds = gains.max(axis=0), np.searchsorted(parents, np.arange(sapling.first_open, size + 1))
+    by_cell = gains.max(axis=0)
+    bounds = np.searchsorted(nodes, np.arange(sapling.first_open, len(sapling.tree.leaf) + 1))
     best = np.array([low + by_cell[low:high].argmax() for low, high in pairwise(bounds) if low < high], np.intp)
     best = best[by_cell[best] > _MIN_GAIN]
-    split, children = parents[best], size + np.arange(2 * len(best))
+    return nodes[best], features[best], sapling.cuts[gains[:, best].argmax(axis=0)]
+
+
+def grow(sapling: Sapling, splits: Splits) -> Sapling:
+    """Give each split node two leaves, which become the open nodes."""
+    (nodes, features, cuts), old = splits, sapling.tree
+    children = len(old.leaf) + np.arange(2 * len(nodes))
     tree = Forest(
         old.roots,
         np.concatenate([old.feature, np.full(len(children), -1)]),
         np.concatenate([old.cut, np.zeros(len(children), np.uint8)]),
         np.concatenate([old.below, children]),
         np.concatenate([old.above, children]),
-        np.zeros(size + len(children)),
+        np.zeros(len(old.leaf) + len(children)),
     )
-    tree.feature[split], tree.cut[split] = features[best], sapling.cuts[gains[:, best].argmax(axis=0)]
-    tree.below[split], tree.above[split] = children.reshape(2, -1)
-    return sapling._replace(tree=tree, first_open=size)
+    tree.feature[nodes], tree.cut[nodes] = features, cuts
+    tree.below[nodes], tree.above[nodes] = children.reshape(2, -1)
+    return sapling._replace(tree=tree, first_open=len(old.leaf))
 
 
 def tally_leaves(

@@ -40,7 +40,9 @@ def read_arrivals(spark: SparkSession, data_dir: str, name: str, pace: Pace) ->
         raise FileNotFoundError(f"Missing table {name}: {table_path(data_dir, name)}")
     # The file source takes a folder or a pattern. Braces make a pattern that fits a single file too.
     pattern = table_path(data_dir, "{" + name + "}")
-    return spark.readStream.schema(ddl(COLUMNS[name])).option("maxFilesPerTrigger", pace.max_files).parquet(pattern)
+    # By default, Spark ignores a file that arrives with a modification time a week behind the others.
+    reader = spark.readStream.options(maxFilesPerTrigger=pace.max_files, maxFileAge="36500d")
+    return reader.schema(ddl(COLUMNS[name])).parquet(pattern)
 
 
 def run(spark: SparkSession, writers: Mapping[str, DataStreamWriter], folder: str, pace: Pace) -> None:

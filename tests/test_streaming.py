@@ -1,6 +1,8 @@
 """Streams end with the batch result, whatever the order and cut of their files, and across stops."""
 
+import os
 import shutil
+from datetime import timedelta
 from pathlib import Path
 
 import numpy as np
@@ -13,7 +15,7 @@ from flagstone.streaming import jobs, jobs_sql
 from flagstone.streaming.arrivals import Pace
 from flagstone.streaming.upserts import UpsertTable
 from tests import odd_rows
-from tests.support import assert_same_rows, run_sql
+from tests.support import START, assert_same_rows, run_sql
 
 STREAMED = {
     "stream_predict_requests": ["predict_requests"],
@@ -25,7 +27,7 @@ STREAMED = {
 
 
 class Inbox:
-    """A data folder whose streamed tables arrive in three shuffled pieces."""
+    """A data folder whose streamed tables arrive in three shuffled pieces, each dated before the last."""
 
     def __init__(self, source: str, folder: Path, streamed: list[str]):
         self.folder = shutil.copytree(
@@ -39,7 +41,9 @@ class Inbox:
         for name in [only] if only else self.tables:
             order = np.random.default_rng(0).permutation(self.tables[name].num_rows)
             for piece in pieces:
-                pq.write_table(self.tables[name].take(order[piece::3]), self.folder / f"{name}.parquet/{piece}.parquet")
+                path = self.folder / f"{name}.parquet/{piece}.parquet"
+                pq.write_table(self.tables[name].take(order[piece::3]), path)
+                os.utime(path, (0, (START - timedelta(days=30 * piece)).timestamp()))
         return str(self.folder)
 
 
