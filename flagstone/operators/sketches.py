@@ -109,6 +109,7 @@ def frequent_words(occurrences: DataFrame, share: float = 0.0015, error: float =
         occurrences.withColumn("part", F.spark_partition_id() % shuffle_partitions(occurrences.sparkSession))
         .groupBy("part")
         .agg(F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(word, {tracked})").alias("sketch"))
+        # With a key, no input gives no row. Without one, Spark fails on combining no sketches.
         .groupBy(F.lit("all"))
         .agg(F.sum("n").alias("n_words"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
     )
