@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flagstone.functions.decisions import EVALUATION_VOTE, TwoModelVote
+from flagstone.functions.decisions import CALIBRATED_VOTE, EVALUATION_VOTE, ThreeModelVote, TwoModelVote
 from flagstone.functions.text import preview
 from flagstone.models.ensemble import save_ensemble, saved_ensemble, saved_model
 from flagstone.operators import curves, metrics, sampling, scoring
@@ -21,7 +21,7 @@ from flagstone.operators.training import DECISION_THRESHOLD
 from flagstone.plans import inputs
 from flagstone.session import cached, concurrently
 from flagstone.sources.reports import write_report
-from flagstone.sources.storage import job_folder
+from flagstone.sources.storage import checkpointed, job_folder
 from flagstone.sources.tables import small_table, write_table
 
 _PREVIEW_CHARACTERS = 100
@@ -98,6 +98,26 @@ def evaluate_lexical_only(
     return small_table(spark, rows, "threshold double, " + _schema(metrics.CELLS, [*metrics.QUALITY, "roc_auc"]))
 
 
+def evaluate_ensemble_stages(
+    spark: SparkSession, data_dir: str, vote: ThreeModelVote = CALIBRATED_VOTE, model_dir: str | None = None
+) -> DataFrame:
+    """What each part of the full ensemble adds: ROC-AUC, Brier score and F1 on the evaluation file.
+
+    The stages are the three members, their vote, the vote after the rule layer and, if there is a
+    calibrator, after that. Each predicts hate from the vote's upper threshold.
+    """
+    ensemble = saved_ensemble(spark, data_dir, vote, model_dir)
+    stages = [*vote.members, "raw_prob", "final_prob", "calibrated_prob"]
+    traced = checkpointed(scoring.classify(inputs.holdout_texts(spark, data_dir), ensemble).select("label", *stages))
+    scores = traced.unpivot("label", stages, "stage", "p").where(F.col("p").isNotNull())
+    counted = scores.groupBy("stage").agg(
+        metrics.brier_score(F.col("p")).alias("brier"), *metrics.cell_counts(F.col("p") >= vote.high)
+    )
+    return counted.join(curves.area_under_roc(scores, ["stage"]), "stage").select(
+        "stage", "roc_auc", "brier", *metrics.figures(*metrics.QUALITY)
+    )
+
+
 def evaluate_saved_trees(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:

@@ -1,8 +1,9 @@
 """The results of the evaluation jobs in DuckDB SQL."""
 
 from flagstone.plans.inputs_sql import CLEAN_POSTS, HOLDOUT_POSTS
-from flagstone.plans.prediction_sql import linear_scores_of, semantic_leaves_of, with_two_members
+from flagstone.plans.prediction_sql import linear_scores_of, semantic_leaves_of, with_three_members, with_two_members
 from flagstone.plans.quality_sql import AREA, FIGURES, PROFILE, cells, sweep_of, with_ranks
+from flagstone.plans.voting_sql import with_trace
 
 EVALUATE_ENSEMBLE = f"""
 WITH posts AS MATERIALIZED {HOLDOUT_POSTS},
@@ -17,6 +18,16 @@ scored AS MATERIALIZED (SELECT label, p_lr AS p FROM posts JOIN {linear_scores_o
 SELECT *, (SELECT {AREA} FROM {with_ranks("scored")}) AS roc_auc FROM ({sweep_of("scored")})
 """
 
+EVALUATE_ENSEMBLE_STAGES = f"""
+WITH posts AS MATERIALIZED {HOLDOUT_POSTS},
+scores AS (
+    SELECT label, stage, p FROM {with_trace(with_three_members("posts"))}
+    UNPIVOT (p FOR stage IN (p_lr, p_boost_tfidf, p_boost_semantic, raw_prob, final_prob, calibrated_prob)))
+SELECT stage, roc_auc, brier, {FIGURES} FROM (
+    SELECT stage, {AREA}, avg(pow(p - label, 2)) AS brier, {cells("p >= 0.55e0")}
+    FROM {with_ranks("scores", "stage")} GROUP BY stage)
+"""
+
 EARLY_STOPPING_CURVE = f"""
 WITH posts AS MATERIALIZED {HOLDOUT_POSTS},
 staged AS (

@@ -50,7 +50,7 @@ SELECT * EXCLUDE (leaves), 1 / (1 + exp(-list_sum(leaves))) AS p_boost_semantic
 FROM {source} JOIN {linear_scores_of(source)} USING (text) JOIN {semantic_leaves_of(source)} USING (text))"""
 
 
-def _with_three_members(source: str) -> str:
+def with_three_members(source: str) -> str:
     return f"""(
 SELECT * EXCLUDE (leaves), 1 / (1 + exp(-list_sum(leaves))) AS p_boost_tfidf
 FROM {with_two_members(source)} JOIN {tfidf_leaves_of(source)} USING (text))"""
@@ -95,7 +95,7 @@ votes AS (SELECT *, 0.3e0 * p_lr + 0.7e0 * p_boost_semantic AS p FROM {with_two_
 SELECT request_id, text_index, served_label AS label, confidence FROM {with_levels("votes")}
 """
 
-ASKED_TRACES = with_trace(_with_three_members("asked"))
+ASKED_TRACES = with_trace(with_three_members("asked"))
 
 PREDICT_THREE_MODELS = f"""
 {_asked("standard")}

@@ -48,6 +48,20 @@ def vote_two_models(spark: SparkSession, data_dir: str, vote: TwoModelVote = Two
     return vote.decide(log).select("score_id", "p", "level", "label", "confidence", "served_label")
 
 
+def served_label_outcomes(spark: SparkSession, data_dir: str, vote: TwoModelVote = TwoModelVote()) -> DataFrame:
+    """How much traffic each served label gets, and how much of it moderators found hateful.
+
+    Unlike yes/no figures, this shows what the uncertain level holds and how much review it would take.
+    """
+    log = read_table(spark, data_dir, "score_log").where(are_probabilities(*vote.members))
+    return vote.decide(log).groupBy("served_label").agg(
+        F.count("*").alias("n_texts"),
+        F.count("flagged").alias("n_reviewed"),
+        F.count_if("flagged").alias("n_hate"),
+        F.avg(F.col("flagged").cast("double")).alias("hate_rate"),
+    )
+
+
 def vote_three_models(spark: SparkSession, data_dir: str, vote: ThreeModelVote = ThreeModelVote()) -> DataFrame:
     """The vote of the three logged members, before and after the rule layer, and its label."""
     return inputs.traced_log(spark, data_dir, vote).select(

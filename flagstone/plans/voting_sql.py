@@ -68,6 +68,12 @@ VOTE_TWO_MODELS = f"""
 SELECT score_id, p, level, level_name AS label, confidence, served_label FROM {with_levels(VOTED_LOG)}
 """
 
+SERVED_LABEL_OUTCOMES = f"""
+SELECT served_label, count(*) AS n_texts, count(label) AS n_reviewed, count(*) FILTER (label = 1) AS n_hate,
+       avg(label) AS hate_rate
+FROM {with_levels(VOTED_LOG)} GROUP BY served_label
+"""
+
 VOTE_THREE_MODELS = f"""
 SELECT score_id, raw_prob, multiplier, final_prob, {label_of("final_prob")} AS label FROM {TRACED_LOG}
 """

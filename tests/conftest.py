@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from flagstone.session import get_session
+from flagstone.session import get_session, setting
 from tests import odd_rows
 from tests.support import data_folder
 
@@ -57,3 +57,13 @@ def start_cases(request, spark):
 
         yield start
         pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def as_if_large(spark):
+    """Keep Spark from broadcasting and merging small partitions, as large data would."""
+    with (
+        setting(spark, "spark.sql.adaptive.enabled", "false"),
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+    ):
+        yield

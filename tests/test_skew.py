@@ -7,20 +7,9 @@ from pyspark.sql import functions as F
 from flagstone.operators.ordering import Ranges, running_totals
 from flagstone.operators.selection import Span, values_at_ranks
 from flagstone.operators.skew import find_hot_keys, repeat_rows, salted_left_join, sampled, with_row_key
-from flagstone.session import setting
 from tests.support import assert_same_rows
 
 
-@pytest.fixture
-def as_if_large(spark):
-    """Keep Spark from broadcasting and merging small partitions, as large data would."""
-    with (
-        setting(spark, "spark.sql.adaptive.enabled", "false"),
-        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
-    ):
-        yield
-
-
 def largest_share(frame, *columns) -> float:
     sizes = [row["count"] for row in frame.groupBy(*columns).count().collect()]
     return max(sizes) / sum(sizes)
