@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 K = TypeVar("K", bound=Hashable)
 T = TypeVar("T")
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -37,14 +38,23 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
         # Saves each Python task some 40 ms. Not for clusters, whose work folders may be too deep for it.
         builder = builder.config("spark.python.unix.domain.socket.enabled", "true")
     spark = builder.getOrCreate()
-    if spark.sparkContext.master.startswith("local") and not spark.conf.get("spark.sql.shuffle.partitions", None):
-        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    spark.conf.set(SHUFFLE_PARTITIONS, shuffle_partitions(spark))
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks after a shuffle, from which salts and ranges take their number."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of tasks after a shuffle, from which salts and ranges take their number.
+
+    Unless it is set, that is one per core; on a cluster, which may yet grow, at least Spark's default.
+    """
+    if chosen := spark.conf.get(SHUFFLE_PARTITIONS, None):
+        return int(chosen)
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
 @contextmanager

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from flagstone.session import setting
+from flagstone.session import SHUFFLE_PARTITIONS, setting, shuffle_partitions
 from flagstone.sources import storage
 from flagstone.sources.tables import COLUMNS, ddl, table_path
 
@@ -51,7 +51,7 @@ def run(spark: SparkSession, writers: Mapping[str, DataStreamWriter], folder: st
     with ExitStack() as running:
         queries = []
         with ExitStack() as defaults:
-            for key, value in _STATE_DEFAULTS.items():
+            for key, value in {**_STATE_DEFAULTS, SHUFFLE_PARTITIONS: str(shuffle_partitions(spark))}.items():
                 defaults.enter_context(setting(spark, key, spark.conf.get(key, None) or value))
             for name, writer in writers.items():
                 queries.append(writer.trigger(**trigger).start(checkpointLocation=f"{folder}/checkpoints/{name}"))

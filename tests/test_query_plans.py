@@ -9,6 +9,9 @@ from tests.support import physical_plan
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
+# A scalar subquery, to which every task sends a single row.
+ONE_TOTAL = []
+
 
 def shuffle_keys(plan: str) -> list[list[str]]:
     """The column names by which each shuffle partitions, from the scan upward."""
@@ -53,10 +56,10 @@ def test_jobs_on_scores_do_not_read_texts(spark, tiny_dir, job):
     ("job", "expected"),
     [
         (features.tfidf_weights, [["post_id"]]),
-        (prediction.score_saved_linear, [["post_id"]]),
+        (prediction.score_saved_linear, [["post_id"], ONE_TOTAL]),
         (prediction.score_saved_semantic_trees, []),
         (monitoring.vocabulary_coverage_by_day, [["score_id", "day"], ["day"]]),
-        (monitoring.false_positive_words, [["word"]]),
+        (monitoring.false_positive_words, [["word"], ONE_TOTAL]),
         (monitoring.member_disagreement, []),
     ],
 )
