@@ -97,7 +97,7 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _encoder(spark: SparkSession, args: argparse.Namespace) -> Features | None:
     if args.transformer:
-        return TransformerEncoder(args.transformer, batch_size=args.batch_size)
+        return TransformerEncoder(args.transformer, args.width, batch_size=args.batch_size)
     return encoder_from(spark.read.parquet(args.token_vectors)) if args.token_vectors else None
 
 
@@ -161,6 +161,7 @@ def _parser() -> argparse.ArgumentParser:
     encode.add_argument("data", help="folder of Parquet tables")
 
     for encoding in (train, encode):
+        encoding.add_argument("--width", type=int, default=TransformerEncoder.width, help="the transformer's dimension")
         encoding.add_argument("--batch-size", type=int, default=TransformerEncoder.batch_size)
     return parser
 

@@ -60,13 +60,17 @@ class BoostSettings:
 
 
 class Sapling(NamedTuple):
-    """A tree on byte codes that gains one level per pass, with its own draw of rows, features and cuts."""
+    """A tree on byte codes that gains one level per pass, with its own draw of rows, features and cuts.
+
+    The nodes from `first_open` on form its deepest level, the only one that may still be split.
+    """
 
     tree: Forest
     first_open: int
     row_hash: np.uint64
     row_share: float
-    features: np.ndarray
+    width: int
+    feature_bits: np.ndarray
     cuts: np.ndarray
 
 
@@ -74,16 +78,22 @@ def plant(random: np.random.Generator, width: int, cuts: np.ndarray, settings: B
     root = np.zeros(1, dtype=np.intp)
     stump = Forest(root, root - 1, np.zeros(1, np.uint8), root, root, np.zeros(1))
     features = random.permutation(width) < math.ceil(settings.feature_share * width)
-    return Sapling(stump, 0, random.integers(2**64, dtype=np.uint64) | np.uint64(1), settings.row_share, features, cuts)
+    row_hash = random.integers(2**64, dtype=np.uint64) | np.uint64(1)
+    return Sapling(stump, 0, row_hash, settings.row_share, width, np.packbits(features), cuts)
 
 
-def _drawn(sapling: Sapling, keys: np.ndarray) -> np.ndarray:
+def _drawn_rows(sapling: Sapling, keys: np.ndarray) -> np.ndarray:
+    """Multiplying by an odd number shuffles the hashed keys, the same way in every pass and retry."""
     return keys * sapling.row_hash <= sapling.row_share * 2.0**64
 
 
+def _drawn_features(sapling: Sapling) -> np.ndarray:
+    return np.unpackbits(sapling.feature_bits, count=sapling.width).view(bool)
+
+
 def tally_splits(sapling: Sapling, codes: Matrix, keys: np.ndarray, pulls: np.ndarray, nodes: np.ndarray) -> Tally:
     """Per cut and cell (open node * width + feature), sum the pulls of the drawn rows not below the cut."""
-    drawn = _drawn(sapling, keys)
+    drawn = _drawn_rows(sapling, keys)
     open_nodes = np.where(drawn, nodes - sapling.first_open, -1)
     cells, above = (_dense_sums if isinstance(codes, np.ndarray) else _sparse_sums)(sapling, codes, open_nodes, pulls)
     return _sum_by(nodes, pulls * drawn, len(sapling.tree.leaf)), cells.astype(np.int32), above
@@ -91,21 +101,21 @@ def tally_splits(sapling: Sapling, codes: Matrix, keys: np.ndarray, pulls: np.nd
 
 def _dense_sums(sapling: Sapling, codes: np.ndarray, nodes: np.ndarray, pulls: np.ndarray) -> tuple[np.ndarray, ...]:
     n_open, pulls = len(sapling.tree.leaf) - sapling.first_open, pulls.astype(np.float32)[:, None, None]
-    sums = np.zeros((2, len(sapling.cuts), n_open, len(sapling.features)), np.float32)
+    sums = np.zeros((2, len(sapling.cuts), n_open, sapling.width), np.float32)
     for node in range(n_open):
         members = np.flatnonzero(nodes == node)
         for start in range(0, len(members), _ROWS_PER_PRODUCT):
             rows = members[start : start + _ROWS_PER_PRODUCT]
             is_above = codes.take(rows, axis=0) >= sapling.cuts[:, None, None]
             sums[:, :, node : node + 1] += pulls.take(rows, axis=-1) @ is_above.view(np.uint8).astype(np.float32)
-    cells = np.flatnonzero(np.tile(sapling.features, n_open))
+    cells = np.flatnonzero(np.tile(_drawn_features(sapling), n_open))
     return cells, sums.reshape(2, len(sapling.cuts), -1).take(cells, axis=-1)
 
 
 def _sparse_sums(sapling: Sapling, codes: SparseRows, nodes: np.ndarray, pulls: np.ndarray) -> tuple[np.ndarray, ...]:
-    used = np.flatnonzero((nodes >= 0)[codes.rows] & sapling.features[codes.columns])
+    used = np.flatnonzero((nodes >= 0)[codes.rows] & _drawn_features(sapling)[codes.columns])
     rows, values = codes.rows[used], codes.values[used]
-    cells, places = _distinct((nodes * len(sapling.features))[rows] + codes.columns[used])
+    cells, places = _distinct((nodes * sapling.width)[rows] + codes.columns[used])
     pulls = np.array([part[rows] for part in pulls])
     above = [_sum_by(places, pulls if cut == 1 else pulls * (values >= cut), len(cells)) for cut in sapling.cuts]
     return cells, np.stack(above, axis=1, dtype=np.float32)
@@ -113,7 +123,7 @@ def _sparse_sums(sapling: Sapling, codes: SparseRows, nodes: np.ndarray, pulls:
 
 def best_splits(sapling: Sapling, tally: Tally, settings: BoostSettings) -> Splits:
     """For each open node that gains by a split, the one that gains most, given the merged `tally_splits`."""
-    (totals, cells, above), width = tally, len(sapling.features)
+    (totals, cells, above), width = tally, sapling.width
     heavy_enough = np.flatnonzero(above[1, 0] >= settings.min_child_weight)
     nodes, features = np.divmod(cells[heavy_enough] + sapling.first_open * width, width)
     above = above.take(heavy_enough, axis=-1).astype(np.float64)
@@ -154,7 +164,7 @@ def tally_leaves(
     The cells (earlier leaf * groups + group) get the curvature of the rows that the two share.
     """
     n_groups, groups = 2 * len(sapling.tree.leaf), 2 * nodes + (pulls[0] < 0)
-    pulls = pulls * _drawn(sapling, keys)
+    pulls = pulls * _drawn_rows(sapling, keys)
     cells, places = _distinct((earlier * n_groups + groups).ravel())
     shared = _sum_by(places, np.tile(pulls[1], len(earlier)), len(cells))
     return _sum_by(groups, pulls, n_groups), cells.astype(np.int32), shared.astype(np.float32)
