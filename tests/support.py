@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import math
 from datetime import datetime, timezone
 from pathlib import Path
@@ -46,6 +47,18 @@ def read_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def deliver(data_dir: str, folder: Path) -> list[str]:
+    """Write the tables of a labelling run as the three files that a team receives."""
+    with (folder / "map.csv").open("w", newline="", encoding="utf-8") as target:
+        writer = csv.DictWriter(target, ["custom_id", "text"])
+        writer.writeheader()
+        writer.writerows(read_rows(data_dir, "text_map"))
+    for name in ("result_lines", "error_lines"):
+        lines = "".join(row["line"] + "\n" for row in read_rows(data_dir, name))
+        (folder / f"{name}.jsonl").write_bytes(lines.encode())
+    return [str(folder / name) for name in ("map.csv", "result_lines.jsonl", "error_lines.jsonl")]
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL with the tables of a data folder as views."""
     with duckdb.connect() as database:

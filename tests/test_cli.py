@@ -6,7 +6,7 @@ from flagstone import cli
 from flagstone.functions.decisions import ThreeModelVote
 from flagstone.models.ensemble import load_ensemble, save_ensemble, saved_ensemble
 from flagstone.sources.reports import read_report
-from tests.test_assembly import deliver
+from tests.support import deliver
 
 
 @pytest.fixture(autouse=True)
