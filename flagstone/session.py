@@ -20,8 +20,6 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    # Texts cost much work per byte, so even small shuffles are worth several tasks.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256KB",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
