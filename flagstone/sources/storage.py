@@ -74,7 +74,7 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in files.listStatus(location))
 
 
-def _move(spark: SparkSession, source: str, target: str) -> None:
+def move(spark: SparkSession, source: str, target: str) -> None:
     files, destination = _locate(spark, target)
     files.mkdirs(destination.getParent())
     if not files.rename(_locate(spark, source)[1], destination):
@@ -95,8 +95,8 @@ def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     version = unique_name(name)
     draft = posixpath.join(parent, "_drafts", version)
     yield draft
-    _move(spark, path, posixpath.join(parent, "_replaced", version))
-    _move(spark, draft, path)
+    move(spark, path, posixpath.join(parent, "_replaced", version))
+    move(spark, draft, path)
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:

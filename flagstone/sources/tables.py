@@ -92,8 +92,10 @@ def conform(frame: DataFrame, columns: Mapping[str, str], source: str) -> DataFr
     )
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
-    """Read one of the declared tables, failing if it or one of its columns is missing.
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, columns: Mapping[str, str] | None = None, *, spread: bool = False
+) -> DataFrame:
+    """Read a declared table, or the given `columns` of any other, failing if it or a column is missing.
 
     Jobs that work hard on each text ask for `spread`: a table too small to give every core a file
     split is then dealt out over the cores first. A large table is never shuffled for this.
@@ -101,7 +103,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool =
     path = table_path(data_dir, name)
     if not storage.exists(spark, path):
         raise FileNotFoundError(f"Missing table {name}: {path}")
-    frame = conform(spark.read.parquet(path), COLUMNS[name], name)
+    frame = conform(spark.read.parquet(path), columns or COLUMNS[name], name)
     if spread:
         cores = spark.sparkContext.defaultParallelism
         size = storage.size_in_bytes(spark, path)
