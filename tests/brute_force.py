@@ -11,7 +11,7 @@ import numpy as np
 
 def normalize(text: str) -> str:
     decomposed = unicodedata.normalize("NFKD", text.lower())
-    return "".join(character for character in decomposed if not unicodedata.category(character).startswith("M"))
+    return "".join(character for character in decomposed if not unicodedata.combining(character))
 
 
 def words(text: str) -> list[str]:
