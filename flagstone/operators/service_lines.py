@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,25 +12,27 @@ UNREADABLE, NO_RESULT, OK = "unreadable", "no_result", "ok"
 _VERDICT_FIELDS = {"flagged": "boolean"}
 _CATEGORY_FIELDS = {"categories": "map<string, boolean>", "category_scores": "map<string, double>"}
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
+_SEAL = f"seal_{uuid.uuid4().hex}"
 
 
 def _with_record(lines: DataFrame, fields: str) -> DataFrame:
     """Add `record`: the given fields of `line`, or null unless it is exactly one complete JSON object.
 
-    Spark's parser stops at the end of the first value and ignores what follows. Put in an envelope,
-    a line with anything after its object keeps the parser from reaching the envelope's last field.
+    Spark's parser stops at the end of the first value and ignores what follows. So the line is put into a
+    list, before a seal that must come out as the second and last entry. The list and the seal have a name
+    that no line can know, so a line that closes the list itself cannot supply them.
     """
     envelope = F.from_json(
-        F.concat(F.lit('{"records":['), F.col("line"), F.lit('],"complete":true}')),
-        f"records array<struct<{fields}>>, complete boolean, broken string",
+        F.concat(F.lit(f'{{"{_SEAL}":['), F.col("line"), F.lit(f',{{"{_SEAL}":true}}]}}')),
+        f"{_SEAL} array<struct<{fields}, {_SEAL}: boolean>>, broken string",
         _STRICT_JSON,
     )
-    is_whole = F.col("complete") & F.col("broken").isNull() & (F.array_size("records") == 1)
+    is_whole = F.col("broken").isNull() & (F.array_size(_SEAL) == 2) & F.get(_SEAL, 1)[_SEAL]
     # Filters are not pushed through a generator, so each line is parsed once however it is used.
     return (
         lines.select("*", F.inline_outer(F.array(envelope)))
-        .withColumn("record", F.when(is_whole, F.get("records", 0)))
-        .drop("records", "complete", "broken")
+        .withColumn("record", F.when(is_whole, F.get(_SEAL, 0)))
+        .drop(_SEAL, "broken")
     )
 
 

@@ -63,6 +63,9 @@ UNREADABLE_LINES = [
     result_line("a", HATEFUL) + " trailing",
     result_line("a", HATEFUL) + "}",
     result_line("a", HATEFUL) + "]}",
+    result_line("a", HATEFUL) + '],"more":[{"k":1}',
+    result_line("a", HATEFUL) + ',{}],"more":[{"k":1}',
+    result_line("a", HATEFUL) + '],"complete":true}',
     result_line("a", HATEFUL) * 2,
     result_line("a", HATEFUL) + "," + result_line("b", HATEFUL),
     "{'custom_id': 'a'}",

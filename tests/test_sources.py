@@ -63,6 +63,15 @@ def test_missing_csv_columns_are_named(spark, tmp_path):
         ingested(spark, tmp_path / "posts.csv", tmp_path)
 
 
+@pytest.mark.parametrize("other", ["post_id,label,content\n2,1,bad text\n", "post_id,content\n2,bad text\n"])
+def test_a_file_with_another_header_is_refused(spark, tmp_path, other):
+    (tmp_path / "posts").mkdir()
+    (tmp_path / "posts/a.csv").write_text("post_id,content,label\n1,a longer and harmless text,0\n")
+    (tmp_path / "posts/b.csv").write_text(other)
+    with pytest.raises(Exception, match="CSV header"):
+        ingested(spark, tmp_path / "posts", tmp_path)
+
+
 def test_new_output_replaces_the_old_without_deleting_it(spark, tmp_path):
     first = write_table(spark.range(5), f"{tmp_path}/table")
     assert write_table(first.where("id < 2"), f"{tmp_path}/table").count() == 2
