@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -41,15 +41,11 @@ class Forest:
     above: np.ndarray
     leaf: np.ndarray
 
-    @classmethod
-    def of(cls, forests: Sequence[Forest]) -> Forest:
-        """One forest of the trees of several, in order."""
-        starts = np.cumsum([0, *(len(forest.leaf) for forest in forests)])
-        moved = [
-            (forest.roots + start, forest.feature, forest.cut, forest.below + start, forest.above + start, forest.leaf)
-            for forest, start in zip(forests, starts)
-        ]
-        return cls(*map(np.concatenate, zip(*moved)))
+    def first(self, count: int) -> Forest:
+        """The forest of the first `count` trees."""
+        end = self.roots[count] if count < len(self.roots) else len(self.leaf)
+        nodes = self.feature, self.cut, self.below, self.above, self.leaf
+        return Forest(self.roots[:count], *(values[:end] for values in nodes))
 
     def leaves(self, matrix: Matrix) -> np.ndarray:
         """The leaf that each row reaches in each tree."""
