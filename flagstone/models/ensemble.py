@@ -8,7 +8,7 @@ from functools import partial
 from typing import Any
 
 import pyarrow.compute as pc
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from flagstone.functions.decisions import STANDARD_CALIBRATOR, Calibrator, ThreeModelVote, TwoModelVote
 from flagstone.functions.rules import RuleSet
@@ -30,9 +30,9 @@ _MEMBER_TABLES = {
     "p_boost_semantic": {"token_vectors", "tree_nodes"},
 }
 _TABLE_LOADERS = {
-    "linear_terms": lambda table: store.linear_model_from(store.fetch(table, "vocabulary")),
+    "linear_terms": store.linear_model_from,
     "token_vectors": store.encoder_from,
-    "tree_nodes": lambda table: store.fetch(table, "tree_nodes"),
+    "tree_nodes": lambda table: store.fetch(table, store.MAX_ROWS["tree_nodes"]),
 }
 
 
@@ -56,11 +56,14 @@ def _models_from_tables(spark: SparkSession, data_dir: str, members: Sequence[st
         if member == "p_lr":
             return loaded["linear_terms"]
         name = member.removeprefix("p_")
-        nodes = loaded["tree_nodes"].filter(pc.field("model") == name)
-        if not nodes.num_rows:
+        if isinstance(nodes := loaded["tree_nodes"], DataFrame):
+            nodes = store.fetch(nodes.where(nodes.model == name), store.MAX_ROWS["tree_nodes"])
+        else:
+            nodes = nodes.filter(pc.field("model") == name)
+        if not isinstance(nodes, DataFrame) and not nodes.num_rows:
             raise FileNotFoundError(f"tree_nodes in {data_dir} lacks the model {name}")
         features = loaded["linear_terms"].features if member == "p_boost_tfidf" else loaded["token_vectors"]
-        return TextModel(features, store.forest_from(nodes, features))
+        return store.tree_model_from(nodes, features)
 
     return {member: build(member) for member in members}
 

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from flagstone.functions.text import tokens
 
+# The term under which a table of terms and coefficients holds the intercept.
+INTERCEPT = "(intercept)"
+
 _CELLS_PER_STEP = 512
 
 
@@ -77,9 +80,27 @@ def as_lists(vectors: np.ndarray) -> pa.ListArray:
 
 
 def as_matrix(lists: pa.Array, width: int) -> np.ndarray:
+    if (pc.list_value_length(lists).fill_null(-1).to_numpy() != width).any():
+        raise ValueError(f"Vectors must all have one length, {width}")
     return lists.flatten().to_numpy().reshape(len(lists), width)
 
 
+@dataclass(frozen=True, eq=False)
+class StoredVectors:
+    """Vectors that rows already have in `embedding`. A model on them is saved with the `encoder` that made them."""
+
+    source: ClassVar[str] = "embedding"
+
+    width: int
+    encoder: Features | None = None
+
+    def prepare(self, texts: DataFrame) -> DataFrame:
+        raise ValueError("This model was fitted on stored vectors, and scores only rows that have an `embedding`")
+
+    def matrix(self, batch: pa.Array) -> np.ndarray:
+        return as_matrix(batch, self.width).astype(np.float64, copy=False)
+
+
 @dataclass(frozen=True, eq=False)
 class Vocabulary:
     """TF-IDF features: (1 + ln(tf)) * idf for every known word or word pair, at unit length."""

@@ -1,28 +1,36 @@
-"""Text vectors from a table of token vectors that is too large for every task to hold."""
+"""Models whose tables are too large for every task to hold. They work on tables and micro-batches, not on streams."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import uuid
+from collections.abc import Callable
+from dataclasses import dataclass, field
 from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagstone.functions.numbers import euclidean_norm, scaled_to_unit
-from flagstone.models.features import as_matrix, with_tokens
+from flagstone.models.features import Matrix, SparseRows, as_matrix, with_tokens
 from flagstone.operators.skew import salted_left_join, sampled
+from flagstone.operators.terms import count_terms
+
+
+def _per_distinct_text(texts: DataFrame, compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Join to the texts what `compute` makes of each distinct `digest` and its `tokens`. Viral texts are salted."""
+    keyed = texts.withColumn("digest", F.sha2("text", 256))
+    computed = compute(with_tokens(keyed.select("digest", "text").distinct()))
+    return salted_left_join(keyed, [computed], "digest", [sampled(keyed)])
 
 
 @dataclass(frozen=True, eq=False)
 class JoinedEncoder:
-    """Gives the vectors of a `TokenEncoder` by joining the tokens of the distinct texts to the table.
-
-    Common tokens and viral texts are hot keys, so both joins are salted. It works on tables, not streams.
-    """
+    """Gives the vectors of a `TokenEncoder` by a salted join of the texts' tokens to the table."""
 
     source: ClassVar[str] = "embedding"
 
@@ -33,21 +41,21 @@ class JoinedEncoder:
         """Tasks only reshape finished vectors, so the table stays behind."""
         return {"width": self.width}
 
-    def encode(self, texts: DataFrame) -> DataFrame:
-        """Add `n_known` and `embedding`."""
-        keyed = texts.withColumn("digest", F.sha2("text", 256))
-        distinct = with_tokens(keyed.select("digest", "text").distinct())
+    def _sums(self, distinct: DataFrame) -> DataFrame:
         occurrences = distinct.select("digest", F.explode("tokens").alias("token"))
         total = vector_to_array(Summarizer.sum(array_to_vector(F.col("embedding"))))
-        sums = (
+        return (
             salted_left_join(occurrences, [self.table], "token", [sampled(occurrences)])
             .where(F.col("embedding").isNotNull())
             .groupBy("digest")
             .agg(F.count("*").cast("int").alias("n_known"), total.alias("total"))
             .withColumn("norm", euclidean_norm(F.col("total")))
         )
+
+    def encode(self, texts: DataFrame) -> DataFrame:
+        """Add `n_known` and `embedding`."""
         zeros = F.array_repeat(F.lit(0.0), self.width)
-        return salted_left_join(keyed, [sums], "digest", [sampled(keyed)]).select(
+        return _per_distinct_text(texts, self._sums).select(
             *texts.columns,
             F.coalesce("n_known", F.lit(0)).alias("n_known"),
             F.coalesce(scaled_to_unit(F.col("total"), F.col("norm")), zeros).alias("embedding"),
@@ -58,3 +66,55 @@ class JoinedEncoder:
 
     def matrix(self, batch: pa.Array) -> np.ndarray:
         return as_matrix(batch, self.width)
+
+
+@dataclass(frozen=True, eq=False)
+class JoinedVocabulary:
+    """Gives the weights of a `Vocabulary` by a salted join of the texts' terms to a table of `term` and `idf`.
+
+    Its features are the weights of `terms`, such as those that some trees test. Without `terms`, the one
+    feature is the sum of all weights times the table's `coef`, which is all that a linear model needs.
+    """
+
+    table: DataFrame
+    terms: pa.Array | None = None
+    source: str = field(default_factory=lambda: f"weights_{uuid.uuid4().hex}")
+
+    def __getstate__(self) -> dict:
+        return {"terms": self.terms, "source": self.source}
+
+    @property
+    def width(self) -> int:
+        return 1 if self.terms is None else len(self.terms)
+
+    def _weights(self, distinct: DataFrame) -> DataFrame:
+        counts, raw = count_terms(distinct, "digest"), (1 + F.log("tf")) * F.col("idf")
+        coef = F.col("coef") if "coef" in self.table.columns else F.lit(0.0)
+        entries = F.sort_array(F.collect_list(F.struct("term", raw.alias("weight"), coef.alias("coef"))))
+        scaled = F.transform("entries", lambda entry: entry.withField("weight", entry.weight / F.col("norm")))
+        return (
+            salted_left_join(counts, [self.table], "term", [sampled(counts)])
+            .where(F.col("idf").isNotNull())
+            .groupBy("digest")
+            .agg(entries.alias("entries"), F.sqrt(F.sum(raw * raw)).alias("norm"))
+            .select("digest", scaled.alias(self.source))
+        )
+
+    def prepare(self, texts: DataFrame) -> DataFrame:
+        return _per_distinct_text(texts, self._weights).select(*texts.columns, self.source)
+
+    def matrix(self, batch: pa.Array) -> Matrix:
+        terms, weights, coefficients = batch.flatten().flatten()
+        rows = np.repeat(np.arange(len(batch)), pc.list_value_length(batch).fill_null(0).to_numpy())
+        if self.terms is None:
+            return np.bincount(rows, pc.multiply(weights, coefficients).to_numpy(), len(batch))[:, None]
+        columns = pc.index_in(terms, self.terms).fill_null(-1).to_numpy()
+        known = columns >= 0
+        return SparseRows((len(batch), self.width), rows[known], columns[known], weights.to_numpy()[known])
+
+
+@dataclass(frozen=True, eq=False)
+class StoredForest:
+    """Trees that stay in their node table, to be read and applied a bounded number at a time."""
+
+    nodes: DataFrame

@@ -1,12 +1,13 @@
 """Models as tables: reading them with a size check, and saving and loading model folders.
 
-A model folder holds a Parquet table for the features, one for the classifier, and `model.json`, which
-names the two. That file is written last, so a reader finds the old model or the new one, never a mix.
+A model folder holds the tables or files of the features and the classifier, and `model.json`, which
+names them. That file is written last, so a reader finds the old model or the new one, never a mix.
 """
 
 from __future__ import annotations
 
-from dataclasses import asdict
+import posixpath
+from dataclasses import asdict, replace
 from functools import partial
 
 import numpy as np
@@ -16,65 +17,93 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flagstone.functions.decisions import Calibrator
 from flagstone.models.classifiers import Forest, Linear, TextModel
-from flagstone.models.features import Features, TokenEncoder, Vocabulary, as_lists, as_matrix
-from flagstone.models.joined import JoinedEncoder
-from flagstone.models.transformer import TransformerEncoder
+from flagstone.models.features import INTERCEPT, Features, StoredVectors, TokenEncoder, Vocabulary, as_lists, as_matrix
+from flagstone.models.joined import JoinedEncoder, JoinedVocabulary, StoredForest
+from flagstone.models.transformer import NETWORK_FILE, TOKENIZER_FILE, TransformerEncoder
 from flagstone.session import concurrently
 from flagstone.sources import storage
 
 MODEL_FILE = "model.json"
 CALIBRATOR_FILE = "calibrator.json"
-INTERCEPT = "(intercept)"
 
-# Every task holds a copy of the models it applies, so their tables must stay within these many rows.
-MAX_ROWS = {"vocabulary": 2_000_000, "coefficients": 2_000_000, "token_vectors": 200_000, "tree_nodes": 2_000_000}
+# Every task holds a copy of the models it applies. Tables beyond these sizes are joined or read in parts instead.
+MAX_ROWS = {"vocabulary": 250_000, "token_vectors": 200_000, "tree_nodes": 1_000_000}
+MAX_VECTOR_BYTES = 128 << 20
 
 _BYTES_PER_FILE = 32 << 20
 
 
-class ModelTooLarge(ValueError):
-    """A model table has more rows than a task should hold."""
-
-
-def fetch(table: DataFrame, kind: str) -> pa.Table:
-    """Bring a model table into memory, never reading past the limit for its kind."""
-    fetched = table.limit(MAX_ROWS[kind] + 1).toArrow()
-    if fetched.num_rows > MAX_ROWS[kind]:
-        raise ModelTooLarge(f"The {kind} table has more than {MAX_ROWS[kind]} rows")
-    return fetched
+def fetch(table: DataFrame, max_rows: int) -> pa.Table | DataFrame:
+    """A table's rows in memory if there are at most `max_rows`, else the table as it was."""
+    fetched = table.limit(max_rows + 1).toArrow()
+    return table if fetched.num_rows > max_rows else fetched
 
 
 def _strings(column: pa.ChunkedArray) -> pa.Array:
     return column.cast(pa.string()).combine_chunks()
 
 
-def vocabulary_from(terms: pa.Table) -> Vocabulary:
+def vocabulary_from(terms: pa.Table | DataFrame) -> Vocabulary | JoinedVocabulary:
     """From rows of `term` and `idf`. Features are numbered in the code-point order of the terms."""
+    if isinstance(terms, DataFrame):
+        return JoinedVocabulary(terms)
     terms = terms.sort_by("term")
     return Vocabulary(_strings(terms["term"]), terms["idf"].to_numpy())
 
 
-def linear_model_from(terms: pa.Table) -> TextModel:
+def _linear_on_terms(terms: pa.Table | DataFrame, intercept: float) -> TextModel:
+    coefficients = np.ones(1) if isinstance(terms, DataFrame) else terms.sort_by("term")["coef"].to_numpy()
+    return TextModel(vocabulary_from(terms), Linear(coefficients, intercept))
+
+
+def linear_model_from(table: DataFrame) -> TextModel:
     """From rows of `term`, `idf` and `coef`, one of which may hold the intercept."""
+    terms = fetch(table, MAX_ROWS["vocabulary"])
+    if isinstance(terms, DataFrame):
+        intercept = terms.where(terms.term == INTERCEPT).groupBy().sum("coef").first()[0]
+        return _linear_on_terms(terms.where(terms.term != INTERCEPT), intercept or 0.0)
     is_intercept = pc.field("term") == INTERCEPT
-    known = terms.filter(~is_intercept).sort_by("term")
-    intercept = float(terms.filter(is_intercept)["coef"].to_numpy().sum())
-    return TextModel(vocabulary_from(known), Linear(known["coef"].to_numpy(), intercept))
+    return _linear_on_terms(terms.filter(~is_intercept), float(terms.filter(is_intercept)["coef"].to_numpy().sum()))
 
 
 def encoder_from(table: DataFrame) -> TokenEncoder | JoinedEncoder:
-    """From rows of `token` and `embedding`: held by every task if within the limit, else joined."""
-    try:
-        vectors = fetch(table, "token_vectors").sort_by("token")
-    except ModelTooLarge:
-        return JoinedEncoder(table, len(table.first().embedding))
-    widths = pc.unique(pc.list_value_length(vectors["embedding"])).to_pylist()
-    if len(widths) != 1 or not widths[0]:
-        raise ValueError(f"Token vectors must all have one length, not {widths}")
-    return TokenEncoder(_strings(vectors["token"]), as_matrix(vectors["embedding"].combine_chunks(), widths[0]))
-
-
-def forest_from(nodes: pa.Table, features: Features) -> Forest:
+    """From rows of `token` and `embedding`: held by every task if within the limits, else joined."""
+    example = table.first()
+    if not example or not example.embedding:
+        raise ValueError("There are no token vectors")
+    width = len(example.embedding)
+    vectors = fetch(table, min(MAX_ROWS["token_vectors"], MAX_VECTOR_BYTES // (4 * width)))
+    if isinstance(vectors, DataFrame):
+        return JoinedEncoder(table, width)
+    vectors = vectors.sort_by("token")
+    return TokenEncoder(_strings(vectors["token"]), as_matrix(vectors["embedding"].combine_chunks(), width))
+
+
+def tree_model_from(nodes: pa.Table | DataFrame, features: Features) -> TextModel:
+    """From one row per node, as `fetch` returns them, and the features that they test."""
+    if isinstance(nodes, DataFrame):
+        return TextModel(features, StoredForest(nodes))
+    if isinstance(features, JoinedVocabulary):
+        features = replace(features, terms=_strings(nodes["term"]).unique().sort())
+    return TextModel(features, _forest_from(nodes, features))
+
+
+def in_parts(model: TextModel) -> Iterator[TextModel]:
+    """The trees of a `StoredForest` in order, as forests of whole trees that each fit into memory."""
+    nodes = model.classifier.nodes
+    extent = nodes.groupBy("tree_no").count().selectExpr("min(tree_no)", "max(tree_no)", "max(count)")
+    first, last, largest = extent.first()
+    step = max(1, MAX_ROWS["tree_nodes"] // largest)
+    for start in range(first, last + 1, step):
+        if part := nodes.where(nodes.tree_no.between(start, start + step - 1)).toArrow():
+            yield tree_model_from(part, model.features)
+
+
+def _has_terms(features: Features) -> bool:
+    return isinstance(features, (Vocabulary, JoinedVocabulary))
+
+
+def _forest_from(nodes: pa.Table, features: Features) -> Forest:
     """From one row per node. Nodes test a `term` of a vocabulary, or else the component `dim`."""
     if not nodes.num_rows:
         raise ValueError("The tree model has no nodes")
@@ -88,7 +117,7 @@ def forest_from(nodes: pa.Table, features: Features) -> Forest:
         np.where(is_leaf, itself, positions(nodes[side], nodes["node_id"].combine_chunks()))
         for side in ("below_id", "above_id")
     )
-    tested = positions(nodes["term"], features.terms) if isinstance(features, Vocabulary) else nodes["dim"].to_numpy()
+    tested = positions(nodes["term"], features.terms) if _has_terms(features) else nodes["dim"].to_numpy()
     tested = np.where(is_leaf, -1, tested)
     if min(below.min(), above.min()) < 0 or tested.max() >= features.width:
         raise ValueError("A tree node points at a node or a component that does not exist")
@@ -98,7 +127,7 @@ def forest_from(nodes: pa.Table, features: Features) -> Forest:
 
 def _node_table(forest: Forest, features: Features) -> pa.Table:
     ids = np.arange(len(forest.leaf))
-    on_terms = isinstance(features, Vocabulary)
+    on_terms = _has_terms(features)
     terms = features.terms.take(pa.array(forest.feature, mask=forest.feature < 0)) if on_terms else None
     return pa.table(
         {
@@ -118,24 +147,38 @@ def _node_table(forest: Forest, features: Features) -> pa.Table:
 
 def save_model(spark: SparkSession, model: TextModel, folder: str) -> None:
     """Save features and classifier together, creating the folder or replacing the model in it."""
-    tables, manifest = {}, {}
-    match model.features:
+    tables, manifest, features = {}, {}, model.features
+    if isinstance(features, StoredVectors):
+        features = features.encoder or features
+    match features:
         case Vocabulary(terms, idf):
             tables["vocabulary"] = pa.table({"term": terms, "idf": idf})
+        case JoinedVocabulary(table):
+            tables["vocabulary"] = table
         case TokenEncoder(tokens, vectors):
             tables["token_vectors"] = pa.table({"token": tokens, "embedding": as_lists(vectors)})
         case JoinedEncoder(table):
             tables["token_vectors"] = table
-        case TransformerEncoder():
-            manifest["transformer"] = asdict(model.features)
+        case TransformerEncoder(source_dir):
+            copy = storage.unique_name("transformer")
+            for name in (NETWORK_FILE, TOKENIZER_FILE):
+                storage.copy(spark, f"{source_dir}/{name}", f"{folder}/{copy}/{name}")
+            manifest["transformer"] = asdict(replace(features, model_dir=copy))
+        case StoredVectors(width):
+            manifest["vector_width"] = width
         case other:
             raise TypeError(f"Cannot save features of type {type(other).__name__}")
     match model.classifier:
         case Linear(coefficients, intercept):
-            tables["coefficients"] = pa.table({"feature": np.arange(len(coefficients)), "coef": coefficients})
             manifest["intercept"] = intercept
+            if isinstance(features, Vocabulary):
+                tables["vocabulary"] = tables["vocabulary"].append_column("coef", pa.array(coefficients))
+            elif not _has_terms(features):
+                tables["coefficients"] = pa.table({"feature": np.arange(len(coefficients)), "coef": coefficients})
+        case StoredForest(nodes):
+            tables["tree_nodes"] = nodes
         case forest:
-            tables["tree_nodes"] = _node_table(forest, model.features)
+            tables["tree_nodes"] = _node_table(forest, features)
 
     def write(kind: str) -> str:
         name, table = storage.unique_name(kind), tables[kind]
@@ -162,15 +205,20 @@ def load_model(spark: SparkSession, folder: str) -> TextModel:
             raise FileNotFoundError(f"The model in {folder} lacks its {kind} table: {path}")
         return spark.read.parquet(path)
 
+    if manifest["tables"].keys() == {"vocabulary"}:
+        return _linear_on_terms(fetch(read("vocabulary"), MAX_ROWS["vocabulary"]), manifest["intercept"])
     if "transformer" in manifest:
-        features = TransformerEncoder(**manifest["transformer"])
+        saved = TransformerEncoder(**manifest["transformer"])
+        features = replace(saved, model_dir=posixpath.join(folder, saved.model_dir))
+    elif "vector_width" in manifest:
+        features = StoredVectors(manifest["vector_width"])
     elif "token_vectors" in manifest["tables"]:
         features = encoder_from(read("token_vectors"))
     else:
-        features = vocabulary_from(fetch(read("vocabulary"), "vocabulary"))
+        features = vocabulary_from(fetch(read("vocabulary"), MAX_ROWS["vocabulary"]))
     if "tree_nodes" in manifest["tables"]:
-        return TextModel(features, forest_from(fetch(read("tree_nodes"), "tree_nodes"), features))
-    coefficients = fetch(read("coefficients"), "coefficients").sort_by("feature")["coef"].to_numpy()
+        return tree_model_from(fetch(read("tree_nodes"), MAX_ROWS["tree_nodes"]), features)
+    coefficients = read("coefficients").toArrow().sort_by("feature")["coef"].to_numpy()
     return TextModel(features, Linear(coefficients, manifest["intercept"]))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from flagstone.models.classifiers import TextModel
 from flagstone.operators.metrics import figures
 from flagstone.operators.ordering import SAMPLE_FRACTION, Ranges, running_totals
-from flagstone.operators.scoring import prepared, staged_margins
+from flagstone.operators.scoring import with_staged_margins
 from flagstone.operators.selection import Span, values_at_ranks
 
 
@@ -114,12 +114,12 @@ def distribution(scored: DataFrame, group: str, names: Sequence[str]) -> DataFra
     )
 
 
-def auc_by_tree(rows: DataFrame, model: TextModel, skip: int = 0) -> list[float]:
-    """The exact ROC-AUC of a forest after each tree but the first `skip`; empty without both classes."""
+def auc_by_tree(rows: DataFrame, model: TextModel) -> list[float]:
+    """The exact ROC-AUC of a forest after each tree; empty without both classes."""
 
     def stages(texts: DataFrame) -> DataFrame:
-        margins = F.posexplode(staged_margins(model, skip)).alias("tree", "p")
-        return prepared(texts, [model.features]).select("label", margins)
+        # Before an inner generator Spark would filter out empty lists, and score every row again for that.
+        return with_staged_margins(texts, model).select("label", F.posexplode_outer("stages").alias("tree", "p"))
 
     ranges = Ranges.of(stages(rows.sample(SAMPLE_FRACTION, seed=0)), ["p"], fraction=1.0)
     curve = area_under_roc(stages(rows), ["tree"], ranges).select("tree", "roc_auc").dropna().collect()

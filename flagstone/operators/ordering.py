@@ -14,13 +14,14 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flagstone.operators.skew import in_few_tasks
+from flagstone.operators.skew import merge_group
 from flagstone.session import shuffle_partitions
 
 SAMPLE_FRACTION = 0.05
 
 _RANGES_PER_TASK = 4
 _MAX_RANGES = 8_192
+_PARTIAL_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 @dataclass(frozen=True)
@@ -78,8 +79,16 @@ def running_totals(frame: DataFrame, groups: Sequence[str], ranges: Ranges, amou
 
 
 def top_ranked(frame: DataFrame, groups: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
-    """The first `count` rows of each group with their `rank`. Each task sends on only its own first rows."""
-    if not groups:
-        frame = in_few_tasks(frame).orderBy(*order).limit(count)
-    rank = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
-    return frame.withColumn("rank", rank).where(F.col("rank") <= count)
+    """The first `count` rows of each group with their `rank`. Each task sends on only its own first rows.
+
+    Spark does that itself for modest counts. For larger ones, and where all lists would meet in one task, a
+    first ranking runs within parts of each group.
+    """
+
+    def ranked(rows: DataFrame, *keys: str) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        return rows.withColumn("rank", rank).where(F.col("rank") <= count)
+
+    if not groups or count > int(frame.sparkSession.conf.get(_PARTIAL_LIMIT_SETTING)):
+        frame = ranked(frame.withColumn("_part", merge_group(frame)), *groups, "_part").drop("_part", "rank")
+    return ranked(frame, *groups)

@@ -1,7 +1,8 @@
 """Applying fitted models to texts, without a shuffle.
 
 Texts are tokenized in the JVM. One Arrow function then builds each feature matrix once and feeds it to
-every model that uses it, so only tokens go to Python and only scores come back.
+every model that uses it, so only tokens go to Python and only scores come back. Only models that are
+too large for a task's memory (see `models.joined`) cost joins or further passes.
 """
 
 from __future__ import annotations
@@ -11,14 +12,16 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagstone.functions.numbers import sigmoid
 from flagstone.models.classifiers import TextModel
 from flagstone.models.ensemble import Ensemble
-from flagstone.models.features import Features, TokenEncoder, as_lists
-from flagstone.models.joined import JoinedEncoder
+from flagstone.models.features import Features, TokenEncoder, Vocabulary, as_lists
+from flagstone.models.joined import JoinedEncoder, JoinedVocabulary, StoredForest
+from flagstone.models.store import in_parts
+from flagstone.sources.storage import checkpointed
 
 
 def prepared(frame: DataFrame, feature_sets: Iterable[Features]) -> DataFrame:
@@ -29,6 +32,19 @@ def prepared(frame: DataFrame, feature_sets: Iterable[Features]) -> DataFrame:
 
 def with_margins(frame: DataFrame, models: Mapping[str, TextModel]) -> DataFrame:
     """Add each model's log-odds of hate under the model's name."""
+    stored = {name: model for name, model in models.items() if isinstance(model.classifier, StoredForest)}
+    scored = prepared(frame, [model.features for model in stored.values()])
+    for name, model in stored.items():
+        scored = scored.withColumn(name, F.lit(0.0))
+        for part in in_parts(model):
+            summed = _with_held_margins(scored, {"_part": part}).withColumn(name, F.col(name) + F.col("_part"))
+            scored = checkpointed(summed.drop("_part"))
+    if held := {name: model for name, model in models.items() if name not in stored}:
+        scored = _with_held_margins(scored, held)
+    return scored.select(*frame.columns, *models)
+
+
+def _with_held_margins(frame: DataFrame, models: Mapping[str, TextModel]) -> DataFrame:
     feature_sets = list(dict.fromkeys(model.features for model in models.values()))
     sources = sorted({features.source for features in feature_sets})
 
@@ -52,14 +68,45 @@ def classify(texts: DataFrame, ensemble: Ensemble) -> DataFrame:
     return ensemble.vote.decide(with_probabilities(texts, ensemble.models))
 
 
-def staged_margins(model: TextModel, skip: int = 0) -> Column:
-    """For a prepared row, a forest's margin after each of its trees but the first `skip`."""
+def with_staged_margins(frame: DataFrame, model: TextModel) -> DataFrame:
+    """Add `stages`, a forest's margin after each of its trees."""
 
-    @F.arrow_udf("array<double>")
-    def stages(batch: pa.Array) -> pa.Array:
-        return as_lists(model.classifier.contributions(model.features.matrix(batch)).cumsum(axis=1)[:, skip:])
+    def extended(rows: DataFrame, part: TextModel) -> DataFrame:
+        @F.arrow_udf("array<double>")
+        def stages(batch: pa.Array, before: pa.Array) -> pa.Array:
+            added = part.classifier.contributions(part.features.matrix(batch)).cumsum(axis=1)
+            return as_lists(before.fill_null(0.0).to_numpy()[:, None] + added)
 
-    return stages(model.features.source)
+        further = stages(part.features.source, F.try_element_at("stages", F.lit(-1)))
+        return rows.withColumn("stages", F.concat("stages", further))
+
+    staged = prepared(frame, [model.features]).withColumn("stages", F.array().cast("array<double>"))
+    if isinstance(model.classifier, StoredForest):
+        return reduce(lambda rows, part: checkpointed(extended(rows, part)), in_parts(model), staged)
+    return extended(staged, model)
+
+
+def term_weights(frame: DataFrame, key: str, vocabulary: Vocabulary | JoinedVocabulary) -> DataFrame:
+    """One row per `key` and known `term` of its text, with the `weight` of that term in the unit-length vector."""
+    rows = prepared(frame, [vocabulary])
+    if isinstance(vocabulary, JoinedVocabulary):
+        return rows.select(key, F.inline(vocabulary.source)).drop("coef")
+
+    @F.arrow_udf("array<struct<term: string, weight: double>>")
+    def weigh(batch: pa.Array) -> pa.Array:
+        matrix = vocabulary.matrix(batch)
+        entries = pa.StructArray.from_arrays([vocabulary.terms.take(matrix.columns), matrix.values], ["term", "weight"])
+        return pa.ListArray.from_arrays(matrix.offsets(), entries)
+
+    # Before an inner generator Spark would filter out empty lists, and call the function a second time for that.
+    return rows.select(key, F.inline_outer(weigh(vocabulary.source))).where(F.col("term").isNotNull())
+
+
+def with_vectors(frame: DataFrame, encoder: Features) -> DataFrame:
+    """Replace `text` by its `embedding` under any encoder."""
+    if isinstance(encoder, TokenEncoder):
+        return with_embeddings(frame, encoder).drop("text", "n_known")
+    return encoder.prepare(frame).drop("text")
 
 
 def with_embeddings(frame: DataFrame, encoder: TokenEncoder | JoinedEncoder) -> DataFrame:

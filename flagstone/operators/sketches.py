@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from flagstone.functions.text import pairs
 from flagstone.operators.selection import Span, subdivide
-from flagstone.operators.skew import in_few_tasks
-from flagstone.session import shuffle_partitions
+from flagstone.operators.skew import merge_group
 from flagstone.sources.tables import small_table
 
 PERCENTS = (5, 25, 50, 75, 95)
@@ -21,11 +20,19 @@ _BINS_PER_PASS = 2_048
 _HLL_BITS = 14
 
 
-def quantiles(scored: DataFrame, group: str, percents: Sequence[int] = PERCENTS, accuracy: int = 4_000) -> DataFrame:
-    """Per group and `percent`, an `estimate` of that percentile of `p`, off by a share 1/accuracy in rank."""
-    sketched = in_few_tasks(scored).groupBy(group).agg(
-        F.count("*").alias("n_rows"),
-        F.percentile_approx("p", [percent / 100 for percent in percents], accuracy).alias("estimate"),
+def quantiles(scored: DataFrame, group: str, percents: Sequence[int] = PERCENTS, size: int = 8_192) -> DataFrame:
+    """Per group and `percent`, an `estimate` of that percentile of `p`, from KLL sketches merged in two steps.
+
+    It is exact for groups of up to `size` rows; at that size, 99 in 100 others are off by under 0.04% in rank.
+    """
+    shares = F.lit([percent / 100 for percent in percents])
+    sketched = (
+        scored.withColumn("part", merge_group(scored))
+        .groupBy(group, "part")
+        .agg(F.count("*").alias("n"), F.kll_sketch_agg_double("p", size).alias("sketch"))
+        .groupBy(group)
+        .agg(F.sum("n").alias("n_rows"), F.kll_merge_agg_double("sketch", size).alias("sketch"))
+        .withColumn("estimate", F.kll_sketch_get_quantile_double("sketch", shares))
     )
     return (
         sketched.withColumn("percent", F.lit(list(percents)))
@@ -87,13 +94,13 @@ def distinct_terms(posts: DataFrame) -> DataFrame:
     """
     tokens = F.col("tokens")
     ngrams = F.stack(F.lit(2), F.lit(1), tokens, F.lit(2), pairs(tokens)).alias("ngram", "terms")
-    by_length = in_few_tasks(posts).select("label", ngrams)
-    per_class = (
-        by_length.select("label", "ngram", F.explode("terms").alias("term"))
-        .groupBy("label", "ngram")
+    by_length = posts.withColumn("part", merge_group(posts)).select("label", "part", ngrams)
+    per_part = (
+        by_length.select("label", "ngram", "part", F.explode("terms").alias("term"))
+        .groupBy("label", "ngram", "part")
         .agg(F.count("*").alias("n"), F.hll_sketch_agg("term", _HLL_BITS).alias("sketch"))
     )
-    return per_class.groupingSets([("label", "ngram"), ("ngram",)], "label", "ngram").agg(
+    return per_part.groupingSets([("label", "ngram"), ("ngram",)], "label", "ngram").agg(
         F.sum("n").alias("n_occurrences"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_distinct")
     )
 
@@ -106,7 +113,7 @@ def frequent_words(occurrences: DataFrame, share: float = 0.0015, error: float =
     """
     tracked, reported = math.ceil(3.5 / error), math.ceil(1 / (share - error))
     merged = (
-        occurrences.withColumn("part", F.spark_partition_id() % shuffle_partitions(occurrences.sparkSession))
+        occurrences.withColumn("part", merge_group(occurrences))
         .groupBy("part")
         .agg(F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(word, {tracked})").alias("sketch"))
         # With a key, no input gives no row. Without one, Spark fails on combining no sketches.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from functools import reduce
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,17 +13,25 @@ from flagstone.session import shuffle_partitions
 
 _SAMPLE_FRACTION = 0.01
 _SAMPLED_ROWS_PER_HOT_KEY = 100
+_SAMPLED_ROWS_PER_SALT = 25
 _MAX_HOT_KEYS = 1_000
 _COPIES_PER_CHUNK = 4_096
 
 
+class HotKey(NamedTuple):
+    """The sample that has most rows of a key, and how many it has."""
+
+    side: int
+    rows: int
+
+
 def sampled(frame: DataFrame) -> DataFrame:
     """The rows in which to look for hot keys. A sample will do, as it only steers partitioning."""
     return frame.sample(_SAMPLE_FRACTION, seed=0)
 
 
-def find_hot_keys(samples: Sequence[DataFrame], key: str) -> dict[Any, int]:
-    """The keys that are frequent in one of the samples, each with the sample that has most of its rows.
+def find_hot_keys(samples: Sequence[DataFrame], key: str) -> dict[Any, HotKey]:
+    """The keys that are frequent in one of the samples.
 
     A key beyond the hottest thousand holds under a thousandth of the rows and needs no help.
     """
@@ -38,7 +46,7 @@ def find_hot_keys(samples: Sequence[DataFrame], key: str) -> dict[Any, int]:
         .limit(_MAX_HOT_KEYS)
         .collect()
     )
-    return {row[key]: row["side"] for row in reversed(hottest)}
+    return {row[key]: HotKey(row["side"], row["count"]) for row in reversed(hottest)}
 
 
 def _is_among(key: str, values: Collection) -> Column:
@@ -49,35 +57,38 @@ def salted_left_join(left: DataFrame, rights: Sequence[DataFrame], key: str, sam
     """Left-join each of `rights` to `left` on `key`, shuffling every frame at most once.
 
     Adaptive execution cannot split a key that is hot on the right of a left join, nor one in a chain of
-    joins. Here the rows of a hot key are dealt over many salts in the frame that has most of them, and
-    its rows in the other frames are copied to every salt. The result equals that of the plain joins.
+    joins. Here the rows of a hot key are dealt over salts, as many as its size calls for, in the frame that has
+    most of them, and its rows in the other frames are copied to each. The result equals that of the plain joins.
 
     `samples` holds the `sampled` rows of `left` and of the first `rights`, as far as their keys repeat.
     """
     owners = find_hot_keys(samples, key)
     if not owners:
         return reduce(lambda joined, right: joined.join(right, key, "left"), rights, left)
-    salts = shuffle_partitions(left.sparkSession)
+    tasks = shuffle_partitions(left.sparkSession)
+    needed = {value: min(tasks, 2 + hot.rows // _SAMPLED_ROWS_PER_SALT) for value, hot in owners.items()}
+    by_size = [F.when(_is_among(key, [v for v in needed if needed[v] == n]), n) for n in set(needed.values())]
+    salts = F.coalesce(*by_size)
 
     def is_owned_by(side: int) -> Column:
-        return _is_among(key, [value for value, owner in owners.items() if owner == side])
+        return _is_among(key, [value for value, owner in owners.items() if owner.side == side])
 
     def salted(frame: DataFrame, side: int) -> DataFrame:
         # Exact copies differ only by the partition they lie in. Unlike a random number, that and the
         # row's content are the same again when a lost task is repeated.
         hashable = [name for name, kind in frame.dtypes if "map<" not in kind]
-        dealt = F.pmod(F.hash(F.spark_partition_id(), *hashable), F.lit(salts))
+        dealt = F.pmod(F.hash(F.spark_partition_id(), *hashable), salts)
         wanted = (
             F.when(is_owned_by(side), F.array(dealt))
-            .when(_is_among(key, owners), F.sequence(F.lit(0), F.lit(salts - 1)))
+            .when(_is_among(key, owners), F.sequence(F.lit(0), salts - 1))
             .otherwise(F.array(F.lit(0)))
         )
         return frame.withColumn("_salt", wanted).withColumn("_salt", F.explode_outer("_salt"))
 
     joined = salted(left, 0)
-    if any(owners.values()):
+    if any(owner.side for owner in owners.values()):
         # The copies of a left row must part ways even if Spark broadcasts the side that multiplies them.
-        joined = joined.repartition(salts, key, "_salt")
+        joined = joined.repartition(tasks, key, "_salt")
     for side, right in enumerate(rights, start=1):
         # A key that this side owns does have partners, so a copy that met none is not an unmatched row.
         spare_copy = F.col("_matched").isNull() & is_owned_by(side)
@@ -86,27 +97,35 @@ def salted_left_join(left: DataFrame, rights: Sequence[DataFrame], key: str, sam
     return joined.drop("_salt")
 
 
-def in_few_tasks(frame: DataFrame) -> DataFrame:
-    """Let each task read several file splits, without a shuffle.
+def look_up(occurrences: DataFrame, table: DataFrame, key: str, is_small: bool) -> DataFrame:
+    """Left-join a table of words to their occurrences: broadcast if it `is_small`, else with common words salted."""
+    if is_small:
+        return occurrences.join(F.broadcast(table), key, "left")
+    return salted_left_join(occurrences, [table], key, [sampled(occurrences)])
+
+
+def merge_group(frame: DataFrame) -> Column:
+    """A key under which the partial results of a scan's tasks can be merged in a first step.
 
-    For top-k lists and sketches, of which every task sends one to the same place: their number then
-    follows the size of the cluster, not of the data.
+    For top-k lists and sketches, of which every task has one: the last step then receives as many as the
+    cluster has partitions, however many splits the scan has.
     """
-    spark = frame.sparkSession
-    return frame.coalesce(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
+    return F.spark_partition_id() % shuffle_partitions(frame.sparkSession)
 
 
 def repeat_rows(frame: DataFrame, times: str) -> DataFrame:
     """Repeat each row as often as its column `times` says, numbering the copies from 0 in `copy`.
 
-    The copies are made in chunks that are shuffled first, so no task makes all of a huge group.
+    A row's first few thousand copies are made where it is. Further ones are made in chunks that are shuffled
+    first, so no task makes all of a huge group.
     """
     last, chunk = F.col(times) - 1, F.lit(_COPIES_PER_CHUNK)
-    chunks = frame.where(last >= 0).withColumn("_first", F.explode(F.sequence(F.lit(0), last, chunk)))
+    in_place = frame.where(last >= 0).withColumn("_first", F.lit(0))
+    chunks = frame.where(last >= chunk).withColumn("_first", F.explode(F.sequence(chunk, last, chunk)))
     # The number of partitions is given, or Spark would merge them for being small before the copying.
     dealt = chunks.repartition(shuffle_partitions(frame.sparkSession), *chunks.columns)
     copies = F.sequence("_first", F.least(F.col("_first") + chunk - 1, last))
-    return dealt.withColumn("copy", F.explode(copies)).drop("_first", times)
+    return in_place.union(dealt).withColumn("copy", F.explode(copies)).drop("_first", times)
 
 
 def with_row_key(frame: DataFrame, name: str = "row_key") -> DataFrame:

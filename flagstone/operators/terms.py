@@ -1,4 +1,4 @@
-"""Counting terms, fitting a TF-IDF vocabulary and weighting texts with it, all in the JVM."""
+"""Counting terms, fitting a TF-IDF vocabulary and scoring texts with a table of terms, all in the JVM."""
 
 from __future__ import annotations
 
@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from flagstone.functions.numbers import ratio, sigmoid
 from flagstone.functions.text import terms
-from flagstone.models.features import with_tokens
-from flagstone.models.store import INTERCEPT
+from flagstone.models.features import INTERCEPT, with_tokens
+from flagstone.operators.skew import look_up
 from flagstone.session import shuffle_partitions
 
 _MAX_FINALISTS = 10_000_000
@@ -94,29 +94,16 @@ def fit_vocabulary(texts: DataFrame, n_texts: int, settings: VocabularySettings)
     return indexed.select("entry.term", "term_index", "entry.df", "entry.total", idf.alias("idf"))
 
 
-def weigh_terms(texts: DataFrame, key: str, vocabulary: DataFrame) -> DataFrame:
-    """Join the terms of each `text` to the vocabulary and add their `weight`, at unit length per text.
-
-    The texts are partitioned by key before their terms are listed. Where the vocabulary is small enough
-    to broadcast, that is the only shuffle.
-    """
-    partitioned = texts.repartition(shuffle_partitions(texts.sparkSession), key)
-    known = count_terms(with_tokens(partitioned), key).join(vocabulary, "term")
-    raw = (1 + F.log("tf")) * F.col("idf")
-    return known.withColumn("weight", raw / F.sqrt(F.sum(raw * raw).over(Window.partitionBy(key))))
-
-
-def linear_scores(texts: DataFrame, key: str, model: DataFrame) -> DataFrame:
+def linear_scores(texts: DataFrame, key: str, model: DataFrame, is_small: bool) -> DataFrame:
     """`n_terms` known and probability `p` of each `text` under a table of `term`, `idf` and `coef`.
 
-    The model is joined, so it may be of any size. A text without known terms gets the intercept.
+    The model is joined by `look_up`, so it may be of any size. A text without known terms gets the intercept.
     """
     is_intercept = F.col("term") == INTERCEPT
     intercept = model.where(is_intercept).agg(F.coalesce(F.sum("coef"), F.lit(0.0))).scalar()
     raw = (1 + F.log("tf")) * F.col("idf")
     sums = (
-        count_terms(with_tokens(texts), key, keep_empty=True)
-        .join(model.where(~is_intercept), "term", "left")
+        look_up(count_terms(with_tokens(texts), key, keep_empty=True), model.where(~is_intercept), "term", is_small)
         .groupBy(key)
         .agg(
             F.count("idf").alias("n_terms"),

@@ -11,6 +11,7 @@ from flagstone.functions.numbers import utc_day
 from flagstone.functions.rules import FLAGS
 from flagstone.functions.text import preview, tokens, words
 from flagstone.operators.ordering import Ranges, running_totals, top_ranked
+from flagstone.operators.skew import look_up
 
 
 def queue_by_client(borderline: DataFrame) -> DataFrame:
@@ -46,17 +47,19 @@ def word_bias(harmless: DataFrame, called_hateful: Column, stop_words: DataFrame
     )
 
 
-def coverage_by_day(traffic: DataFrame, vocabulary: DataFrame) -> DataFrame:
+def coverage_by_day(traffic: DataFrame, vocabulary: DataFrame, is_small: bool) -> DataFrame:
     """Per UTC `day`, the share of tokens that the vocabulary knows and the texts it is blind to.
 
-    A text's tokens stay together in their task, so one narrow row per text is shuffled, not one per token.
+    If the vocabulary `is_small`, a text's tokens stay in their task, so one narrow row per text is shuffled.
     """
     known = vocabulary.where(~F.col("term").contains(" ")).select(F.col("term").alias("token"), F.lit(1).alias("known"))
-    per_text = (
+    occurrences = (
         traffic.where(F.col("text").isNotNull())
         .select("score_id", utc_day(F.col("scored_at")).alias("day"), tokens(F.col("text")).alias("tokens"))
         .select("score_id", "day", F.explode_outer("tokens").alias("token"))
-        .join(known, "token", "left")
+    )
+    per_text = (
+        look_up(occurrences, known, "token", is_small)
         .groupBy("score_id", "day")
         .agg(F.count("token").alias("tokens"), F.count("known").alias("known"))
     )

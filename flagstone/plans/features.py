@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagstone.functions import numbers, text
+from flagstone.models import store
 from flagstone.models.features import with_tokens
 from flagstone.models.transformer import TransformerEncoder
 from flagstone.operators import scoring, terms
 from flagstone.operators.terms import VocabularySettings
 from flagstone.plans import inputs
 from flagstone.sources.storage import job_folder
-from flagstone.sources.tables import read_lookup, read_table, write_table
+from flagstone.sources.tables import read_table, write_table
 
 
 def normalize_and_tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,11 +43,9 @@ def tfidf_vocabulary(
 
 
 def _fit_and_weigh(posts: DataFrame, data_dir: str, output_dir: str | None, settings: VocabularySettings) -> DataFrame:
-    spark = posts.sparkSession
-    folder = job_folder(spark, output_dir, "tfidf")
-    tfidf_vocabulary(spark, data_dir, folder, settings)
-    weights = terms.weigh_terms(posts, "post_id", read_lookup(spark, folder, "vocabulary"))
-    return weights.select("post_id", "term", "weight")
+    saved = tfidf_vocabulary(posts.sparkSession, data_dir, output_dir, settings).select("term", "idf")
+    vocabulary = store.vocabulary_from(store.fetch(saved, store.MAX_ROWS["vocabulary"]))
+    return scoring.term_weights(posts, "post_id", vocabulary)
 
 
 def tfidf_weights(
@@ -56,7 +55,7 @@ def tfidf_weights(
     settings: VocabularySettings = VocabularySettings(),
 ) -> DataFrame:
     """Every clean post's unit-length TF-IDF vector, as one row per term."""
-    return _fit_and_weigh(inputs.labelled_texts(spark, data_dir), data_dir, output_dir, settings)
+    return _fit_and_weigh(inputs.labelled_texts(spark, data_dir, spread=True), data_dir, output_dir, settings)
 
 
 def tfidf_transform_holdout(
@@ -66,7 +65,7 @@ def tfidf_transform_holdout(
     settings: VocabularySettings = VocabularySettings(max_terms=50_000),
 ) -> DataFrame:
     """Weigh the evaluation file with the saved vocabulary of the training file, so that nothing leaks."""
-    holdout = read_table(spark, data_dir, "holdout_posts").where(F.col("text").isNotNull())
+    holdout = read_table(spark, data_dir, "holdout_posts", spread=True).where(F.col("text").isNotNull())
     return _fit_and_weigh(holdout, data_dir, output_dir, settings)
 
 

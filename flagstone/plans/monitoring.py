@@ -9,9 +9,10 @@ from flagstone.functions.decisions import ThreeModelVote, TwoModelVote
 from flagstone.functions.numbers import are_probabilities
 from flagstone.functions.text import has_text, words
 from flagstone.operators import sketches, triage
+from flagstone.operators.skew import look_up
 from flagstone.plans.inputs import voted_log
 from flagstone.sources.storage import job_folder
-from flagstone.sources.tables import read_lookup, read_table, write_table
+from flagstone.sources.tables import is_small, read_lookup, read_table, write_table
 
 
 def _awaits_review() -> Column:
@@ -43,7 +44,8 @@ def false_positive_words(spark: SparkSession, data_dir: str, vote: TwoModelVote
 def vocabulary_coverage_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each day's traffic the saved vocabulary still knows; a fall calls for retraining."""
     traffic = read_table(spark, data_dir, "score_log", spread=True)
-    return triage.coverage_by_day(traffic, read_lookup(spark, data_dir, "linear_terms"))
+    vocabulary = read_table(spark, data_dir, "linear_terms")
+    return triage.coverage_by_day(traffic, vocabulary, is_small(spark, data_dir, "linear_terms"))
 
 
 def approx_probability_quantiles(spark: SparkSession, data_dir: str, vote: TwoModelVote = TwoModelVote()) -> DataFrame:
@@ -55,4 +57,6 @@ def approx_frequent_words(spark: SparkSession, data_dir: str, vote: TwoModelVote
     """Estimate the dominant words of the traffic called hateful, without counting every word."""
     hateful = voted_log(spark, data_dir, vote, spread=True).where(vote.is_hate())
     occurrences = hateful.select(F.explode(words(F.col("text"))).alias("word"))
-    return sketches.frequent_words(occurrences.join(read_lookup(spark, data_dir, "stop_words"), "word", "left_anti"))
+    stop_words = read_table(spark, data_dir, "stop_words").withColumn("is_stop_word", F.lit(True))
+    marked = look_up(occurrences, stop_words, "word", is_small(spark, data_dir, "stop_words"))
+    return sketches.frequent_words(marked.where(F.col("is_stop_word").isNull()))

@@ -16,13 +16,13 @@ from flagstone.operators import requests, scoring, terms
 from flagstone.operators.requests import BULK, DEBUG, STANDARD, Service
 from flagstone.plans import inputs
 from flagstone.sources.storage import job_folder
-from flagstone.sources.tables import read_lookup, read_table, write_table, write_tables
+from flagstone.sources.tables import is_small, read_table, write_table, write_tables
 
 
 def score_saved_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every post's number of known terms and its probability under the saved logistic model."""
-    model = read_lookup(spark, data_dir, "linear_terms")
-    return terms.linear_scores(inputs.all_texts(spark, data_dir), "post_id", model)
+    posts, model = inputs.all_texts(spark, data_dir), read_table(spark, data_dir, "linear_terms")
+    return terms.linear_scores(posts, "post_id", model, is_small(spark, data_dir, "linear_terms"))
 
 
 def _score_trees(spark: SparkSession, data_dir: str, member: str, model_dir: str | None) -> DataFrame:

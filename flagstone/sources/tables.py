@@ -113,11 +113,15 @@ def read_table(
     return frame
 
 
+def is_small(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether a table's files are small enough to broadcast it."""
+    return storage.size_in_bytes(spark, table_path(data_dir, name)) <= _MAX_BROADCAST_FILE_BYTES
+
+
 def read_lookup(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a list or vocabulary to join with: broadcast if its files are small, else joined by shuffle."""
+    """Read a list to join with rows that are already counted by word: broadcast if small, else shuffled."""
     frame = read_table(spark, data_dir, name)
-    is_small = storage.size_in_bytes(spark, table_path(data_dir, name)) <= _MAX_BROADCAST_FILE_BYTES
-    return frame.hint("broadcast") if is_small else frame
+    return frame.hint("broadcast") if is_small(spark, data_dir, name) else frame
 
 
 def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = (), dictionary: bool = True) -> DataFrame:

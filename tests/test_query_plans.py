@@ -55,18 +55,29 @@ def test_jobs_on_scores_do_not_read_texts(spark, tiny_dir, job):
 @pytest.mark.parametrize(
     ("job", "expected"),
     [
-        (features.tfidf_weights, [["post_id"]]),
+        (features.tfidf_weights, []),
         (prediction.score_saved_linear, [["post_id"], ONE_TOTAL]),
         (prediction.score_saved_semantic_trees, []),
         (monitoring.vocabulary_coverage_by_day, [["score_id", "day"], ["day"]]),
         (monitoring.false_positive_words, [["word"], ONE_TOTAL]),
-        (monitoring.member_disagreement, []),
+        (monitoring.member_disagreement, [["_part"]]),
     ],
 )
 def test_jobs_shuffle_only_where_they_must(spark, tiny_dir, job, expected):
     assert shuffle_keys(physical_plan(job(spark, tiny_dir))) == expected
 
 
+@pytest.mark.parametrize(
+    "job", [exploration.approx_vocabulary_size, monitoring.approx_probability_quantiles, monitoring.member_disagreement]
+)
+def test_sketches_and_top_lists_keep_the_splits_of_their_scan(spark, tiny_dir, job):
+    assert "Coalesce" not in physical_plan(job(spark, tiny_dir))
+
+
+def test_running_totals_scan_the_log_once(spark, tiny_dir):
+    assert physical_plan(quality.average_precision(spark, tiny_dir)).count("FileScan") == 1
+
+
 def test_words_are_cut_to_the_top_before_they_meet_by_class(spark, tiny_dir):
     plan = physical_plan(exploration.top_words_by_class(spark, tiny_dir))
     assert "SortMergeJoin" not in plan and re.search(r"WindowGroupLimit .* Partial", plan)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from flagstone.operators.ordering import Ranges, running_totals
 from flagstone.operators.selection import Span, values_at_ranks
-from flagstone.operators.skew import find_hot_keys, repeat_rows, salted_left_join, sampled, with_row_key
+from flagstone.operators.skew import find_hot_keys, look_up, repeat_rows, salted_left_join, sampled, with_row_key
 from tests.support import assert_same_rows
 
 
@@ -23,7 +23,8 @@ def test_salted_join_equals_the_plain_join(spark, as_if_large):
     left = keyed(spark, 900, "if(id % 3 = 0, -1, if(id < 160, -3, if(id < 400, null, id - 402)))", "a")
     right = keyed(spark, 900, "if(id % 3 = 0, -2, if(id < 190, -3, if(id < 400, null, id * 2 - 801)))", "b")
     third = keyed(spark, 300, "case when id < 100 then -4 else id - 102 end", "c")
-    assert find_hot_keys([left, right, third], "key") == {"-1": 0, None: 0, "-2": 1, "-3": 1, "-4": 2}
+    owners = {key: hot.side for key, hot in find_hot_keys([left, right, third], "key").items()}
+    assert owners == {"-1": 0, None: 0, "-2": 1, "-3": 1, "-4": 2}
     plain = left.join(right, "key", "left").join(third, "key", "left")
     assert_same_rows(salted_left_join(left, [right, third], "key", [left, right, third]), plain)
 
@@ -35,6 +36,13 @@ def test_salted_join_spreads_exact_copies_on_the_right(spark, as_if_large):
     assert largest_share(joined.withColumn("task", F.spark_partition_id()), "task") < 0.25
 
 
+def test_a_word_with_a_third_of_the_rows_is_spread_in_a_large_lookup(spark, as_if_large):
+    words, table = keyed(spark, 60_000, "if(id % 3 = 0, 0, id)", "a"), keyed(spark, 30_000, "id", "b")
+    joined = look_up(words, table, "key", is_small=False)
+    assert largest_share(joined.withColumn("task", F.spark_partition_id()), "task") < 0.25
+    assert joined.agg(F.count("*"), F.count("b")).first() == (60_000, 40_000)
+
+
 def test_repeated_rows_are_numbered_and_spread(spark, as_if_large):
     repeated = repeat_rows(spark.range(4).selectExpr("id", "array(0L, 1L, 2L, 200000L)[int(id)] as times"), "times")
     found = repeated.groupBy("id").agg(F.count("*"), F.count_distinct("copy"), F.max("copy")).collect()
