@@ -20,7 +20,9 @@ from flagstone.sources.tables import read_table
 
 Vote = TwoModelVote | ThreeModelVote
 
+# A folder keeps the vote that was saved last, and apart from it the last one of each kind.
 VOTE_FILE = "ensemble.json"
+_VOTE_FILES = {TwoModelVote: "vote_of_two.json", ThreeModelVote: "vote_of_three.json"}
 
 # Where each member lies in a model folder, and which tables of a data folder it is made of.
 MEMBER_FOLDERS = {"p_lr": "lr_tfidf", "p_boost_tfidf": "boosted_tfidf", "p_boost_semantic": "boosted_semantic"}
@@ -79,27 +81,38 @@ def saved_model(spark: SparkSession, data_dir: str, member: str, model_dir: str
     return load(spark, model_dir or data_dir, [member])[member]
 
 
-def saved_ensemble(spark: SparkSession, data_dir: str, vote: Vote, model_dir: str | None = None) -> Ensemble:
-    """A vote's members from a model folder, or else from the model tables of the data folder.
+def saved_ensemble(
+    spark: SparkSession, data_dir: str, default: Vote, model_dir: str | None = None, vote: Vote | None = None
+) -> Ensemble:
+    """The ensemble of a model folder, or else of the model tables of the data folder.
 
-    The standard calibrator fits the tables only. A folder's own takes its place, or none if it has none.
+    The vote in force is `vote` if given, else the folder's own of the same kind as `default`, else `default`.
     """
     if not model_dir:
+        vote = vote or default
         return Ensemble(_models_from_tables(spark, data_dir, vote.members), vote)
-    if isinstance(vote, ThreeModelVote) and vote.calibrator is STANDARD_CALIBRATOR:
-        vote = replace(vote, calibrator=store.load_calibrator(spark, model_dir))
-    return Ensemble(_models_from_folder(spark, model_dir, vote.members), vote)
+    in_force = vote or load_vote(spark, model_dir, type(default)) or default
+    if isinstance(in_force, ThreeModelVote):
+        calibrator = (vote or default).calibrator
+        if calibrator is STANDARD_CALIBRATOR:
+            # That one fits the tables only. The folder's own takes its place, or none if it has none.
+            with_vote = None if in_force.calibrator is STANDARD_CALIBRATOR else in_force.calibrator
+            calibrator = store.load_calibrator(spark, model_dir) or with_vote
+        in_force = replace(in_force, calibrator=calibrator)
+    return Ensemble(_models_from_folder(spark, model_dir, in_force.members), in_force)
 
 
 def save_vote(spark: SparkSession, vote: Vote, folder: str) -> None:
-    storage.write_json(spark, f"{folder}/{VOTE_FILE}", {"members": vote.members, "settings": asdict(vote)})
+    for name in (_VOTE_FILES[type(vote)], VOTE_FILE):
+        storage.write_json(spark, f"{folder}/{name}", {"members": vote.members, "settings": asdict(vote)})
 
 
-def load_vote(spark: SparkSession, folder: str) -> Vote:
-    """The vote saved in a folder; without one, the default vote of three models."""
-    if not storage.exists(spark, f"{folder}/{VOTE_FILE}"):
-        return ThreeModelVote()
-    saved = storage.read_json(spark, f"{folder}/{VOTE_FILE}")
+def load_vote(spark: SparkSession, folder: str, kind: type | None = None) -> Vote | None:
+    """The vote that was last saved in a folder, or the last of one `kind`; None if there is none."""
+    path = f"{folder}/{_VOTE_FILES[kind] if kind else VOTE_FILE}"
+    if not storage.exists(spark, path):
+        return None
+    saved = storage.read_json(spark, path)
     settings = saved["settings"]
     if tuple(saved["members"]) == TwoModelVote.members:
         return TwoModelVote(**settings)
@@ -119,8 +132,8 @@ def save_ensemble(spark: SparkSession, ensemble: Ensemble, folder: str) -> None:
 
 
 def load_ensemble(spark: SparkSession, folder: str) -> Ensemble:
-    """Load a model folder's members and vote. A calibrator saved in the folder is put to use."""
-    vote = load_vote(spark, folder)
+    """Load a model folder's last vote, or the default of three models, with its members and calibrator."""
+    vote = load_vote(spark, folder) or ThreeModelVote()
     if isinstance(vote, ThreeModelVote):
         vote = replace(vote, calibrator=store.load_calibrator(spark, folder) or vote.calibrator)
     return Ensemble(_models_from_folder(spark, folder, vote.members), vote)

@@ -1,13 +1,14 @@
 """Jobs that score a labelled file with saved models and report how well they do.
 
-They use the model tables of the data folder, or the trained models in `model_dir` if that is given. For
-a quick look, `class_cap` evaluates a sample with at most that many posts per class.
+They use the model tables of the data folder, or the trained models in `model_dir` if that is given. A model
+folder is used with the vote that was saved in it, unless the job is given a `vote`.
 """
 
 from __future__ import annotations
 
 from collections import ChainMap
 from collections.abc import Sequence
+from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,7 +40,9 @@ def quality_sections(scored: DataFrame, predicted: Column, thresholds: Sequence[
     }
 
 
-def write_evaluation(scored: DataFrame, predicted: Column, folder: str, n_first: int = 10, n_worst: int = 3) -> dict:
+def write_evaluation(
+    scored: DataFrame, predicted: Column, folder: str, n_first: int = 10, n_worst: int = 3, **more: object
+) -> dict:
     """Write and return the full report on posts with `post_id`, `text`, `label` and `p`, scoring them once."""
     shown = preview(F.col("text"), _PREVIEW_CHARACTERS).alias("text")
     with cached(scored.select("post_id", shown, "label", "p", F.lit("all").alias("posts"))) as rows:
@@ -48,11 +51,13 @@ def write_evaluation(scored: DataFrame, predicted: Column, folder: str, n_first:
             "first_predictions": metrics.first_predictions(rows, "post_id", predicted, n_first, _PREVIEW_CHARACTERS),
             "worst_errors": metrics.confident_mistakes(rows, "post_id", predicted, n_worst, _PREVIEW_CHARACTERS),
         }
-        return write_report(scored.sparkSession, folder, sections)
+        return write_report(scored.sparkSession, folder, more | sections)
 
 
-def _capped(posts: DataFrame, class_cap: int | None) -> DataFrame:
-    return sampling.capped_sample(posts, "post_id", class_cap) if class_cap else posts
+def evaluate_vote(members: DataFrame, vote: TwoModelVote, folder: str, **more: object) -> dict:
+    """`write_evaluation` of a vote on the members' probabilities, showing its weights and thresholds."""
+    voted = members.withColumn("p", vote.probability())
+    return write_evaluation(voted, vote.is_hate(), folder, vote=asdict(vote), **more)
 
 
 def _schema(counts: Sequence[str], ratios: Sequence[str]) -> str:
@@ -63,18 +68,16 @@ def evaluate_ensemble(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    vote: TwoModelVote = EVALUATION_VOTE,
+    vote: TwoModelVote | None = None,
     model_dir: str | None = None,
-    class_cap: int | None = None,
 ) -> DataFrame:
     """Evaluate the two-model ensemble on the whole evaluation file, and save it beside its report."""
     folder = job_folder(spark, output_dir, "evaluate")
-    ensemble = saved_ensemble(spark, data_dir, vote, model_dir)
-    posts = _capped(inputs.holdout_texts(spark, data_dir), class_cap)
-    members = scoring.with_probabilities(posts, ensemble.models)
+    ensemble = saved_ensemble(spark, data_dir, EVALUATION_VOTE, model_dir, vote)
+    members = scoring.with_probabilities(inputs.holdout_texts(spark, data_dir), ensemble.models)
     steps = {
         "save": partial(save_ensemble, spark, ensemble, f"{folder}/ensemble"),
-        "report": partial(write_evaluation, members.withColumn("p", vote.probability()), vote.is_hate(), folder),
+        "report": partial(evaluate_vote, members, ensemble.vote, folder),
     }
     report = concurrently(spark, steps)["report"]
     figures = dict(ChainMap(*report["summary"], *report["roc"], *report["probabilities"]))
@@ -82,16 +85,11 @@ def evaluate_ensemble(
 
 
 def evaluate_lexical_only(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    model_dir: str | None = None,
-    class_cap: int | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """The fast evaluation: the linear model alone on the whole labelled file, per threshold."""
     model = saved_model(spark, data_dir, "p_lr", model_dir)
-    posts = _capped(inputs.labelled_texts(spark, data_dir, spread=True), class_cap)
-    scored = scoring.with_probabilities(posts, {"p": model})
+    scored = scoring.with_probabilities(inputs.labelled_texts(spark, data_dir, spread=True), {"p": model})
     folder = job_folder(spark, output_dir, "evaluate")
     report = write_evaluation(scored, F.col("p") >= DECISION_THRESHOLD, folder, n_first=15, n_worst=5)
     rows = [row | report["roc"][0] for row in report["thresholds"]]
@@ -99,19 +97,19 @@ def evaluate_lexical_only(
 
 
 def evaluate_ensemble_stages(
-    spark: SparkSession, data_dir: str, vote: ThreeModelVote = CALIBRATED_VOTE, model_dir: str | None = None
+    spark: SparkSession, data_dir: str, vote: ThreeModelVote | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """What each part of the full ensemble adds: ROC-AUC, Brier score and F1 on the evaluation file.
 
     The stages are the three members, their vote, the vote after the rule layer and, if there is a
     calibrator, after that. Each predicts hate from the vote's upper threshold.
     """
-    ensemble = saved_ensemble(spark, data_dir, vote, model_dir)
-    stages = [*vote.members, "raw_prob", "final_prob", "calibrated_prob"]
+    ensemble = saved_ensemble(spark, data_dir, CALIBRATED_VOTE, model_dir, vote)
+    stages = [*ensemble.vote.members, "raw_prob", "final_prob", "calibrated_prob"]
     traced = checkpointed(scoring.classify(inputs.holdout_texts(spark, data_dir), ensemble).select("label", *stages))
     scores = traced.unpivot("label", stages, "stage", "p").where(F.col("p").isNotNull())
     counted = scores.groupBy("stage").agg(
-        metrics.brier_score(F.col("p")).alias("brier"), *metrics.cell_counts(F.col("p") >= vote.high)
+        metrics.brier_score(F.col("p")).alias("brier"), *metrics.cell_counts(F.col("p") >= ensemble.vote.high)
     )
     return counted.join(curves.area_under_roc(scores, ["stage"]), "stage").select(
         "stage", "roc_auc", "brier", *metrics.figures(*metrics.QUALITY)

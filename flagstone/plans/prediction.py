@@ -1,6 +1,7 @@
 """Jobs that score posts and answer prediction requests with saved models.
 
-They use the model tables of the data folder, or the trained models in `model_dir` if that is given.
+They use the model tables of the data folder, or the trained models in `model_dir` if that is given. A model
+folder is used with the vote that was saved in it, unless the job is given a `vote`.
 """
 
 from __future__ import annotations
@@ -80,37 +81,37 @@ def predict_two_models(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    vote: TwoModelVote = TwoModelVote(),
+    vote: TwoModelVote | None = None,
     model_dir: str | None = None,
 ) -> DataFrame:
     """Answer requests with the lexical and the semantic model, demoting weak hate verdicts."""
-    asked = read_table(spark, data_dir, "predict_requests")
-    return answer_requests(asked, saved_ensemble(spark, data_dir, vote, model_dir), STANDARD, output_dir)
+    ensemble = saved_ensemble(spark, data_dir, TwoModelVote(), model_dir, vote)
+    return answer_requests(read_table(spark, data_dir, "predict_requests"), ensemble, STANDARD, output_dir)
 
 
 def predict_three_models(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    vote: ThreeModelVote = CALIBRATED_VOTE,
+    vote: ThreeModelVote | None = None,
     model_dir: str | None = None,
 ) -> DataFrame:
     """Answer requests with the full ensemble: three models, the rule layer and the calibrator."""
-    asked = read_table(spark, data_dir, "predict_requests")
-    return answer_requests(asked, saved_ensemble(spark, data_dir, vote, model_dir), STANDARD, output_dir)
+    ensemble = saved_ensemble(spark, data_dir, CALIBRATED_VOTE, model_dir, vote)
+    return answer_requests(read_table(spark, data_dir, "predict_requests"), ensemble, STANDARD, output_dir)
 
 
 def predict_in_chunks(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    vote: ThreeModelVote = ThreeModelVote(),
+    vote: ThreeModelVote | None = None,
     model_dir: str | None = None,
 ) -> DataFrame:
-    """Answer bulk requests of any length, chunk by chunk, and write one response per request."""
+    """Answer bulk requests of any length, chunk by chunk and uncalibrated, and write one response per request."""
     folder = job_folder(spark, output_dir, "predict")
     asked = read_table(spark, data_dir, "predict_requests")
-    answers = answer_requests(asked, saved_ensemble(spark, data_dir, vote, model_dir), BULK, folder)
+    answers = answer_requests(asked, saved_ensemble(spark, data_dir, ThreeModelVote(), model_dir, vote), BULK, folder)
     write_table(requests.responses(answers), f"{folder}/responses")
     return answers
 
@@ -119,17 +120,17 @@ def predict_debug_records(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    vote: ThreeModelVote = CALIBRATED_VOTE,
+    vote: ThreeModelVote | None = None,
     model_dir: str | None = None,
 ) -> DataFrame:
     """The full trace of each requested text, for triage: members, rule flags and every probability."""
     asked = read_table(spark, data_dir, "predict_requests")
-    ensemble = saved_ensemble(spark, data_dir, vote, model_dir)
+    ensemble = saved_ensemble(spark, data_dir, CALIBRATED_VOTE, model_dir, vote)
     traces = scoring.classify(requests.accepted_texts(asked, DEBUG), ensemble).select(
         "request_id",
         "text_index",
         "text",
-        *vote.members,
+        *ensemble.vote.members,
         *FLAGS,
         "multiplier",
         F.col("raw_prob").alias("raw_ensemble_prob"),

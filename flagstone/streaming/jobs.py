@@ -43,13 +43,13 @@ def stream_predict_requests(
     data_dir: str,
     output_dir: str | None = None,
     pace: Pace = Pace(),
-    vote: Vote = CALIBRATED_VOTE,
+    vote: Vote | None = None,
     model_dir: str | None = None,
 ) -> DataFrame:
     """Answer each arriving request once, with the model tables or the trained models in `model_dir`."""
     folder = job_folder(spark, output_dir, "predictions")
     asked = read_arrivals(spark, data_dir, "predict_requests", pace)
-    ensemble = saved_ensemble(spark, data_dir, vote, model_dir)
+    ensemble = saved_ensemble(spark, data_dir, CALIBRATED_VOTE, model_dir, vote)
     outputs = {
         "predictions": requests.predictions(asked, requests.STANDARD, ensemble),
         "rejected": requests.rejected(asked, requests.STANDARD),

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from flagstone.functions.decisions import CALIBRATED_VOTE, Calibrator, ThreeModelVote
+from flagstone.functions.decisions import CALIBRATED_VOTE, Calibrator, ThreeModelVote, TwoModelVote
 from flagstone.functions.rules import RuleSet
 from flagstone.models import store
 from flagstone.models.ensemble import load_ensemble, load_vote, save_ensemble, saved_ensemble
@@ -16,6 +16,7 @@ from flagstone.plans import draws, evaluation, features, inputs, prediction, vot
 from flagstone.session import setting
 from flagstone.sources.reports import read_report
 from flagstone.sources.tables import read_table
+from flagstone.streaming.jobs import stream_predict_requests
 from tests import brute_force, odd_rows
 from tests.support import assert_same_rows, data_folder, physical_plan, read_rows
 
@@ -110,8 +111,26 @@ def test_jobs_use_a_model_folder_with_its_own_calibrator_or_none(spark, odd_dir,
     save_ensemble(spark, saved_ensemble(spark, odd_dir, ThreeModelVote()), str(tmp_path))
     from_folder = prediction.predict_three_models(spark, odd_dir, model_dir=str(tmp_path))
     assert_same_rows(from_folder, prediction.predict_three_models(spark, odd_dir, vote=ThreeModelVote()))
-    quick = evaluation.evaluate_lexical_only(spark, odd_dir, model_dir=str(tmp_path), class_cap=7).first()
-    assert (quick.tn + quick.fp, quick.fn + quick.tp) == (7, 7)
+    lexical = evaluation.evaluate_lexical_only(spark, odd_dir, model_dir=str(tmp_path)).first()
+    assert lexical.tn + lexical.fp + lexical.fn + lexical.tp == inputs.labelled_texts(spark, odd_dir).count()
+
+
+def test_every_scorer_follows_the_votes_saved_in_its_model_folder(spark, tiny_dir, tmp_path):
+    folder, of_three = f"{tmp_path}/models", ThreeModelVote(weights=(0.8, 0.1, 0.1), high=0.7)
+    winner = TwoModelVote(lexical_weight=1.0, semantic_weight=0.0, high=0.7)
+    save_ensemble(spark, saved_ensemble(spark, tiny_dir, of_three), folder)
+    voting.ensemble_config_search(spark, tiny_dir, folder, [replace(winner, high=1.0), winner])
+    for job, vote in [
+        (prediction.predict_two_models, winner),
+        (prediction.predict_three_models, of_three),
+        (stream_predict_requests, of_three),
+    ]:
+        assert_same_rows(job(spark, tiny_dir, model_dir=folder), job(spark, tiny_dir, vote=vote))
+    expected = scoring.classify(inputs.all_texts(spark, tiny_dir), saved_ensemble(spark, tiny_dir, winner))
+    found = prediction.classify_posts(spark, tiny_dir, model_dir=folder)
+    assert_same_rows(found, expected.selectExpr("post_id", "served_label as label", "confidence"))
+    evaluation.evaluate_ensemble(spark, tiny_dir, f"{tmp_path}/report", model_dir=folder)
+    assert TwoModelVote(**read_report(spark, f"{tmp_path}/report")["vote"]) == winner
 
 
 def test_saving_replaces_a_model_and_loading_names_a_missing_piece(spark, odd_dir, tmp_path):
