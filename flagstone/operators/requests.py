@@ -76,12 +76,17 @@ def accepted_texts(requests: DataFrame, service: Service) -> DataFrame:
     return texts.drop("batch_size")
 
 
-def predictions(requests: DataFrame, service: Service, ensemble: Ensemble) -> DataFrame:
-    """The `label` and `confidence` of every accepted text, for a table or a stream of requests."""
-    decided = classify(accepted_texts(requests, service), ensemble)
+def answers(texts: DataFrame, ensemble: Ensemble) -> DataFrame:
+    """The `label` and `confidence` of each of the `accepted_texts`."""
+    decided = classify(texts, ensemble)
     return decided.select("request_id", "text_index", F.col("served_label").alias("label"), "confidence")
 
 
+def predictions(requests: DataFrame, service: Service, ensemble: Ensemble) -> DataFrame:
+    """The `answers` to all texts that a service accepts."""
+    return answers(accepted_texts(requests, service), ensemble)
+
+
 def responses(predicted: DataFrame) -> DataFrame:
     """One row per request with its `predictions` in text order; no longer than the request's own row."""
     in_order = F.sort_array(F.collect_list(F.struct("text_index", "label", "confidence")))

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from flagstone.functions.decisions import CALIBRATED_VOTE, TwoModelVote
 from flagstone.functions.numbers import are_probabilities
@@ -23,6 +24,8 @@ from flagstone.sources.tables import read_table
 from flagstone.streaming.arrivals import Pace, read_arrivals, run
 from flagstone.streaming.upserts import UpsertTable
 
+_PREDICTIONS = "request_id bigint, text_index int, label string, confidence double"
+
 
 def _append_to(stream: DataFrame, path: str) -> DataStreamWriter:
     return stream.writeStream.format("parquet").option("path", path)
@@ -50,12 +53,19 @@ def stream_predict_requests(
     folder = job_folder(spark, output_dir, "predictions")
     asked = read_arrivals(spark, data_dir, "predict_requests", pace)
     ensemble = saved_ensemble(spark, data_dir, CALIBRATED_VOTE, model_dir, vote)
-    outputs = {
-        "predictions": requests.predictions(asked, requests.STANDARD, ensemble),
-        "rejected": requests.rejected(asked, requests.STANDARD),
+    table = UpsertTable(spark, f"{folder}/predictions", [], StructType.fromDDL(_PREDICTIONS))
+
+    def answer(texts: DataFrame, batch: int) -> None:
+        # Large models are joined, which reads the batch more than once and which a stream itself would not allow.
+        with cached(texts):
+            table.upsert(requests.answers(texts, ensemble), batch)
+
+    writers = {
+        "predictions": requests.accepted_texts(asked, requests.STANDARD).writeStream.foreachBatch(answer),
+        "rejected": _append_to(requests.rejected(asked, requests.STANDARD), f"{folder}/rejected"),
     }
-    run(spark, {name: _append_to(stream, f"{folder}/{name}") for name, stream in outputs.items()}, folder, pace)
-    return spark.read.schema(outputs["predictions"].schema).parquet(f"{folder}/predictions")
+    run(spark, writers, folder, pace)
+    return table.read()
 
 
 def stream_merge_results(
@@ -63,9 +73,9 @@ def stream_merge_results(
 ) -> DataFrame:
     """Keep the merged table current while result and error files arrive in any order.
 
-    The stored table has one row per distinct text and id, with counts of its copies and of the id's
-    lines. An arrival rewrites only the rows of the ids it names, and an id with millions of lines costs
-    no more than any other. Reading spells the counts out as rows.
+    The stored table has one narrow row per id, with the counts of its lines. An arrival rewrites only the rows
+    of the ids it names and reads no text, and an id with millions of lines costs no more than any other.
+    Reading joins the texts and spells the counts out as rows.
     """
     folder = job_folder(spark, output_dir, "merged")
     text_map = read_table(spark, data_dir, "text_map")
@@ -73,23 +83,14 @@ def stream_merge_results(
         text_map, *(read_arrivals(spark, data_dir, name, pace) for name in ("result_lines", "error_lines"))
     )
     counts = merging.line_counts(arriving)
-    no_lines = dict.fromkeys(counts.drop("custom_id").columns, F.lit(0).cast("bigint"))
-    unanswered = merging.distinct_texts(text_map.withColumns(no_lines))
-    table = UpsertTable(spark, f"{folder}/merged", ["custom_id", "text"], unanswered.schema)
-    if table.is_new():
-        table.upsert(unanswered, -1)
-
-    def merge_arrival(changed: DataFrame, batch: int) -> None:
-        with cached(changed):
-            table.upsert(merging.texts_with_counts(text_map, changed), batch)
-
+    table = UpsertTable(spark, f"{folder}/line_counts", ["custom_id"], counts.schema)
     unreadable = service_lines.unreadable_lines(arriving.results(), arriving.errors())
     writers = {
-        "merged": counts.writeStream.outputMode("update").foreachBatch(merge_arrival),
+        "line_counts": counts.writeStream.outputMode("update").foreachBatch(table.upsert),
         "unreadable_lines": _append_to(unreadable, f"{folder}/unreadable_lines"),
     }
     run(spark, writers, folder, pace)
-    return merging.spell_out(table.read())
+    return merging.spell_out(text_map, table.read())
 
 
 def stream_upsert_verdicts(

@@ -18,9 +18,10 @@ MANIFEST_FILE = "table.json"
 class UpsertTable:
     """Each micro-batch adds a folder with only its changed rows; `read` takes the newest row per key.
 
-    So a batch costs what it changes, not what the table holds. Once there are `max_parts` folders, the
-    next batch rewrites them as one. `table.json` lists the folders in use and is written last, which
-    makes a batch atomic and its replay after a crash harmless.
+    So a batch costs what it changes, not what the table holds. Beyond `max_parts` folders, the newest
+    are merged; an older one joins in only when they have grown to half its size, so a large base is seldom
+    rewritten. `table.json` lists the folders in use and is written last, which makes a batch atomic and its
+    replay after a crash harmless. Without `keys`, rows are only ever added.
     """
 
     spark: SparkSession
@@ -33,13 +34,10 @@ class UpsertTable:
         path = f"{self.folder}/{MANIFEST_FILE}"
         return storage.read_json(self.spark, path) if storage.exists(self.spark, path) else {"batch": None, "parts": []}
 
-    def is_new(self) -> bool:
-        return not self._manifest()["parts"]
-
     def _newest(self, parts: Sequence[str]) -> DataFrame:
         schema = StructType(list(self.schema)).add("_batch", "long")
         rows = self.spark.read.schema(schema).parquet(*(f"{self.folder}/{part}" for part in parts))
-        if len(parts) < 2:
+        if len(parts) < 2 or not self.keys:
             return rows
         return rows.groupBy(*self.keys).agg(F.max_by(F.struct(*schema.names), "_batch").alias("row")).select("row.*")
 
@@ -48,14 +46,25 @@ class UpsertTable:
         rows.write.parquet(f"{self.folder}/{part}")
         return part
 
+    def _compacted(self, parts: Sequence[str]) -> list[str]:
+        sizes = [storage.size_in_bytes(self.spark, f"{self.folder}/{part}") for part in parts]
+        first = len(parts) - 2
+        while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        return [*parts[:first], self._add(self._newest(parts[first:]))]
+
     def upsert(self, changes: DataFrame, batch: int) -> None:
         """Store a micro-batch that has at most one row per key. Pass this to `foreachBatch`."""
         manifest = self._manifest()
         if manifest["parts"] and batch < manifest["batch"]:
             raise RuntimeError(f"{self.folder} is ahead of the stream's checkpoint; start both anew")
+        if batch == manifest["batch"] and not self.keys:
+            # Its rows are stored already, but it must still run for the stream to commit its state.
+            changes.write.format("noop").mode("append").save()
+            return
         parts = [*manifest["parts"], self._add(changes.withColumn("_batch", F.lit(batch).cast("bigint")))]
         if len(parts) > self.max_parts:
-            parts = [self._add(self._newest(parts))]
+            parts = self._compacted(parts)
         storage.write_json(self.spark, f"{self.folder}/{MANIFEST_FILE}", {"batch": batch, "parts": parts})
 
     def read(self) -> DataFrame:

@@ -10,7 +10,6 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from flagstone.operators import merging
 from flagstone.streaming import jobs, jobs_sql
 from flagstone.streaming.arrivals import Pace
 from flagstone.streaming.upserts import UpsertTable
@@ -58,8 +57,7 @@ def test_shuffled_files_and_a_restart_give_the_batch_result(spark, odd_dir, tmp_
 
 
 @pytest.mark.parametrize("order", [("result_lines", "error_lines"), ("error_lines", "result_lines")])
-def test_errors_count_whether_they_come_before_or_after_results(spark, odd_dir, tmp_path, monkeypatch, order):
-    monkeypatch.setattr(merging, "MAX_BROADCAST_BYTES", 300)
+def test_errors_count_whether_they_come_before_or_after_results(spark, odd_dir, tmp_path, order):
     inbox = Inbox(odd_dir, tmp_path / "inbox", list(order))
     for table in order:
         result = jobs.stream_merge_results(spark, inbox.deliver(0, 1, 2, only=table), f"{tmp_path}/out")
@@ -67,8 +65,9 @@ def test_errors_count_whether_they_come_before_or_after_results(spark, odd_dir,
     assert spark.read.parquet(f"{tmp_path}/out/unreadable_lines").count() == len(odd_rows.UNREADABLE_LINES) + 2
 
 
-def test_a_crash_after_the_write_but_before_the_commit_doubles_nothing(spark, odd_dir, tmp_path, monkeypatch):
-    data_dir, upsert = Inbox(odd_dir, tmp_path / "inbox", ["result_lines"]).deliver(0, 1, 2), UpsertTable.upsert
+@pytest.mark.parametrize("name", ["stream_upsert_verdicts", "stream_predict_requests"])
+def test_a_crash_after_the_write_but_before_the_commit_doubles_nothing(spark, odd_dir, tmp_path, monkeypatch, name):
+    data_dir, upsert = Inbox(odd_dir, tmp_path / "inbox", STREAMED[name]).deliver(0, 1, 2), UpsertTable.upsert
 
     def upsert_then_crash(table, changes, batch):
         upsert(table, changes, batch)
@@ -77,9 +76,9 @@ def test_a_crash_after_the_write_but_before_the_commit_doubles_nothing(spark, od
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(UpsertTable, "upsert", upsert_then_crash)
-        jobs.stream_upsert_verdicts(spark, data_dir, f"{tmp_path}/out", Pace(max_files=1))
-    result = jobs.stream_upsert_verdicts(spark, data_dir, f"{tmp_path}/out", Pace(max_files=1))
-    assert_same_rows(result, run_sql(jobs_sql.STREAM_UPSERT_VERDICTS, odd_dir))
+        getattr(jobs, name)(spark, data_dir, f"{tmp_path}/out", Pace(max_files=1))
+    result = getattr(jobs, name)(spark, data_dir, f"{tmp_path}/out", Pace(max_files=1))
+    assert_same_rows(result, run_sql(getattr(jobs_sql, name.upper()), odd_dir))
 
 
 def test_the_upsert_table_compacts_and_keeps_the_newest_rows(spark, tmp_path):
@@ -93,3 +92,16 @@ def test_the_upsert_table_compacts_and_keeps_the_newest_rows(spark, tmp_path):
     assert len({Path(name).parent for name in table.read().inputFiles()}) == 2
     with pytest.raises(RuntimeError, match="ahead"):
         table.upsert(changes(0), 0)
+
+
+def test_small_batches_neither_read_nor_rewrite_a_large_base(spark, tmp_path, monkeypatch):
+    base = spark.range(100_000).selectExpr("id as key", "hash(id) as value")
+    table, newest, merged = UpsertTable(spark, str(tmp_path), ["key"], base.schema), UpsertTable._newest, []
+    table.upsert(base, 0)
+    [base_part] = tmp_path.glob("part-*")
+    monkeypatch.setattr(UpsertTable, "_newest", lambda self, parts: merged.extend(parts) or newest(self, parts))
+    for batch in range(1, 19):
+        table.upsert(spark.sql(f"select {batch % 5}L as key, {batch} as value"), batch)
+    assert len(merged) == 16 and base_part.name not in merged
+    assert dict(table.read().where("key < 5").collect()) == {0: 15, 1: 16, 2: 17, 3: 18, 4: 14}
+    assert table.read().count() == 100_000
