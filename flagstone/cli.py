@@ -16,8 +16,10 @@ from flagstone.models.features import Features
 from flagstone.models.store import encoder_from
 from flagstone.models.transformer import TransformerEncoder
 from flagstone.operators.training import RECIPES
+from flagstone.operators.tuning import EmbeddingGrid
 from flagstone.plans import (
     assembly,
+    auditing,
     calibrating,
     draws,
     evaluation,
@@ -28,6 +30,7 @@ from flagstone.plans import (
     prediction,
     quality,
     trainers,
+    vector_training,
     voting,
     workflows,
 )
@@ -47,6 +50,7 @@ _JOB_MODULES = (
     prediction,
     voting,
     evaluation,
+    auditing,
     quality,
     monitoring,
     streams,
@@ -97,7 +101,8 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _encoder(spark: SparkSession, args: argparse.Namespace) -> Features | None:
     if args.transformer:
-        return TransformerEncoder(args.transformer, args.width, batch_size=args.batch_size)
+        batch_size = args.batch_size or TransformerEncoder.batch_size
+        return TransformerEncoder(args.transformer, args.width, batch_size=batch_size)
     return encoder_from(spark.read.parquet(args.token_vectors)) if args.token_vectors else None
 
 
@@ -106,6 +111,22 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return trainers.train_on_merged(spark, args.merged, args.model, args.save, args.sample, encoder, args.output)
 
 
+def _train_vectors(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return vector_training.train_on_labelled_file(
+        spark,
+        args.csv,
+        _encoder(spark, args),
+        models={name: RECIPES[name] for name in args.models},
+        grid=EmbeddingGrid() if args.grid_search else None,
+        save_dir=args.save,
+        vectors_path=args.vectors,
+        batch_size=args.batch_size,
+        subset_size=args.subset,
+        search_size=args.search_size,
+        output_dir=args.output,
+    )
+
+
 def _calibrate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return calibrating.calibrate_saved_models(spark, args.merged, args.models, args.save, args.sample, args.output)
 
@@ -144,9 +165,22 @@ def _parser() -> argparse.ArgumentParser:
 
     train = command("train", _train, "train, evaluate and save a model on a merged table")
     train.add_argument("model", choices=RECIPES)
-    encoders = train.add_mutually_exclusive_group()
-    encoders.add_argument("--token-vectors", help="table of pretrained token vectors, for models on text vectors")
-    encoders.add_argument("--transformer", help="folder of an ONNX sentence transformer, to use in their place")
+
+    many = command("train-vectors", _train_vectors, "encode a CSV file of content and labels once, and train on that")
+    many.add_argument("csv")
+    many.add_argument(
+        "--models", nargs="+", choices=vector_training.PROBABILITY_COLUMNS, default=list(vector_training.DEFAULT_MODELS)
+    )
+    many.add_argument("--grid-search", action=argparse.BooleanOptionalAction, default=True)
+    many.add_argument("--vectors", help="table of post_id and embedding, to use instead of encoding")
+    many.add_argument("--save", help="folder for the models")
+    many.add_argument("--subset", type=int, help="use this many posts, keeping the class shares")
+    many.add_argument("--search-size", type=int, help="search the grid on this many of the train rows")
+
+    for training in (train, many):
+        encoders = training.add_mutually_exclusive_group()
+        encoders.add_argument("--token-vectors", help="table of pretrained token vectors, for models on text vectors")
+        encoders.add_argument("--transformer", help="folder of an ONNX sentence transformer, to use in their place")
 
     calibrate = command("calibrate", _calibrate, "fit the calibrator of a model folder on a merged table")
     calibrate.add_argument("models", help="folder with the three member models")
@@ -160,9 +194,9 @@ def _parser() -> argparse.ArgumentParser:
     encode.add_argument("transformer", help="folder with model.onnx and tokenizer.json")
     encode.add_argument("data", help="folder of Parquet tables")
 
-    for encoding in (train, encode):
+    for encoding in (train, many, encode):
         encoding.add_argument("--width", type=int, default=TransformerEncoder.width, help="the transformer's dimension")
-        encoding.add_argument("--batch-size", type=int, default=TransformerEncoder.batch_size)
+        encoding.add_argument("--batch-size", type=int, help="texts to encode at a time")
     return parser
 
 

@@ -1,18 +1,18 @@
-"""A stand-in for the user's sentence transformer, since no pretrained network is available offline.
+"""A stand-in for a pretrained sentence transformer, made up for the tests.
 
 It is a real ONNX network, one self-attention layer with a residual connection over `token_vectors`,
-with a word-level tokenizer. The `onnx` package is absent, so the few protobuf messages are written here.
+with a word-level tokenizer. Its few protobuf messages are written here, so the `onnx` package is not needed.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
+from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
 
 from flagstone.models.features import TokenEncoder
 from flagstone.models.transformer import NETWORK_FILE, TOKENIZER_FILE, TransformerEncoder
-from flagstone.plans import features, inputs
-from flagstone.sources.storage import job_folder, write_bytes
+from flagstone.sources.storage import write_bytes
 
 _FLOAT, _INT64 = 1, 7
 
@@ -72,8 +72,6 @@ def attention_network(vectors: np.ndarray) -> bytes:
 
 
 def write_stand_in(spark: SparkSession, weights: TokenEncoder, folder: str) -> TransformerEncoder:
-    from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
-
     ids = {token: index for index, token in enumerate(["[UNK]", *weights.tokens.to_pylist()])}
     tokenizer = Tokenizer(models.WordLevel(ids, unk_token="[UNK]"))
     tokenizer.normalizer = normalizers.Sequence(
@@ -83,9 +81,3 @@ def write_stand_in(spark: SparkSession, weights: TokenEncoder, folder: str) -> T
     write_bytes(spark, f"{folder}/{TOKENIZER_FILE}", tokenizer.to_str().encode())
     write_bytes(spark, f"{folder}/{NETWORK_FILE}", attention_network(np.pad(weights.vectors, ((1, 0), (0, 0)))))
     return TransformerEncoder(folder, width=weights.width)
-
-
-def encode_texts_transformer(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Build the stand-in network, then encode every post with it."""
-    encoder = write_stand_in(spark, inputs.token_encoder(spark, sf_dir), job_folder(spark, None, "stand-in"))
-    return features.encode_with_transformer(spark, sf_dir, encoder)

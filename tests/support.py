@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import math
+from dataclasses import replace
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -13,6 +14,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from flagstone.operators.training import RECIPES, Recipe
+from flagstone.operators.trees import BoostSettings
 from flagstone.sources.tables import COLUMNS
 
 START = datetime(2025, 3, 3, tzinfo=timezone.utc)
@@ -43,6 +46,17 @@ def data_folder(folder: Path, **tables: list[tuple]) -> str:
     return str(folder)
 
 
+def short_recipes(trees: int = 24) -> dict[str, Recipe]:
+    """The recipes with few and shallow trees, as each level of each tree is a Spark job."""
+
+    def shortened(learner):
+        if not isinstance(learner, BoostSettings):
+            return learner
+        return replace(learner, trees=trees, depth=4, learning_rate=0.3, patience=learner.patience and 3)
+
+    return {name: replace(recipe, learner=shortened(recipe.learner)) for name, recipe in RECIPES.items()}
+
+
 def read_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 

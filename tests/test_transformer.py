@@ -1,13 +1,19 @@
-"""Windowing and pooling of the transformer encoder, around a network that is a plain lookup table."""
+"""The transformer encoder: windowing and pooling around a lookup table, and a small ONNX network on Spark."""
 
+import shutil
 from types import SimpleNamespace
 
 import numpy as np
 import pytest
+import tokenizers
 
+from flagstone.models.store import load_model
 from flagstone.models.transformer import TransformerEncoder
-
-tokenizers = pytest.importorskip("tokenizers")
+from flagstone.operators.scoring import with_probabilities
+from flagstone.operators.training import RECIPES
+from flagstone.plans import features, inputs, trainers
+from tests.stand_in_transformer import write_stand_in
+from tests.support import pairwise_auc
 
 IDS = {"[UNK]": 0, "[CLS]": 1, "good": 2, "bad": 3}
 
@@ -48,3 +54,30 @@ def test_long_texts_are_encoded_whole_and_padding_does_not_count(tokenizer, batc
 def test_vectors_have_unit_length_by_default(tokenizer):
     vectors = TransformerEncoder("unused", 4).encode(["good bad", "bad"], tokenizer, OneHotNetwork())
     assert np.linalg.norm(vectors, axis=1) == pytest.approx(1.0)
+
+
+def test_the_onnx_encoder_equals_numpy_on_whole_texts(spark, small_dir, tmp_path):
+    weights = inputs.token_encoder(spark, small_dir)
+    encoder = write_stand_in(spark, weights, f"{tmp_path}/network")
+    tokenizer = tokenizers.Tokenizer.from_file(f"{tmp_path}/network/tokenizer.json")
+    vectors = np.pad(weights.vectors, ((1, 0), (0, 0))).astype(float)
+    texts = inputs.all_texts(spark, small_dir)
+    rows = features.encode_with_transformer(spark, small_dir, encoder).join(texts, "post_id").collect()
+    assert len(rows) == texts.count() and max(len(row.text) for row in rows) > 10_000
+    for row in rows:
+        ids, total = tokenizer.encode(row.text).ids, np.zeros(weights.width)
+        for start in range(0, len(ids), encoder.window):
+            embedded = vectors[ids[start : start + encoder.window]]
+            attention = np.exp(embedded @ embedded.T)
+            total += (embedded + attention / attention.sum(axis=1, keepdims=True) @ embedded).sum(axis=0)
+        assert np.allclose(row.embedding, total / (np.linalg.norm(total) or 1), atol=1e-5)
+
+
+def test_a_saved_model_scores_with_its_own_copy_of_the_network(spark, small_dir, tmp_path):
+    encoder = write_stand_in(spark, inputs.token_encoder(spark, small_dir), f"{tmp_path}/trained-on")
+    posts = inputs.labelled_texts(spark, small_dir)
+    trainers.train_model(posts, "post_id", RECIPES["lr_embedding"], encoder, f"{tmp_path}/out")
+    model = load_model(spark, str(shutil.copytree(tmp_path / "out/model", tmp_path / "shipped")))
+    assert model.features.model_dir.startswith(f"{tmp_path}/shipped/")
+    scored = with_probabilities(inputs.holdout_texts(spark, small_dir), {"p": model}).toPandas()
+    assert pairwise_auc(scored.label, scored.p) > 0.8
