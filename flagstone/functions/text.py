@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import sys
 import unicodedata
-from functools import cache
 from itertools import groupby
 
 from pyspark.sql import Column
@@ -19,7 +18,6 @@ def has_text(text: Column) -> Column:
     return text.isNotNull() & (text != "")
 
 
-@cache
 def _combining_mark() -> str:
     """A pattern for the marks with a non-zero combining class. Vowel signs and variation selectors have none."""
     codes = [ord(mark) for mark in filter(unicodedata.combining, map(chr, range(sys.maxunicode)))]
@@ -28,6 +26,9 @@ def _combining_mark() -> str:
     return r"(?=\p{M})[" + "".join(rf"\x{{{run[0]:x}}}-\x{{{run[-1]:x}}}" for run in runs) + "]"
 
 
+_COMBINING_MARK = _combining_mark()
+
+
 def normalize(text: Column) -> Column:
     """Lower-case a text, decompose it (NFKD) and drop its combining marks.
 
@@ -38,7 +39,7 @@ def normalize(text: Column) -> Column:
     lowered = F.lower(text)
     decomposed = F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), lowered, F.lit(True))
     beyond_ascii = F.octet_length(text) > F.length(text)
-    return F.when(beyond_ascii, F.regexp_replace(decomposed, _combining_mark(), "")).otherwise(lowered)
+    return F.when(beyond_ascii, F.regexp_replace(decomposed, _COMBINING_MARK, "")).otherwise(lowered)
 
 
 def word_runs(text: Column) -> Column:
