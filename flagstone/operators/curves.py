@@ -7,15 +7,17 @@ Equal scores are added up before anything is shuffled, and the distinct ones are
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagstone.models.classifiers import TextModel
-from flagstone.operators.metrics import figures
+from flagstone.operators.metrics import CELLS, figures
 from flagstone.operators.ordering import SAMPLE_FRACTION, Ranges, running_totals
 from flagstone.operators.scoring import with_staged_margins
 from flagstone.operators.selection import Span, values_at_ranks
+from flagstone.sources.storage import checkpointed
 
 
 def _tallies(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -24,19 +26,27 @@ def _tallies(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
     )
 
 
-def area_under_roc(scored: DataFrame, groups: Sequence[str] = (), ranges: Ranges | None = None) -> DataFrame:
+def area_under_roc(
+    scored: DataFrame, groups: Sequence[str] = (), ranges: Ranges | None = None, predicted: Column | None = None
+) -> DataFrame:
     """Per group: `n_positive`, `n_negative` and `roc_auc`, which is null without both classes.
 
     ROC-AUC is the share of positive-negative pairs that the positive wins, ties counting half. A window
-    counts the wins within each range; those across ranges follow from the ranges' totals.
+    counts the wins within each range; those across ranges follow from the ranges' totals. Given a decision
+    on `p` as `predicted`, the same pass also counts its confusion cells.
     """
+    cells = {}
+    if predicted is not None:
+        outcomes = product(("negatives", "positives"), (~predicted, predicted))
+        cells = {name: F.when(said, F.col(rows)).otherwise(0) for name, (rows, said) in zip(CELLS, outcomes)}
     so_far = Window.partitionBy(*groups, "range").orderBy("p").rowsBetween(Window.unboundedPreceding, 0)
     per_range = (
         (ranges or Ranges.of(scored, ["p"]))
         .assign(_tallies(scored, groups))
         .withColumn("wins", F.col("positives") * (F.sum("negatives").over(so_far) - F.col("negatives") / 2))
+        .withColumns(cells)
         .groupBy(*groups, "range")
-        .agg(*(F.sum(name).alias(name) for name in ("positives", "negatives", "wins")))
+        .agg(*(F.sum(name).alias(name) for name in ("positives", "negatives", "wins", *cells)))
     )
     totals = F.aggregate(
         F.sort_array(F.collect_list(F.struct("range", "positives", "negatives", "wins"))),
@@ -49,9 +59,10 @@ def area_under_roc(scored: DataFrame, groups: Sequence[str] = (), ranges: Ranges
     )
     return (
         per_range.groupBy(*groups)
-        .agg(totals.alias("totals"))
+        .agg(totals.alias("totals"), *(F.sum(name).alias(name) for name in cells))
         .selectExpr(
             *groups,
+            *cells,
             "totals.positives as n_positive",
             "totals.negatives as n_negative",
             "try_divide(totals.wins, double(totals.positives) * totals.negatives) as roc_auc",
@@ -61,10 +72,9 @@ def area_under_roc(scored: DataFrame, groups: Sequence[str] = (), ranges: Ranges
 
 def operating_points(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Per group and distinct `p`: its `positives`, the `tp` and `fp` from there up, and their totals."""
-    falling = {"falling": -F.col("p")}
-    ranges = Ranges.of(scored.withColumns(falling), ["falling"])
+    tallies = checkpointed(_tallies(scored, groups)).withColumn("falling", -F.col("p"))
     amounts = {"tp": F.col("positives"), "fp": F.col("negatives")}
-    return running_totals(_tallies(scored, groups).withColumns(falling), groups, ranges, amounts)
+    return running_totals(tallies, groups, Ranges.of(tallies, ["falling"]), amounts)
 
 
 def area_under_precision_recall(scored: DataFrame, groups: Sequence[str]) -> DataFrame:

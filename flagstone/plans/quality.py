@@ -52,12 +52,8 @@ def preview_predictions(
 
 def metrics_by_client(spark: SparkSession, data_dir: str, vote: TwoModelVote = TwoModelVote()) -> DataFrame:
     """Confusion cells, precision, recall, F1 and exact ROC-AUC for every calling application."""
-    reviewed = reviewed_log(spark, data_dir, vote)
-    cells = metrics.confusion(reviewed, vote.is_hate(), ["client_id"])
-    areas = curves.area_under_roc(reviewed, ["client_id"]).withColumnRenamed("client_id", "client")
-    return cells.join(areas, cells.client_id.eqNullSafe(areas.client)).select(
-        "client_id", *metrics.CELLS, *metrics.figures("precision", "recall", "f1"), "roc_auc"
-    )
+    counted = curves.area_under_roc(reviewed_log(spark, data_dir, vote), ["client_id"], predicted=vote.is_hate())
+    return counted.select("client_id", *metrics.CELLS, *metrics.figures("precision", "recall", "f1"), "roc_auc")
 
 
 def roc_auc(spark: SparkSession, data_dir: str, vote: TwoModelVote = TwoModelVote()) -> DataFrame:

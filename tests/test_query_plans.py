@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from flagstone.operators import curves
 from flagstone.plans import assembly, exploration, features, labelling, monitoring, prediction, quality, voting
+from flagstone.sources.storage import checkpointed
 from tests.support import physical_plan
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -42,14 +44,18 @@ def test_row_wise_jobs_neither_shuffle_nor_leave_the_jvm(spark, tiny_dir, job):
         quality.confusion_matrix,
         quality.threshold_sweep,
         quality.roc_auc,
+        quality.average_precision,
         quality.best_f1_threshold,
         quality.metrics_by_client,
         monitoring.approx_probability_quantiles,
     ],
 )
-def test_jobs_on_scores_do_not_read_texts(spark, tiny_dir, job):
-    scans = re.findall(r"FileScan parquet \[(.*?)\]", physical_plan(job(spark, tiny_dir)))
-    assert scans and not any("text#" in columns for columns in scans)
+def test_jobs_on_scores_scan_the_log_once_and_without_its_texts(spark, tiny_dir, monkeypatch, job):
+    plans = []
+    monkeypatch.setattr(curves, "checkpointed", lambda frame: plans.append(physical_plan(frame)) or checkpointed(frame))
+    plans.append(physical_plan(job(spark, tiny_dir)))
+    [columns] = re.findall(r"FileScan parquet \[(.*?)\]", "\n".join(plans))
+    assert "text#" not in columns
 
 
 @pytest.mark.parametrize(
@@ -74,10 +80,6 @@ def test_sketches_and_top_lists_keep_the_splits_of_their_scan(spark, tiny_dir, j
     assert "Coalesce" not in physical_plan(job(spark, tiny_dir))
 
 
-def test_running_totals_scan_the_log_once(spark, tiny_dir):
-    assert physical_plan(quality.average_precision(spark, tiny_dir)).count("FileScan") == 1
-
-
 def test_words_are_cut_to_the_top_before_they_meet_by_class(spark, tiny_dir):
     plan = physical_plan(exploration.top_words_by_class(spark, tiny_dir))
     assert "SortMergeJoin" not in plan and re.search(r"WindowGroupLimit .* Partial", plan)
