@@ -65,7 +65,8 @@ def tune_and_evaluate_ensemble(
     compared = {"default": default, "tuned": load_vote(spark, saved_in, TwoModelVote)}
     with cached(scoring.with_probabilities(inputs.holdout_texts(spark, data_dir), ensemble.models)) as holdout:
         rows = [evaluate(holdout, setting, vote) for setting, vote in compared.items()]
-    write_report(spark, folder, {"search": [{**asdict(vote), "f1": tuning_f1[vote]} for vote in votes], "holdout": rows})
+    searched = [{**asdict(vote), "f1": tuning_f1[vote]} for vote in votes]
+    write_report(spark, folder, {"search": searched, "holdout": rows})
     return small_table(spark, rows, _TUNING_RESULT)
 
 

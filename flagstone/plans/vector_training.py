@@ -28,6 +28,7 @@ from flagstone.sources.tables import conform, write_table
 PROBABILITY_COLUMNS = {"lr_embedding": "p_lr", "boosted_semantic": "p_boost", "boosted_embedding": "p_boost_embedding"}
 DEFAULT_MODELS = {name: RECIPES[name] for name in ("lr_embedding", "boosted_semantic")}
 
+_VECTOR_COLUMNS = {"post_id": "bigint", "embedding": "array<double>"}
 _ARROW_BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
@@ -78,7 +79,8 @@ def train_on_vectors(
         folds = write_table(sampling.folds(searched, "post_id").rows.select("post_id", "fold"), f"{folder}/folds")
         scores = concurrently(spark, {name: partial(train, name) for name in models})
     reports = {name: read_report(spark, f"{folder}/training/{name}") for name in models}
-    write_report(spark, folder, {"label_counts": training.class_sizes(drawn.sizes), "split_sizes": drawn.sizes, **reports})
+    sizes = {"label_counts": training.class_sizes(drawn.sizes), "split_sizes": drawn.sizes}
+    write_report(spark, folder, sizes | reports)
     posts = drawn.rows.select("post_id", "label", "split")
     joined = reduce(lambda rows, more: rows.join(more, "post_id", "left"), [folds, *scores.values()], posts)
     columns = [*posts.columns, "fold", "c", *PROBABILITY_COLUMNS.values(), "validation_auc"]
@@ -111,8 +113,8 @@ def train_on_labelled_file(
     if subset_size:
         posts = sampling.proportional_sample(posts, "post_id", subset_size)
     if vectors_path:
-        columns = {"post_id": "bigint", "embedding": "array<double>"}
-        vectors = posts.drop("text").join(conform(spark.read.parquet(vectors_path), columns, vectors_path), "post_id", "left")
+        given = conform(spark.read.parquet(vectors_path), _VECTOR_COLUMNS, vectors_path)
+        vectors = posts.drop("text").join(given, "post_id", "left")
     else:
         vectors = store_vectors(posts, encoder, f"{folder}/vectors", batch_size)
     return train_on_vectors(vectors, encoder, folder, models, grid, save_dir, search_size)
