@@ -44,7 +44,8 @@ class Blocks:
         self._extension = Extension(docs, added)
         rows = self._extension.input
         self.count = max(1, math.ceil(corpus_bytes(rows) / block_bytes))
-        self._blocks = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count))).groupBy("block")
+        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count))
+        self._blocks = rows.withColumn("block", block).groupBy("block")
 
     def ask(self, schema: str, compute: Callable[..., Columns], answers: DataFrame | None = None) -> DataFrame:
         """Make rows of `schema`, with the asking `block`, from each block and any earlier answers to it."""

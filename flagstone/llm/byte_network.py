@@ -89,13 +89,14 @@ class ByteNetwork(NamedTuple):
         """The gradients of the mean cross-entropy. Only the patch that won a filter's pooling has a part in them."""
         patches, responses = self._convolve(windows)
         hidden = np.maximum(responses.max(axis=0) + self.filter_bias, 0)
-        errors = (softmax(hidden @ self.output + self.output_bias) - np.eye(len(self.output_bias))[labels]) / len(labels)
+        wanted = np.eye(len(self.output_bias))[labels]
+        errors = (softmax(hidden @ self.output + self.output_bias) - wanted) / len(labels)
         pulls = errors @ self.output.T * (hidden > 0)
         winners = patches[responses.argmax(axis=0), np.arange(len(windows))[:, None]]
         filters = np.einsum("wfk,wf->kf", self.embedding[winners].reshape(*pulls.shape, -1), pulls) * _FILTER_MASK
         cells = winners[..., None].astype(np.int64) * _EMBEDDING + np.arange(_EMBEDDING)
         embedding = np.bincount(cells.ravel(), (pulls[..., None] * self.filters.T).ravel(), self.embedding.size)
-        return ByteNetwork(embedding.reshape(256, -1), filters, pulls.sum(axis=0), hidden.T @ errors, errors.sum(axis=0))
+        return ByteNetwork(embedding.reshape(256, -1), filters, pulls.sum(0), hidden.T @ errors, errors.sum(0))
 
     def probabilities(self, texts: Texts) -> np.ndarray:
         """Class probabilities of whole texts: those of their overlapping windows, averaged by length."""

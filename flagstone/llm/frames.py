@@ -23,6 +23,7 @@ MAX_BROADCAST_ROWS = 500_000
 BATCH_BYTES = 1 << 19
 
 Columns = Mapping[str, Any]
+BatchFunction = Callable[[pa.RecordBatch], Columns]
 
 
 def documents(docs: DataFrame, *others: Column | str) -> DataFrame:
@@ -48,7 +49,7 @@ def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 
 
-def map_texts(frame: DataFrame, schema: str, compute: Callable[[pa.RecordBatch], Columns]) -> DataFrame:
+def map_texts(frame: DataFrame, schema: str, compute: BatchFunction) -> DataFrame:
     """Turn each small batch of a table with a `text` into any number of rows, without a shuffle."""
     target = arrow_schema(schema)
 
@@ -88,7 +89,7 @@ class Extension:
         return output.toDF(*(self._names.get(name, name) for name in output.columns))
 
 
-def with_text_columns(docs: DataFrame, added: str, start: Callable[[], Callable[[pa.RecordBatch], Columns]]) -> DataFrame:
+def with_text_columns(docs: DataFrame, added: str, start: Callable[[], BatchFunction]) -> DataFrame:
     """Add columns to documents without a shuffle. Each task calls `start` once for the function to apply."""
     extension = Extension(docs, added)
     append = extension.appender()

@@ -112,7 +112,8 @@ def _with_components(rows: DataFrame, stars: DataFrame) -> DataFrame:
 
 def _roster(members: DataFrame, home: Column, is_guest: Column) -> DataFrame:
     """Who is to be compared in which home: guests with hosts, but never hosts with each other."""
-    return members.select(home.alias("home"), is_guest.alias("is_guest"), "doc_id", "component_id", "n_shingles").distinct()
+    roles = home.alias("home"), is_guest.alias("is_guest")
+    return members.select(*roles, "doc_id", "component_id", "n_shingles").distinct()
 
 
 def _pivot_roster(members: DataFrame) -> DataFrame:
@@ -139,7 +140,8 @@ def _seats(roster: DataFrame, chunk_shingles: int, among_guests: bool) -> DataFr
     def chunks_of(side: Column) -> Column:
         return F.least(F.ceil(F.sum(F.when(side, weight)) / chunk_shingles), F.count_if(side))
 
-    homes = with_totals(roster, "home", "doc_id", chunks_of(is_guest).alias("guests"), chunks_of(~is_guest).alias("hosts"))
+    counts = chunks_of(is_guest).alias("guests"), chunks_of(~is_guest).alias("hosts")
+    homes = with_totals(roster, "home", "doc_id", *counts)
     guests, hosts, lot = F.col("guests"), F.col("hosts"), F.xxhash64("doc_id")
     chunk = F.when(is_guest, F.pmod(lot, guests)).otherwise(guests + F.pmod(lot, hosts))
     for_guests = F.sequence(F.lit(0) if among_guests else guests, guests + hosts - 1)
@@ -153,8 +155,8 @@ def _compare(seats: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
     """The links between components that the tiles confirm. A task holds one tile at a time."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        links = []
-        for (_, low, high), tile in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter(*_TILE)):
+        seated, links = (row for batch in batches for row in batch.to_pylist()), []
+        for (_, low, high), tile in groupby(seated, itemgetter(*_TILE)):
             tile = list(tile)
             ones, others = ([row for row in tile if row["chunk"] == chunk] for chunk in (low, high))
             if ones and others:

@@ -78,9 +78,8 @@ def assemble_sequences(pieces: DataFrame, pad_id: int = 0) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     padding = F.unhex(F.repeat(F.lit(pad_id.to_bytes(_ID_BYTES, "little").hex()), F.col("padding").cast("int")))
     ids = F.concat(F.aggregate("pieces.ids", F.lit(b""), lambda done, piece: F.concat(done, piece)), padding)
-    return pieces.groupBy("sequence_id", "padding").agg(in_order).select(
-        "sequence_id", ids.alias("ids"), F.col("pieces.offset").alias("offsets"), F.col("pieces.doc_id").alias("doc_ids")
-    )
+    layout = F.col("pieces.offset").alias("offsets"), F.col("pieces.doc_id").alias("doc_ids")
+    return pieces.groupBy("sequence_id", "padding").agg(in_order).select("sequence_id", ids.alias("ids"), *layout)
 
 
 class Piece(NamedTuple):

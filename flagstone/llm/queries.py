@@ -109,7 +109,8 @@ def near_copy_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, by examples from outside the held-out fifth, with the nearest as evidence."""
-    docs, labels = read_texts(spark, data_dir), read_table(spark, data_dir, "labels", {"doc_id": "bigint", "toxic": "int"})
+    docs = read_texts(spark, data_dir)
+    labels = read_table(spark, data_dir, "labels", {"doc_id": "bigint", "toxic": "int"})
     scored = score_toxicity(docs, fit_toxicity_model(docs, labels.where(~is_held_out())))
     nearest = F.get("neighbours", 0)["doc_id"].alias("nearest_example")
     return scored.select("doc_id", is_held_out(), "score", "predicted", nearest)
@@ -117,4 +118,5 @@ def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_report(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
-    return piece_digests(pack_documents(read_texts(spark, data_dir, spread=False), tokenizer_path or default_tokenizer()))
+    docs = read_texts(spark, data_dir, spread=False)
+    return piece_digests(pack_documents(docs, tokenizer_path or default_tokenizer()))

@@ -134,8 +134,8 @@ def _search_shard(received: pa.Table, index: RepeatIndex) -> pa.Table:
         members = np.flatnonzero(groups == group)
         encoded = excerpts.take(members).dictionary_encode()
         same, counts = encoded.indices.to_numpy(), windows[members]
-        examples = group_minima(same, members)
-        earliest = index.first_documents(Texts.of(encoded.dictionary), group_minima(same, docs[members]), leads[examples])
+        distinct, examples = Texts.of(encoded.dictionary), group_minima(same, members)
+        earliest = index.first_documents(distinct, group_minima(same, docs[members]), leads[examples])
         is_repeat = earliest[ranges(offsets_of(windows[examples])[same], counts)] < np.repeat(docs[members], counts)
         repeated[members] = np.add.reduceat(is_repeat << ranges(0, counts), offsets_of(counts)[:-1])
     blocks, hit = per_entry(received, "block", "docs"), repeated != 0

@@ -48,7 +48,8 @@ class BatchTokenizer(NamedTuple):
         ranks = {token.translate(spelling).encode("latin-1"): rank for token, rank in parts["model"]["vocab"].items()}
         token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
         token_bytes[list(ranks.values())] = [len(token) for token in ranks]
-        return cls(tokenizer, tiktoken.Encoding("words", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={}), token_bytes)
+        merger = tiktoken.Encoding("words", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        return cls(tokenizer, merger, token_bytes)
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and their offsets."""
@@ -67,7 +68,8 @@ class BatchTokenizer(NamedTuple):
         return ids, offsets_of(counts[pieces])[np.searchsorted(cuts, texts.offsets)]
 
     def _is_plain(self, pieces: pa.Array) -> np.ndarray:
-        plain = pc.and_(pc.match_substring_regex(pieces, _PLAIN_WORD), pc.less(pc.binary_length(pieces), _MAX_PLAIN_BYTES))
+        is_short = pc.less(pc.binary_length(pieces), _MAX_PLAIN_BYTES)
+        plain = pc.and_(is_short, pc.match_substring_regex(pieces, _PLAIN_WORD))
         if added := [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]:
             plain = pc.and_not(plain, pc.match_substring_regex(pieces, "|".join(added)))
         return plain.to_numpy(zero_copy_only=False)

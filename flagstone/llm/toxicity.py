@@ -67,17 +67,22 @@ class ToxicityModel:
     neighbours: int
     calibration: tuple[float, float] = (1.0, 0.0)
 
+    def _nearest(self, terms: np.ndarray, weights: np.ndarray, left_out: int | None) -> tuple[np.ndarray, np.ndarray]:
+        if not len(terms):
+            return terms, weights
+        near, cosines = self.index.nearest(terms, weights, self.neighbours + (left_out is not None))
+        others = self.doc_ids[near] != left_out
+        return near[others][: self.neighbours], cosines[others][: self.neighbours].clip(max=1)
+
     def predict(self, batch: pa.RecordBatch, leave_own_out: bool = False) -> Columns:
         rows, terms, counts = _count_terms(batch, self.vocabulary)
-        weights, offsets = _unit_weights(rows, terms, counts, self.idf), np.searchsorted(rows, np.arange(len(batch) + 1))
-        found = [(np.empty(0, np.int64), np.empty(0))] * len(batch)
-        for row, (start, end) in enumerate(pairwise(offsets.tolist())):
-            if start < end:
-                near, cosines = self.index.nearest(terms[start:end], weights[start:end], self.neighbours + leave_own_out)
-                if leave_own_out:
-                    others = self.doc_ids[near] != batch["doc_id"][row].as_py()
-                    near, cosines = near[others], cosines[others]
-                found[row] = near[: self.neighbours], cosines[: self.neighbours].clip(max=1)
+        weights = _unit_weights(rows, terms, counts, self.idf)
+        offsets = np.searchsorted(rows, np.arange(len(batch) + 1))
+        left_out = batch["doc_id"].to_pylist() if leave_own_out else [None] * len(batch)
+        found = [
+            self._nearest(terms[start:end], weights[start:end], own)
+            for (start, end), own in zip(pairwise(offsets.tolist()), left_out)
+        ]
         sizes = [len(near) for near, _ in found]
         near, cosines = map(np.concatenate, zip(*found))
         voters, pulls = np.repeat(np.arange(len(batch)), sizes), cosines / (1 - cosines + _SOFTENING)
@@ -94,7 +99,9 @@ class ToxicityModel:
         }
 
 
-def fit_toxicity_model(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> ToxicityModel:
+def fit_toxicity_model(
+    docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()
+) -> ToxicityModel:
     """Index the documents that `labels` (`doc_id`, `toxic` 0 or 1) marks, as unit TF-IDF vectors.
 
     Document frequencies are counted over all of `docs`. Of near copies with the same label only the first is
@@ -148,7 +155,7 @@ def _choose_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> D
     entries = sketches.select("doc_id", "toxic", F.explode("buckets").alias("bucket"))
     firsts = entries.groupBy("bucket", "toxic").agg(F.min("doc_id").alias("doc_id")).groupBy("doc_id").count()
     originals = firsts.where(F.col("count") >= _FAMILIES.bands).join(sample, "doc_id")
-    return originals.select("doc_id", "toxic", "lot", (F.pmod("lot", F.lit(_CALIBRATION_ONE_IN)) == 0).alias("calibrates"))
+    return originals.selectExpr("doc_id", "toxic", "lot", f"lot % {_CALIBRATION_ONE_IN} = 0 as calibrates")
 
 
 def _select_terms(examples: DataFrame, labels: DataFrame, settings: ToxicitySettings) -> pa.Array:
@@ -164,7 +171,7 @@ def _select_terms(examples: DataFrame, labels: DataFrame, settings: ToxicitySett
     def x_log_x(*counts: Column) -> Column:
         return sum(count * F.log(F.greatest(count, F.lit(1))) for count in counts)
 
-    all_toxic, all_clean = map(F.lit, labels.agg(F.count_if(F.expr("toxic = 1")), F.count_if(F.expr("toxic = 0"))).first())
+    all_toxic, all_clean = map(F.lit, labels.selectExpr("count_if(toxic = 1)", "count_if(toxic = 0)").first())
     toxic, clean, total = F.least("toxic", all_toxic), F.least("clean", all_clean), all_toxic + all_clean
     cells = x_log_x(toxic, clean, all_toxic - toxic, all_clean - clean, total)
     significance = 2 * (cells - x_log_x(all_toxic, all_clean, toxic + clean, total - toxic - clean))
@@ -173,7 +180,8 @@ def _select_terms(examples: DataFrame, labels: DataFrame, settings: ToxicitySett
         .where(F.length("term") <= _MAX_TERM_BYTES)
         .groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where((toxic * all_clean >= settings.min_lift * clean * all_toxic) & (significance >= settings.min_significance))
+        .where(toxic * all_clean >= settings.min_lift * clean * all_toxic)
+        .where(significance >= settings.min_significance)
         .orderBy(significance.desc(), "term")
         .limit(settings.max_terms)
     )
@@ -184,8 +192,7 @@ def _index_examples(
     counts: DataFrame, chosen: DataFrame, vocabulary: pa.Array, idf: np.ndarray, settings: ToxicitySettings
 ) -> ToxicityModel:
     postings = counts.join(chosen, "doc_id").groupBy("doc_id", "toxic", "lot", "term").agg(F.sum("uses").alias("uses"))
-    sizes = chosen.select("doc_id", "toxic", "lot").toArrow().join(postings.groupBy("doc_id").count().toArrow(), "doc_id")
-    sizes = sizes.sort_by("lot")
+    sizes = chosen.toArrow().join(postings.groupBy("doc_id").count().toArrow(), "doc_id").sort_by("lot")
     spent = np.cumsum(sizes["count"].fill_null(0).to_numpy())
     if len(spent) and spent[-1] > settings.max_postings:
         postings = postings.where(F.col("lot") < sizes["lot"][np.argmax(spent > settings.max_postings)].as_py())

@@ -15,6 +15,7 @@ _VERSION_LINE = re.compile(rb"WARC/\d\.\d{1,2}\r\n")
 _ANY_START = re.compile(re.escape(_MEMBER_START) + b"|" + _VERSION_LINE.pattern)
 _FIELD = re.compile(r"([\w!#$%&'*+.^`|~-]+):[ \t]*([^\r\n]*)", re.ASCII)
 _REQUIRED_FIELDS = {"warc-type", "warc-record-id", "warc-date", "content-length"}
+_ALGORITHMS = {"md5", "sha1", "sha256", "sha512"}
 _MAX_HEADER_BYTES = 16 << 20
 _MAX_MEMBER_BYTES = 1 << 30
 _INFLATE_STEP = 1 << 14
@@ -125,7 +126,7 @@ def _read_plain(content: bytes, start: int) -> tuple[list[Record], int]:
     block, end = content[block_start:block_end], block_end + len(BLANK_LINE)
     label = fields.get("warc-block-digest", "")
     algorithm = label.partition(":")[0].lower()
-    if algorithm in ("md5", "sha1", "sha256", "sha512") and hashlib.new(algorithm, block).digest() != digest_bytes(label):
+    if algorithm in _ALGORITHMS and hashlib.new(algorithm, block).digest() != digest_bytes(label):
         raise _Damage("wrong block digest")
     return [Record(start, end - start, fields, block)], end
 

@@ -1,8 +1,6 @@
-from pathlib import Path
-
 import pytest
 
 
 @pytest.fixture(scope="session")
-def large_dir(small_dir) -> str:
-    return str(Path(small_dir).with_name("sf0.1"))
+def large_dir(sample_data) -> str:
+    return str(sample_data / "sf0.1")

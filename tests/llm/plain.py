@@ -129,6 +129,6 @@ def near_copy_groups(docs: list[tuple], percent: int) -> list[tuple]:
     shared = Counter()
     for rows, count in Counter(map(tuple, holders.values())).items():
         shared.update(dict.fromkeys(combinations(rows, 2), count))
-    linked = [pair for pair, count in shared.items() if 100 * count >= percent * (sum(len(sets[r]) for r in pair) - count)]
+    linked = [(a, b) for (a, b), both in shared.items() if 100 * both >= percent * (len(sets[a]) + len(sets[b]) - both)]
     roots = components((docs[one][0], docs[other][0]) for one, other in linked)
     return [(len(shingles), roots.get(doc_id, doc_id)) for (doc_id, _), shingles in zip(docs, sets)]

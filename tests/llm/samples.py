@@ -16,7 +16,7 @@ SYLLABLES = {
     "east": ["жи", "ва", "но", "ст", "ко", "ры", "да", "ше", "ум", "по"],
 }
 
-ODD_TEXTS = [None, "", " ", "\n", "\n\n \t\r\n", "\0", "a", "12 34", "😀" * 30, "é É x\x85y\x1cz", "a" * 300]
+ODD_TEXTS = [None, "", " ", "\n", "\n\n \t\r\n", "\0", "a", "12 34", "😀" * 30, "é\u00a0É\u2028x\x85y\x1cz", "a" * 300]
 
 
 def prose(seed: object, count: int, language: str = "north") -> str:
@@ -45,12 +45,14 @@ def tangled_corpus() -> list[tuple]:
     rows = list(enumerate(texts, start=-5))
     lonely, twice = prose("lonely", 70), prose("twice", 70)
     extremes = [(2**62, passages[-2]), (-(2**62), passages[-3])]
-    return [*rows, *extremes, (None, texts[0]), (None, lonely), (None, lonely), (500, twice), (500, twice), (3, twice[9:])]
+    nameless = [(None, texts[0]), (None, lonely), (None, lonely)]
+    return [*rows, *extremes, *nameless, (500, twice), (500, twice), (3, twice[9:])]
 
 
 def frame(spark: SparkSession, rows: Iterable[tuple], key: str = "doc_id") -> DataFrame:
     schema = pa.schema({key: pa.int64(), "text": pa.string()})
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)).coalesce(3)
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+    return spark.createDataFrame(table).coalesce(3)
 
 
 def _hashable(value):

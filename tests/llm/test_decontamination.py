@@ -15,7 +15,9 @@ ITEMS = [
 ]
 
 
-@pytest.mark.parametrize("settings", [{}, {"max_broadcast_bytes": -1, "block_bytes": 90_000}], ids=["broadcast", "joined"])
+@pytest.mark.parametrize(
+    "settings", [{}, {"max_broadcast_bytes": -1, "block_bytes": 90_000}], ids=["broadcast", "joined"]
+)
 @pytest.mark.parametrize("items", [ITEMS, []], ids=["items", "no items"])
 def test_overlap_equals_plain_python(spark, settings, items):
     quotes = [", ".join(QUESTION[start : start + count]).title() for start in range(31) for count in (9, 10)]

@@ -11,7 +11,7 @@ LINE = "Twenty characters ok"
 BORDER_CASES = [
     (900, f"{LINE}\n{'é' * 19}\n{'É' * 20}\nonly in two documents here\n{LINE}"),
     (901, f"\t {LINE.upper()}\r\n{'é' * 19}\n{'é' * 20}\nonly in two documents here\nonly in two documents here"),
-    (902, f"{LINE}\n{'é' * 19}\n{'é' * 20}\n {LINE}\n{LINE}\n"),
+    (902, f"{LINE}\n{'é' * 19}\n{'é' * 20}\n\u00a0{LINE}\n{LINE}\n"),
 ]
 
 

@@ -40,10 +40,10 @@ def test_signatures_agree_as_often_as_the_sets_overlap():
 def test_groups_equal_comparing_all_pairs(spark, monkeypatch, percent, chunk_shingles, broadcast_rows):
     monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", broadcast_rows)
     base, long = prose("base", 200), prose("long", 30_000)
-    # A loose cloud, in which most members are near copies of one another member but not of any bucket's pivot.
+    # A loose cloud, in which most members are near copies of one other member but not of any bucket's pivot.
     cloud = [edited(edited(base, pair, 5), (pair, side), 1) for pair in range(40) for side in range(2)]
     chain = [numbered("c", 6 * step, 6 * step + 100) for step in range(12)]
-    borderline = [numbered("at", 0, 104), numbered("at", 0, percent + 4), numbered("b", 0, 104), numbered("b", 0, percent + 3)]
+    borderline = [numbered(f"b{size}x", 0, 4 + count) for size in (percent, percent - 1) for count in (100, size)]
     texts = [*cloud, *chain, *borderline, "Two Words", "two\nwords", "words two", long, edited(long, 0, 100)]
     rows = tangled_corpus() + list(enumerate(texts, start=1_000))
     found = group_near_copies(frame(spark, rows), MinHash(percent / 100), chunk_shingles)

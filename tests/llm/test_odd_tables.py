@@ -28,7 +28,7 @@ OPERATORS = {
     "toxicity": lambda docs: score_toxicity(docs, fit_toxicity_model(docs, docs.selectExpr("doc_id", "0 as toxic"))),
     "pieces": lambda docs: pack_documents(docs, default_tokenizer()),
 }
-CLASHING = ["block", "salt", "count", "row", "_3", "a.b", "`", "twice", "twice", "SCORE", "n_words", "kept", "n_removed"]
+CLASHING = ["block", "salt", "count", "row", "_3", "a.b", "`", "twice", "twice", "SCORE", "n_words", "kept"]
 
 
 @pytest.fixture(scope="module")

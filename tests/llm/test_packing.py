@@ -18,7 +18,8 @@ from flagstone.llm.texts import Texts
 from flagstone.llm.tokens import BatchTokenizer
 from tests.llm.samples import ODD_TEXTS, assert_rows, frame, prose
 
-FRAGMENTS = [" ", " ", "  ", "\n", "\t", " ", "　", "\x85", "\x1c", "a", "the", "é", "'s", "'", "12", "!", "<|endoftext|>"]
+SPACES = [" ", " ", "  ", "\n", "\t", "\u00a0", "\u3000", "\x85", "\x1c"]
+FRAGMENTS = [*SPACES, "a", "the", "é", "'s", "'", "12", "!", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")

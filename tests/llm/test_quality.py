@@ -30,7 +30,8 @@ def test_the_label_model_recovers_accuracies_without_labels():
     truth = np.where(generator.random((40_000, 1)) < 0.7, 1, -1)
     votes = np.where(generator.random((40_000, 5)) < accuracies, truth, -truth) * (generator.random((40_000, 5)) < 0.8)
     model = LabelModel.fit(*np.unique(votes, axis=0, return_counts=True))
-    assert model.accuracies == pytest.approx(accuracies, abs=0.015) and model.good_share == pytest.approx(0.7, abs=0.015)
+    assert model.accuracies == pytest.approx(accuracies, abs=0.015)
+    assert model.good_share == pytest.approx(0.7, abs=0.015)
 
 
 def test_junk_goes_but_one_broken_rule_does_not_condemn_a_text(spark):

@@ -20,7 +20,8 @@ def assert_bytes_removed(spark, rows, width=50, *bounds):
 def assert_words_removed(spark, rows, width=50, *bounds):
     found = remove_repeated_passages(frame(spark, rows), width, *bounds)
     results = plain.without_repeats(rows, plain.words, width)
-    assert_rows(found, [(*row, n, n - len(rest), spans, " ".join(rest)) for row, (n, spans, rest) in zip(rows, results)])
+    expected = [(*row, n, n - len(rest), spans, " ".join(rest)) for row, (n, spans, rest) in zip(rows, results)]
+    assert_rows(found, expected)
 
 
 @settings(max_examples=100, deadline=None, database=None)

@@ -36,7 +36,8 @@ def test_the_index_finds_the_exact_top_rows_and_breaks_ties_by_row(count):
 
 
 def test_blocks_that_cannot_win_are_not_read(monkeypatch):
-    index, score, read = BlockMaxIndex.build(np.arange(6_400), np.zeros(6_400), np.arange(1.0, 6_401), 1), BlockMaxIndex._score, []
+    index = BlockMaxIndex.build(np.arange(6_400), np.zeros(6_400), np.arange(1.0, 6_401), 1)
+    score, read = BlockMaxIndex._score, []
     monkeypatch.setattr(BlockMaxIndex, "_score", lambda self, cells, by: read.extend(cells) or score(self, cells, by))
     assert index.nearest(np.array([0]), np.ones(1), 2)[0].tolist() == [6_399, 6_398] and len(read) == 2
 

@@ -64,7 +64,8 @@ def test_damage_to_one_record_spares_the_others_and_every_byte_is_accounted_for(
     stored[victim] = stored[victim][:cut] + noise + stored[victim][cut + lost :]
     parts = list(salvage(b"".join(stored)))
     assert blocks_of(parts) in (BLOCKS, BLOCKS[:victim] + BLOCKS[victim + 1 :])
-    assert [0, *(part.offset + part.length for part in parts)] == [*(part.offset for part in parts), sum(map(len, stored))]
+    ends = [part.offset + part.length for part in parts]
+    assert [0, *ends] == [*(part.offset for part in parts), sum(map(len, stored))]
 
 
 @pytest.mark.parametrize(
