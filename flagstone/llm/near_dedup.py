@@ -95,7 +95,7 @@ def _full_sets(docs: DataFrame, minhash: MinHash) -> DataFrame:
         members = Texts(shingles.tobytes(), 8 * offsets).to_arrow()
         return {"doc_id": batch["doc_id"], "signature": signatures, "shingles": members}
 
-    return map_texts(docs, "doc_id bigint, signature binary, shingles binary", compute)
+    return map_texts(docs, "doc_id bigint, signature binary, shingles binary", compute).where("length(shingles) > 0")
 
 
 def _shared_buckets(sketches: DataFrame) -> DataFrame:

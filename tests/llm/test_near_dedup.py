@@ -45,7 +45,7 @@ def test_groups_equal_comparing_all_pairs(spark, monkeypatch, percent, chunk_shi
     chain = [numbered("c", 6 * step, 6 * step + 100) for step in range(12)]
     borderline = [numbered(f"b{size}x", 0, 4 + count) for size in (percent, percent - 1) for count in (100, size)]
     texts = [*cloud, *chain, *borderline, "Two Words", "two\nwords", "words two", long, edited(long, 0, 100)]
-    rows = tangled_corpus() + list(enumerate(texts, start=1_000))
+    rows = tangled_corpus() + list(enumerate(texts, start=1_000)) + [(1_000 + number, None) for number in range(9)]
     found = group_near_copies(frame(spark, rows), MinHash(percent / 100), chunk_shingles)
     expected = zip(rows, plain.near_copy_groups(rows, percent))
     assert_rows(found, [(doc_id, size, root, root == doc_id) for (doc_id, _), (size, root) in expected])
