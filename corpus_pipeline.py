@@ -7,6 +7,8 @@ in `lang`, `source` and `n_chars` reject nothing, texts are read whole, and an e
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from flagstone.llm.line_dedup import drop_repeated_lines
 from flagstone.llm.near_dedup import drop_near_copies
 from flagstone.llm.packing import pack_documents
 from flagstone.llm.queries import default_tokenizer, is_held_out, piece_digests, read_benchmark
+from flagstone.session import get_session
 from flagstone.sources.storage import job_folder
 from flagstone.sources.tables import table_path, write_table
 
@@ -44,9 +47,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines that three documents share from all but the last, and count `n_chars` again.
 
-    Every row stays, with an empty text if it had none or lost all its lines.
+    A document that this leaves without a word goes. One that came without any stays, with a null text made empty.
     """
-    cleaned = drop_repeated_lines(_documents(docs))
+    cleaned = drop_repeated_lines(_documents(docs)).where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
     return cleaned.withColumn("n_chars", F.length("text").cast("bigint")).select(_documents(docs).columns)
 
 
@@ -82,3 +85,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, stage in STAGES:
         docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate and pack a corpus.")
+    parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder for the table of each stage")
+    args = parser.parse_args()
+    run(get_session(), args.data, args.output)

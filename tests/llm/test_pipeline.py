@@ -14,6 +14,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         100: ("12 34 !", "north"),
         101: (None, None),
         **{number: (f"{prose(number, 80)}\n{footer}", "north") for number in (102, 103, 104)},
+        99: (f"{footer}\n", "north"),
         105: (edited(clean[0][0], 0, 1), "north"),
         106: clean[1],
         107: (f"{prose(107, 60)} {question.title()}", "north"),
@@ -32,7 +33,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     kept = [{row["doc_id"]: row for row in stage} for stage in stages]
     assert [before.keys() - after.keys() for before, after in zip(kept, kept[1:])] == [
         {100, 101},
-        set(),
+        {99},
         {105, 106},
         {107},
         set(),
