@@ -9,9 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagstone.llm.byte_network import ByteNetwork
-from flagstone.llm.frames import Columns, with_text_columns
+from flagstone.llm.frames import Columns, lookup_side, with_text_columns
 from flagstone.llm.texts import Texts
-from flagstone.operators.ordering import top_ranked
 from flagstone.sources.tables import conform
 
 UNDETERMINED = "und"
@@ -45,20 +44,23 @@ def fit_language_model(
 ) -> LanguageModel:
     """Train the network on a bounded sample of the `text` and `lang` of some rows; nothing else is read.
 
-    The sample has up to `texts_per_language` texts of each language and `max_texts` in all, shared out evenly,
-    and of each text `excerpt_chars` characters from anywhere in it. Hashes of the texts choose it, so the model
-    does not depend on the order of the rows. Rows without a language or a letter are left out, and copies count
-    once. If no row remains, the model knows no language.
+    The sample has about `texts_per_language` texts of each language and at most `max_texts` in all, shared out
+    evenly, and of each text `excerpt_chars` characters from anywhere in it. Hashes of the texts choose it, so the
+    model does not depend on the order of the rows. Rows without a language or a letter are left out, and copies
+    count once. If no row remains, the model knows no language.
     """
-    usable = conform(labelled, {"text": "string", "lang": "string"}, "the labelled texts").dropna()
-    lot = F.xxhash64("text", F.lit(seed))
-    start = F.pmod(lot, F.greatest(F.length("text") - excerpt_chars, F.lit(0)) + 1).cast("int") + 1
-    lots = usable.where(has_letter()).withColumn("lot", lot)
-    ranked = top_ranked(lots.select("lang", "lot").distinct(), ["lang"], ["lot"], texts_per_language)
-    drawn = ranked.orderBy("rank", "lang").limit(max_texts)
-    chosen = lots.join(F.broadcast(drawn), ["lang", "lot"], "left_semi")
-    excerpts = chosen.select("lang", F.substring("text", start, excerpt_chars).alias("text")).distinct()
-    sample = excerpts.toArrow().sort_by([("lang", "ascending"), ("text", "ascending")])
+    usable = conform(labelled, {"text": "string", "lang": "string"}, "the labelled texts").dropna().where(has_letter())
+    lots = usable.withColumn("lot", F.shiftrightunsigned(F.xxhash64("text", F.lit(seed)), 1))
+    sizes = lots.groupBy("lang").agg(F.approx_count_distinct("lot").alias("texts"), F.min("lot").alias("first"))
+    # Lots are uniform, so a text's place among those of its language is known closely enough without sorting.
+    place = (F.col("lot") - F.col("first")) / 2.0**63 * F.col("texts")
+    start = (F.col("lot") % (F.greatest(F.length("text") - excerpt_chars, F.lit(0)) + 1)).cast("int") + 1
+    excerpts = (
+        lots.join(lookup_side(sizes), "lang")
+        .where(place < texts_per_language)
+        .select(place.alias("place"), "lang", F.substring("text", start, excerpt_chars).alias("text"))
+    )
+    sample = excerpts.distinct().orderBy(*excerpts.columns).limit(max_texts).toArrow().sort_by("lang")
     if not len(sample):
         return LanguageModel()
     labels = sample["lang"].combine_chunks().dictionary_encode()
