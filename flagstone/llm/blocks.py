@@ -20,8 +20,8 @@ from flagstone.llm.arrays import offsets_of, runs
 from flagstone.llm.frames import Columns, Extension, arrow_schema
 from flagstone.llm.texts import lists
 
-BLOCK_BYTES = 4 << 20
-
+_MIN_BLOCK_BYTES = 4 << 20
+_BYTES_PER_KEY = 16
 _BYTES_PER_ROW = 64
 
 
@@ -30,6 +30,15 @@ def corpus_bytes(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _BYTES_PER_ROW)).first()[0] or 0
 
 
+def balanced_block_bytes(size: int) -> int:
+    """The block size for a corpus: 4 MB up to a terabyte, and 40 MB at a hundred.
+
+    There are then never more blocks than a block has keys, so a key that every block asks about at most doubles
+    the entries of its shard.
+    """
+    return max(_MIN_BLOCK_BYTES, math.isqrt(_BYTES_PER_KEY * size))
+
+
 def _in_order(rows: pa.Table) -> pa.Table:
     return rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
 
@@ -37,13 +46,15 @@ def _in_order(rows: pa.Table) -> pa.Table:
 class Blocks:
     """Documents that are to get the columns `added`, hashed into blocks of about `block_bytes` of text.
 
-    A block has the same rows in the same order in every pass, and again when a lost task is repeated.
+    By default that is `balanced_block_bytes`. A block has the same rows in the same order in every pass, and
+    again when a lost task is repeated.
     """
 
-    def __init__(self, docs: DataFrame, added: str, block_bytes: int = BLOCK_BYTES):
+    def __init__(self, docs: DataFrame, added: str, block_bytes: int | None = None):
         self._extension = Extension(docs, added)
         rows = self._extension.input
-        self.count = max(1, math.ceil(corpus_bytes(rows) / block_bytes))
+        size = corpus_bytes(rows)
+        self.count = max(1, math.ceil(size / (block_bytes or balanced_block_bytes(size))))
         block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count))
         self._blocks = rows.withColumn("block", block).groupBy("block")
 

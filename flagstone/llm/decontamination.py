@@ -20,7 +20,7 @@ from flagstone.llm.arrays import (
     span_hashes,
     winnow,
 )
-from flagstone.llm.blocks import BLOCK_BYTES, Blocks
+from flagstone.llm.blocks import Blocks
 from flagstone.llm.frames import Columns, map_texts, with_text_columns
 from flagstone.llm.texts import ALPHANUMERIC, SPANS, Texts, lists, spans_by_text
 from flagstone.sources.tables import require_columns
@@ -34,7 +34,7 @@ def find_benchmark_overlap(
     benchmark: DataFrame,
     window: int = 10,
     max_broadcast_bytes: int = 8 << 20,
-    block_bytes: int = BLOCK_BYTES,
+    block_bytes: int | None = None,
 ) -> DataFrame:
     """Mark the words of each document that lie in `window` consecutive words of a benchmark item.
 

@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flagstone.llm.blocks import BLOCK_BYTES, Blocks, bundle, entries, per_entry
+from flagstone.llm.blocks import Blocks, bundle, entries, per_entry
 from flagstone.llm.frames import Columns, doc_ids, documents, map_texts, with_text_columns
 from flagstone.llm.perfect_hash import PerfectHash
 from flagstone.llm.texts import Texts
@@ -30,7 +30,7 @@ def drop_repeated_lines(
     min_chars: int = 20,
     keys_per_shard: int = 500_000,
     max_broadcast_keys: int = 2_000_000,
-    block_bytes: int = BLOCK_BYTES,
+    block_bytes: int | None = None,
 ) -> DataFrame:
     """Drop each line that at least `min_docs` documents have from all of them but the one with the largest id.
 

@@ -95,7 +95,7 @@ class RepeatIndex(ABC):
         """The result columns of texts that lose these spans of symbols."""
 
 
-def remove_repeats(docs: DataFrame, index: RepeatIndex, added: str, block_bytes: int) -> DataFrame:
+def remove_repeats(docs: DataFrame, index: RepeatIndex, added: str, block_bytes: int | None) -> DataFrame:
     """Add the index's columns for the removal of all windows that a document with a smaller id has too."""
     if index.window < 1:
         raise ValueError("A repeat must be at least 1 long")

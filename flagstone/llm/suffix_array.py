@@ -7,7 +7,6 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from flagstone.llm.arrays import covered, eight_bytes, offsets_of, runs, window_starts
-from flagstone.llm.blocks import BLOCK_BYTES
 from flagstone.llm.frames import Columns
 from flagstone.llm.repeats import MAX_CHOICES, RepeatIndex, Symbols, remove_repeats
 from flagstone.llm.texts import SPANS, Texts, spans_by_text
@@ -17,7 +16,7 @@ _SUFFIXES_PER_WAVE = 1 << 14
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, min_bytes: int = 50, bucket_capacity: int = 16_384, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, min_bytes: int = 50, bucket_capacity: int = 16_384, block_bytes: int | None = None
 ) -> DataFrame:
     """Remove every byte within `min_bytes` consecutive UTF-8 bytes that a document with a smaller id has too.
 

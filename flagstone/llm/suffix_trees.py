@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagstone.llm.arrays import covered, group_minima, offsets_of
-from flagstone.llm.blocks import BLOCK_BYTES
 from flagstone.llm.frames import Columns
 from flagstone.llm.repeats import MAX_CHOICES, RepeatIndex, Symbols, remove_repeats
 from flagstone.llm.texts import SPANS, Texts, Words, lists, spans_by_text
@@ -20,7 +19,7 @@ _END = -1
 
 
 def remove_repeated_passages(
-    docs: DataFrame, min_words: int = 50, subtree_leaves: int = 16_384, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, min_words: int = 50, subtree_leaves: int = 16_384, block_bytes: int | None = None
 ) -> DataFrame:
     """Remove every word within `min_words` consecutive words that a document with a smaller id has too.
 

@@ -4,6 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from flagstone.llm import suffix_array
+from flagstone.llm.blocks import Blocks
 from flagstone.llm.suffix_array import remove_repeated_bytes, sort_suffixes
 from flagstone.llm.suffix_trees import Subtree, remove_repeated_passages
 from tests.llm import plain
@@ -61,6 +62,17 @@ def test_very_long_texts_are_searched_to_their_ends(spark, check):
     check(spark, [(2, edited(long, 0, 300)), (1, long), (0, long[-400:]), (3, "a " * 50_000), (4, "a " * 60)])
 
 
+@pytest.mark.parametrize("remove", [remove_repeated_bytes, remove_repeated_passages])
+def test_a_passage_in_every_text_and_a_third_of_copies_leave_the_shards_even(spark, monkeypatch, remove):
+    common, asked, ask = prose("common", 60), [], Blocks.ask
+    rows = [(n, f"{prose(n, 12)} {common} {prose(-n, 12)}" if n % 3 else common) for n in range(1_500)]
+    monkeypatch.setattr(Blocks, "ask", lambda *arguments: asked.append(ask(*arguments)) or asked[-1])
+    remove(frame(spark, rows), 50, 100, 50_000)
+    excerpts = asked[-1].selectExpr("shard", "size(docs) as sent")
+    loads = [row[1] for row in excerpts.groupBy("shard").sum("sent").collect()]
+    assert len(loads) > 12 and max(loads) < 2 * sum(loads) / len(loads)
+
+
 def test_the_texts_are_shuffled_once(spark, tiny_dir):
     cleaned = remove_repeated_bytes(spark.read.parquet(f"{tiny_dir}/documents.parquet")).select("n_removed")
     cleaned.collect()
