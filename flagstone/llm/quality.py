@@ -16,7 +16,7 @@ from flagstone.llm.label_model import ABSTAIN, GOOD, JUNK, LabelModel
 from flagstone.llm.texts import Texts, byte_class, count_within, spans_by_text
 from flagstone.sources.storage import checkpointed
 
-# With 3 votes each, this many rules have at most 531,441 patterns, which is all that fitting collects.
+# Fitting collects the distinct vote patterns, of which this many rules can make at most 3 ** 12.
 MAX_RULES = 12
 
 _PHRASE_WORDS = 8
@@ -30,7 +30,7 @@ _COUNTED_BYTES = {
     "n_capitals": byte_class(rb"[A-Z]"),
     "n_exclamations": byte_class(rb"!"),
 }
-_WORD_MEASURES = ("n_words", "n_short_words", "n_letterless_words", "n_repeat_words", "n_stutters")
+_WORD_MEASURES = ("n_words", "n_distinct_words", "n_short_words", "n_letterless_words", "n_repeat_words", "n_stutters")
 
 
 @dataclass(frozen=True)
@@ -55,8 +55,9 @@ RULES = (
     Rule("word_length", junk_if="word_chars not between 2.5 * n_words and 10 * n_words"),
     Rule("repeated_lines", junk_if="n_dup_lines > 0.3 * n_lines"),
     Rule("repeated_words", junk_if="greatest(n_repeat_words, n_stutters) > 0.3 * n_words"),
+    Rule("variety", junk_if="n_distinct_words < 0.25 * least(n_words, 1000)"),
     Rule("letters", junk_if="n_letters < 0.8 * word_chars", good_if="n_letters > 0.9 * word_chars"),
-    Rule("function_words", junk_if="n_short_words < 0.1 * n_words", good_if="n_short_words > 0.2 * n_words"),
+    Rule("short_words", junk_if="n_short_words < 0.1 * n_words", good_if="n_short_words - n_stutters > 0.2 * n_words"),
     Rule("plain_prose", good_if="n_symbols + n_exclamations + n_letterless_words + n_stutters < 0.1 * n_words"),
 )
 
@@ -116,6 +117,7 @@ def _measure(batch: pa.RecordBatch) -> Columns:
         "doc_id": batch["doc_id"],
         **{name: texts.count(members) for name, members in _COUNTED_BYTES.items()},
         "n_words": words.counts(),
+        "n_distinct_words": np.bincount(words.rows()[np.unique(hashes, return_index=True)[1]], minlength=len(texts)),
         "n_short_words": count_within(has_letter & (words.ends - words.starts <= _SHORT_WORD_BYTES), words.offsets),
         "n_letterless_words": count_within(~has_letter, words.offsets),
         "n_repeat_words": _repeated_words(hashes, words.offsets),

@@ -12,6 +12,7 @@ SPOILERS = [
     lambda words: [f"{word}$$$" for word in words],
     lambda words: [f"{word.upper()}!!" for word in words],
     lambda words: [f"{word}{word}ko |" for word in words],
+    lambda words: [word for word in words[:30] for _ in range(6)],
 ]
 
 
