@@ -9,7 +9,7 @@ from flagstone.llm.arrays import gram_hashes, merge_spans, ranges, span_hashes,
 from flagstone.llm.texts import Texts
 from tests.llm import plain
 
-quickly = settings(max_examples=60, deadline=None, database=None)
+quickly = settings(max_examples=60, deadline=None, derandomize=True, database=None)
 batches = st.lists(st.none() | st.text("ab é\n\0", max_size=40), max_size=6)
 
 

@@ -41,7 +41,7 @@ def encode(batched: BatchTokenizer, texts: list) -> list[list[int]]:
     return [part.tolist() for part in np.split(ids, offsets[1:-1])]
 
 
-@settings(max_examples=400, deadline=None, database=None)
+@settings(max_examples=400, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=30).map("".join), min_size=1))
 def test_encoding_distinct_words_gives_the_tokenizers_ids(tokenizer, batched, texts):
     assert batched.merger and encode(batched, texts) == [ids_of(tokenizer, text) for text in texts]

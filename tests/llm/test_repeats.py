@@ -25,7 +25,7 @@ def assert_words_removed(spark, rows, width=50, *bounds):
     assert_rows(found, expected)
 
 
-@settings(max_examples=100, deadline=None, database=None)
+@settings(max_examples=100, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.sampled_from([b"\0", b"a", b"\xff", b"ab" * 20, b"\0" * 30]), min_size=1), st.integers(1, 70))
 def test_refinement_sorts_suffixes_to_the_depth(pieces, depth):
     text = b"".join(pieces)
@@ -36,7 +36,7 @@ def test_refinement_sorts_suffixes_to_the_depth(pieces, depth):
     assert sorted(order) == list(range(len(text))) and prefixes == sorted(prefixes)
 
 
-@settings(max_examples=100, deadline=None, database=None)
+@settings(max_examples=100, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.lists(st.sampled_from([0, 1, 256]), max_size=5), min_size=1, max_size=12), st.integers(0, 6))
 def test_leaves_share_a_deep_node_exactly_when_they_share_that_prefix(paths, depth):
     nodes = Subtree(np.array([path + [-1] * (5 - len(path)) for path in paths], np.int32)).ancestors(depth)

@@ -56,7 +56,7 @@ def test_no_pages_give_no_records(spark, tmp_path):
     assert [table.count() for table in salvage_archives(spark, f"{tmp_path}/out", f"{tmp_path}/read")] == [0, 0]
 
 
-@settings(max_examples=300, deadline=None, database=None)
+@settings(max_examples=300, deadline=None, derandomize=True, database=None)
 @given(st.booleans(), st.integers(0, 4), st.floats(0, 1), st.integers(0, 400), st.binary(max_size=12))
 def test_damage_to_one_record_spares_the_others_and_every_byte_is_accounted_for(zipped, victim, place, lost, noise):
     stored = [gzip_member(record) if zipped else record for record in RECORDS]
