@@ -25,7 +25,7 @@ _PIECES = (
     "padding bigint"
 )
 _ID_BYTES = 4
-_TEXT_BYTES_PER_BATCH = 6 << 20
+_TEXT_BYTES_PER_BATCH = 2 << 20
 _MAX_OPEN_TOKENS = 1 << 24
 _NO_WINDOW = 1 << 30
 
