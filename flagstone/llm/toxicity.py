@@ -17,7 +17,8 @@ from flagstone.llm.block_max import BlockMaxIndex
 from flagstone.llm.frames import Columns, documents, lookup_side, map_texts, with_text_columns
 from flagstone.llm.minhash import MinHash
 from flagstone.llm.near_dedup import sketch
-from flagstone.llm.texts import ALPHANUMERIC, Texts, lists
+from flagstone.llm.stems import AGAIN, count_forms, count_terms
+from flagstone.llm.texts import lists
 from flagstone.sources.storage import checkpointed
 from flagstone.sources.tables import conform
 
@@ -26,7 +27,6 @@ _ADDED = (
     "neighbours array<struct<doc_id: bigint, toxic: int, cosine: double>>"
 )
 _FAMILIES = MinHash(threshold=0.7, hashes=48, max_miss=0.01)
-_MAX_TERM_BYTES = 64
 _CALIBRATION_ONE_IN = 5
 # A neighbour weighs cosine / (distance + _SOFTENING); against all of them stands the base rate with _BASE_WEIGHT.
 _SOFTENING = 0.25
@@ -38,18 +38,18 @@ _VOTE_MARGIN = 0.001
 class ToxicitySettings:
     """`neighbours` vote on each text.
 
-    The vocabulary has up to `max_terms` words that are at least `min_lift` times as common in toxic examples as
-    in clean ones, with a likelihood-ratio statistic of at least `min_significance`. Over all words, a few insults
-    would hardly move the cosine, and neighbours would share the topic, not the tone.
+    The vocabulary has up to `max_terms` terms (see `stems`) that are at least `min_lift` times as common in toxic
+    examples as in clean ones, with a likelihood-ratio statistic of at least `min_significance`. Over all words, a
+    few insults would hardly move the cosine, and neighbours would share the topic, not the tone.
 
     Fitting uses a hashed sample of up to `max_examples` labelled documents, and of these only as many as have
-    `max_postings` distinct vocabulary words between them. That bounds the index, which is broadcast.
+    `max_postings` distinct vocabulary terms between them. That bounds the index, which is broadcast.
     """
 
     neighbours: int = 15
     max_terms: int = 20_000
-    min_lift: float = 8.0
-    min_significance: float = 15.0
+    min_lift: float = 4.0
+    min_significance: float = 20.0
     max_examples: int = 200_000
     max_postings: int = 2_000_000
 
@@ -75,7 +75,7 @@ class ToxicityModel:
         return near[others][: self.neighbours], cosines[others][: self.neighbours].clip(max=1)
 
     def predict(self, batch: pa.RecordBatch, leave_own_out: bool = False) -> Columns:
-        rows, terms, counts = _count_terms(batch, self.vocabulary)
+        rows, terms, counts = count_terms(batch["text"], self.vocabulary)
         weights = _unit_weights(rows, terms, counts, self.idf)
         offsets = np.searchsorted(rows, np.arange(len(batch) + 1))
         left_out = batch["doc_id"].to_pylist() if leave_own_out else [None] * len(batch)
@@ -94,7 +94,7 @@ class ToxicityModel:
             "score": scores,
             "predicted": (scores >= 0.5).astype(np.int32),
             "vote": votes,
-            "terms": lists(offsets, self.vocabulary.take(terms).view(pa.large_string())),
+            "terms": lists(offsets, self.vocabulary.take(terms)),
             "neighbours": lists(offsets_of(sizes), pa.StructArray.from_arrays(evidence, ["doc_id", "toxic", "cosine"])),
         }
 
@@ -117,7 +117,7 @@ def fit_toxicity_model(
     vocabulary = _select_terms(examples.where("not calibrates"), chosen.where("not calibrates"), settings)
 
     def count(batch: pa.RecordBatch) -> Columns:
-        rows, terms, counts = _count_terms(batch, vocabulary)
+        rows, terms, counts = count_terms(batch["text"], vocabulary)
         return {"doc_id": batch["doc_id"].take(rows), "term": terms, "uses": counts}
 
     counts = checkpointed(map_texts(docs, "doc_id bigint, term int, uses bigint", count))
@@ -159,14 +159,14 @@ def _choose_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> D
 
 
 def _select_terms(examples: DataFrame, labels: DataFrame, settings: ToxicitySettings) -> pa.Array:
-    """The words that mark toxic examples, by Dunning's likelihood-ratio test, in sorted order."""
+    """The terms that mark toxic examples, by Dunning's likelihood-ratio test, in sorted order."""
+    tallies = ("toxic", "clean", "toxic_again", "clean_again")
 
     def tally(batch: pa.RecordBatch) -> Columns:
-        words = Texts.of(batch["text"]).lower().words(ALPHANUMERIC)
-        encoded = words.to_arrow().dictionary_encode()
-        rows, terms, _ = _count_pairs(words.rows(), encoded.indices.to_numpy())
-        toxic = np.bincount(terms, batch["toxic"].to_numpy()[rows]).astype(np.int64)
-        return {"term": encoded.dictionary, "toxic": toxic, "clean": np.bincount(terms) - toxic}
+        forms, uses = count_forms(batch["text"])
+        is_toxic, is_again = batch["toxic"].to_numpy()[uses.rows] == 1, uses.counts > 1
+        kinds = zip(tallies, (is_toxic, ~is_toxic, is_toxic & is_again, ~is_toxic & is_again))
+        return {"form": forms, **{name: np.bincount(uses.terms[kind], minlength=len(forms)) for name, kind in kinds}}
 
     def x_log_x(*counts: Column) -> Column:
         return sum(count * F.log(F.greatest(count, F.lit(1))) for count in counts)
@@ -175,17 +175,19 @@ def _select_terms(examples: DataFrame, labels: DataFrame, settings: ToxicitySett
     toxic, clean, total = F.least("toxic", all_toxic), F.least("clean", all_clean), all_toxic + all_clean
     cells = x_log_x(toxic, clean, all_toxic - toxic, all_clean - clean, total)
     significance = 2 * (cells - x_log_x(all_toxic, all_clean, toxic + clean, total - toxic - clean))
+    once_and_again = f"stack(2, form, toxic, clean, form || '{AGAIN}', toxic_again, clean_again)"
+    schema = ", ".join(["form string", *(f"{name} bigint" for name in tallies)])
     selected = (
-        map_texts(examples.select("text", "toxic"), "term binary, toxic bigint, clean bigint", tally)
-        .where(F.length("term") <= _MAX_TERM_BYTES)
-        .groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+        map_texts(examples.select("text", "toxic"), schema, tally)
+        .groupBy("form")
+        .agg(*(F.sum(name).alias(name) for name in tallies))
+        .selectExpr(f"{once_and_again} as (term, toxic, clean)")
         .where(toxic * all_clean >= settings.min_lift * clean * all_toxic)
         .where(significance >= settings.min_significance)
         .orderBy(significance.desc(), "term")
         .limit(settings.max_terms)
     )
-    return pa.array(sorted(bytes(row.term) for row in selected.collect()), pa.large_binary())
+    return pa.array(sorted(row.term for row in selected.collect()), pa.large_string())
 
 
 def _index_examples(
@@ -228,18 +230,6 @@ def _design(votes: np.ndarray) -> np.ndarray:
     return np.column_stack([np.log(votes / (1 - votes)), np.ones(len(votes))])
 
 
-def _count_pairs(rows: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    pairs, counts = np.unique(rows << 32 | terms, return_counts=True)
-    return pairs >> 32, pairs & 0xFFFFFFFF, counts
-
-
-def _count_terms(batch: pa.RecordBatch, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """How often each text uses each vocabulary word, as sorted rows and terms with their counts."""
-    words = Texts.of(batch["text"]).lower().words(ALPHANUMERIC)
-    terms = pc.index_in(words.to_arrow(), vocabulary).fill_null(-1).to_numpy()
-    return _count_pairs(words.rows()[terms >= 0], terms[terms >= 0])
-
-
 def _unit_weights(rows: np.ndarray, terms: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
     weights = (1 + np.log(counts)) * idf[terms]
     return weights / np.sqrt(np.bincount(rows, weights**2))[rows]

@@ -1,11 +1,16 @@
 import math
+import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from flagstone.llm.block_max import BlockMaxIndex
 from flagstone.llm.queries import toxicity_report
+from flagstone.llm.stems import count_terms
 from flagstone.llm.toxicity import ToxicitySettings, fit_toxicity_model, score_toxicity
 from tests.llm.samples import ODD_TEXTS, edited, frame, prose
 from tests.support import pairwise_auc
@@ -19,6 +24,14 @@ def rude(number: int) -> str:
     return " ".join([prose(number, 40), *[INSULTS[number % 3]] * (1 + number % 7), INSULTS[number % 5 % 3].upper()])
 
 
+def plain_terms(text: str | None) -> Counter:
+    words = re.findall(r"[0-9a-z\x80-\U0010FFFF]+", (text or "").lower())
+    forms = Counter(word for word in words if len(word) <= 64)
+    forms.update(f"{word[:chars]}*" for word in words for chars in range(4, min(len(word), 7) + 1))
+    return forms + Counter({f"{form}+": count - 1 for form, count in forms.items()})
+
+
+INSULT_TERMS = sorted(plain_terms(" ".join(INSULTS * 2)))
 DOCS = [(number, prose(number, 40) if number % 4 else rude(number)) for number in range(240)]
 MARKS = [(number, int(number % 4 == 0)) for number in range(200)]
 
@@ -42,16 +55,27 @@ def test_blocks_that_cannot_win_are_not_read(monkeypatch):
     assert index.nearest(np.array([0]), np.ones(1), 2)[0].tolist() == [6_399, 6_398] and len(read) == 2
 
 
+@settings(max_examples=200, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.text("aaAÉé😀 +*", max_size=40) | st.sampled_from(ODD_TEXTS), max_size=5), st.integers(1, 3))
+def test_terms_are_words_stems_and_their_repetitions(texts, step):
+    counts = [plain_terms(text) for text in texts]
+    known = sorted(sum(counts, Counter()))[::step]
+    found = count_terms(pa.array(texts, pa.string()), pa.array(known, pa.large_string()))
+    expected = [(row, number, uses[term]) for row, uses in enumerate(counts) for number, term in enumerate(known)]
+    assert list(zip(*found)) == [entry for entry in expected if entry[2]]
+
+
 def test_neighbours_are_the_nearest_examples_by_tfidf_cosine(spark):
     rows = DOCS + list(enumerate([*ODD_TEXTS, f"{prose('long', 100_000)} frax"], start=300))
     docs, odd_marks = frame(spark, rows), [(None, 1), (201, None), (202, 7), (999, 1), (0, 0), (4, 1)]
     model = fit_toxicity_model(docs, spark.createDataFrame(MARKS + odd_marks, LABELS))
-    assert model.vocabulary.to_pylist() == [word.encode() for word in INSULTS]
-    counts = {key: Counter(word for word in (text or "").lower().split() if word in INSULTS) for key, text in rows}
-    idf = [math.log((1 + len(rows)) / (1 + sum(word in found for found in counts.values()))) + 1 for word in INSULTS]
+    assert model.vocabulary.to_pylist() == INSULT_TERMS
+    counts = {key: {term: n for term, n in plain_terms(text).items() if term in INSULT_TERMS} for key, text in rows}
+    frequencies = np.array([sum(term in found for found in counts.values()) for term in INSULT_TERMS])
+    idf = np.log((1 + len(rows)) / (1 + frequencies)) + 1
 
     def vector(key: int) -> np.ndarray:
-        weights = np.array([1 + math.log(counts[key][word]) if word in counts[key] else 0 for word in INSULTS]) * idf
+        weights = idf * [1 + math.log(counts[key][term]) if term in counts[key] else 0 for term in INSULT_TERMS]
         return weights / (np.linalg.norm(weights) or 1)
 
     for row in score_toxicity(docs, model).collect():
@@ -66,7 +90,18 @@ def test_near_copies_of_a_toxic_text_do_not_make_its_other_words_toxic(spark):
     copies = [(number, edited(viral, number, 1)) for number in range(300, 400)]
     labels = spark.createDataFrame(MARKS + [(number, 1) for number, _ in copies], LABELS)
     model = fit_toxicity_model(frame(spark, DOCS + copies), labels, ToxicitySettings(max_postings=30))
-    assert len(model.vocabulary) == len(INSULTS) and 28 <= len(model.index.rows) <= 30
+    largest_example = max(len(plain_terms(text).keys() & INSULT_TERMS) for _, text in DOCS)
+    assert model.vocabulary.to_pylist() == INSULT_TERMS and 30 - largest_example < len(model.index.rows) <= 30
+
+
+def test_an_unseen_inflection_counts_and_a_single_chance_resemblance_does_not(spark):
+    def inflected(number: int, count: int) -> str:
+        return " ".join([prose(number, 40), *(f"zörg{number}x{ending}" for ending in range(count))])
+
+    rows = [(number, inflected(number, 3 if number % 4 == 0 else number % 10 == 1)) for number in range(200)]
+    docs = frame(spark, [*rows, (900, inflected(900, 4).upper()), (901, inflected(901, 1))])
+    scored = score_toxicity(docs, fit_toxicity_model(docs, spark.createDataFrame(MARKS, LABELS)))
+    assert {row.doc_id: row.predicted for row in scored.where("doc_id >= 900").collect()} == {900: 1, 901: 0}
 
 
 def test_without_labels_nothing_is_toxic(spark):
