@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flagstone.llm.byte_streams import map_files
 from flagstone.llm.frames import arrow_schema, lookup_side, salted_totals
 from flagstone.llm.warc_records import (
     BLANK_LINE,
@@ -90,18 +91,17 @@ def scan_archives(spark: SparkSession, folder: str) -> DataFrame:
     become the `payload` of a row of `record_type` "gap", with the failed check as its `problem`.
 
     A revisit has no `payload`, but the size and hexadecimal digest of the full one, and the page it `refers_to`.
-    Page ids are null in archives of other writers. A task holds one file at a time, which must be below 2 GB.
+    Page ids are null in archives of other writers. Files may be of any size, as each streams through its task; a
+    single record or gzip member above 1 GB becomes a gap.
     """
     schema = arrow_schema(_SCANNED)
 
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
-                for run in _runs(_scan_file(path.as_py(), content.as_py()), lambda row: row["length"]):
-                    yield pa.RecordBatch.from_pylist(run, schema)
+    def parse(path: str, chunks: Iterator[bytes]) -> Iterator[pa.RecordBatch]:
+        for run in _runs(_scan_file(path, chunks), lambda row: max(row["length"], len(row["payload"] or b""))):
+            yield pa.RecordBatch.from_pylist(run, schema)
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(folder)
-    return files.select("path", "content").mapInArrow(parse, _SCANNED)
+    plain, compressed = (map_files(spark, folder, extension, _SCANNED, parse) for extension in (".warc", ".warc.gz"))
+    return plain.union(compressed)
 
 
 def salvage_archives(spark: SparkSession, folder: str, output_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -150,13 +150,12 @@ def _page_record(page: Mapping, stamp: str) -> bytes:
     return encode_record(fields | revisit, head + BLANK_LINE)
 
 
-def _scan_file(path: str, content: bytes) -> Iterator[dict]:
-    for part in salvage(content):
+def _scan_file(path: str, chunks: Iterable[bytes]) -> Iterator[dict]:
+    for part in salvage(chunks):
         place = {"file": path, "offset": part.offset, "length": part.length}
         if isinstance(part, Gap):
-            logging.getLogger(__name__).warning("%s: quarantined from byte %d, %d bytes: %s", path, *part)
-            skipped = content[part.offset : part.offset + part.length]
-            yield {**place, "record_type": GAP, "payload": skipped, "problem": part.problem}
+            logging.getLogger(__name__).warning("%s: quarantined from byte %d, %d bytes: %s", path, *part[:3])
+            yield {**place, "record_type": GAP, "payload": part.skipped, "problem": part.problem}
         else:
             yield place | _describe(part)
 

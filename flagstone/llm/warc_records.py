@@ -6,7 +6,7 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 _GZIP = 16 + zlib.MAX_WBITS
@@ -17,7 +17,9 @@ _FIELD = re.compile(r"([\w!#$%&'*+.^`|~-]+):[ \t]*([^\r\n]*)", re.ASCII)
 _REQUIRED_FIELDS = {"warc-type", "warc-record-id", "warc-date", "content-length"}
 _ALGORITHMS = {"md5", "sha1", "sha256", "sha512"}
 _MAX_HEADER_BYTES = 16 << 20
-_MAX_MEMBER_BYTES = 1 << 30
+_MAX_RECORD_BYTES = 1 << 30
+_MAX_GAP_BYTES = 16 << 20
+_LONGEST_START = len(b"WARC/0.18\r\n")
 _INFLATE_STEP = 1 << 14
 
 BLANK_LINE = b"\r\n\r\n"
@@ -33,17 +35,53 @@ class Record(NamedTuple):
 
 
 class Gap(NamedTuple):
-    """Bytes that hold no valid record, with the check that failed at their start."""
+    """Bytes that hold no valid record, with the check that failed at their start.
+
+    Those inside a sound gzip member are given inflated, with that member's place.
+    """
 
     offset: int
     length: int
     problem: str
+    skipped: bytes
 
 
 class _Damage(Exception):
     """A failed check."""
 
 
+class _CutOff(_Damage):
+    """A check that ran out of bytes, and may yet pass if more follow."""
+
+
+class _Buffer:
+    """The stretch of an archive that is in memory: `content`, from byte `origin` up to `end`."""
+
+    def __init__(self, chunks: Iterable[bytes]):
+        self._chunks, self.content, self.origin, self.end = iter(chunks), b"", 0, 0
+
+    def advance(self, origin: int) -> bool:
+        """Forget what lies before `origin` and read on, at least as much as remains. False if nothing follows."""
+        added, end = [], self.end
+        for chunk in self._chunks:
+            added.append(chunk)
+            end += len(chunk)
+            if end - self.end > self.end - origin:
+                break
+        if end == self.end:
+            return False
+        self.content, self.origin, self.end = b"".join([self.content[origin - self.origin :], *added]), origin, end
+        return True
+
+    def gap(self, start: int, end: int, problem: str) -> Gap:
+        return Gap(start, end - start, problem, self.content[start - self.origin : end - self.origin])
+
+    def next_start(self, position: int) -> int:
+        """The next place after `position` where a record may start, even one whose first bytes are cut off."""
+        found = _ANY_START.search(self.content, position - self.origin + 1)
+        return self.origin + found.start() if found else max(position + 1, self.end - _LONGEST_START)
+
+
 def digest_label(sha1: bytes) -> str:
     return f"sha1:{base64.b32encode(sha1).decode()}"
 
@@ -71,64 +109,74 @@ def gzip_member(content: bytes, level: int = 1) -> bytes:
     return deflater.compress(content) + deflater.flush()
 
 
-def salvage(content: bytes, compressed: bool = True) -> Iterator[Record | Gap]:
+def salvage(chunks: Iterable[bytes], compressed: bool = True) -> Iterator[Record | Gap]:
     """The valid records of an archive and the gaps between them, in order. Every byte is in one or the other.
 
-    After a failed check, reading resumes at the next gzip member or version line that passes all of them.
+    After a failed check, reading resumes at the next gzip member or version line that passes all of them. The
+    archive may come in chunks that are cut anywhere, and only those around the current record are held. For that,
+    long gaps come in parts of 16 MB.
     """
-    position, damage = 0, None
-    while position < len(content):
+    buffer, done, position, problem = _Buffer(chunks), 0, 0, None
+    while position < buffer.end or buffer.advance(done):
+        content, start = buffer.content, position - buffer.origin
         try:
-            is_member = compressed and content.startswith(_MEMBER_START, position)
-            found, end = _read_member(content, position) if is_member else _read_plain(content, position)
-        except _Damage as problem:
-            damage = damage or Gap(position, 0, str(problem))
-            resumed = _ANY_START.search(content, position + 1)
-            position = resumed.start() if resumed else len(content)
+            is_member = compressed and content.startswith(_MEMBER_START, start)
+            found, length = _read_member(content, start) if is_member else _read_plain(content, start)
+        except _Damage as damage:
+            if isinstance(damage, _CutOff) and buffer.advance(done):
+                continue
+            problem, position = problem or str(damage), buffer.next_start(position)
+            while position - done > _MAX_GAP_BYTES:
+                yield buffer.gap(done, done + _MAX_GAP_BYTES, problem)
+                done += _MAX_GAP_BYTES
             continue
-        if damage:
-            yield damage._replace(length=position - damage.offset)
-        yield from found
-        position, damage = end, None
-    if damage:
-        yield damage._replace(length=position - damage.offset)
+        if problem:
+            yield buffer.gap(done, position, problem)
+        yield from (part._replace(offset=position, length=length) for part in found)
+        done = position = position + length
+        problem = None
+    if problem:
+        yield buffer.gap(done, position, problem)
 
 
-def _read_member(content: bytes, start: int) -> tuple[list[Record | Gap], int]:
+def _read_member(content: bytes, start: int) -> tuple[Iterable[Record | Gap], int]:
     inflater, inflated, end = zlib.decompressobj(_GZIP), bytearray(), start
     while not inflater.eof:
         piece = content[end : end + _INFLATE_STEP]
         if not piece:
-            raise _Damage("truncated gzip member")
+            raise _CutOff("truncated gzip member")
         try:
             inflated += inflater.decompress(piece)
         except zlib.error as error:
             raise _Damage("corrupt gzip member") from error
-        if len(inflated) > _MAX_MEMBER_BYTES:
+        if len(inflated) > _MAX_RECORD_BYTES:
             raise _Damage("gzip member too large for a row")
         end += len(piece)
-    end -= len(inflater.unused_data)
-    return [part._replace(offset=start, length=end - start) for part in salvage(bytes(inflated), False)], end
+    return salvage([inflated], compressed=False), end - len(inflater.unused_data) - start
 
 
-def _read_plain(content: bytes, start: int) -> tuple[list[Record], int]:
+def _failure(problem: str, for_want_of_bytes: bool) -> _Damage:
+    return _CutOff(problem) if for_want_of_bytes else _Damage(problem)
+
+
+def _read_plain(content: bytes, start: int) -> tuple[Iterable[Record], int]:
     version = _VERSION_LINE.match(content, start)
     if not version:
-        raise _Damage("no version line")
+        raise _failure("no version line", len(content) < start + _LONGEST_START)
     header_end = content.find(BLANK_LINE, version.end(), version.end() + _MAX_HEADER_BYTES)
     if header_end < 0:
-        raise _Damage("unterminated header")
+        raise _failure("unterminated header", len(content) < version.end() + _MAX_HEADER_BYTES)
     fields = _parse_fields(content[version.end() : header_end])
     block_start = header_end + len(BLANK_LINE)
     block_end = block_start + int(fields["content-length"])
     if not content.startswith(BLANK_LINE, block_end):
-        raise _Damage("wrong content length")
+        raise _failure("wrong content length", len(content) < block_end + len(BLANK_LINE))
     block, end = content[block_start:block_end], block_end + len(BLANK_LINE)
     label = fields.get("warc-block-digest", "")
     algorithm = label.partition(":")[0].lower()
     if algorithm in _ALGORITHMS and hashlib.new(algorithm, block).digest() != digest_bytes(label):
         raise _Damage("wrong block digest")
-    return [Record(start, end - start, fields, block)], end
+    return [Record(start, end - start, fields, block)], end - start
 
 
 def _parse_fields(header: bytes) -> dict[str, str]:
@@ -146,4 +194,6 @@ def _parse_fields(header: bytes) -> dict[str, str]:
         raise _Damage("missing header field")
     if not re.fullmatch("[0-9]{1,18}", fields["content-length"]):
         raise _Damage("wrong content length")
+    if int(fields["content-length"]) > _MAX_RECORD_BYTES:
+        raise _Damage("record too large for a row")
     return fields

@@ -3,14 +3,17 @@
 import gzip
 import hashlib
 import os
+import random
+from itertools import chain, islice, repeat
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from flagstone.llm import frames
+from flagstone.llm import frames, warc_records
 from flagstone.llm.warc import salvage_archives, scan_archives, write_archives
 from flagstone.llm.warc_records import Gap, Record, encode_record, gzip_member, salvage
+from flagstone.session import setting
 from tests.llm import plain
 from tests.llm.samples import ODD_TEXTS, assert_rows, prose
 
@@ -20,6 +23,10 @@ BLOCKS = [prose(number, 30).encode() for number in range(5)]
 RECORDS = [encode_record({**FIELDS, "WARC-Record-ID": f"<urn:n:{n}>"}, block) for n, block in enumerate(BLOCKS)]
 
 
+def in_chunks(content: bytes, size: int) -> list[bytes]:
+    return [content[start : start + size] for start in range(0, len(content), size)]
+
+
 def blocks_of(parts) -> list[bytes]:
     return [part.block for part in parts if isinstance(part, Record)]
 
@@ -62,7 +69,8 @@ def test_damage_to_one_record_spares_the_others_and_every_byte_is_accounted_for(
     stored = [gzip_member(record) if zipped else record for record in RECORDS]
     cut = int(place * len(stored[victim]))
     stored[victim] = stored[victim][:cut] + noise + stored[victim][cut + lost :]
-    parts = list(salvage(b"".join(stored)))
+    parts = list(salvage([b"".join(stored)]))
+    assert parts == list(salvage(in_chunks(b"".join(stored), 1 + lost % 50)))
     assert blocks_of(parts) in (BLOCKS, BLOCKS[:victim] + BLOCKS[victim + 1 :])
     ends = [part.offset + part.length for part in parts]
     assert [0, *ends] == [*(part.offset for part in parts), sum(map(len, stored))]
@@ -73,6 +81,7 @@ def test_damage_to_one_record_spares_the_others_and_every_byte_is_accounted_for(
     [
         (b"noise WARC/1.1\r\n \x1f\x8b\x08 noise", "no version line"),
         (RECORDS[1].replace(b"Content-Length: ", b"Content-Length: 9"), "wrong content length"),
+        (RECORDS[1].replace(b"Content-Length: ", b"Content-Length: 99999999"), "record too large for a row"),
         (RECORDS[1].replace(BLOCKS[1], BLOCKS[1][::-1]), "wrong block digest"),
         (RECORDS[1].replace(b"WARC-Date", b"Other"), "missing header field"),
         (RECORDS[1].replace(b"WARC-Date:", b"WARC Date"), "malformed header field"),
@@ -82,8 +91,37 @@ def test_damage_to_one_record_spares_the_others_and_every_byte_is_accounted_for(
     ids=lambda value: value if isinstance(value, str) else "",
 )
 def test_a_gap_names_the_failed_check(damaged, problem):
-    first, gap, last = salvage(RECORDS[0] + damaged + gzip_member(RECORDS[2]))
-    assert gap == Gap(len(RECORDS[0]), len(damaged), problem) and blocks_of([first, last]) == [BLOCKS[0], BLOCKS[2]]
+    first, gap, last = salvage([RECORDS[0] + damaged + gzip_member(RECORDS[2])])
+    skipped = b"no record" if damaged == gzip_member(b"no record") else damaged
+    assert gap == Gap(len(RECORDS[0]), len(damaged), problem, skipped)
+    assert blocks_of([first, last]) == [BLOCKS[0], BLOCKS[2]]
+
+
+def test_endless_records_and_endless_damage_are_read_as_they_come(monkeypatch):
+    monkeypatch.setattr(warc_records, "_MAX_GAP_BYTES", 100)
+    assert blocks_of(islice(salvage(repeat(gzip_member(RECORDS[0]))), 50)) == [BLOCKS[0]] * 50
+    _, *gaps = islice(salvage(chain([RECORDS[0]], repeat(bytes(7)))), 4)
+    assert gaps == [Gap(len(RECORDS[0]) + start, 100, "no version line", bytes(100)) for start in (0, 100, 200)]
+
+
+def test_files_larger_than_a_split_or_a_batch_are_read_byte_for_byte(spark, tmp_path):
+    noise = random.Random(0).randbytes
+    records = [encode_record({**FIELDS, "WARC-Record-ID": "<urn:n:0>"}, noise(3_000) + b"\r\n\n") for _ in range(30)]
+    zipped = b"".join(map(gzip_member, records))
+    files = {"a.warc": b"".join(records), "b.warc.gz": zipped, "c.warc.gz": zipped[:50_000] + b"\n\n", "d.warc": b"\n"}
+    for name, content in {**files, "empty.warc.gz": b"", "other.gz": zipped}.items():
+        (tmp_path / name).write_bytes(content)
+    (tmp_path / "marked.warc.gz").write_bytes(b"\xef\xbb\xbf" + zipped)
+    whole = {name: salvage([content]) for name, content in {**files, "marked.warc.gz": zipped}.items()}
+    expected = [(name, part.offset, part.length, part[-1]) for name, parts in whole.items() for part in parts]
+    for split_bytes in ("4096", "1g"):
+        with (
+            setting(spark, "spark.sql.files.maxPartitionBytes", split_bytes),
+            setting(spark, "spark.sql.files.minPartitionNum", "1"),
+            setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "7"),
+        ):
+            scanned = scan_archives(spark, str(tmp_path))
+            assert_rows(scanned.selectExpr("substring_index(file, '/', -1)", "offset", "length", "payload"), expected)
 
 
 def test_gaps_are_quarantined_with_their_bytes(spark, tmp_path):
