@@ -91,17 +91,22 @@ def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield the place to write a folder that is to stand at `path` afterwards.
 
     Earlier output stays readable until the new one is whole. It is then kept in `_replaced` beside
-    it, so neither a failed run nor a mistyped path loses data.
+    it, so neither a failed run nor a mistyped path loses data. If the new output cannot take its place,
+    the earlier one is put back.
     """
     if not exists(spark, path):
         yield path
         return
     parent, name = posixpath.split(path.rstrip("/"))
     version = unique_name(name)
-    draft = posixpath.join(parent, "_drafts", version)
+    draft, earlier = (posixpath.join(parent, shelf, version) for shelf in ("_drafts", "_replaced"))
     yield draft
-    move(spark, path, posixpath.join(parent, "_replaced", version))
-    move(spark, draft, path)
+    move(spark, path, earlier)
+    try:
+        move(spark, draft, path)
+    finally:
+        if not exists(spark, path):
+            move(spark, earlier, path)
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:

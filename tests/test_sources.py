@@ -86,6 +86,13 @@ def test_a_failed_write_leaves_the_old_output(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/table").count() == 5
 
 
+def test_a_failed_swap_puts_the_old_output_back(spark, tmp_path):
+    write_table(spark.range(5), f"{tmp_path}/table")
+    with pytest.raises(Exception, match="_drafts"), storage.replacing(spark, f"{tmp_path}/table") as draft:
+        assert not storage.exists(spark, draft)
+    assert spark.read.parquet(f"{tmp_path}/table").count() == 5
+
+
 def test_jobs_write_under_the_checkpoint_folder(spark):
     folder = storage.job_folder(spark, None, "job")
     assert Path(folder).parent == Path(spark.conf.get("spark.checkpoint.dir"))
