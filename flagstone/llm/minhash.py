@@ -8,12 +8,16 @@ from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property
 from itertools import accumulate, pairwise
+from typing import TypeVar
 
 import numpy as np
+from pyspark.sql import Column
 
 from flagstone.llm.arrays import find, gram_hashes, mix, offsets_of, span_hashes, window_starts
 from flagstone.llm.texts import Texts, count_within
 
+Sizes = TypeVar("Sizes", np.ndarray, Column)
+
 _SIGNATURE_MISS = 1e-9
 _SHINGLES_PER_PRODUCT = 4_096
 
@@ -92,9 +96,13 @@ class MinHash:
         return np.array([(others == one).sum(axis=1, dtype=np.uint16) for one in ones]) >= self.min_agreement
 
     def confirm(self, ones: Sequence[np.ndarray], others: Sequence[np.ndarray]) -> np.ndarray:
-        """Which pairs of full sets reach the threshold, in whole numbers."""
+        """Which pairs of full sets reach the threshold."""
         shared = _intersection_sizes(ones, others)
         united = np.add.outer([len(one) for one in ones], [len(other) for other in others]) - shared
+        return self.reaches(shared, united)
+
+    def reaches(self, shared: Sizes, united: Sizes) -> Sizes:
+        """Whether intersections and unions of these sizes reach the threshold, in whole numbers."""
         threshold = Fraction(self.threshold).limit_denominator(1_000_000)
         return threshold.denominator * shared >= threshold.numerator * united
 

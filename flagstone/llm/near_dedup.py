@@ -22,6 +22,8 @@ from flagstone.sources.storage import checkpointed
 _TILE = ("home", "low_chunk", "high_chunk")
 # What a document weighs in a chunk besides its shingles, which bounds the number of documents there.
 _ROW_WEIGHT = 512
+# A set is shuffled once per chunk of guests in its home. Beyond this many, counting its shingles costs less.
+_CROWD_CHUNKS = 4
 
 
 def group_near_copies(docs: DataFrame, minhash: MinHash = MinHash(), chunk_shingles: int = 400_000) -> DataFrame:
@@ -31,10 +33,12 @@ def group_near_copies(docs: DataFrame, minhash: MinHash = MinHash(), chunk_shing
     anything but ASCII white space, with A to Z in lower case; a text shorter than a shingle is one shingle.
 
     Equal sets are linked by a digest, and one of them goes on. Within each band bucket, the members are first
-    compared with the bucket's smallest only, which settles a tight group of any size in linear time. Buckets that
-    still span several components are then searched completely, so no candidate is dropped. Comparisons run on
-    pairs of chunks of about `chunk_shingles`, which verify signatures, confirm on the full sets, and emit only
-    links that join components. Pairs are never listed.
+    compared with the bucket's smallest only, which settles a tight group of any size in linear time. A crowd that
+    a common passage brought together is settled in linear time too: exact shingle counts rule out the members
+    that cannot reach the threshold, and the others are compared with the most typical one. Buckets that still
+    span several components are then searched completely, so no candidate is dropped. Comparisons run on pairs of
+    chunks of about `chunk_shingles`, which verify signatures, confirm on the full sets, and emit only links that
+    join components. Pairs are never listed.
 
     A text without words, or a row without an id, is linked with nothing and kept. Rows that share an id share its
     links and its verdict. Other columns are left out, and no rows give no rows.
@@ -54,6 +58,11 @@ def group_near_copies(docs: DataFrame, minhash: MinHash = MinHash(), chunk_shing
 
     stars = with_links(copies.select("doc_id", "original"), _pivot_roster(members), among_guests=False)
     unsettled = checkpointed(_unsettled_roster(_with_components(members, stars)))
+    crowded, calm = _split_off_crowds(unsettled, chunk_shingles)
+    if crowded is not None:
+        contenders = checkpointed(_contenders(crowded, sets, minhash))
+        stars = with_links(stars, _pivot_roster(contenders), among_guests=False)
+        unsettled = checkpointed(calm.unionByName(_unsettled_roster(_with_components(contenders, stars))))
     if not unsettled.isEmpty():
         stars = with_links(stars, unsettled, among_guests=True)
     grouped = _with_components(sketches.select("doc_id", "n_shingles"), stars)
@@ -133,9 +142,63 @@ def _unsettled_roster(members: DataFrame) -> DataFrame:
     return _roster(salted.join(mixed, ["bucket", "salt"]), F.xxhash64("pivot", host), F.col("component_id") != host)
 
 
+def _weight() -> Column:
+    return F.col("n_shingles") + _ROW_WEIGHT
+
+
+def _split_off_crowds(roster: DataFrame, chunk_shingles: int) -> tuple[DataFrame | None, DataFrame]:
+    """The roster of the homes with too many guests to compare them all, if there are any, and that of the others."""
+    salted, homes = salted_totals(roster, "home", "doc_id", F.sum(F.when(F.col("is_guest"), _weight())).alias("load"))
+    crowds = homes.where(F.col("load") > _CROWD_CHUNKS * chunk_shingles)
+    if crowds.isEmpty():
+        return None, roster
+    crowds = lookup_side(crowds)
+    crowded, calm = (salted.join(crowds, ["home", "salt"], how).drop("salt") for how in ("left_semi", "left_anti"))
+    return crowded, calm
+
+
+def _contenders(crowded: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
+    """The members of each crowd that may yet link two components, as a `bucket` with a new `pivot`.
+
+    A shingle that no other component has is a member's own. Across components, two members have at most the
+    other shingles of the first in common, and together at least all of the first and the own ones of the second.
+    The pivot has the fewest of its own, so whoever fails that bound with the pivot fails it with everyone.
+    """
+    size, shared = F.col("n_shingles"), F.col("n_shared")
+    counted = crowded.join(_shared_shingles(crowded, sets), "doc_id").where(minhash.reaches(shared, size))
+    typical = F.min(F.struct(F.greatest(size - shared, F.lit(0)).alias("n_own"), "doc_id")).alias("typical")
+    return (
+        with_totals(checkpointed(counted), "home", "doc_id", typical, F.count("*").alias("size"))
+        .where(minhash.reaches(shared, size + F.col("typical.n_own")) | (F.col("doc_id") == F.col("typical.doc_id")))
+        .selectExpr("doc_id", "n_shingles", "home as bucket", "typical.doc_id as pivot", "size")
+    )
+
+
+def _shared_shingles(roster: DataFrame, sets: DataFrame) -> DataFrame:
+    """How many shingles of each document another component of the roster has too; no row if there are none."""
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            packed = Texts.of(batch["shingles"])
+            shingles = lists(packed.offsets // 8, np.frombuffer(packed.raw, np.int64))
+            yield batch.drop_columns("shingles").append_column("shingles", shingles)
+
+    members = lookup_side(roster.select("doc_id", "component_id").distinct())
+    uses = (
+        sets.join(members, "doc_id")
+        .select("doc_id", "component_id", "shingles")
+        .mapInArrow(unpack, "doc_id bigint, component_id bigint, shingles array<bigint>")
+        .select("doc_id", "component_id", F.explode("shingles").alias("shingle"))
+    )
+    is_shared = (F.min("component_id") != F.max("component_id")).alias("is_shared")
+    salted, shingles = salted_totals(uses, "shingle", "doc_id", is_shared)
+    shared = salted.join(lookup_side(shingles.where("is_shared")), ["shingle", "salt"], "left_semi")
+    return shared.groupBy("doc_id").agg(F.count("*").alias("n_shared"))
+
+
 def _seats(roster: DataFrame, chunk_shingles: int, among_guests: bool) -> DataFrame:
     """Cut each home's guests and hosts into chunks, and seat a document in every tile (two chunks) it is part of."""
-    weight, is_guest = F.col("n_shingles") + _ROW_WEIGHT, F.col("is_guest")
+    weight, is_guest = _weight(), F.col("is_guest")
 
     def chunks_of(side: Column) -> Column:
         return F.least(F.ceil(F.sum(F.when(side, weight)) / chunk_shingles), F.count_if(side))

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from flagstone.llm import frames
+from flagstone.llm import frames, near_dedup
 from flagstone.llm.components import connected_components
 from flagstone.llm.minhash import MinHash
 from flagstone.llm.near_dedup import drop_near_copies, group_near_copies
@@ -51,6 +51,48 @@ def test_groups_equal_comparing_all_pairs(spark, monkeypatch, percent, chunk_shi
     assert_rows(found, [(doc_id, size, root, root == doc_id) for (doc_id, _), (size, root) in expected])
 
 
+@pytest.fixture
+def fully_compared(monkeypatch) -> set[int]:
+    """The documents that reach the complete search in a home of more than fifty."""
+    found, seat = set(), near_dedup._seats
+
+    def watched(roster, chunk_shingles, among_guests):
+        if among_guests:
+            homes = roster.groupBy("home").agg(F.collect_set("doc_id").alias("ids")).where("size(ids) > 50")
+            found.update(*(home.ids for home in homes.collect()))
+        return seat(roster, chunk_shingles, among_guests)
+
+    monkeypatch.setattr(near_dedup, "_seats", watched)
+    return found
+
+
+def assert_groups_equal_all_pairs(spark, rows, chunk_shingles):
+    found = group_near_copies(frame(spark, rows), chunk_shingles=chunk_shingles)
+    expected = zip(rows, plain.near_copy_groups(rows, 80))
+    assert_rows(found, [(doc_id, size, root, root == doc_id) for (doc_id, _), (size, root) in expected])
+
+
+def test_a_crowd_around_a_common_passage_is_settled_without_comparing_all(spark, fully_compared):
+    # With 100 common shingles, two texts are linked if their tails have at most 25 words together.
+    tails = [numbered(f"t{number}x", 0, 45 - number % 41) for number in range(410)]
+    rows = [(number, f"{numbered('p', 0, 104)} {tail}") for number, tail in enumerate(tails)]
+    assert_groups_equal_all_pairs(spark, rows, chunk_shingles=1_000)
+    assert len(fully_compared) < len(rows) / 2
+
+
+def test_pairs_that_meet_only_in_a_crowd_are_linked(spark, monkeypatch, fully_compared):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 0)
+    buckets, one_bucket = near_dedup._shared_buckets, F.array(F.lit(0))
+    monkeypatch.setattr(near_dedup, "_shared_buckets", lambda rows: buckets(rows.withColumn("buckets", one_bucket)))
+    loners = [numbered(f"l{number}x", 0, 26 + number % 30) for number in range(100)]
+    # 160 of 200 shingles are exactly enough, and 160 of 201 are not.
+    pairs = [numbered(f"s{pair}x", 0, size) for pair in range(60) for size in (60, 100 + pair % 2)]
+    rows = [(number, f"{numbered('p', 0, 104)} {tail}") for number, tail in enumerate(loners + pairs)]
+    rows += [(101, rows[101][1].upper()), (105, f"{numbered('p', 0, 104)} {numbered('other', 0, 300)}")]
+    assert_groups_equal_all_pairs(spark, rows, chunk_shingles=9_000)
+    assert min(fully_compared) == len(loners)
+
+
 def test_one_row_of_each_group_stays(spark):
     text, other = prose("kept", 200), prose("other", 200)
     rows = [(2, text), (1, edited(text, 0, 1)), (3, other), (3, other), (4, None), (5, ""), (None, text)]
