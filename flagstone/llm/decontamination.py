@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +21,9 @@ from flagstone.llm.arrays import (
     winnow,
 )
 from flagstone.llm.blocks import Blocks
-from flagstone.llm.frames import Columns, map_texts, with_text_columns
+from flagstone.llm.frames import Columns, map_texts, salted_totals, with_text_columns
 from flagstone.llm.texts import ALPHANUMERIC, SPANS, Texts, lists, spans_by_text
+from flagstone.sources.storage import checkpointed
 from flagstone.sources.tables import require_columns
 
 _GRAM_WORDS = 5
@@ -45,7 +46,7 @@ def find_benchmark_overlap(
     Both sides keep the smallest k-gram hash of every window, so each shared window is sure to share a
     fingerprint. A matched fingerprint is extended to the windows that chose it, which are compared word by word.
     A benchmark of up to `max_broadcast_bytes` is broadcast and nothing is shuffled. A larger one is joined on the
-    fingerprints, which brings each block of documents just the items that it may contain.
+    fingerprints and then on the extended hits, which brings each block of documents just the items that it quotes.
 
     Null and wordless texts neither hit nor are hit. Repeated rows are judged one by one, whatever their id. An item
     id is listed once; an item without one marks words but is not listed. Other columns pass through unless named
@@ -65,28 +66,47 @@ def find_benchmark_overlap(
 
 
 def _items_by_block(blocks: Blocks, items: DataFrame, window: int) -> DataFrame:
-    """The items that share a fingerprint with each block."""
+    """The items that share a window with each block.
+
+    Blocks first learn only which of their fingerprints the benchmark has, and extend those to whole windows. So a
+    stock phrase in many items and many blocks pairs none of them.
+    """
 
     def of_items(batch: pa.RecordBatch) -> Columns:
         words = _Winnowed(batch)
-        found = [np.empty((3, 0), np.int64)]
+        found = [np.empty((4, 0), np.int64)]
         for length in words.window_lengths(window):
             stretches, fingerprints = words.of_items(length, window)
-            rows = owners(words.offsets, stretches.first)
-            found.append(np.stack([rows, np.full(len(rows), length), fingerprints.view(np.int64)]))
-        rows, lengths, fingerprints = np.concatenate(found, axis=1)
-        return {"item": batch["item"].take(rows), "length": lengths, "fingerprint": fingerprints}
+            starts = ranges(stretches.first, stretches.windows)
+            keys = np.stack([np.repeat(fingerprints, stretches.windows), span_hashes(words.hashes, starts, length)])
+            found.append(np.vstack([owners(words.offsets, starts), np.full(len(starts), length), keys.view(np.int64)]))
+        rows, lengths, fingerprints, windows = np.concatenate(found, axis=1)
+        return {"item": batch["item"].take(rows), "length": lengths, "fingerprint": fingerprints, "window": windows}
 
-    def of_block(rows: pa.Table, lengths: Sequence[int]) -> Columns:
+    def of_block(rows: pa.Table) -> Columns:
         words = _Winnowed(rows)
-        found = [np.empty(0, np.uint64), *(words.fingerprints(length)[1] for length in lengths)]
-        return {"fingerprint": np.unique(np.concatenate(found)).view(np.int64)}
+        return {"fingerprint": _distinct(words.fingerprints(length)[1] for length in lengths)}
+
+    def extend(rows: pa.Table, matched: pa.Table) -> Columns:
+        words, known = _Winnowed(rows), np.sort(matched["fingerprint"].to_numpy().view(np.uint64))
+        return {"window": _distinct(span_hashes(words.hashes, words.extend(known, size), size) for size in lengths)}
 
     keyed = items.distinct().withColumn("item", F.xxhash64("item_id", "text"))
-    tested = map_texts(keyed, "item bigint, length bigint, fingerprint bigint", of_items)
+    tested = checkpointed(map_texts(keyed, "item bigint, length bigint, fingerprint bigint, window bigint", of_items))
     lengths = [row.length for row in tested.select("length").distinct().collect()]
-    trained = blocks.ask("fingerprint bigint", lambda rows: of_block(rows, lengths))
-    return trained.join(tested, "fingerprint").select("block", "item").distinct().join(keyed, "item").drop("item")
+    matched = blocks.ask("fingerprint bigint", of_block).join(tested.select("fingerprint").distinct(), "fingerprint")
+    hits = _join_by_block(blocks.ask("window bigint", extend, matched), tested.select("window", "item"), "window")
+    return _join_by_block(hits.distinct(), keyed, "item")
+
+
+def _join_by_block(asked: DataFrame, partners: DataFrame, key: str) -> DataFrame:
+    """Replace the `key` that blocks ask for by its partners, salted so that a key of every block fills no task."""
+    salted, wanted = salted_totals(checkpointed(asked), key, "block")
+    return salted.join(wanted.join(partners, key), [key, "salt"]).drop(key, "salt")
+
+
+def _distinct(hashes: Iterable[np.ndarray]) -> np.ndarray:
+    return np.unique(np.concatenate([np.empty(0, np.uint64), *hashes])).view(np.int64)
 
 
 class _Winnowed:
@@ -102,6 +122,12 @@ class _Winnowed:
         stretches = winnow(self.hashes, self.offsets, length, gram, length - gram + 1)
         return stretches, gram_hashes(self.hashes, gram)[stretches.anchor]
 
+    def extend(self, known: np.ndarray, length: int) -> np.ndarray:
+        """The starts of the windows of `length` words that chose one of the sorted `known` fingerprints."""
+        stretches, fingerprints = self.fingerprints(length)
+        matched = stretches.select(find(known, fingerprints) >= 0)
+        return ranges(matched.first, matched.windows)
+
     def window_lengths(self, window: int) -> list[int]:
         return np.unique(np.minimum(self.counts[self.counts > 0], window)).tolist()
 
@@ -128,9 +154,7 @@ class _Windows:
 
     def occurrences(self, docs: _Winnowed) -> tuple[np.ndarray, np.ndarray]:
         """Where these windows start in the documents, and the (document, item) rows that this pairs."""
-        stretches, fingerprints = docs.fingerprints(self.length)
-        matched = stretches.select(find(self.fingerprints, fingerprints) >= 0)
-        starts = ranges(matched.first, matched.windows)
+        starts = docs.extend(self.fingerprints, self.length)
         found = find(self.hashes, span_hashes(docs.hashes, starts, self.length))
         agrees = found >= 0
         for step in range(self.length):

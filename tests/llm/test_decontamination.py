@@ -1,6 +1,7 @@
 import pytest
 
-from flagstone.llm.decontamination import find_benchmark_overlap
+from flagstone.llm.blocks import Blocks
+from flagstone.llm.decontamination import _items_by_block, find_benchmark_overlap
 from tests.llm import plain
 from tests.llm.samples import ODD_TEXTS, assert_rows, frame, prose, tangled_corpus
 from tests.support import physical_plan
@@ -34,6 +35,15 @@ def test_overlap_equals_plain_python(spark, settings, items):
     )
 
 
+def test_a_stock_phrase_sends_no_item_to_any_block(spark):
+    # Of so many phrases of nine words, some are sure to be chosen as fingerprints on both sides.
+    phrases = [prose(("stock", number), 9, "south") for number in range(10)]
+    items = [(number, f" item{number} ".join(phrases)) for number in range(100)]
+    rows = [*((number, f" doc{number} ".join(phrases)) for number in range(100)), (100, items[7][1])]
+    blocks = Blocks(frame(spark, rows), "n_hit bigint", block_bytes=5_000)
+    assert_rows(_items_by_block(blocks, frame(spark, items, "item_id"), 10).select("item_id"), [(7,)])
+
+
 def test_item_ids_may_be_strings(spark):
     items = spark.createDataFrame([("b", "One two"), ("a", "two-three")], "item_id string, text string")
     marked = find_benchmark_overlap(frame(spark, [(1, "one TWO three four")]), items)
