@@ -6,8 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from flagstone.models.features import TokenEncoder
-from flagstone.operators import logistic, tuning
+from flagstone.models.features import StoredVectors, TokenEncoder
+from flagstone.operators import logistic, training, tuning
 
 _RANDOM = np.random.default_rng(0)
 WORDS = [f"w{number:02}" for number in range(40)]
@@ -37,3 +37,14 @@ def test_a_large_search_holds_one_copy_of_the_vectors_at_a_time(rows, monkeypatc
     monkeypatch.setattr(tuning, "_CACHED_BYTES_PER_CORE", 1)
     assert tuning.cross_validate(candidates, rows, "id", ENCODER, n_folds=2) == side_by_side
     assert not stored and len(times) == 8 and times == sorted(times)
+
+
+@pytest.mark.parametrize("n_rows", [20_000, 120_000])
+def test_the_vectors_of_one_task_do_not_grow_with_the_table(spark, n_rows):
+    # The vectors are only declared this wide: placing the rows does not read them.
+    wide = StoredVectors(20_000)
+    split = training.train_only(spark.range(n_rows).selectExpr("id", "int(id % 2) as label", "array(0D) as embedding"))
+    with training.ready_to_fit(training.RECIPES["lr_embedding"], split, "id", wide) as ready:
+        tasks = ready.rows.selectExpr("spark_partition_id() as task").groupBy("task").count()
+        sizes = [size for _, size in tasks.collect()]
+    assert sum(sizes) == n_rows and max(sizes) * 8 * wide.width < 160 << 20
