@@ -7,7 +7,8 @@ import pyarrow as pa
 import pytest
 
 from flagstone.models.features import StoredVectors, TokenEncoder
-from flagstone.operators import logistic, training, tuning
+from flagstone.operators import logistic, terms, training, tuning
+from flagstone.operators.terms import VocabularySettings
 
 _RANDOM = np.random.default_rng(0)
 WORDS = [f"w{number:02}" for number in range(40)]
@@ -48,3 +49,19 @@ def test_the_vectors_of_one_task_do_not_grow_with_the_table(spark, n_rows):
         tasks = ready.rows.selectExpr("spark_partition_id() as task").groupBy("task").count()
         sizes = [size for _, size in tasks.collect()]
     assert sum(sizes) == n_rows and max(sizes) * 8 * wide.width < 160 << 20
+
+
+def test_a_search_counts_the_terms_once_for_all_folds_and_settings(rows, monkeypatch):
+    passes, occurrences = [], terms._occurrences
+    monkeypatch.setattr(terms, "_occurrences", lambda *arguments: passes.append(1) or occurrences(*arguments))
+    records, _ = tuning.cross_validate(tuning.TfidfGrid(penalties=("l2",), cs=(1.0,)).candidates(), rows, "id", None)
+    assert len(records) == 6 and len(passes) == 1
+
+
+def test_a_vocabulary_from_the_shared_count_equals_one_fitted_without_the_fold(rows):
+    folded = rows.selectExpr("tokens", "id % 3 as fold")
+    wanted = [VocabularySettings(20, 1, 3, 0.15), VocabularySettings(50, 2), VocabularySettings(5_000, 2, 0)]
+    counted = terms.frequencies_without_folds(folded, 3, wanted)
+    for fold, settings in enumerate(wanted):
+        expected = terms.fit_vocabulary(folded.where(f"fold != {fold}"), 200, settings).collect()
+        assert expected and terms.vocabulary_without_fold(counted, fold, 200, settings).collect() == expected
