@@ -6,9 +6,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from flagstone.models.features import StoredVectors, TokenEncoder
-from flagstone.operators import logistic, terms, training, tuning
+from flagstone.models.features import StoredVectors, TokenEncoder, as_lists
+from flagstone.operators import logistic, terms, training, trees, tuning
 from flagstone.operators.terms import VocabularySettings
+from flagstone.operators.trees import BoostSettings
+from tests.support import pairwise_auc
 
 _RANDOM = np.random.default_rng(0)
 WORDS = [f"w{number:02}" for number in range(40)]
@@ -65,3 +67,43 @@ def test_a_vocabulary_from_the_shared_count_equals_one_fitted_without_the_fold(r
     for fold, settings in enumerate(wanted):
         expected = terms.fit_vocabulary(folded.where(f"fold != {fold}"), 200, settings).collect()
         assert expected and terms.vocabulary_without_fold(counted, fold, 200, settings).collect() == expected
+
+
+def test_a_forest_that_improves_with_every_tree_is_refitted_only_once(spark, monkeypatch):
+    # Every dimension tells a little about the label, so each stump has something to add.
+    vectors = np.random.default_rng(0).normal(size=(8_000, 12))
+    labels = (vectors.sum(axis=1) > 0).astype(np.int32)
+    posts = spark.createDataFrame(pa.table({"id": np.arange(8_000), "label": labels, "embedding": as_lists(vectors)}))
+    recipe, features = training.Recipe(BoostSettings(14, 1, 0.5, patience=2)), StoredVectors(12)
+    sizes, fit_trees = [], trees.fit_trees
+
+    def counted_fit(examples, settings):
+        sizes.append(settings.trees)
+        return fit_trees(examples, settings)
+
+    monkeypatch.setattr(trees, "fit_trees", counted_fit)
+    with training.ready_to_fit(recipe, training.split_for(recipe, posts, "id"), "id", features) as split:
+        model, facts = training.fit(recipe, split, "id", features)
+        held = [row.id for row in split.rows.where("split = 'validation'").collect()]
+    assert sizes == [4, 14]
+    stages = model.classifier.contributions(vectors[held]).cumsum(axis=1).T
+    curve = [pairwise_auc(labels[held], margins) for margins in stages]
+    assert facts["validation_curve"][: facts["best_tree"]] == pytest.approx(curve)
+    assert max(facts["validation_curve"]) == pytest.approx(curve[-1])
+
+
+@pytest.mark.parametrize(
+    ("gains", "limit", "expected"),
+    [
+        ([1] * 100, 800, 800),
+        ([1] * 100, 5_000, 900),
+        ([1] * 98 + [0, 1], 800, 800),
+        ([1] * 70 + [0] * 30, 800, 300),
+        ([-1, 2] * 50, 800, 300),
+        ([1] * 60 + [-50] + [1] * 39, 800, 300),
+        ([-1, 2] * 50, 200, 200),
+    ],
+)
+def test_only_a_steady_climb_skips_a_forest_size(gains, limit, expected):
+    curve = (0.8 + np.cumsum(gains) / 1_000).tolist()
+    assert training._next_budget(curve, BoostSettings(limit, 5, 0.05, patience=50)) == expected
