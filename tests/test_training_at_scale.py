@@ -92,6 +92,22 @@ def test_a_forest_that_improves_with_every_tree_is_refitted_only_once(spark, mon
     assert max(facts["validation_curve"]) == pytest.approx(curve[-1])
 
 
+def test_many_rows_are_fitted_without_a_trial_and_keep_the_same_trees(spark, monkeypatch):
+    vectors = np.random.default_rng(0).normal(size=(72_000, 4))
+    labels = (vectors.sum(axis=1) > 0).astype(np.int32)
+    posts = spark.createDataFrame(pa.table({"id": np.arange(72_000), "label": labels, "embedding": as_lists(vectors)}))
+    recipe, features = training.Recipe(BoostSettings(6, 1, 0.5, patience=2)), StoredVectors(4)
+    sizes, fit_trees = [], trees.fit_trees
+    monkeypatch.setattr(trees, "fit_trees", lambda rows, wanted: sizes.append(wanted.trees) or fit_trees(rows, wanted))
+    with training.ready_to_fit(recipe, training.split_for(recipe, posts, "id"), "id", features) as split:
+        direct = training.fit(recipe, split, "id", features)
+        assert sizes == [6]
+        monkeypatch.setattr(training, "_STEADY_ROWS", 72_000)
+        stepwise = training.fit(recipe, split, "id", features)
+    assert sizes == [6, 4, 6] and direct.facts == stepwise.facts
+    assert np.array_equal(*(fitted.model.classifier.margins(vectors) for fitted in (direct, stepwise)))
+
+
 @pytest.mark.parametrize(
     ("gains", "limit", "expected"),
     [
